@@ -1,30 +1,22 @@
 """A second, independent statement of what jobs return, in DuckDB SQL over the input tables.
 
-Each `sql` folder holds one file per result of the jobs beside it. A file whose first line is
-`-- uses: a, b` can read the results of the files `a.sql` and `b.sql` under those names.
+Each `sql` folder holds one file per result of the jobs beside it. In a file, `{{name}}` stands for the
+query in `name.sql`.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
-_USES = "-- uses:"
-
 
 def has_expected_sql(name: str) -> bool:
-    """Whether a result is stated in SQL. Those of estimates and learned models aren't."""
+    """Whether a result is stated in SQL. Those with surrogate ids, estimates or learned models aren't."""
     return name in _sql_files()
 
 
 def expected_sql(name: str) -> str:
     """One self-contained query for a result."""
-    definitions = ",\n".join(f"{each} AS (\n{_sql_files()[each]})" for each in _in_order_of_use(name))
-    return f"WITH {definitions}\nSELECT * FROM {name}"
-
-
-def _in_order_of_use(name: str) -> list[str]:
-    first_line = _sql_files()[name].partition("\n")[0]
-    used = first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []
-    return list(dict.fromkeys([*(earlier for each in used for earlier in _in_order_of_use(each)), name]))
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{expected_sql(included[1])})", _sql_files()[name])
 
 
 @cache
