@@ -14,8 +14,9 @@ def daily_peak_overlap(intervals: DataFrame, group: Sequence[str], start: str, e
     minutes of a day, so no task sees more than one minute's distinct instants.
     """
     days = f"explode(sequence(CAST({start} AS date), CAST({end} AS date))) AS day"
+    opens = F.expr(f"greatest({start}, CAST(day AS timestamp_ntz))")
     pieces = intervals.where(f"{start} < {end}").selectExpr(*group, start, end, days)
-    pieces = pieces.withColumn("opens", F.expr(f"greatest({start}, CAST(day AS timestamp_ntz))")).where(f"opens < {end}")
+    pieces = pieces.withColumn("opens", opens).where(f"opens < {end}")
     ends = f"inline(array(struct(opens AS instant, 1 AS step), struct({end} AS instant, -1 AS step)))"
     steps = pieces.selectExpr(*group, "day", ends).where("CAST(instant AS date) = day")
     changes = steps.groupBy(*group, "day", "instant").agg(F.sum("step").alias("change"))

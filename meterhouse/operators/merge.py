@@ -2,6 +2,9 @@
 
 The key must determine the partition, and occur once in the batch; nulls in it equal each other. Only
 the partitions that the batch falls into are read. Both merges can be stopped at any point and repeated.
+
+A caller who knows that matches can only be `among` certain stored rows may pass those. If there are
+none, the batch goes straight into the table without being kept and compared first.
 """
 
 from collections.abc import Sequence
@@ -14,7 +17,9 @@ from meterhouse.operators.lineage import checkpoint_and_measure
 from meterhouse.sources.table import Table
 
 
-def upsert(table: Table, batch: DataFrame, key: Sequence[str], delete_if: str = "false") -> None:
+def upsert(
+    table: Table, batch: DataFrame, key: Sequence[str], among: DataFrame | None = None, delete_if: str = "false"
+) -> None:
     """Replace the stored rows that have a batch row's key, and insert the other batch rows.
 
     A batch row for which `delete_if` holds only removes its stored match. Partitions with a match
@@ -22,13 +27,12 @@ def upsert(table: Table, batch: DataFrame, key: Sequence[str], delete_if: str =
     """
     table.recover()
     wanted = ~F.expr(delete_if)
-    stored = set(table.partitions())
-    if not stored:
+    if _nothing_can_match(table, among):
         table.append(batch.where(wanted))
         return
 
     batch, touched = _settle(table, batch)
-    matched = _partitions_of(table, with_match(table.read(touched & stored), batch, key))
+    matched = _partitions_of(table, with_match(table.read(touched), batch, key))
     in_matched = _partition_text(table).isin(sorted(matched))
     if matched:
         kept = without_match(table.read(matched), batch, key)
@@ -37,10 +41,10 @@ def upsert(table: Table, batch: DataFrame, key: Sequence[str], delete_if: str =
         table.append(batch.where(wanted & ~in_matched))
 
 
-def insert_missing(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], among: DataFrame | None = None) -> DataFrame:
     """Insert the batch rows whose key isn't stored, and return them. No stored file changes."""
     table.recover()
-    if not table.partitions():
+    if _nothing_can_match(table, among):
         table.append(batch)
         return batch
 
@@ -51,6 +55,10 @@ def insert_missing(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFr
     return missing
 
 
+def _nothing_can_match(table: Table, among: DataFrame | None) -> bool:
+    return not table.partitions() or (among is not None and among.isEmpty())
+
+
 def _settle(table: Table, batch: DataFrame) -> tuple[DataFrame, set[str]]:
     """Compute a batch once, and learn which partitions it falls into."""
     settled, partitions = checkpoint_and_measure(batch, F.collect_set(_partition_text(table)))

@@ -1,6 +1,6 @@
-"""Semi-structured records: from typed rows to variants, and from JSON text to typed columns."""
+"""Semi-structured records: from typed rows to variants and back, and from JSON text to typed columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,9 @@ from meterhouse.functions.text import PLAIN_NUMBER
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# Holds every bigint, and a cast to it rounds halves away from zero.
+_WHOLE_NUMBER = "decimal(20,0)"
+
 
 class Field(NamedTuple):
     """A column to read from a record: its name, its type and the case-sensitive key that holds it."""
@@ -27,6 +30,17 @@ def as_variant(column_types: Sequence[tuple[str, str]]) -> Column:
     return F.to_variant_object(F.struct(*values))
 
 
+def from_variant(record: str, field: Field) -> Column:
+    """A field of a variant object as its typed column; null if the key is missing or its value doesn't fit.
+
+    Integers are rounded, where `variant_get` alone would cut them off. Times are microseconds since 1970.
+    """
+    if field.kind in ("string", "double"):
+        return F.try_variant_get(record, f"$.{field.key}", field.kind).alias(field.column)
+    whole = f"try_variant_get({record}, '$.{field.key}', '{_WHOLE_NUMBER}')"
+    return _whole_number_as(whole, field.kind).alias(field.column)
+
+
 def with_json_object(rows: DataFrame, text: str, column: str, kind: str) -> DataFrame:
     """Add the JSON object in `text` as a struct or map of type `kind`; null if the text is anything else."""
     # Spark's parser ignores whatever follows a complete value. Inside an envelope such a remainder shows.
@@ -43,31 +57,41 @@ def with_typed_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> Da
     A missing key or JSON null gives null. A string field must hold a string. Any other must hold a number,
     or a string that spells a plain one. Integers are rounded, and times are microseconds since 1970.
     """
-    spellings = f"struct<{', '.join(f'{field.key}: string' for field in fields)}>"
+    by_key = _struct_of_strings(field.key for field in fields)
+    # The parser tells keys apart by case, but Spark's field names don't, so they get their columns' names.
+    by_column = _struct_of_strings(field.column for field in fields)
     in_key_order = sorted(fields, key=lambda field: field.key)
     bad_keys = ", ".join(f"IF({_is_bad(field, text)}, '{field.key}', NULL)" for field in in_key_order)
     return (
-        with_json_object(rows, text, "_spelled", spellings)
+        with_json_object(rows, text, "_spelled", by_key)
+        .withColumn("_spelled", F.col("_spelled").cast(by_column))
         .withColumns({field.column: _value(field) for field in fields})
         .selectExpr("*", "_spelled IS NOT NULL AS is_object", f"array_compact(array({bad_keys})) AS bad_keys")
         .drop("_spelled")
     )
 
 
+def _struct_of_strings(names: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'{name}: string' for name in names)}>"
+
+
 def _value(field: Field) -> Column:
     """A field's spelling as its type; null if it doesn't fit."""
-    spelled = f"_spelled.{field.key}"
+    spelled = f"_spelled.{field.column}"
     if field.kind in ("string", "double"):
         return F.expr(f"try_cast({spelled} AS {field.kind})")
-    rounded = f"try_cast({spelled} AS decimal(20,0))"
-    if field.kind == "timestamp_ntz":
-        return from_epoch_micros(f"try_cast({rounded} AS bigint)")
-    return F.expr(f"try_cast({rounded} AS {field.kind})")
+    return _whole_number_as(f"try_cast({spelled} AS {_WHOLE_NUMBER})", field.kind)
+
+
+def _whole_number_as(number: str, kind: str) -> Column:
+    if kind == "timestamp_ntz":
+        return from_epoch_micros(f"try_cast({number} AS bigint)")
+    return F.expr(f"try_cast({number} AS {kind})")
 
 
 def _is_bad(field: Field, text: str) -> str:
     """The spelling settles nearly every value. For the rest, such as 1e3 or "1e3", the text is parsed again."""
-    spelled = f"_spelled.{field.key}"
+    spelled = f"_spelled.{field.column}"
     was_quoted = f"schema_of_variant(variant_get(try_parse_json({text}), '$.{field.key}')) = 'STRING'"
     if field.kind == "string":
         return f"{spelled} NOT RLIKE '^[A-Z]' AND NOT {was_quoted}"

@@ -21,6 +21,6 @@ def fleet_steady_state(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 
 def fleet_rebalancing_plan(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Plan for each hour of the day the cheapest moves of empty taxis from zones with too many to those with too few."""
+    """Plan each hour's cheapest moves of empty taxis from zones with too many to those with too few."""
     star = open_star(spark, data_dir, as_of)
     return rebalancing_plan(star.trips(), star.zones())

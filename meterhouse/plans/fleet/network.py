@@ -40,4 +40,5 @@ def steady_state(trips: DataFrame, follow_chance: float = 0.85) -> DataFrame:
     the service's trips start in general.
     """
     moves = trips.selectExpr("service", "pulocationid AS src", "dolocationid AS dst", "1 AS weight")
-    return long_run_shares(moves, "service", follow_chance).toDF("service", "location_id", "pickup_share", "fleet_share")
+    shares = long_run_shares(moves, "service", follow_chance)
+    return shares.toDF("service", "location_id", "pickup_share", "fleet_share")

@@ -5,6 +5,7 @@ WITH parsed AS (
     FROM geo_triples WHERE pred = 'P625'
 )
 SELECT entity, point_text,
-    coalesce((SELECT min(obj) FROM geo_triples WHERE subj = entity AND pred = 'label' AND lang = 'en'), entity) AS label,
+    coalesce((SELECT min(obj) FROM geo_triples WHERE subj = entity AND pred = 'label' AND lang = 'en'),
+        entity) AS label,
     try_cast(position.y AS DOUBLE) AS lat, try_cast(position.x AS DOUBLE) AS lon
 FROM parsed

@@ -4,7 +4,7 @@ They write into `out_dir`, or into a new scratch folder if none is given.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -15,18 +15,34 @@ from meterhouse.plans.landing import files, raw_load, seed, staging
 from meterhouse.plans.landing.drift import field_drift
 from meterhouse.plans.landing.ingest import ingest_months
 from meterhouse.plans.landing.to_facts import build_fact_from_landing, daily_control_totals
-from meterhouse.plans.warehouse.facts import clean_trips
+from meterhouse.plans.warehouse.facts import clean_trips, refresh_fact
 from meterhouse.plans.warehouse.star import StoredStar
 from meterhouse.services import GREEN, SERVICES, YELLOW, Service
 from meterhouse.session import run_concurrently
 from meterhouse.settings import AS_OF
-from meterhouse.sources.folders import output_folder
+from meterhouse.sources.downloads import list_downloads, read_numbered_lines
+from meterhouse.sources.folders import Folder, output_folder
 from meterhouse.sources.inputs import input_path, read_input, read_raw_trips
 from meterhouse.sources.replay import Replay
 from meterhouse.sources.table import store
 
 log = logging.getLogger(__name__)
 
+# When raw tables are replayed as files, those named for this year or later come second.
+SECOND_DELIVERY_YEAR = 2024
+
+
+def files_list_downloads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, remote_sizes_csv: str | None = None
+) -> DataFrame:
+    """List the download folder `data_dir` into the `landed_files` table that the other file jobs read.
+
+    `remote_sizes_csv` has a header, then `<data type>/<name>` and the size that the publisher reports.
+    """
+    reader = spark.read.schema("file_path string, remote_bytes bigint").options(header=True, mode="FAILFAST")
+    listing = list_downloads(Folder(spark, data_dir), reader.csv(remote_sizes_csv) if remote_sizes_csv else None)
+    return store(listing, Folder(spark, input_path(output_folder(spark, out_dir).path, "landed_files")))
+
 
 def files_sync_plan(
     spark: SparkSession,
@@ -71,26 +87,39 @@ def ingest_month_range(
     return union_all(run_concurrently(spark, [partial(ingest, service) for service in services]))
 
 
-def load_raw_once(spark: SparkSession, data_dir: str, out_dir: str | None = None, split_year: int = 2024) -> DataFrame:
-    """Stage the monthly files before `split_year`, then the rest, and load each once into a raw table of variants."""
+def load_raw_once(spark: SparkSession, data_dir: str, out_dir: str | None = None, replay: bool = True) -> DataFrame:
+    """Load monthly Parquet files into a raw table of variants per service, each exactly once, and list them.
+
+    With `replay`, the files are cut from the raw tables in `data_dir` and arrive in two deliveries, after
+    which one more run must find nothing left. Without it, `data_dir` holds the files as they were published.
+    """
     folder = output_folder(spark, out_dir)
-    staging_folder = folder / "staging"
 
     def load(service: Service) -> DataFrame:
-        table = raw_load.raw_table(folder, service)
-        rows = raw_load.as_published(read_raw_trips(spark, data_dir, service))
-        replay = Replay.of(rows, "source_file", folder)
-        early = [name for name in replay.pending() if name < f"{service.data_type}_{split_year}"]
-        late = [name for name in replay.pending() if name not in early]
-        for arrivals in (early, late, []):
-            replay.deliver(arrivals, staging_folder)
-            loaded = raw_load.load_new_files(staging_folder, service.file_pattern, table)
-            log.info("Loaded %d new %s files", len(loaded), service.name)
-        return raw_load.describe_loads(raw_load.loaded_records(table), service)
+        return raw_load.describe_loads(_load_files(data_dir, folder, service, replay), service)
 
     return union_all(run_concurrently(spark, [partial(load, service) for service in SERVICES]))
 
 
+def warehouse_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    replay: bool = True,
+    accept_lower_case: bool = False,
+) -> DataFrame:
+    """Load new monthly files like `load_raw_once`, rebuild both facts from the variants, and total them per day."""
+    warehouse = output_folder(spark, out_dir)
+
+    def build(service: Service) -> None:
+        staged = raw_load.stage_loaded(_load_files(data_dir, warehouse, service, replay), service, accept_lower_case)
+        refresh_fact(warehouse, staged, service, as_of)
+
+    run_concurrently(spark, [partial(build, service) for service in SERVICES])
+    return daily_control_totals(StoredStar(warehouse).trips())
+
+
 def stage_yellow_records(spark: SparkSession, data_dir: str, accept_lower_case: bool = False) -> DataFrame:
     """Turn the landed yellow records into typed staging rows, leaving out those that can't be typed."""
     return _stage(spark, data_dir, YELLOW, accept_lower_case)
@@ -124,15 +153,45 @@ def warehouse_from_landing(
     return daily_control_totals(StoredStar(warehouse).trips())
 
 
-def seed_zone_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the zone list from CSV lines into a typed table, and store the lines that don't fit beside it."""
+def seed_zone_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_file: str | None = None
+) -> DataFrame:
+    """Load the zone list from CSV lines into a typed table, and store the lines that don't fit beside it.
+
+    The lines are those of `csv_file` within `data_dir`, or else of the table `zone_csv_lines`.
+    """
     folder = output_folder(spark, out_dir)
-    parsed = seed.parse_zone_lines(read_input(spark, data_dir, "zone_csv_lines"))
+    if csv_file:
+        lines = read_numbered_lines(spark, f"{data_dir}/{csv_file}")
+    else:
+        lines = read_input(spark, data_dir, "zone_csv_lines")
+    parsed = seed.parse_zone_lines(lines)
     if bad_lines := store(seed.bad_lines(parsed), folder / "zone_seed_bad_lines").count():
         log.warning("%d bad lines of the zone list are set aside in %s", bad_lines, folder.path)
     return store(seed.good_zones(parsed), folder / "zone_seed")
 
 
+def _load_files(data_dir: str, warehouse: Folder, service: Service, replay: bool) -> DataFrame:
+    """Load a service's new files, and return all records loaded so far."""
+    table = raw_load.raw_table(warehouse, service)
+    for staged in _deliveries(data_dir, warehouse, service) if replay else [Folder(warehouse.spark, data_dir)]:
+        loaded = raw_load.load_new_files(staged, service.file_pattern, table)
+        log.info("Loaded %d new %s files", len(loaded), service.name)
+    return raw_load.loaded_records(table)
+
+
+def _deliveries(data_dir: str, warehouse: Folder, service: Service) -> Iterator[Folder]:
+    """Yield the staging folder with a raw table's older files in it, then with all, and then unchanged."""
+    staged = warehouse / "staging"
+    rows = raw_load.as_published(read_raw_trips(warehouse.spark, data_dir, service))
+    replay = Replay.of(rows, "source_file", warehouse)
+    names = replay.pending()
+    older = [name for name in names if name < f"{service.data_type}_{SECOND_DELIVERY_YEAR}"]
+    for arrivals in (older, names, []):
+        replay.deliver(arrivals, staged)
+        yield staged
+
+
 def _stage(spark: SparkSession, data_dir: str, service: Service, accept_lower_case: bool) -> DataFrame:
     examined = staging.examine(read_input(spark, data_dir, "landed_records"), service, accept_lower_case)
     return staging.staged_rows(examined, service, "record_id")

@@ -8,13 +8,13 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.operators.frames import union_all
-from meterhouse.operators.records import as_variant
-from meterhouse.plans.landing.staging import PUBLISHED_KEYS
+from meterhouse.operators.records import Field, as_variant, from_variant
+from meterhouse.plans.landing.staging import PUBLISHED_KEYS, record_fields
 from meterhouse.services import Service
 from meterhouse.session import run_concurrently
 from meterhouse.sources.folders import Folder
@@ -51,8 +51,18 @@ def load_new_files(staging: Folder, pattern: str, table: Table) -> list[str]:
 
 
 def loaded_records(table: Table) -> DataFrame:
-    """The rows of all finished runs, each also as the JSON `payload` that staging reads."""
-    return table.read(_finished_runs(table)).withColumn("payload", F.to_json("record"))
+    """The rows of all finished runs."""
+    return table.read(_finished_runs(table))
+
+
+def stage_loaded(records: DataFrame, service: Service, accept_lower_case: bool = False) -> DataFrame:
+    """The staging columns of loaded records. Only with `accept_lower_case` is that spelling of a key read too."""
+
+    def column(field: Field) -> Column:
+        keys = dict.fromkeys([field.key, field.key.lower()] if accept_lower_case else [field.key])
+        return F.coalesce(*[from_variant("record", field._replace(key=key)) for key in keys]).alias(field.column)
+
+    return records.select(*map(column, record_fields(service)))
 
 
 def describe_loads(records: DataFrame, service: Service) -> DataFrame:

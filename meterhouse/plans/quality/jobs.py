@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.operators.frames import union_all
 from meterhouse.plans.quality import monitors, profiles, rejections, suites, violations
-from meterhouse.plans.warehouse.jobs import stored_fact
+from meterhouse.plans.warehouse.facts import stored_fact
 from meterhouse.plans.warehouse.star import open_star
 from meterhouse.services import GREEN, SERVICES, YELLOW, Service
 from meterhouse.session import run_concurrently

@@ -38,13 +38,14 @@ def surcharge_errors(yellow_trips: DataFrame, zones: DataFrame) -> DataFrame:
     trips = with_zone(yellow_trips, "pulocationid", zones, pickup_area="service_zone")
     trips = with_zone(trips, "dolocationid", zones, dropoff_area="service_zone")
     extra = F.when(at_night("pickup_datetime"), NIGHT_EXTRA).when(in_rush_hour("pickup_datetime"), RUSH_HOUR_EXTRA)
+    touches_centre = F.expr(f"'{CENTRAL_AREA}' IN (pickup_area, dropoff_area)")
     due = {
         "extra": extra.otherwise(0.0),
         "mta_tax": F.lit(MTA_TAX),
         "improvement_surcharge": F.lit(IMPROVEMENT_SURCHARGE),
         "airport_fee": F.when(F.col("pickup_area") == AIRPORT_AREA, AIRPORT_FEE).otherwise(0.0),
         # A trip with both ends outside the centre may or may not have crossed it, so it isn't checked.
-        "congestion_surcharge": F.when(F.expr(f"'{CENTRAL_AREA}' IN (pickup_area, dropoff_area)"), CONGESTION_SURCHARGE),
+        "congestion_surcharge": F.when(touches_centre, CONGESTION_SURCHARGE),
     }
     excesses = trips.withColumns({charge: F.coalesce(charge, F.lit(0.0)) - amount for charge, amount in due.items()})
     tallies = ", ".join(

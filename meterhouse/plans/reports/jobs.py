@@ -1,10 +1,11 @@
 """Report jobs. `data_dir` is a built warehouse, whose facts they read, or a folder of raw tables."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.plans.reports import behaviour, compliance, market, profitability, revenue, routes, volume, zones
+from meterhouse.plans.reports.policy import FEE_START, fee_impact
 from meterhouse.plans.reports.profitability import CostModel
 from meterhouse.plans.warehouse.star import open_star
 from meterhouse.services import GREEN, YELLOW
@@ -64,6 +65,14 @@ def report_congestion_trend(spark: SparkSession, data_dir: str, as_of: datetime
     return revenue.congestion_trend(open_star(spark, data_dir, as_of).trips())
 
 
+def report_congestion_fee_impact(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, start: date = FEE_START, weeks: int = 8
+) -> DataFrame:
+    """Show how trips, speed and prices in the centre moved against the rest of the city once its fee began."""
+    star = open_star(spark, data_dir, as_of)
+    return fee_impact(star.trips(), star.zones(), start, weeks)
+
+
 def report_tip_patterns(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Show how tips on card payments vary with pickup area and hour."""
     star = open_star(spark, data_dir, as_of)
@@ -80,6 +89,11 @@ def report_vendor_share(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return revenue.vendor_share(open_star(spark, data_dir, as_of).trips())
 
 
+def report_rate_code_mix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Track each tariff's monthly share of trips and revenue, and what it yields per mile and minute."""
+    return revenue.rate_code_mix(open_star(spark, data_dir, as_of).trips())
+
+
 def report_vendor_payment(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Cross-tabulate trips by vendor and payment method."""
     return revenue.vendor_by_payment(open_star(spark, data_dir, as_of).trips())
@@ -111,6 +125,11 @@ def report_top_zones(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return zones.top_zones(star.trips(), star.zones())
 
 
+def report_zone_concentration(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Show per service and year how few pickup zones bring in most of the trips and revenue."""
+    return zones.zone_concentration(open_star(spark, data_dir, as_of).trips())
+
+
 def report_top_tolls(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Rank the ten pickup zones whose trips pay the most tolls."""
     star = open_star(spark, data_dir, as_of)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.numbers import months_earlier, share_within
 from meterhouse.plans.reports.measures import PICKUP_HOUR, summarise
-from meterhouse.plans.warehouse.codes import CARD_PAYMENT, PAYMENT_TYPES, VENDORS, CodeList
+from meterhouse.plans.warehouse.codes import CARD_PAYMENT, PAYMENT_TYPES, RATE_CODES, VENDORS, CodeList
 from meterhouse.plans.warehouse.places import with_zone
 from meterhouse.services import SERVICES
 
@@ -35,7 +35,8 @@ def fare_components(trips: DataFrame) -> DataFrame:
 
 def fare_histogram(trips: DataFrame, width: int = 5) -> DataFrame:
     """The distribution of base fares in bins of `width` dollars."""
-    bins = summarise(trips, ["service", f"try_cast(fare_amount - fare_amount % {width} AS bigint) AS from_fare"], "trips")
+    from_fare = f"try_cast(fare_amount - fare_amount % {width} AS bigint) AS from_fare"
+    bins = summarise(trips, ["service", from_fare], "trips")
     service = Window.partitionBy("service")
     # A fare beyond the range of a bigint has a null bin, which is the highest.
     up_to_here = F.sum("trips").over(service.orderBy(F.asc_nulls_last("from_fare")))
@@ -89,6 +90,15 @@ def vendor_share(trips: DataFrame) -> DataFrame:
     return _monthly_shares(trips, VENDORS, stored_trips="count_if(store_and_fwd_flag = 'Y')")
 
 
+def rate_code_mix(trips: DataFrame) -> DataFrame:
+    """Each tariff's share of a month's trips and revenue, and the fare that it yields per mile and per minute."""
+    yields = {
+        "fare_per_mile": "sum(fare_amount) FILTER (WHERE trip_distance > 0) / nullif(sum(trip_distance), 0)",
+        "fare_per_minute": "sum(fare_amount) / sum(trip_minutes)",
+    }
+    return _monthly_shares(trips, RATE_CODES, **yields)
+
+
 def vendor_by_payment(trips: DataFrame) -> DataFrame:
     """Trips by vendor and payment method, with a column for every method whether it occurs or not."""
     return summarise(

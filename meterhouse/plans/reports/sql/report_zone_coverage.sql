@@ -6,7 +6,8 @@ served AS (
     SELECT location_id, unnest((SELECT [min(dateid) - 1, max(dateid) + 1] FROM trips)) FROM zone_lookup
 ), gaps AS (
     SELECT location_id, coalesce(max(gap), 0)::INTEGER AS longest_gap_days
-    FROM (SELECT location_id, dateid - lag(dateid) OVER (PARTITION BY location_id ORDER BY dateid) - 1 AS gap FROM served)
+    FROM (SELECT location_id, dateid - lag(dateid) OVER (PARTITION BY location_id ORDER BY dateid) - 1 AS gap
+        FROM served)
     GROUP BY location_id
 )
 SELECT location_id, zone_name, service_zone, count(*) FILTER (service = 'yellow') AS yellow_pickups,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.numbers import round_half_away, share_within
 from meterhouse.operators.frames import fan_out, top_per_group
 from meterhouse.operators.lineage import checkpoint_and_measure
-from meterhouse.plans.reports.measures import PICKUP_HOUR, ROUTE, summarise
+from meterhouse.plans.reports.measures import PICKUP_HOUR, PICKUP_YEAR, ROUTE, summarise
 from meterhouse.plans.warehouse.places import AIRPORT_AREA, with_zone
 from meterhouse.services import SERVICES
 
@@ -30,6 +30,34 @@ def top_zones(trips: DataFrame, zones: DataFrame, limit: int = 10) -> DataFrame:
     return named.select(*role, "zone_rank", "location_id", "zone_name", "trips", "revenue", *shares)
 
 
+def zone_concentration(trips: DataFrame, top: int = 10) -> DataFrame:
+    """How much of each service's year rests on a few pickup zones.
+
+    Gives the share of the `top` busiest zones, the fewest zones that make up half and four fifths of the
+    trips, and the number of equally busy zones that would be just as concentrated.
+    """
+    year = ("service", "pickup_year")
+    busiest_first = Window.partitionBy(*year).orderBy(F.desc("pickups"), "pulocationid")
+    ranked = summarise(trips, ["service", PICKUP_YEAR, "pulocationid"], "revenue", pickups="count(*)").withColumns(
+        {
+            "is_top": F.row_number().over(busiest_first) <= top,
+            "in_busier_zones": F.sum("pickups").over(busiest_first) - F.col("pickups"),
+            "in_all_zones": F.sum("pickups").over(Window.partitionBy(*year)),
+        }
+    )
+    return summarise(
+        ranked,
+        year,
+        trips="sum(pickups)",
+        zones="count(*)",
+        top_trip_share="sum(pickups) FILTER (WHERE is_top) / sum(pickups)",
+        top_revenue_share="try_divide(sum(revenue) FILTER (WHERE is_top), sum(revenue))",
+        zones_for_half="count_if(in_busier_zones * 2 < in_all_zones)",
+        zones_for_four_fifths="count_if(in_busier_zones * 5 < in_all_zones * 4)",
+        effective_zones="1 / sum(pow(pickups / in_all_zones, 2))",
+    )
+
+
 def top_tolls(trips: DataFrame, zones: DataFrame, limit: int = 10) -> DataFrame:
     """The pickup zones whose trips pay the most tolls. Whole cents are summed, so that ties are exact."""
     cents = F.rint(round_half_away("tolls_amount", 2) * 100).try_cast("bigint")
@@ -55,7 +83,8 @@ def borough_flows(trips: DataFrame, zone_boroughs: DataFrame, boroughs: DataFram
     flows = summarise(routes, pair, trips="sum(trips)", revenue="sum(revenue)")
     flows = flows.withColumn("outflow_share", share_within("trips", "service", "pickup_borough_id"))
     for end in ("pickup", "dropoff"):
-        points = boroughs.selectExpr(f"borough_id AS {end}_borough_id", f"map_lat AS {end}_lat", f"map_lon AS {end}_lon")
+        points = boroughs.select("borough_id", "map_lat", "map_lon")
+        points = points.toDF(f"{end}_borough_id", f"{end}_lat", f"{end}_lon")
         flows = flows.join(points, f"{end}_borough_id", "left").select(*flows.columns, f"{end}_lat", f"{end}_lon")
     return flows
 

@@ -11,6 +11,7 @@ from meterhouse.operators.repeats import count_copies
 from meterhouse.plans.warehouse.cleansing import valid_trips, with_duration_and_speed
 from meterhouse.services import Service
 from meterhouse.sources.folders import Folder
+from meterhouse.sources.inputs import read_raw_trips
 from meterhouse.sources.table import Table
 
 # The columns that identify a trip; the records have no id of their own.
@@ -84,6 +85,15 @@ def refresh_fact(warehouse: Folder, records: DataFrame, service: Service, as_of:
     return table
 
 
+def stored_fact(warehouse: Folder, data_dir: str, service: Service, as_of: datetime) -> Table:
+    """A service's fact table, built from the raw records first if the warehouse doesn't have it yet."""
+    table = fact_table(warehouse, service)
+    table.recover()
+    if table.exists():
+        return table
+    return refresh_fact(warehouse, read_raw_trips(warehouse.spark, data_dir, service), service, as_of)
+
+
 def published(fact: DataFrame) -> DataFrame:
     """Fact rows without the column that only names their folder."""
     return fact.drop("pickup_month")

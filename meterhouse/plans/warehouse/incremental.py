@@ -25,7 +25,6 @@ _LOAD_NOTE = "load"
 
 def high_water_mark(table: Table) -> datetime:
     """The latest stored pickup, read from the newest month that has rows."""
-    table.recover()
     if table.exists():
         for month in reversed(table.partitions()):
             if latest := table.read([month]).agg(F.max("pickup_datetime")).first()[0]:
@@ -42,6 +41,7 @@ def load_new_trips(
     its trips and so raised the mark past the others. It therefore notes the mark that it starts from,
     and until it has finished, the next load starts from there again.
     """
+    table.recover()
     unfinished = table.folder.read_note(_LOAD_NOTE)
     if unfinished:
         mark = datetime.fromisoformat(unfinished["mark"])
@@ -49,9 +49,12 @@ def load_new_trips(
         mark = high_water_mark(table)
         table.folder.write_note(_LOAD_NOTE, {"mark": mark.isoformat()})
 
-    later = stage_raw(records, service).where(f"pickup_datetime > {time_literal(mark)}")
+    is_later = f"pickup_datetime > {time_literal(mark)}"
+    batch = fact_rows(stage_raw(records, service).where(is_later), service, as_of)
+    # The pickup time is part of the key, so only a stored trip after the mark can have a new trip's id.
+    latest_months = table.read([month for month in table.partitions() if month >= f"{mark:%Y-%m}"])
     merge = insert_missing if keep_stored else upsert
-    merge(table, fact_rows(later, service, as_of), [service.id_column])
+    merge(table, batch, [service.id_column], among=latest_months.where(is_later))
     table.folder.write_note(_LOAD_NOTE, None)
 
 

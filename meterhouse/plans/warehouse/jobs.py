@@ -3,6 +3,7 @@
 They write into `out_dir`, or into a new scratch folder if none is given, and return what they stored.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.lineage import checkpoint, checkpoint_and_measure
 from meterhouse.operators.merge import upsert
-from meterhouse.plans.warehouse import codes, incremental, summaries
+from meterhouse.plans.warehouse import catalog, codes, incremental, summaries
 from meterhouse.plans.warehouse.build import build_warehouse, describe_warehouse
 from meterhouse.plans.warehouse.cleansing import stage_raw
-from meterhouse.plans.warehouse.facts import fact_rows, fact_table, published, refresh_fact
+from meterhouse.plans.warehouse.facts import fact_rows, fact_table, published, refresh_fact, stored_fact
 from meterhouse.plans.warehouse.star import DerivedStar, StoredStar, combined_fact, open_star, trip_detail
 from meterhouse.services import GREEN, SERVICES, YELLOW, Service
 from meterhouse.session import run_concurrently
@@ -24,7 +25,7 @@ from meterhouse.sources.inputs import read_input, read_raw_trips
 from meterhouse.sources.table import Table, store
 
 # An incremental fact catches up with history in several loads: one over the files named for years before
-# each of these, and a last one over all files.
+# each of these, and a last one over all files. Once it has caught up, no years and so one load will do.
 CATCH_UP_YEARS = (2023, 2025)
 
 
@@ -37,6 +38,18 @@ def warehouse_build(
     return describe_warehouse(warehouse)
 
 
+def warehouse_query(spark: SparkSession, data_dir: str, sql: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Answer a SQL query over the facts (`fct_yellow`, `fct_green`, both as `trips`) and the `dim_` dimensions."""
+    catalog.publish_views(spark, open_star(spark, data_dir, as_of))
+    return spark.sql(sql)
+
+
+def warehouse_register(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
+    """Enter the tables of the built warehouse in `data_dir` into a database of the catalog, and list them."""
+    catalog.register_tables(Folder(spark, data_dir), database)
+    return spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": database}).where("NOT isTemporary")
+
+
 def fct_yellow(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """Rebuild the yellow fact: plausible trips whose charges add up and whose key occurs once."""
     return published(_refresh(output_folder(spark, out_dir), data_dir, YELLOW, as_of).read())
@@ -48,17 +61,26 @@ def fct_green(spark: SparkSession, data_dir: str, out_dir: str | None = None, as
 
 
 def fct_yellow_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    catch_up_years: Sequence[int] = CATCH_UP_YEARS,
 ) -> DataFrame:
     """Merge the yellow trips picked up after the latest stored one into the fact."""
-    return published(_load(output_folder(spark, out_dir), data_dir, YELLOW, as_of).read())
+    return published(_load(output_folder(spark, out_dir), data_dir, YELLOW, as_of, catch_up_years).read())
 
 
 def fct_green_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    catch_up_years: Sequence[int] = CATCH_UP_YEARS,
 ) -> DataFrame:
     """Add the green trips picked up after the latest stored one to the fact; stored trips never change."""
-    return published(_load(output_folder(spark, out_dir), data_dir, GREEN, as_of, keep_stored=True).read())
+    fact = _load(output_folder(spark, out_dir), data_dir, GREEN, as_of, catch_up_years, keep_stored=True)
+    return published(fact.read())
 
 
 def fct_yellow_merge_reissues(
@@ -86,18 +108,26 @@ def summary_incremental_refresh(
 
 
 def audit_incremental_drift(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    catch_up_years: Sequence[int] = CATCH_UP_YEARS,
 ) -> DataFrame:
     """Load the yellow fact incrementally, and list the trips in which it differs from a full refresh."""
-    loaded = _load(output_folder(spark, out_dir), data_dir, YELLOW, as_of)
+    loaded = _load(output_folder(spark, out_dir), data_dir, YELLOW, as_of, catch_up_years)
     return incremental.drift(loaded.read(), fact_rows(read_raw_trips(spark, data_dir, YELLOW), YELLOW, as_of))
 
 
 def backfill_late_trips(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    catch_up_years: Sequence[int] = CATCH_UP_YEARS,
 ) -> DataFrame:
     """Load the green fact incrementally, then insert and list the valid trips that came too late for that."""
-    loaded = _load(output_folder(spark, out_dir), data_dir, GREEN, as_of, keep_stored=True)
+    loaded = _load(output_folder(spark, out_dir), data_dir, GREEN, as_of, catch_up_years, keep_stored=True)
     return published(incremental.backfill(loaded, read_raw_trips(spark, data_dir, GREEN), GREEN, as_of))
 
 
@@ -150,21 +180,16 @@ def dashboard_refresh(
     return store(summaries.dashboard_totals(star.trips(), star.zone_boroughs()), warehouse / "dashboard_totals")
 
 
-def stored_fact(warehouse: Folder, data_dir: str, service: Service, as_of: datetime) -> Table:
-    """A service's fact table, built from the raw records first if the warehouse doesn't have it yet."""
-    table = fact_table(warehouse, service)
-    table.recover()
-    return table if table.exists() else _refresh(warehouse, data_dir, service, as_of)
-
-
 def _refresh(warehouse: Folder, data_dir: str, service: Service, as_of: datetime) -> Table:
     return refresh_fact(warehouse, read_raw_trips(warehouse.spark, data_dir, service), service, as_of)
 
 
-def _load(warehouse: Folder, data_dir: str, service: Service, as_of: datetime, keep_stored: bool = False) -> Table:
+def _load(
+    warehouse: Folder, data_dir: str, service: Service, as_of: datetime, years: Sequence[int], keep_stored: bool = False
+) -> Table:
     table = fact_table(warehouse, service)
     raw = read_raw_trips(warehouse.spark, data_dir, service)
-    earlier_files = [raw.where(f"source_file < '{service.data_type}_{year}'") for year in CATCH_UP_YEARS]
+    earlier_files = [raw.where(f"source_file < '{service.data_type}_{year}'") for year in sorted(years)]
     for records in (*earlier_files, raw):
         incremental.load_new_trips(table, records, service, as_of, keep_stored)
     return table

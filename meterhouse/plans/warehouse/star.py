@@ -11,7 +11,7 @@ from meterhouse.operators.frames import union_all
 from meterhouse.operators.lineage import as_lookup
 from meterhouse.plans.warehouse import places
 from meterhouse.plans.warehouse.codes import CODE_LISTS
-from meterhouse.plans.warehouse.facts import TRIP_KEY, as_trips, clean_trips, fact_table
+from meterhouse.plans.warehouse.facts import TRIP_KEY, as_fact, as_trips, clean_trips, fact_table
 from meterhouse.services import SERVICES, YELLOW, Service
 from meterhouse.sources.folders import Folder
 from meterhouse.sources.inputs import read_input, read_raw_trips
@@ -22,6 +22,10 @@ BUILD_NOTE = "build"
 class Star(ABC):
     """The facts and dimensions."""
 
+    @abstractmethod
+    def fact(self, service: Service) -> DataFrame:
+        """One service's fact, with its published columns and `pickup_month`."""
+
     @abstractmethod
     def trips_of(self, service: Service) -> DataFrame:
         """One service's clean trips, with `trip_id`, `pickup_month` and amounts as doubles."""
@@ -57,8 +61,11 @@ class StoredStar(Star):
 
     folder: Folder
 
+    def fact(self, service: Service) -> DataFrame:
+        return fact_table(self.folder, service).read()
+
     def trips_of(self, service: Service) -> DataFrame:
-        return as_trips(fact_table(self.folder, service).read(), service)
+        return as_trips(self.fact(service), service)
 
     def zones(self) -> DataFrame:
         return self.read("zone_lookup")
@@ -85,6 +92,9 @@ class DerivedStar(Star):
     data_dir: str
     as_of: datetime
 
+    def fact(self, service: Service) -> DataFrame:
+        return as_fact(self.trips_of(service), service)
+
     def trips_of(self, service: Service) -> DataFrame:
         raw = read_raw_trips(self.spark, self.data_dir, service).drop("source_file")
         return clean_trips(raw, service, self.as_of)

@@ -41,6 +41,9 @@ class Service:
     has_trip_type: bool
     fact_schema: str
 
+    def __str__(self) -> str:
+        return self.name
+
     @property
     def id_column(self) -> str:
         return f"{self.name}_id"

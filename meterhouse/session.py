@@ -8,6 +8,17 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# For small tables on one machine, where planning, compiling and allocating take longer than the work itself.
+SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No job depends on these settings, nor on the session's time zone."""

@@ -34,6 +34,11 @@ class Folder:
         """A path within this folder that nothing has used yet."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
 
+    def full_path(self) -> str:
+        """The path with its file system and from the root, which means the same to every session."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

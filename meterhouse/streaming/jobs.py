@@ -1,7 +1,8 @@
-"""Jobs that replay the tables of a data folder through a stream, and return the table that it maintains.
+"""Jobs that work off arriving files with a stream, and return the table that it maintains in `out_dir`.
 
-History arrives in `<out_dir>/inbox` in deliveries of whole years, oldest first. The stream is started
-for each and stops when it has caught up, just as it would be on a schedule.
+With `replay`, the tables of `data_dir` are history: they arrive in `<out_dir>/inbox` in deliveries of whole
+years, oldest first, and the stream catches up after each, just as it would on a schedule. Without it,
+`data_dir` is itself an inbox, with a subfolder per table, and each call takes the files that are new.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,65 +25,73 @@ from meterhouse.streaming import facts, totals
 from meterhouse.streaming.staging import StagingArea
 
 
-def stream_stage_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_stage_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, replay: bool = True
+) -> DataFrame:
     """Stage landed records as they arrive, each exactly once, and account for those of every file."""
     area = StagingArea(output_folder(spark, out_dir))
-    for inbox in _deliveries(data_dir, ["landed_records"], area.warehouse):
+    for inbox in _deliveries(data_dir, ["landed_records"], area.warehouse, replay):
         area.stage_arrivals(inbox)
     return area.describe()
 
 
 def stream_fct_green(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF, replay: bool = True
 ) -> DataFrame:
     """Load the green fact incrementally from arriving files, a year of them at a time."""
     warehouse = output_folder(spark, out_dir)
-    for inbox in _deliveries(data_dir, [GREEN.raw_table], warehouse, years=1):
+    for inbox in _deliveries(data_dir, [GREEN.raw_table], warehouse, replay, years=1):
         facts.load_after_mark(inbox, warehouse, GREEN, as_of)
     return published(fact_table(warehouse, GREEN).read())
 
 
 def stream_fct_yellow_late_safe(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF, replay: bool = True
 ) -> DataFrame:
     """Maintain the yellow fact from arriving files, keeping late trips and withdrawing keys that come again."""
     warehouse = output_folder(spark, out_dir)
-    for inbox in _deliveries(data_dir, [YELLOW.raw_table], warehouse):
+    for inbox in _deliveries(data_dir, [YELLOW.raw_table], warehouse, replay):
         facts.load_however_late(inbox, warehouse, YELLOW, as_of)
     return published(fact_table(warehouse, YELLOW).read())
 
 
 def stream_borough_hourly(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF, replay: bool = True
 ) -> DataFrame:
     """Keep hourly trips and revenue per service and pickup borough current as both services' files arrive."""
     warehouse = output_folder(spark, out_dir)
     zone_boroughs = as_lookup(DerivedStar(spark, data_dir, as_of).zone_boroughs())
-    for inbox in _deliveries(data_dir, [service.raw_table for service in SERVICES], warehouse):
+    for inbox in _deliveries(data_dir, [service.raw_table for service in SERVICES], warehouse, replay):
         totals.update_borough_hourly(inbox, warehouse, zone_boroughs, as_of)
     return totals.borough_hourly_table(warehouse).read().drop("year")
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF, replay: bool = True
 ) -> DataFrame:
     """Watch arriving yellow records, and raise an alert for each file and vendor with too many invalid ones."""
     warehouse = output_folder(spark, out_dir)
-    for inbox in _deliveries(data_dir, [YELLOW.raw_table], warehouse):
+    for inbox in _deliveries(data_dir, [YELLOW.raw_table], warehouse, replay):
         totals.update_quality(inbox, warehouse, YELLOW, as_of)
     return totals.quality_table(warehouse, YELLOW).read().drop("year")
 
 
-def _deliveries(data_dir: str, tables: Sequence[str], warehouse: Folder, years: int = 2) -> Iterator[Folder]:
-    """Deliver the tables' rows by the year in their file name, and yield the inbox after each delivery."""
+def _deliveries(
+    data_dir: str, tables: Sequence[str], warehouse: Folder, replay: bool, years: int = 2
+) -> Iterator[Folder]:
+    """Yield the inbox whenever it has something new. Replayed rows come by the year in their file name."""
     spark, inbox = warehouse.spark, warehouse / "inbox"
-    first_year = file_year("source_file") - file_year("source_file") % years
+    if not replay:
+        yield Folder(spark, data_dir)
+        return
 
     def prepare(table: str) -> Replay:
-        return Replay.of(read_input(spark, data_dir, table).withColumn("first_year", first_year), "first_year", warehouse)
-
-    replays = dict(zip(tables, run_concurrently(spark, [partial(prepare, table) for table in tables])))
-    for name in sorted({name for replay in replays.values() for name in replay.pending()}, key=int):
-        for table, replay in replays.items():
-            replay.deliver({name}.intersection(replay.pending()), inbox / table)
+        year = file_year("source_file")
+        rows = read_input(spark, data_dir, table).withColumn("first_year", year - year % years)
+        return Replay.of(rows, "first_year", warehouse)
+
+    histories = dict(zip(tables, run_concurrently(spark, [partial(prepare, table) for table in tables])))
+    for name in sorted({name for history in histories.values() for name in history.pending()}, key=int):
+        for table, history in histories.items():
+            history.deliver({name}.intersection(history.pending()), inbox / table)
         yield inbox

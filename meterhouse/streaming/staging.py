@@ -47,8 +47,8 @@ class StagingArea:
         parsing = [partial(checkpoint, without_staged_payloads(examine(landed, service))) for service in SERVICES]
         examined = dict(zip(SERVICES, run_concurrently(spark, parsing)))
 
-        is_ignored = ~F.greatest(*map(is_from, SERVICES))
-        tally = landed.groupBy("source_file").agg(F.count("*").alias("records"), F.count_if(is_ignored).alias("ignored"))
+        ignored = F.count_if(~F.greatest(*map(is_from, SERVICES))).alias("ignored")
+        tally = landed.groupBy("source_file").agg(F.count("*").alias("records"), ignored)
         outputs = [
             *[(self.staged(service), rows.where("reason IS NULL")) for service, rows in examined.items()],
             (self.quarantine(), union_all(examined.values()).where("reason IS NOT NULL").hint("rebalance")),
@@ -58,11 +58,12 @@ class StagingArea:
 
     def describe(self) -> DataFrame:
         """Per file: the records that arrived, and how many are found in a staging table or the quarantine."""
+        staged = [self.staged(service).read() for service in SERVICES]
         evidence = union_all(
             [
                 self.arrivals().read(),
                 self.quarantine().read().select("source_file", "reason"),
-                *[self.staged(service).read().select("source_file", "record_id", "pickup_datetime") for service in SERVICES],
+                *[rows.select("source_file", "record_id", "pickup_datetime") for rows in staged],
             ]
         )
         return evidence.groupBy("source_file").agg(
