@@ -1 +1 @@
-"""Column expressions. Each takes column names and is built from Spark's own functions."""
+"""Expressions over named columns, as a `Column` or as SQL text. All are built from Spark's own functions."""

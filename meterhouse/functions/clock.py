@@ -17,9 +17,9 @@ def time_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
-def seconds_between(start: str, end: str) -> Column:
+def seconds_between(start: str, end: str) -> str:
     """Seconds from one time to another, both first cut to whole seconds: from 0.9 to 1.1 is one."""
-    return F.expr(f"unix_timestamp({end}) - unix_timestamp({start})")
+    return f"(unix_timestamp({end}) - unix_timestamp({start}))"
 
 
 def to_epoch_micros(time: str) -> Column:
@@ -27,10 +27,11 @@ def to_epoch_micros(time: str) -> Column:
     return F.expr(f"CAST(CAST({time} - {_EPOCH} AS decimal(19,6)) * 1000000 AS bigint)")
 
 
-def from_epoch_micros(micros: str) -> Column:
+def from_epoch_micros(micros: str) -> str:
     """The time that lies so many microseconds after 1970; null outside the years 1 to 9999."""
-    in_range = f"{micros} BETWEEN -62135596800000000 AND 253402300799999999"
-    return F.expr(f"IF({in_range}, {_EPOCH} + {micros} * INTERVAL '0.000001' SECOND, NULL)")
+    # BETWEEN would put a projection in between that keeps variant paths from reaching the scan.
+    in_range = f"{micros} >= -62135596800000000 AND {micros} <= 253402300799999999"
+    return f"IF({in_range}, {_EPOCH} + {micros} * INTERVAL '0.000001' SECOND, NULL)"
 
 
 def start_of_hour(time: str) -> Column:

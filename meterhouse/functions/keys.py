@@ -1,10 +1,7 @@
 """Surrogate keys."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def surrogate_key(*columns: str) -> Column:
+def surrogate_key(*columns: str) -> str:
     """32 hex digits that depend only on the values and types of the columns; nulls equal each other.
 
     Two differently seeded 64-bit hashes read the values in binary form. That is far cheaper than a digest
@@ -13,4 +10,4 @@ def surrogate_key(*columns: str) -> Column:
     """
     values = ", ".join(f"{column} IS NULL, {column}" for column in columns)
     halves = ", ".join(f"lpad(hex(xxhash64({seed}, {values})), 16, '0')" for seed in (1, 2))
-    return F.expr(f"lower(concat({halves}))")
+    return f"lower(concat({halves}))"

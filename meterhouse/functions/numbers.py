@@ -4,18 +4,14 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
-def round_half_away(column: str, digits: int = 0) -> Column:
+def round_half_away(column: str, digits: int = 0) -> str:
     """Round a double as it is spelled, halves away from zero: 1.005 gives 1.01.
 
-    For results of up to 14 digits this equals Spark's `round`, which formats and parses every value.
-    Here the value is compared with the double nearest to the halfway point instead, which is the one
-    double that is spelled like that point.
+    Spark's `round` does that by formatting and parsing the value, so values that are round already skip it.
     """
-    scale = f"{10**digits}D"
-    whole = f"floor(abs({column}) * {scale})"
-    carry = f"CAST(abs({column}) >= ({whole} + 0.5D) / {scale} AS double)"
-    # Adding zero turns the negative zero of a small negative value into a plain one.
-    return F.expr(f"signum({column}) * ({whole} + {carry}) / {scale} + 0D")
+    is_round = f"rint({column} * {10**digits}D) / {10**digits}D = {column}"
+    # Adding zero turns a negative zero into a plain one.
+    return f"IF({is_round}, {column} + 0D, round({column}, {digits}))"
 
 
 def sum_or_zero(column: str) -> Column:

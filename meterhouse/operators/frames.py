@@ -32,6 +32,13 @@ def without_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Dat
     return _join_on_key(rows, others, key, "left_anti")
 
 
+def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Like `withColumns`, for SQL text, which takes far fewer calls into the JVM. Replaced columns come last."""
+    replaced = [name for name in rows.columns if name in expressions]
+    others = f"* EXCEPT ({', '.join(replaced)})" if replaced else "*"
+    return rows.selectExpr(others, *[f"{expression} AS {name}" for name, expression in expressions.items()])
+
+
 def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     """Filter on computed columns, which are evaluated once.
 
@@ -39,7 +46,12 @@ def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     the condition names it. With many such columns the generated method outgrows what the JVM compiles
     and runs ten times slower. Exploding one element or none filters just as well and stays in place.
     """
-    return rows.withColumn("_kept", F.expr(f"explode(IF({condition}, array(true), NULL))")).drop("_kept")
+    return rows.selectExpr("*", f"explode(IF({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, packed and unpacked, so that no later filter copies the expressions of their columns."""
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def fan_out(rows: DataFrame, label: str, cases: Mapping[str, Mapping[str, Column]]) -> DataFrame:

@@ -7,7 +7,13 @@ repeated edges are fine, and there is no limit on depth.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.lineage import as_lookup, checkpoint, checkpoint_and_measure
+from meterhouse.operators.lineage import (
+    MAX_BROADCAST_BYTES,
+    as_lookup,
+    checkpoint,
+    checkpoint_and_measure,
+    size_in_bytes,
+)
 
 # A path's length holds its cost above these bits and its hops in them. Lengths then add up and compare
 # like (cost, hops) pairs, yet their minimum is a plain hash aggregation over one integer.
@@ -24,14 +30,18 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     than k hops is a best path of exactly k hops followed by another best path.
     """
     paths = edges.selectExpr("src", "dst", f"shiftleft(CAST(cost AS bigint), {_HOP_BITS}) + 1 AS length")
-    covered = 1
+    covered, tasks = 1, edges.sparkSession.sparkContext.defaultParallelism
     while True:
         shortest = paths.where("src != dst").groupBy("src", "dst").agg(F.min("length").alias("length"))
-        best, most_hops = checkpoint_and_measure(shortest, F.expr(f"max({_HOPS})"))
+        measures = F.struct(F.expr(f"max({_HOPS})"), size_in_bytes(shortest))
+        best, (most_hops, size) = checkpoint_and_measure(shortest, measures)
         if most_hops != covered:
             return best.selectExpr("src", "dst", f"shiftright(length, {_HOP_BITS}) AS cost", f"{_HOPS} AS hops")
         heads = best.where(f"{_HOPS} = {covered}").selectExpr("src", "dst AS via", "length AS head")
         tails = best.selectExpr("src AS via", "dst", "length AS tail")
+        if size <= MAX_BROADCAST_BYTES:
+            # Spark would give so few rows to one task, although the join multiplies them.
+            heads, tails = heads.repartition(tasks, "src"), F.broadcast(tails)
         paths = best.union(heads.join(tails, "via").selectExpr("src", "dst", "head + tail AS length"))
         covered *= 2
 
@@ -85,7 +95,7 @@ def long_run_shares(edges: DataFrame, group: str, damping: float, tolerance: flo
         compared, change = checkpoint_and_measure(compared, F.expr("max(abs(1 - coalesce(before, 0) / visits))"))
         visits = compared.drop("before")
 
-    both = visits.join(restarts.withColumnRenamed("visits", "restarts"), [group, "node"], "left").fillna({"restarts": 0})
+    both = visits.join(restarts.withColumnRenamed("visits", "restarts"), [group, "node"], "left")
     totals = both.groupBy(group).agg(F.sum("visits").alias("all_visits"), F.sum("restarts").alias("all_restarts"))
-    shares = ("restarts / all_restarts AS restart_share", "visits / all_visits AS share")
+    shares = ("coalesce(restarts, 0) / all_restarts AS restart_share", "visits / all_visits AS share")
     return both.join(totals, group).selectExpr(group, "node", *shares)

@@ -10,8 +10,8 @@ def daily_peak_overlap(intervals: DataFrame, group: Sequence[str], start: str, e
     """Per group and `day`: the `peak` number of open intervals, and `peak_at`, when it is first reached.
 
     An interval includes its start but not its end. No pairs are formed: starts and ends are steps of +1
-    and -1 whose running sum is the overlap. The sum runs within each minute first and then over the
-    minutes of a day, so no task sees more than one minute's distinct instants.
+    and -1 whose running sum is the overlap. The sum runs within slots of ten minutes first and then over
+    the slots of a day, so no window holds more than one slot's distinct instants.
     """
     days = f"explode(sequence(CAST({start} AS date), CAST({end} AS date))) AS day"
     opens = F.expr(f"greatest({start}, CAST(day AS timestamp_ntz))")
@@ -21,18 +21,15 @@ def daily_peak_overlap(intervals: DataFrame, group: Sequence[str], start: str, e
     steps = pieces.selectExpr(*group, "day", ends).where("CAST(instant AS date) = day")
     changes = steps.groupBy(*group, "day", "instant").agg(F.sum("step").alias("change"))
 
-    instants = changes.selectExpr("*", "change AS peak", "hour(instant) * 60 + minute(instant) AS minute")
-    minutes = _combine(instants, [*group, "day", "minute"])
-    return _combine(minutes, [*group, "day"]).selectExpr(*group, "day", "peak", "instant AS peak_at")
+    instants = changes.selectExpr("*", "change AS peak", "hour(instant) * 6 + minute(instant) DIV 10 AS slot")
+    slots = _combine(instants, ["slot", "day", *group])
+    return _combine(slots, [*group, "day"]).selectExpr(*group, "day", "peak", "instant AS peak_at")
 
 
 def _combine(spans: DataFrame, within: Sequence[str]) -> DataFrame:
     """Join consecutive spans of time, each with its net `change` and the `peak` it first reaches at `instant`."""
-    whole = Window.partitionBy(*within)
-    before = F.sum("change").over(whole.orderBy("instant")) - F.col("change")
-    levels = spans.withColumn("peak", F.col("peak") + before).withColumn("highest", F.max("peak").over(whole))
-    return levels.groupBy(*within).agg(
-        F.sum("change").alias("change"),
-        F.max("peak").alias("peak"),
-        F.expr("min(IF(peak = highest, instant, NULL)) AS instant"),
-    )
+    so_far = Window.partitionBy(*within).orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    levels = spans.withColumn("peak", F.col("peak") + F.sum("change").over(so_far) - F.col("change"))
+    first_highest = F.expr("min(struct(-peak AS depth, instant)) AS top")
+    combined = levels.groupBy(*within).agg(F.sum("change").alias("change"), first_highest)
+    return combined.selectExpr(*within, "change", "-top.depth AS peak", "top.instant")

@@ -5,7 +5,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterhouse.sources.folders import checkpoint_root
+from meterhouse.sources.folders import checkpoint_root, output_folder
+from meterhouse.sources.table import store
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -23,13 +24,23 @@ def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFram
     return kept, observation.get["value"]
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: slower to write, yet smaller and far quicker to scan more than once."""
+    return store(rows, output_folder(rows.sparkSession))
+
+
+def size_in_bytes(rows: DataFrame) -> Column:
+    """An aggregate for about how much memory rows of numbers, times and strings take."""
+    widths = [f"8L + coalesce(octet_length({name}), 0)" if kind == "string" else "8L" for name, kind in rows.dtypes]
+    return F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
+
+
 def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Prepare rows of numbers, times and strings, derived from a large table, for being joined to one.
+    """Prepare rows that are derived from a large table for being joined to one.
 
     Spark takes an aggregate to be about as large as its input, and would shuffle the other side before
     learning better. So the rows are measured first and marked for broadcast only if they are small.
     Beyond `max_bytes` both sides get a plain shuffle, in which adaptive execution splits hot keys.
     """
-    widths = [f"8L + coalesce(octet_length({name}), 0)" if kind == "string" else "8L" for name, kind in rows.dtypes]
-    kept, size = checkpoint_and_measure(rows, F.expr(f"coalesce(sum({' + '.join(widths)}), 0)"))
+    kept, size = checkpoint_and_measure(rows, size_in_bytes(rows))
     return F.broadcast(kept) if size <= max_bytes else kept

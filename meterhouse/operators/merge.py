@@ -3,8 +3,8 @@
 The key must determine the partition, and occur once in the batch; nulls in it equal each other. Only
 the partitions that the batch falls into are read. Both merges can be stopped at any point and repeated.
 
-A caller who knows that matches can only be `among` certain stored rows may pass those. If there are
-none, the batch goes straight into the table without being kept and compared first.
+A caller who knows that matches can only be `among` certain stored rows may pass those. The batch then
+needn't be kept aside to learn which partitions it falls into.
 """
 
 from collections.abc import Sequence
@@ -26,39 +26,33 @@ def upsert(
     are rewritten; the others are appended to.
     """
     table.recover()
-    wanted = ~F.expr(delete_if)
-    if _nothing_can_match(table, among):
-        table.append(batch.where(wanted))
-        return
+    touched = None
+    if among is None and table.partitions():
+        batch, touched = _settle(table, batch)
+        among = with_match(table.read(touched), batch, key)
+    matched = set() if among is None else _partitions_of(table, among)
 
-    batch, touched = _settle(table, batch)
-    matched = _partitions_of(table, with_match(table.read(touched), batch, key))
+    wanted = batch.where(f"NOT ({delete_if})").selectExpr(*table.schema.names)
     in_matched = _partition_text(table).isin(sorted(matched))
     if matched:
-        kept = without_match(table.read(matched), batch, key)
-        table.rewrite_partitions(kept.unionByName(batch.where(wanted & in_matched).selectExpr(*kept.columns)), matched)
-    if touched - matched:
-        table.append(batch.where(wanted & ~in_matched))
+        kept = without_match(table.read(matched), batch.where(in_matched), key)
+        table.rewrite_partitions(kept.union(wanted.where(in_matched)), matched)
+    if touched != matched:
+        table.append(wanted.where(~in_matched))
 
 
 def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], among: DataFrame | None = None) -> DataFrame:
     """Insert the batch rows whose key isn't stored, and return them. No stored file changes."""
     table.recover()
-    if _nothing_can_match(table, among):
-        table.append(batch)
-        return batch
-
-    batch, touched = _settle(table, batch)
+    if among is None:
+        batch, touched = _settle(table, batch)
+        among = table.read(touched)
     # A read names the files that exist when it is made, so these rows stay the same after the append.
-    missing = without_match(batch, table.read(touched), key)
+    missing = without_match(batch, among, key)
     table.append(missing)
     return missing
 
 
-def _nothing_can_match(table: Table, among: DataFrame | None) -> bool:
-    return not table.partitions() or (among is not None and among.isEmpty())
-
-
 def _settle(table: Table, batch: DataFrame) -> tuple[DataFrame, set[str]]:
     """Compute a batch once, and learn which partitions it falls into."""
     settled, partitions = checkpoint_and_measure(batch, F.collect_set(_partition_text(table)))

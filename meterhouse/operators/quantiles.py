@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.lineage import as_lookup
 
-# Buckets are about a thousandth of a value wide, so a range from 1 to 1000 has some 6,000 of them.
-_BUCKET = "floor(signum(value) * log1p(abs(value)) * 1000)"
+# Buckets are about a hundredth of a value wide, so a range from 1 to 1000 has some 600 of them.
+_BUCKET = "floor(signum(value) * log1p(abs(value)) * 100)"
 
 
 def exact_percentiles(values: DataFrame, group: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Semi-structured records: from typed rows to variants and back, and from JSON text to typed columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import from_epoch_micros, to_epoch_micros
 from meterhouse.functions.text import PLAIN_NUMBER
+from meterhouse.operators.frames import with_expressions
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
@@ -30,21 +31,19 @@ def as_variant(column_types: Sequence[tuple[str, str]]) -> Column:
     return F.to_variant_object(F.struct(*values))
 
 
-def from_variant(record: str, field: Field) -> Column:
-    """A field of a variant object as its typed column; null if the key is missing or its value doesn't fit.
+def from_variant(record: str, field: Field) -> str:
+    """A field of a variant object as its type; null if the key is missing or its value doesn't fit.
 
     Integers are rounded, where `variant_get` alone would cut them off. Times are microseconds since 1970.
     """
-    if field.kind in ("string", "double"):
-        return F.try_variant_get(record, f"$.{field.key}", field.kind).alias(field.column)
-    whole = f"try_variant_get({record}, '$.{field.key}', '{_WHOLE_NUMBER}')"
-    return _whole_number_as(whole, field.kind).alias(field.column)
+    read_as = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "timestamp_ntz": "bigint"}.get(field.kind, field.kind)
+    return _as_kind(f"try_variant_get({record}, '$.{field.key}', '{read_as}')", field.kind)
 
 
 def with_json_object(rows: DataFrame, text: str, column: str, kind: str) -> DataFrame:
     """Add the JSON object in `text` as a struct or map of type `kind`; null if the text is anything else."""
     # Spark's parser ignores whatever follows a complete value. Inside an envelope such a remainder shows.
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit('{"items":['), F.expr(text), F.lit('],"closed":true}'))
     parsed = F.from_json(envelope, f"items array<{kind}>, closed boolean, broken string", _STRICT_JSON)
     is_sound = "_parsed.closed AND _parsed.broken IS NULL AND size(_parsed.items) = 1"
     item = F.expr(f"IF({is_sound}, _parsed.items[0], NULL)")
@@ -56,37 +55,55 @@ def with_typed_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> Da
 
     A missing key or JSON null gives null. A string field must hold a string. Any other must hold a number,
     or a string that spells a plain one. Integers are rounded, and times are microseconds since 1970.
+
+    Most records hold only ordinary numbers, which the parser reads directly. The others are parsed once
+    more, to judge each value by how it is spelled, which costs several times as much.
     """
-    by_key = _struct_of_strings(field.key for field in fields)
-    # The parser tells keys apart by case, but Spark's field names don't, so they get their columns' names.
-    by_column = _struct_of_strings(field.column for field in fields)
+    rows = _with_struct(rows, text, "_direct", fields, number_kind="double")
+    is_ordinary = " AND ".join(["_direct IS NOT NULL", *[f"({_is_ordinary(field)}) IS NOT FALSE" for field in fields]])
+    rows = rows.selectExpr("*", f"{is_ordinary} AS _is_ordinary")
+    rows = _with_struct(rows, f"IF(_is_ordinary, NULL, {text})", "_spelled", fields, number_kind="string")
+
     in_key_order = sorted(fields, key=lambda field: field.key)
     bad_keys = ", ".join(f"IF({_is_bad(field, text)}, '{field.key}', NULL)" for field in in_key_order)
-    return (
-        with_json_object(rows, text, "_spelled", by_key)
-        .withColumn("_spelled", F.col("_spelled").cast(by_column))
-        .withColumns({field.column: _value(field) for field in fields})
-        .selectExpr("*", "_spelled IS NOT NULL AS is_object", f"array_compact(array({bad_keys})) AS bad_keys")
-        .drop("_spelled")
-    )
-
-
-def _struct_of_strings(names: Iterable[str]) -> str:
-    return f"struct<{', '.join(f'{name}: string' for name in names)}>"
+    verdict = {
+        "is_object": "_is_ordinary OR _spelled IS NOT NULL",
+        "bad_keys": f"IF(_is_ordinary, array(), array_compact(array({bad_keys})))",
+    }
+    typed = with_expressions(rows, {field.column: _value(field) for field in fields})
+    return with_expressions(typed, verdict).drop("_direct", "_is_ordinary", "_spelled")
+
+
+def _with_struct(rows: DataFrame, text: str, column: str, fields: Sequence[Field], number_kind: str) -> DataFrame:
+    """The parser tells keys apart by case, but Spark's field names don't, so they get their columns' names."""
+    kinds = ["string" if field.kind == "string" else number_kind for field in fields]
+    by_key = ", ".join(f"{field.key}: {kind}" for field, kind in zip(fields, kinds))
+    by_column = ", ".join(f"{field.column}: {kind}" for field, kind in zip(fields, kinds))
+    parsed = with_json_object(rows, text, column, f"struct<{by_key}>")
+    return with_expressions(parsed, {column: f"CAST({column} AS struct<{by_column}>)"})
+
+
+def _is_ordinary(field: Field) -> str:
+    """Whether a directly read value is surely good and exact. No JSON value but a string starts with a capital."""
+    direct = f"_direct.{field.column}"
+    if field.kind == "string":
+        return f"{direct} >= 'A' AND {direct} <= 'Z'"
+    if field.kind == "double":
+        return f"abs({direct}) < double('infinity')"
+    return f"{direct} = rint({direct}) AND abs({direct}) < {2**31 if field.kind == 'int' else 2**52}D"
 
 
-def _value(field: Field) -> Column:
-    """A field's spelling as its type; null if it doesn't fit."""
-    spelled = f"_spelled.{field.column}"
+def _value(field: Field) -> str:
+    """A field as its type; null if it doesn't fit."""
+    direct, spelled = f"_direct.{field.column}", f"_spelled.{field.column}"
     if field.kind in ("string", "double"):
-        return F.expr(f"try_cast({spelled} AS {field.kind})")
-    return _whole_number_as(f"try_cast({spelled} AS {_WHOLE_NUMBER})", field.kind)
+        return f"IF(_is_ordinary, {direct}, try_cast({spelled} AS {field.kind}))"
+    rounded = f"try_cast(try_cast({spelled} AS {_WHOLE_NUMBER}) AS bigint)"
+    return _as_kind(f"IF(_is_ordinary, try_cast({direct} AS bigint), {rounded})", field.kind)
 
 
-def _whole_number_as(number: str, kind: str) -> Column:
-    if kind == "timestamp_ntz":
-        return from_epoch_micros(f"try_cast({number} AS bigint)")
-    return F.expr(f"try_cast({number} AS {kind})")
+def _as_kind(value: str, kind: str) -> str:
+    return from_epoch_micros(value) if kind == "timestamp_ntz" else f"try_cast({value} AS {kind})"
 
 
 def _is_bad(field: Field, text: str) -> str:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import seconds_between
 from meterhouse.operators.graph import long_run_shares, shortest_paths
 from meterhouse.operators.lineage import checkpoint
+from meterhouse.plans.warehouse.cleansing import TRIP_SECONDS
 
 
 def leg_times(trips: DataFrame, min_trips: int) -> DataFrame:
@@ -14,10 +14,8 @@ def leg_times(trips: DataFrame, min_trips: int) -> DataFrame:
     Trips are counted per whole second first. None lasts over eight hours, so however busy a route is, its
     window holds fewer than 30,000 rows.
     """
-    durations = trips.where("pulocationid != dolocationid").select(
-        F.col("pulocationid").alias("from_zone"),
-        F.col("dolocationid").alias("to_zone"),
-        seconds_between("pickup_datetime", "dropoff_datetime").alias("seconds"),
+    durations = trips.where("pulocationid != dolocationid").selectExpr(
+        "pulocationid AS from_zone", "dolocationid AS to_zone", f"{TRIP_SECONDS} AS seconds"
     )
     leg = Window.partitionBy("from_zone", "to_zone")
     ranks = {"so_far": F.sum("count").over(leg.orderBy("seconds")), "trips": F.sum("count").over(leg)}

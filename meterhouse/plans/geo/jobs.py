@@ -15,7 +15,9 @@ from meterhouse.sources.table import store
 def geo_zone_coordinates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the names and positions of all places that lie in a borough, ordered by borough and place."""
     places = places_in_boroughs(read_input(spark, data_dir, "geo_triples"))
-    return store(places.orderBy("borough_label", "zone_label"), output_folder(spark, out_dir) / "zone_coordinates")
+    # The key breaks ties, so that many places of one name can still be spread over several tasks.
+    in_order = places.orderBy("borough_label", "zone_label", "borough_entity", "zone_entity", "point_text")
+    return store(in_order, output_folder(spark, out_dir) / "zone_coordinates")
 
 
 def geo_borough_points(

@@ -184,7 +184,7 @@ def _deliveries(data_dir: str, warehouse: Folder, service: Service) -> Iterator[
     """Yield the staging folder with a raw table's older files in it, then with all, and then unchanged."""
     staged = warehouse / "staging"
     rows = raw_load.as_published(read_raw_trips(warehouse.spark, data_dir, service))
-    replay = Replay.of(rows, "source_file", warehouse)
+    replay = Replay.of(rows.hint("rebalance", "source_file"), "source_file", warehouse)
     names = replay.pending()
     older = [name for name in names if name < f"{service.data_type}_{SECOND_DELIVERY_YEAR}"]
     for arrivals in (older, names, []):

@@ -8,11 +8,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse.operators.frames import union_all
+from meterhouse.functions.numbers import sum_or_zero
+from meterhouse.operators.frames import computed_once, union_all
 from meterhouse.operators.records import Field, as_variant, from_variant
 from meterhouse.plans.landing.staging import PUBLISHED_KEYS, record_fields
 from meterhouse.services import Service
@@ -45,7 +46,7 @@ def load_new_files(staging: Folder, pattern: str, table: Table) -> list[str]:
     new = [name for name in staging.names() if re.fullmatch(pattern, name) and name not in loaded]
     if new:
         run = max(runs, default=0) + 1
-        table.overwrite_partitions(_read_as_variants(staging, new).withColumn("load_run", F.lit(run)))
+        table.write_partition(_read_as_variants(staging, new), run)
         table.partition_folder(run).write_note(_FILES_NOTE, new)
     return new
 
@@ -58,22 +59,30 @@ def loaded_records(table: Table) -> DataFrame:
 def stage_loaded(records: DataFrame, service: Service, accept_lower_case: bool = False) -> DataFrame:
     """The staging columns of loaded records. Only with `accept_lower_case` is that spelling of a key read too."""
 
-    def column(field: Field) -> Column:
+    def column(field: Field) -> str:
         keys = dict.fromkeys([field.key, field.key.lower()] if accept_lower_case else [field.key])
-        return F.coalesce(*[from_variant("record", field._replace(key=key)) for key in keys]).alias(field.column)
+        spellings = [from_variant("record", field._replace(key=key)) for key in keys]
+        return f"coalesce({', '.join(spellings)}) AS {field.column}"
 
-    return records.select(*map(column, record_fields(service)))
+    return computed_once(records.selectExpr(*map(column, record_fields(service))))
 
 
 def describe_loads(records: DataFrame, service: Service) -> DataFrame:
     """Per loaded file: the run that loaded it, and figures to check against the publisher's."""
-    pickup = F.variant_get("record", f"$.{service.time_prefix}_pickup_datetime", "bigint")
-    return records.groupBy(F.lit(service.name).alias("raw_table"), "source_file", "load_run").agg(
+    # Taken out in a projection, the three fields are read by themselves and no variant is put together.
+    fields = records.select(
+        "source_file",
+        "load_run",
+        F.try_variant_get("record", f"$.{service.time_prefix}_pickup_datetime", "bigint").alias("pickup"),
+        F.try_variant_get("record", "$.passenger_count", "int").alias("passengers"),
+        F.try_variant_get("record", "$.cbd_congestion_fee", "double").alias("cbd_fee"),
+    )
+    return fields.groupBy(F.lit(service.name).alias("raw_table"), "source_file", "load_run").agg(
         F.count("*").alias("records"),
-        F.min(pickup).alias("min_pickup_micros"),
-        F.max(pickup).alias("max_pickup_micros"),
-        F.coalesce(F.sum(F.variant_get("record", "$.passenger_count", "bigint")), F.lit(0)).alias("passengers"),
-        F.count(F.variant_get("record", "$.cbd_congestion_fee", "double")).alias("with_cbd_fee"),
+        F.min("pickup").alias("min_pickup_micros"),
+        F.max("pickup").alias("max_pickup_micros"),
+        sum_or_zero("passengers").alias("passengers"),
+        F.count("cbd_fee").alias("with_cbd_fee"),
     )
 
 

@@ -48,13 +48,14 @@ def zone_demand(trips: DataFrame, start: date, days: int) -> DataFrame:
     city = city.withColumn("city_overall", F.expr("sum(city_on_weekday) OVER ()"))
 
     zones = _with_horizon(summarise(history, ["pulocationid"], zone_overall=faded), start, days)
+    zone_weekdays = summarise(history, ["pulocationid", "weekday"], zone_on_weekday=faded)
     share = F.expr("zone_overall / city_overall")
     expected = share * F.col("city_on_weekday")
     lift = (F.expr("coalesce(zone_on_weekday, 0)") + WEEKDAY_PRIOR_TRIPS) / (expected + WEEKDAY_PRIOR_TRIPS)
     forecasts = (
         zones.withColumn("weekday", F.weekday("dateid"))
         .join(city, "weekday", "left")
-        .join(summarise(history, ["pulocationid", "weekday"], zone_on_weekday=faded), ["pulocationid", "weekday"], "left")
+        .join(zone_weekdays, ["pulocationid", "weekday"], "left")
         .withColumn("forecast_trips", F.coalesce(F.col("level") * share * lift, F.lit(0.0)))
     )
     return _with_outcomes(forecasts, daily, "pulocationid", start, season_days=7)
@@ -72,7 +73,7 @@ def seasonal_volume(trips: DataFrame, start: date, days: int) -> DataFrame:
     years = F.datediff("dateid", F.lit(start)) / 365.25
     history = history.withColumns({"month_trips": month_trips, "years": years}).where("month_trips > 0")
     # One row per service and day. In a fixed order, the fit's sums come out the same in every run.
-    in_order = history.repartition(1).sortWithinPartitions("service", "dateid")
+    in_order = history.repartition(len(SERVICES), "service").sortWithinPartitions("service", "dateid")
     weight = f"pow(0.5, -years / {SEASON_HALF_LIFE_YEARS})"
     history, evidence = checkpoint_and_measure(in_order, F.expr(f"sum(trips * {weight})"))
 
@@ -85,8 +86,9 @@ def seasonal_volume(trips: DataFrame, start: date, days: int) -> DataFrame:
         first_fit = history.withColumn("expected", fit(history))
         ordinary = first_fit.where("abs(trips - expected) <= greatest(0.5 * expected, 4 * sqrt(expected) + 1)")
         expected = fit(history if ordinary.isEmpty() else ordinary)
-    horizon = _with_horizon(history.select("service").distinct(), start, days).withColumn("years", years * TREND_DAMPING)
-    return _with_outcomes(horizon.withColumn("forecast_trips", expected), daily, "service", start, season_days=364)
+    horizon = _with_horizon(history.select("service").distinct(), start, days)
+    forecasts = horizon.withColumn("years", years * TREND_DAMPING).withColumn("forecast_trips", expected)
+    return _with_outcomes(forecasts, daily, "service", start, season_days=364)
 
 
 def _seasonal_features() -> list[str]:
@@ -95,11 +97,12 @@ def _seasonal_features() -> list[str]:
     The services share their weekly and yearly patterns. Each has its own level and a trend that can bend
     once a year, so a recovery long ago doesn't set the slope for the future.
     """
-    features = [f"0.2 * int(weekday(dateid) = {weekday})" for weekday in range(7)]
-    features += [f"0.1 * int(month(dateid) = {month})" for month in range(1, 13)]
+    features = [f"IF(weekday(dateid) = {weekday}, 0.2D, 0D)" for weekday in range(7)]
+    features += [f"IF(month(dateid) = {month}, 0.1D, 0D)" for month in range(1, 13)]
+    level, slope = "10", "0.1 * years"
+    bends = [f"{0.02 * back**3} * least(years + {back}, 0)" for back in range(1, TREND_YEARS)]
     for service in SERVICES:
-        trend = ["10", "0.1 * years", *[f"{0.02 * back**3} * least(years + {back}, 0)" for back in range(1, TREND_YEARS)]]
-        features += [f"IF(service = '{service.name}', {term}, 0)" for term in trend]
+        features += [f"IF(service = '{service.name}', {term}, 0)" for term in (level, slope, *bends)]
     return features
 
 

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.lineage import as_lookup, checkpoint
+from meterhouse.operators.lineage import as_lookup, checkpoint, stash
 from meterhouse.operators.regression import fit_linear
 from meterhouse.plans.reports.measures import ROUTE, summarise
 from meterhouse.plans.warehouse.cleansing import MINUTES
@@ -28,7 +28,7 @@ def predict_durations(trips: DataFrame, start: date) -> DataFrame:
     """
     time_slot = F.expr("hour(pickup_datetime) + IF(weekday(dateid) < 5, 0, 24)")
     trips = trips.withColumns({"time_slot": time_slot, "log_miles": F.log("trip_distance")})
-    past = checkpoint(trips.where(F.col("dateid") < start).select(*ROUTE, "time_slot", "log_miles", "trip_minutes"))
+    past = stash(trips.where(F.col("dateid") < start).select(*ROUTE, "time_slot", "log_miles", "trip_minutes"))
     new = trips.where(F.col("dateid") >= start)
     shown = ("service", *TRIP_KEY, "trip_minutes")
 

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.lineage import checkpoint
+from meterhouse.operators.lineage import stash
 from meterhouse.operators.regression import fit_linear
 from meterhouse.plans.warehouse.codes import STANDARD_RATE
 from meterhouse.plans.warehouse.facts import TRIP_KEY
@@ -23,9 +23,10 @@ def flag_overcharges(trips: DataFrame, start: date) -> DataFrame:
     A meter charges a base fare plus rates per mile and per minute. The overcharges of the past would pull
     those up, so the fit is repeated without the fares that it finds far off. `baseline_fare` is the median.
     """
-    metered = trips.where(f"ratecodeid = {STANDARD_RATE} AND trip_distance > 0")
-    in_last_year = (F.col("dateid") >= F.add_months(F.lit(start), -12)) & (F.col("dateid") < start)
-    past = checkpoint(metered.where(in_last_year).select("trip_distance", "trip_minutes", "fare_amount"))
+    recent = trips.where(F.col("dateid") >= F.add_months(F.lit(start), -12))
+    needed = ("service", *TRIP_KEY, "dateid", "trip_distance", "trip_minutes", "fare_amount")
+    metered = stash(recent.where(f"ratecodeid = {STANDARD_RATE} AND trip_distance > 0").select(*needed))
+    past = metered.where(F.col("dateid") < start)
 
     median_fare = past.selectExpr("percentile_approx(fare_amount, 0.5)").first()[0]
     expected = baseline = F.lit(median_fare).cast("double")

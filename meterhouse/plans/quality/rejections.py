@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import time_literal
+from meterhouse.operators.frames import where_computed, with_expressions, with_match
 from meterhouse.operators.lineage import as_lookup
 from meterhouse.plans.warehouse.cleansing import judge_trips, measure_gates, record_gates, stage_raw, valid_trips
 from meterhouse.plans.warehouse.facts import GROUPING_KEY, TRIP_KEY
@@ -38,15 +39,19 @@ def gate_funnel(raw: DataFrame, service: Service, as_of: datetime) -> DataFrame:
 
 
 def rejected_trips(raw: DataFrame, service: Service, as_of: datetime) -> DataFrame:
-    """Each raw row that the fact doesn't keep, with its values as they were sent and the `gate` it failed."""
-    counts = valid_trips(raw, service, as_of).groupBy(*GROUPING_KEY).count()
-    repeated = counts.where("count > 1").selectExpr(*[f"{name} AS repeated_{name}" for name in TRIP_KEY])
+    """Each raw row that the fact doesn't keep, with its values as they were sent and the `gate` it failed.
 
+    Invalid rows need no shuffle. Valid ones are matched with the repeated keys, so copies are never gathered.
+    """
     staged = stage_raw(raw, service)
-    judged = judge_trips(staged.selectExpr("*", "struct(*) AS as_sent"), service, as_of)
-    same_key = F.expr(" AND ".join(f"{name} <=> repeated_{name}" for name in GROUPING_KEY))
-    gate = f"coalesce(gate, nvl2(repeated_pickup_datetime, '{UNIQUE_KEY}', NULL)) AS gate"
-    return judged.join(as_lookup(repeated), same_key, "left").selectExpr("as_sent.*", gate).where("gate IS NOT NULL")
+    as_sent = {f"sent_{name}": name for name in staged.columns}
+    records = with_expressions(staged, as_sent)
+    invalid = where_computed(judge_trips(records, service, as_of), "gate IS NOT NULL")
+
+    valid = valid_trips(records, service, as_of)
+    repeated = valid.groupBy(*GROUPING_KEY).count().where("count > 1").drop("count")
+    copies = with_match(valid, as_lookup(repeated), GROUPING_KEY).withColumn("gate", F.lit(UNIQUE_KEY))
+    return invalid.unionByName(copies).selectExpr(*[f"{kept} AS {name}" for kept, name in as_sent.items()], "gate")
 
 
 def repeated_keys(raw: DataFrame, service: Service, as_of: datetime) -> DataFrame:

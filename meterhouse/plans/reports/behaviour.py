@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.numbers import share_within
-from meterhouse.operators.lineage import checkpoint
+from meterhouse.operators.lineage import stash
 from meterhouse.operators.quantiles import exact_percentiles
 from meterhouse.plans.reports.measures import PICKUP_HOUR, PICKUP_YEAR, summarise
 
@@ -53,7 +53,7 @@ def passenger_patterns(trips: DataFrame) -> DataFrame:
 
 def efficiency(trips: DataFrame) -> DataFrame:
     """The mean and exact percentiles of speed, duration and fare per mile for each hour of the day."""
-    narrow = checkpoint(trips.selectExpr("service", PICKUP_HOUR, *EFFICIENCY_METRICS))
+    narrow = stash(trips.selectExpr("service", PICKUP_HOUR, *EFFICIENCY_METRICS))
     values = narrow.unpivot(["service", "pickup_hour"], list(EFFICIENCY_METRICS), "metric", "value")
     stats = exact_percentiles(values, ["service", "pickup_hour", "metric"], {"p10": 0.1, "p50": 0.5, "p90": 0.9})
     return stats.withColumnsRenamed({"size": "trips", "mean": "mean_value"})

@@ -60,7 +60,7 @@ def zone_concentration(trips: DataFrame, top: int = 10) -> DataFrame:
 
 def top_tolls(trips: DataFrame, zones: DataFrame, limit: int = 10) -> DataFrame:
     """The pickup zones whose trips pay the most tolls. Whole cents are summed, so that ties are exact."""
-    cents = F.rint(round_half_away("tolls_amount", 2) * 100).try_cast("bigint")
+    cents = F.expr(f"try_cast(rint({round_half_away('tolls_amount', 2)} * 100) AS bigint)")
     totals = summarise(
         trips.withColumn("cents", cents),
         ["pulocationid"],

@@ -13,6 +13,7 @@ from meterhouse.operators.frames import union_all
 from meterhouse.plans.quality.suites import run_fact_tests, run_source_tests
 from meterhouse.plans.warehouse.codes import CODE_LISTS, publish_code_views
 from meterhouse.plans.warehouse.facts import fact_table, refresh_fact
+from meterhouse.plans.warehouse.incremental import load_new_trips
 from meterhouse.plans.warehouse.places import zone_dimension
 from meterhouse.plans.warehouse.star import BUILD_NOTE, DerivedStar, StoredStar
 from meterhouse.services import SERVICES, Service
@@ -27,14 +28,16 @@ _INPUTS = ("yellow_trips", "green_trips", "zone_lookup", "boroughs", "geo_triple
 _BUILT_BY_NOTE = "built_by"
 
 
-def build_warehouse(data_dir: str, warehouse: Folder, as_of: datetime) -> None:
+def build_warehouse(data_dir: str, warehouse: Folder, as_of: datetime, full_refresh: bool = True) -> None:
     """Build every table from the raw tables in `data_dir`. Failing tests are recorded and stop nothing.
 
-    Each table is written whole and then marked with the id of the build. A build that was stopped is taken
-    up again if its inputs and as-of time are still the same, and skips the tables that carry its mark.
+    Without `full_refresh`, the facts keep their trips and only gain those picked up after the latest one.
+
+    Each finished table is marked with the id of the build. A build that was stopped is taken up again if
+    its inputs and arguments are still the same, and skips the tables that carry its mark.
     """
     spark = warehouse.spark
-    build = _begin_or_resume(data_dir, warehouse, as_of)
+    build = _begin_or_resume(data_dir, warehouse, as_of=as_of.isoformat(), full_refresh=full_refresh)
     derived, stored = DerivedStar(spark, data_dir, as_of), StoredStar(warehouse)
     raw = {service: read_raw_trips(spark, data_dir, service) for service in SERVICES}
 
@@ -45,7 +48,10 @@ def build_warehouse(data_dir: str, warehouse: Folder, as_of: datetime) -> None:
         return step(name, lambda: store(rows(), warehouse / name))
 
     def fact(service: Service) -> Callable:
-        return step(f"fct_{service.name}", lambda: refresh_fact(warehouse, raw[service], service, as_of))
+        target = fact_table(warehouse, service)
+        is_rebuilt = full_refresh or not target.exists()
+        write = partial(refresh_fact, warehouse) if is_rebuilt else partial(load_new_trips, target)
+        return step(f"fct_{service.name}", partial(write, raw[service], service, as_of))
 
     def fact_tests(service: Service) -> DataFrame:
         return run_fact_tests(fact_table(warehouse, service).read(), service, stored.zones(), as_of)
@@ -90,9 +96,9 @@ def _size(name: str, keys: DataFrame) -> DataFrame:
     )
 
 
-def _begin_or_resume(data_dir: str, warehouse: Folder, as_of: datetime) -> dict:
+def _begin_or_resume(data_dir: str, warehouse: Folder, **arguments: object) -> dict:
     inputs = {name: Folder(warehouse.spark, input_path(data_dir, name)).fingerprint() for name in _INPUTS}
-    request = {"data_dir": data_dir, "as_of": as_of.isoformat(), "inputs": inputs}
+    request = {"data_dir": data_dir, "inputs": inputs, **arguments}
     earlier = warehouse.read_note(BUILD_NOTE)
     if earlier and not earlier["finished"] and earlier["request"] == request:
         return earlier

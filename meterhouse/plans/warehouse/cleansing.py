@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import seconds_between, time_literal
 from meterhouse.functions.numbers import round_half_away
-from meterhouse.operators.frames import where_computed
+from meterhouse.operators.frames import where_computed, with_expressions
 from meterhouse.services import Service
 
 # What a plausible trip looks like. Ranges include both ends.
@@ -23,6 +23,15 @@ MINUTES = (1, 480)
 MPH = (1, 80)
 FARE_PER_MILE = (0.5, 20)
 
+TRIP_SECONDS = seconds_between("pickup_datetime", "dropoff_datetime")
+
+# A trip without distance has no speed.
+DURATION_AND_SPEED = {
+    "trip_minutes": f"{TRIP_SECONDS} / 60D",
+    "trip_hours": f"{TRIP_SECONDS} / 3600D",
+    "mph": f"IF(trip_distance > 0, try_divide(trip_distance, {TRIP_SECONDS} / 3600D), NULL)",
+}
+
 # The least magnitude that no longer rounds into decimal(10,2).
 _FIXED_POINT_LIMIT = 99_999_999.995
 
@@ -85,33 +94,22 @@ def judge_trips(records: DataFrame, service: Service, as_of: datetime) -> DataFr
     return measured.withColumn("gate", F.coalesce("gate", _first_failure(measure_gates(service)))).drop("fits_types")
 
 
-def with_duration_and_speed(trips: DataFrame) -> DataFrame:
-    """Add `trip_minutes`, `trip_hours` and `mph`, which is null for a trip without distance."""
-    measures = {
-        "trip_minutes": F.expr("trip_seconds / 60D"),
-        "trip_hours": F.expr("trip_seconds / 3600D"),
-        "mph": F.expr("IF(trip_distance > 0, try_divide(trip_distance, trip_seconds / 3600D), NULL)"),
-    }
-    timed = trips.withColumn("trip_seconds", seconds_between("pickup_datetime", "dropoff_datetime"))
-    return timed.withColumns(measures).drop("trip_seconds")
-
-
 def _with_measures(trips: DataFrame) -> DataFrame:
-    return with_duration_and_speed(trips).withColumn("fare_per_mile", F.try_divide("fare_amount", "trip_distance"))
+    return with_expressions(trips, {**DURATION_AND_SPEED, "fare_per_mile": "try_divide(fare_amount, trip_distance)"})
 
 
 def _normalise(staged: DataFrame, service: Service) -> DataFrame:
-    """Apply defaults and rounding. `fits_types` says whether the fact's types can hold the row."""
-    filled = staged.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in service.defaults.items()})
-    rounded, fits = {}, F.lit(True)
+    """Apply rounding and defaults. `fits_types` says whether the fact's types can hold the row."""
+    values, fits = {}, ["true"]
     if service.fixed_point:
         amounts = (*service.charges, "total_amount", "trip_distance")
-        rounded |= {name: round_half_away(name, 2) for name in amounts}
-        fits &= F.expr(f"greatest({', '.join(f'abs({name})' for name in amounts)}) < {_FIXED_POINT_LIMIT}D")
+        values |= {name: round_half_away(name, 2) for name in amounts}
+        fits.append(f"greatest({', '.join(f'abs({name})' for name in amounts)}) < {_FIXED_POINT_LIMIT}D")
     if service.has_trip_type:
-        rounded["trip_type_id"] = round_half_away("trip_type_id").try_cast("int")
-        fits &= rounded["trip_type_id"].isNotNull()
-    return filled.withColumns({**rounded, "fits_types": fits})
+        values["trip_type_id"] = f"try_cast({round_half_away('trip_type_id')} AS int)"
+        fits.append(f"{values['trip_type_id']} IS NOT NULL")
+    values |= {name: f"coalesce({values.get(name, name)}, {default!r})" for name, default in service.defaults.items()}
+    return with_expressions(staged, {**values, "fits_types": " AND ".join(fits)})
 
 
 def _within(column: str, limits: tuple[float, float]) -> str:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.functions.keys import surrogate_key
+from meterhouse.operators.frames import with_expressions
 from meterhouse.operators.repeats import count_copies
-from meterhouse.plans.warehouse.cleansing import valid_trips, with_duration_and_speed
+from meterhouse.plans.warehouse.cleansing import DURATION_AND_SPEED, valid_trips
 from meterhouse.services import Service
 from meterhouse.sources.folders import Folder
 from meterhouse.sources.inputs import read_raw_trips
@@ -34,14 +35,14 @@ GROUPING_KEY = ("pickup_datetime", *(name for name in TRIP_KEY if name != "picku
 def keyed_trips(records: DataFrame, service: Service, as_of: datetime) -> DataFrame:
     """One row per key among the valid trips, with its `trip_id`, `dateid`, `pickup_month` and `copies`."""
     # Duration and speed are cheaper to derive again than to carry through the shuffle.
-    valid = valid_trips(records, service, as_of).drop("trip_minutes", "trip_hours", "mph")
-    counted = count_copies(valid, GROUPING_KEY)
+    valid = valid_trips(records, service, as_of).drop(*DURATION_AND_SPEED)
     derived = {
+        **DURATION_AND_SPEED,
         "trip_id": surrogate_key(*TRIP_KEY),
-        "dateid": F.expr("CAST(pickup_datetime AS date)"),
-        "pickup_month": F.expr("trunc(CAST(pickup_datetime AS date), 'MM')"),
+        "dateid": "CAST(pickup_datetime AS date)",
+        "pickup_month": "trunc(CAST(pickup_datetime AS date), 'MM')",
     }
-    return with_duration_and_speed(counted).withColumns(derived)
+    return with_expressions(count_copies(valid, GROUPING_KEY), derived)
 
 
 def clean_trips(records: DataFrame, service: Service, as_of: datetime) -> DataFrame:

@@ -30,11 +30,14 @@ CATCH_UP_YEARS = (2023, 2025)
 
 
 def warehouse_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF, full_refresh: bool = True
 ) -> DataFrame:
-    """Build all dimensions and facts, test them, and list them. A stopped build goes on where it was."""
+    """Build all dimensions and facts, test them, and list them. A stopped build goes on where it was.
+
+    Without `full_refresh`, facts that are already stored only gain the trips picked up after their latest one.
+    """
     warehouse = output_folder(spark, out_dir)
-    build_warehouse(data_dir, warehouse, as_of)
+    build_warehouse(data_dir, warehouse, as_of, full_refresh)
     return describe_warehouse(warehouse)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.operators.frames import with_match
-from meterhouse.operators.lineage import checkpoint_and_measure
+from meterhouse.operators.lineage import checkpoint, checkpoint_and_measure
 from meterhouse.operators.merge import upsert
 from meterhouse.plans.warehouse.facts import as_fact, fact_table, keyed_trips
 from meterhouse.plans.warehouse.incremental import load_new_trips
@@ -54,11 +54,14 @@ def absorb_batch(
     trip_id = service.id_column
     keyed = as_fact(keyed_trips(records, service, as_of), service, "copies")
     keyed, months = checkpoint_and_measure(keyed, F.collect_set("pickup_month"))
+    fact.recover()
+    already_stored = checkpoint(with_match(fact.read(months).select(trip_id, "pickup_month"), keyed, [trip_id]))
 
     # Settled once and before the fact changes, or a repeated batch would take its own rows for earlier copies.
     if not withdrawn.has_whole_partition(batch_id):
-        seen_before = with_match(keyed.where("copies = 1"), fact.read(months), [trip_id])
-        withdrawn.write_partition(keyed.where("copies > 1").union(seen_before).hint("rebalance"), batch_id)
+        within_batch = keyed.where("copies > 1").select(trip_id, "pickup_month")
+        withdrawn.write_partition(within_batch.union(already_stored).hint("rebalance"), batch_id)
 
     repeated = withdrawn.read().where(F.col("pickup_month").isin(months)).selectExpr(trip_id, "true AS is_repeated")
-    upsert(fact, keyed.join(repeated.distinct(), trip_id, "left"), [trip_id], delete_if="is_repeated IS NOT NULL")
+    marked = keyed.join(repeated.distinct(), trip_id, "left")
+    upsert(fact, marked, [trip_id], among=already_stored, delete_if="is_repeated IS NOT NULL")

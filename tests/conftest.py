@@ -11,6 +11,17 @@ from meterhouse.sources.folders import Folder
 from tests.builders import write_tables
 from tests.odd_rows import ODD_ROWS
 
+# Tuned for many short jobs, in which hardly any code runs long enough to repay the optimising compiler.
+JVM_OPTIONS = (
+    "-Xms2g",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--data-set", default="sf0.01", help="the subfolder of TEST_DATA_DIR that the jobs run on")
@@ -24,8 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
-        # Hardly any code runs long enough here to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

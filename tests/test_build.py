@@ -11,8 +11,8 @@ from meterhouse.plans.warehouse.star import open_star
 from meterhouse.services import GREEN, YELLOW
 from meterhouse.settings import AS_OF
 from meterhouse.sources.folders import Folder
-from tests.builders import stopped_at, trip, write_tables
-from tests.compare import assert_matches_sql, assert_same_rows, over_trips
+from tests.builders import NOON, stopped_at, trip, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows, over_trips, rows_of
 
 BY_VENDOR = "SELECT vendor_id, count(*) FROM {0}fct_green JOIN {0}dim_vendor ON vendorid = vendor_id GROUP BY ALL"
 EXPECTED_BY_VENDOR = """SELECT vendorid, count(*) FROM trips
@@ -58,13 +58,19 @@ def test_a_stopped_build_is_refused_by_readers_and_resumed_by_the_next_build(spa
 
     written = set(Path(folder.path).glob("fct_*/*/*.parquet"))
     relations = {row.relation_name: row for row in jobs.warehouse_build(spark, stopped_build, folder.path).collect()}
-    assert [(relations[name].row_count, relations[name].tests) for name in ("fct_yellow", "fct_green")] == [
-        (1, 35),
-        (1, 37),
-    ]
+    assert (relations["fct_yellow"].row_count, relations["fct_yellow"].tests) == (1, 35)
+    assert (relations["fct_green"].row_count, relations["fct_green"].tests) == (1, 37)
     assert set(Path(folder.path).glob("fct_*/*/*.parquet")) == written
 
 
 def test_a_stopped_build_starts_over_for_another_as_of_time(spark, folder, stopped_build):
     build.build_warehouse(stopped_build, folder, datetime(2022, 1, 1))
     assert open_star(spark, folder.path, AS_OF).trips().isEmpty()
+
+
+def test_an_incremental_build_keeps_stored_trips_and_adds_later_ones(spark, folder, stopped_build, tmp_path):
+    late, new = datetime(2022, 1, 1), datetime(2025, 1, 1)
+    data_dir = write_tables(tmp_path / "next", yellow_trips=[trip(YELLOW, late), trip(YELLOW, new)])
+    build.build_warehouse(data_dir, folder, AS_OF, full_refresh=False)
+    trips = rows_of(open_star(spark, folder.path, AS_OF).trips(), "service", "pickup_datetime")
+    assert trips == [("green", NOON), ("yellow", NOON), ("yellow", new)]

@@ -21,7 +21,7 @@ def test_rounding_follows_the_shortest_spelling(spark):
     halves = [float(f"{draw.randrange(10 ** draw.randint(1, 10))}5e-3") for _ in range(3000)]
     around = [value for half in halves for value in (half, -half, nextafter(half, 0), nextafter(half, inf))]
     values = frame(spark, "value double", zip([*around, 0.0, 1.005, 2.675]))
-    for value, rounded in values.select("value", round_half_away("value", 2)).collect():
+    for value, rounded in values.selectExpr("value", round_half_away("value", 2)).collect():
         assert rounded == float(Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
@@ -34,13 +34,13 @@ def test_epoch_micros_round_trip_in_any_time_zone(spark):
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
     span = frame(spark, "early timestamp_ntz, late timestamp_ntz", [(SKIPPED_TIME, SKIPPED_TIME + timedelta(hours=1))])
-    found = span.select(seconds_between("early", "late"), start_of_hour("early")).first()
-    assert found == (3600, SKIPPED_TIME.replace(minute=0))
+    assert span.selectExpr(seconds_between("early", "late")).first() == (3600,)
+    assert span.select(start_of_hour("early")).first() == (SKIPPED_TIME.replace(minute=0),)
 
 
 def test_surrogate_keys_tell_nulls_and_positions_apart(spark):
     rows = frame(spark, "a int, b int, c int", product((None, 0, 1), repeat=3))
-    keys = {key for (key,) in rows.select(surrogate_key("a", "b", "c")).collect()}
+    keys = {key for (key,) in rows.selectExpr(surrogate_key("a", "b", "c")).collect()}
     assert len(keys) == 27 and all(re.fullmatch("[0-9a-f]{32}", key) for key in keys)
 
 

@@ -6,9 +6,11 @@ import pytest
 
 from meterhouse.cli import all_jobs
 from meterhouse.operators.lineage import as_lookup
+from meterhouse.plans.landing.raw_load import raw_table, stage_loaded
+from meterhouse.plans.quality.rejections import gate_funnel, rejected_trips, repeated_keys
 from meterhouse.plans.warehouse.facts import fact_rows
 from meterhouse.plans.warehouse.star import open_star
-from meterhouse.services import SERVICES
+from meterhouse.services import GREEN, SERVICES
 from meterhouse.settings import AS_OF
 from meterhouse.sources.inputs import read_raw_trips
 
@@ -41,10 +43,18 @@ def test_a_fact_takes_one_filtered_scan_and_one_shuffle_after_combining_copies(s
     assert f"GreaterThanOrEqual({service.time_prefix}_pickup_datetime,2021-01-01" in plan
 
 
-@pytest.mark.parametrize("name", ["report_kpis", "trips_all_services", "dq_gate_funnel", "dq_repeated_keys"])
-def test_generated_methods_stay_small_enough_to_be_compiled(spark, data_dir, plan_of, name):
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(all_jobs()[name](spark, data_dir), "codegen"))
-    assert sizes and max(map(int, sizes)) < MAX_COMPILED_METHOD_BYTES
+@pytest.mark.parametrize("service", SERVICES, ids=str)
+@pytest.mark.parametrize("step", [fact_rows, gate_funnel, rejected_trips, repeated_keys])
+def test_generated_methods_stay_small_enough_to_be_compiled(spark, data_dir, plan_of, step, service):
+    plan = plan_of(step(read_raw_trips(spark, data_dir, service), service, AS_OF), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < MAX_COMPILED_METHOD_BYTES
+
+
+def test_staging_reads_single_fields_and_never_whole_variants(spark, folder, plan_of):
+    table = raw_table(folder, GREEN)
+    table.write_partition(spark.sql("SELECT 'file' AS source_file, parse_json('{}') AS record"), 1)
+    (schema,) = re.findall("ReadSchema: .*", plan_of(fact_rows(stage_loaded(table.read(), GREEN), GREEN, AS_OF)))
+    assert "double" in schema and "variant" not in schema
 
 
 def test_source_tests_read_only_the_columns_that_they_test(spark, data_dir, plan_of):
