@@ -1,4 +1,4 @@
-"""Arithmetic on wall-clock times (`timestamp_ntz`).
+"""Arithmetic on wall-clock times (`timestamp_ntz`), as SQL text.
 
 `timestampdiff`, `date_trunc` and `unix_micros` pass through the session's time zone, which moves times
 that fall into a daylight-saving gap. Nothing here does.
@@ -6,14 +6,11 @@ that fall into a daylight-saving gap. Nothing here does.
 
 from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def time_literal(moment: datetime) -> str:
-    """A wall-clock time as SQL text. `F.lit` would turn it into an instant in the local zone."""
+    """A fixed wall-clock time. `F.lit` would turn it into an instant in the local zone."""
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
@@ -22,9 +19,9 @@ def seconds_between(start: str, end: str) -> str:
     return f"(unix_timestamp({end}) - unix_timestamp({start}))"
 
 
-def to_epoch_micros(time: str) -> Column:
+def to_epoch_micros(time: str) -> str:
     """Microseconds since 1970."""
-    return F.expr(f"CAST(CAST({time} - {_EPOCH} AS decimal(19,6)) * 1000000 AS bigint)")
+    return f"CAST(CAST({time} - {_EPOCH} AS decimal(19,6)) * 1000000 AS bigint)"
 
 
 def from_epoch_micros(micros: str) -> str:
@@ -34,21 +31,21 @@ def from_epoch_micros(micros: str) -> str:
     return f"IF({in_range}, {_EPOCH} + {micros} * INTERVAL '0.000001' SECOND, NULL)"
 
 
-def start_of_hour(time: str) -> Column:
+def start_of_hour(time: str) -> str:
     """A time cut to the hour."""
-    return F.expr(f"CAST(CAST({time} AS date) AS timestamp_ntz) + make_dt_interval(0, hour({time}))")
+    return f"CAST(CAST({time} AS date) AS timestamp_ntz) + make_dt_interval(0, hour({time}))"
 
 
-def iso_weekday(day: str) -> Column:
+def iso_weekday(day: str) -> str:
     """1 for Monday to 7 for Sunday."""
-    return F.expr(f"weekday({day}) + 1")
+    return f"(weekday({day}) + 1)"
 
 
-def in_rush_hour(time: str) -> Column:
+def in_rush_hour(time: str) -> str:
     """Monday to Friday from 16:00 until before 20:00."""
-    return F.expr(f"weekday({time}) < 5 AND hour({time}) BETWEEN 16 AND 19")
+    return f"(weekday({time}) < 5 AND hour({time}) BETWEEN 16 AND 19)"
 
 
-def at_night(time: str) -> Column:
+def at_night(time: str) -> str:
     """From 20:00 until before 06:00."""
-    return F.expr(f"hour({time}) NOT BETWEEN 6 AND 19")
+    return f"(hour({time}) NOT BETWEEN 6 AND 19)"

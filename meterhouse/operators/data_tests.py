@@ -139,21 +139,25 @@ def failing_rows(rows: DataFrame, tests: Mapping[str, RowTest]) -> DataFrame:
     return failing.withColumn("test", F.explode(names)).where("test IS NOT NULL")
 
 
-def count_values(rows: DataFrame, columns: Sequence[str], *details: Column) -> DataFrame:
-    """For each `column_name` and non-null `value`, as text, its `row_count` and further aggregates."""
+def count_values(rows: DataFrame, columns: Sequence[str], *details: Column, by: Sequence[str] = ()) -> DataFrame:
+    """For each group, `column_name` and non-null `value`, as text, its `row_count` and further aggregates."""
     cells = ", ".join(f"struct('{name}' AS column_name, CAST({name} AS string) AS value)" for name in columns)
     values = rows.selectExpr("*", f"inline(array({cells}))").where("value IS NOT NULL")
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"), *details)
+    return values.groupBy(*by, "column_name", "value").agg(F.count("*").alias("row_count"), *details)
 
 
 def stray_values(
-    rows: DataFrame, tests: Sequence[ValueTest], parents: Mapping[str, DataFrame], *details: Column
+    rows: DataFrame,
+    tests: Sequence[ValueTest],
+    parents: Mapping[str, DataFrame],
+    *details: Column,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of `count_values` that a `test` doesn't allow.
 
     Values are counted before they are looked up, so the join sees each once however common it is.
     """
-    counts = count_values(rows, sorted({test.column for test in tests}), *details)
+    counts = count_values(rows, sorted({test.column for test in tests}), *details, by=by)
     allowed = union_all(_allowed_values(rows, test, parents) for test in tests)
     checks = counts.join(_declared(rows, tests), "column_name")
     return checks.join(allowed, ["column_name", "test", "value"], "left_anti")

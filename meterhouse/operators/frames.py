@@ -1,5 +1,6 @@
 """Small building blocks for combining and reshaping DataFrames."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -13,13 +14,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], columns: Mapping[str, str]) -> DataFrame:
-    """A few rows written in the code. Unlike with `createDataFrame`, the planner knows their size."""
-    values = ", ".join(
-        f"({', '.join(f'CAST(:{name}_{number} AS {kind})' for name, kind in columns.items())})"
-        for number in range(len(rows))
-    )
-    arguments = {f"{name}_{number}": value for number, row in enumerate(rows) for name, value in zip(columns, row)}
-    return spark.sql(f"SELECT * FROM VALUES {values} AS literals({', '.join(columns)})", args=arguments)
+    """A few rows of numbers and strings. Unlike with `createDataFrame`, the planner knows their size."""
+    schema = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in columns.items())}>>"
+    text = json.dumps([dict(zip(columns, row)) for row in rows])
+    return spark.sql(f"SELECT inline(from_json(:text, '{schema}'))", {"text": text})
 
 
 def with_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

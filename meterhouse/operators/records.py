@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import from_epoch_micros, to_epoch_micros
@@ -24,11 +24,11 @@ class Field(NamedTuple):
     key: str
 
 
-def as_variant(column_types: Sequence[tuple[str, str]]) -> Column:
+def as_variant(column_types: Sequence[tuple[str, str]]) -> str:
     """Typed columns as one variant object. Times become microseconds since 1970."""
-    converters = {"timestamp_ntz": to_epoch_micros, "timestamp": F.unix_micros}
-    values = [converters.get(kind, F.col)(f"`{name}`").alias(name) for name, kind in column_types]
-    return F.to_variant_object(F.struct(*values))
+    converters = {"timestamp_ntz": to_epoch_micros, "timestamp": "unix_micros({})".format}
+    values = [f"{converters.get(kind, str)(f'`{name}`')} AS `{name}`" for name, kind in column_types]
+    return f"to_variant_object(struct({', '.join(values)}))"
 
 
 def from_variant(record: str, field: Field) -> str:

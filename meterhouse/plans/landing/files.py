@@ -61,7 +61,7 @@ def inventory(listing: DataFrame) -> DataFrame:
     )
 
 
-def load_reconciliation(listing: DataFrame, raw: Iterable[DataFrame], kept: Iterable[DataFrame]) -> DataFrame:
+def load_reconciliation(listing: DataFrame, raw: Iterable[DataFrame], kept: DataFrame) -> DataFrame:
     """Each taxi file that was downloaded or loaded, with the `raw` and `kept` rows that name it as `source_file`."""
     downloaded = _with_name_parts(listing).where(
         F.col("data_type").isin([service.data_type for service in SERVICES])
@@ -71,7 +71,7 @@ def load_reconciliation(listing: DataFrame, raw: Iterable[DataFrame], kept: Iter
         [
             downloaded.select("file_name", "size_bytes"),
             *[rows.selectExpr("source_file AS file_name", "true AS is_raw") for rows in raw],
-            *[rows.selectExpr("source_file AS file_name", "true AS is_kept") for rows in kept],
+            kept.selectExpr("source_file AS file_name", "true AS is_kept"),
         ]
     )
     files = evidence.groupBy("file_name").agg(

@@ -22,7 +22,7 @@ from meterhouse.session import run_concurrently
 from meterhouse.settings import AS_OF
 from meterhouse.sources.downloads import list_downloads, read_numbered_lines
 from meterhouse.sources.folders import Folder, output_folder
-from meterhouse.sources.inputs import input_path, read_input, read_raw_trips
+from meterhouse.sources.inputs import input_path, read_input, read_raw_tables, read_raw_trips
 from meterhouse.sources.replay import Replay
 from meterhouse.sources.table import store
 
@@ -64,9 +64,8 @@ def files_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_load_reconciliation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Set each downloaded taxi file against the raw rows and the fact rows that came from it."""
-    raw = {service: read_raw_trips(spark, data_dir, service) for service in SERVICES}
-    kept = [clean_trips(rows, service, as_of) for service, rows in raw.items()]
-    return files.load_reconciliation(read_input(spark, data_dir, "landed_files"), raw.values(), kept)
+    raw = read_raw_tables(spark, data_dir)
+    return files.load_reconciliation(read_input(spark, data_dir, "landed_files"), raw.values(), clean_trips(raw, as_of))
 
 
 def ingest_month_range(
@@ -184,12 +183,13 @@ def _deliveries(data_dir: str, warehouse: Folder, service: Service) -> Iterator[
     """Yield the staging folder with a raw table's older files in it, then with all, and then unchanged."""
     staged = warehouse / "staging"
     rows = raw_load.as_published(read_raw_trips(warehouse.spark, data_dir, service))
-    replay = Replay.of(rows.hint("rebalance", "source_file"), "source_file", warehouse)
-    names = replay.pending()
-    older = [name for name in names if name < f"{service.data_type}_{SECOND_DELIVERY_YEAR}"]
-    for arrivals in (older, names, []):
-        replay.deliver(arrivals, staged)
-        yield staged
+    with warehouse.new_subfolder("_replay") as scratch:
+        history = Replay.of(rows.hint("rebalance", "source_file"), "source_file", scratch / service.raw_table)
+        names = history.pending()
+        older = [name for name in names if name < f"{service.data_type}_{SECOND_DELIVERY_YEAR}"]
+        for arrivals in (older, names, []):
+            history.deliver(arrivals, staged)
+            yield staged
 
 
 def _stage(spark: SparkSession, data_dir: str, service: Service, accept_lower_case: bool) -> DataFrame:

@@ -25,7 +25,7 @@ _FILES_NOTE = "loaded_files"
 
 
 def raw_table(folder: Folder, service: Service) -> Table:
-    """A service's raw table, with a partition for each run that loaded something."""
+    """A service's raw table, with a partition for each run of the load."""
     schema = StructType.fromDDL("source_file string, record variant, load_run int")
     return Table(folder / f"raw_{service.name}", schema, "load_run")
 
@@ -44,16 +44,16 @@ def load_new_files(staging: Folder, pattern: str, table: Table) -> list[str]:
     runs = _finished_runs(table)
     loaded = {name for names in runs.values() for name in names}
     new = [name for name in staging.names() if re.fullmatch(pattern, name) and name not in loaded]
+    run = max(runs, default=0) + 1
     if new:
-        run = max(runs, default=0) + 1
         table.write_partition(_read_as_variants(staging, new), run)
-        table.partition_folder(run).write_note(_FILES_NOTE, new)
+    table.partition_folder(run).write_note(_FILES_NOTE, new)
     return new
 
 
 def loaded_records(table: Table) -> DataFrame:
     """The rows of all finished runs."""
-    return table.read(_finished_runs(table))
+    return table.read([run for run, names in _finished_runs(table).items() if names])
 
 
 def stage_loaded(records: DataFrame, service: Service, accept_lower_case: bool = False) -> DataFrame:
@@ -88,7 +88,7 @@ def describe_loads(records: DataFrame, service: Service) -> DataFrame:
 
 def _finished_runs(table: Table) -> dict[int, list[str]]:
     notes = {int(run): table.partition_folder(run).read_note(_FILES_NOTE) for run in table.partitions()}
-    return {run: names for run, names in notes.items() if names}
+    return {run: names for run, names in notes.items() if names is not None}
 
 
 def _read_as_variants(staging: Folder, names: Sequence[str]) -> DataFrame:
@@ -107,6 +107,12 @@ def _read_as_variants(staging: Folder, names: Sequence[str]) -> DataFrame:
 
     steps = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
     own_name, folder_name = F.element_at(steps, -1), F.element_at(steps, -2)
-    source_file = F.when(folder_name.isin(*names), folder_name).otherwise(own_name).alias("source_file")
-    scans = [spark.read.schema(schema).parquet(*[(staging / n).path for n in group]) for schema, group in alike.items()]
-    return union_all(scan.select(source_file, as_variant(scan.dtypes).alias("record")) for scan in scans)
+    source_file = F.when(folder_name.isin(*names), folder_name).otherwise(own_name).alias("_file")
+
+    def convert(schema: str, group: Sequence[str]) -> DataFrame:
+        scan = spark.read.schema(schema).parquet(*[(staging / name).path for name in group])
+        # Making a variant costs far more than moving its row, and one file would keep only a few tasks busy.
+        spread = scan.select(source_file, "*").hint("rebalance")
+        return spread.selectExpr("_file AS source_file", f"{as_variant(scan.dtypes)} AS record")
+
+    return union_all(convert(schema, group) for schema, group in alike.items())

@@ -15,9 +15,14 @@ from meterhouse.operators.regression import fit_linear
 from meterhouse.plans.reports.measures import summarise
 from meterhouse.services import SERVICES
 
-# The zone forecast: the weeks that set the city's level, how fast a zone's past fades, and the trips
-# that a zone needs on a weekday before its own weekly pattern counts as much as the city's.
+# A year of whole weeks.
+YEAR_DAYS = 364
+
+# The zone forecast: the weeks that set the city's level, the part of earlier years' change from that level
+# that is expected again, how fast a zone's past fades, and the trips that a zone needs on a weekday before
+# its own weekly pattern counts as much as the city's.
 LEVEL_WEEKS = 6
+SEASON_DAMPING = 0.75
 SHARE_HALF_LIFE_DAYS = 90
 WEEKDAY_PRIOR_TRIPS = 100
 
@@ -31,8 +36,9 @@ TREND_DAMPING = 0.8
 def zone_demand(trips: DataFrame, start: date, days: int) -> DataFrame:
     """Forecast each zone's pickups as the city's recent level for the weekday times the zone's share of it.
 
-    The level leaves out each weekday's best and worst week, which may be an event or an outage. Most zones
-    have few trips a day, so their shares come from a much longer past. The baseline repeats the last week.
+    The level leaves out each weekday's best and worst week, which may be an event or an outage, and moves
+    with the season as it did in earlier years. Most zones have few trips a day, so their shares come from
+    a much longer past. The baseline repeats the last week.
     """
     daily = checkpoint(summarise(trips, ["pulocationid", "dateid"], "trips"))
     history = daily.where(F.col("dateid") < start).withColumns(
@@ -44,7 +50,8 @@ def zone_demand(trips: DataFrame, start: date, days: int) -> DataFrame:
     recent = f"IF(age <= {7 * LEVEL_WEEKS}, trips, NULL)"
     worst = f"IF(count({recent}) < {LEVEL_WEEKS}, 0, min({recent}))"
     level = f"coalesce((sum({recent}) - max({recent}) - {worst}) / {LEVEL_WEEKS - 2}, 0)"
-    city = summarise(city_days, ["weekday"], level=level, city_on_weekday=faded)
+    season = _seasonal_change(city_days, days) ** SEASON_DAMPING
+    city = summarise(city_days, ["weekday"], level=f"{level} * {season!r}D", city_on_weekday=faded)
     city = city.withColumn("city_overall", F.expr("sum(city_on_weekday) OVER ()"))
 
     zones = _with_horizon(summarise(history, ["pulocationid"], zone_overall=faded), start, days)
@@ -88,7 +95,20 @@ def seasonal_volume(trips: DataFrame, start: date, days: int) -> DataFrame:
         expected = fit(history if ordinary.isEmpty() else ordinary)
     horizon = _with_horizon(history.select("service").distinct(), start, days)
     forecasts = horizon.withColumn("years", years * TREND_DAMPING).withColumn("forecast_trips", expected)
-    return _with_outcomes(forecasts, daily, "service", start, season_days=364)
+    return _with_outcomes(forecasts, daily, "service", start, season_days=YEAR_DAYS)
+
+
+def _seasonal_change(city_days: DataFrame, days: int) -> float:
+    """How the forecast's days compared with the weeks before them in earlier years; 1 if there were none."""
+    placed = city_days.selectExpr("*", f"(age + {YEAR_DAYS - 7 * LEVEL_WEEKS - 1}) DIV {YEAR_DAYS} AS years_back")
+    days_in = f"years_back * {YEAR_DAYS} - age"
+    medians = summarise(
+        placed.where(f"{days_in} < {days}"),
+        ["years_back", "weekday"],
+        before=f"median(trips) FILTER (WHERE {days_in} < 0)",
+        during=f"median(trips) FILTER (WHERE {days_in} >= 0)",
+    )
+    return medians.dropna().selectExpr("coalesce(sum(during) / sum(before), 1)").first()[0]
 
 
 def _seasonal_features() -> list[str]:

@@ -10,11 +10,10 @@ from meterhouse.operators.frames import union_all
 from meterhouse.plans.quality import monitors, profiles, rejections, suites, violations
 from meterhouse.plans.warehouse.facts import stored_fact
 from meterhouse.plans.warehouse.star import open_star
-from meterhouse.services import GREEN, SERVICES, YELLOW, Service
-from meterhouse.session import run_concurrently
+from meterhouse.services import GREEN, YELLOW, Service
 from meterhouse.settings import AS_OF
 from meterhouse.sources.folders import Folder, output_folder
-from meterhouse.sources.inputs import read_input, read_raw_trips
+from meterhouse.sources.inputs import read_input, read_raw_tables
 from meterhouse.sources.table import store
 
 
@@ -34,19 +33,19 @@ def test_fct_green(
 
 def test_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw records that lack a pickup or dropoff time."""
-    return suites.run_source_tests({service: read_raw_trips(spark, data_dir, service) for service in SERVICES})
+    return suites.run_source_tests(read_raw_tables(spark, data_dir))
 
 
 def dq_gate_funnel(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Count the raw trips that each quality gate removes on the way to the facts."""
-    return _on_raw(spark, data_dir, partial(rejections.gate_funnel, as_of=as_of))
+    return rejections.gate_funnel(read_raw_tables(spark, data_dir), as_of)
 
 
 def dq_rejected_trips(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Store every raw trip that the facts drop, whole and with its gate, and list their main columns."""
-    rejected = _on_raw(spark, data_dir, partial(rejections.rejected_trips, as_of=as_of))
+    rejected = rejections.rejected_trips(read_raw_tables(spark, data_dir), as_of)
     return store(rejected, output_folder(spark, out_dir) / "rejected_trips").select(
         "service",
         "source_file",
@@ -65,12 +64,12 @@ def dq_rejected_trips(
 
 def dq_repeated_keys(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """List the trip keys that vanish from the facts because they come more than once."""
-    return _on_raw(spark, data_dir, partial(rejections.repeated_keys, as_of=as_of))
+    return rejections.repeated_keys(read_raw_tables(spark, data_dir), as_of)
 
 
 def file_watermarks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Show for each monthly file how many of its valid trips an incremental load would skip as late."""
-    return _on_raw(spark, data_dir, partial(rejections.late_rows_per_file, as_of=as_of))
+    return rejections.late_rows_per_file(read_raw_tables(spark, data_dir), as_of)
 
 
 def dq_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +90,12 @@ def dq_expression_failures(spark: SparkSession, data_dir: str, as_of: datetime =
 def dq_orphan_keys(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """List the zones and codes in the facts that their dimension doesn't have."""
     star = open_star(spark, data_dir, as_of)
-    return _per_service(spark, lambda service: violations.orphan_keys(star.trips_of(service), service, star.zones()))
+    return violations.orphan_keys(star.trips(), star.zones())
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """List the values in the facts that aren't among those accepted for their column."""
-    star = open_star(spark, data_dir, as_of)
-    return _per_service(spark, lambda service: violations.unaccepted_values(star.trips_of(service), service))
+    return violations.unaccepted_values(open_star(spark, data_dir, as_of).trips())
 
 
 def dq_id_in_range(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -128,10 +126,8 @@ def _test_fact(warehouse: Folder, data_dir: str, service: Service, as_of: dateti
 
 
 def _on_raw(spark: SparkSession, data_dir: str, check: Callable[[DataFrame, Service], DataFrame]) -> DataFrame:
-    return _per_service(spark, lambda service: check(read_raw_trips(spark, data_dir, service), service))
-
-
-def _per_service(spark: SparkSession, check: Callable[[Service], DataFrame]) -> DataFrame:
-    """The rows of a check of each service, led by the service's name."""
-    results = run_concurrently(spark, [partial(check, service) for service in SERVICES])
-    return union_all(rows.selectExpr(f"'{service.name}' AS service", "*") for service, rows in zip(SERVICES, results))
+    """The rows of a check of each service's raw table, led by the service's name."""
+    return union_all(
+        check(raw, service).selectExpr(f"'{service.name}' AS service", "*")
+        for service, raw in read_raw_tables(spark, data_dir).items()
+    )

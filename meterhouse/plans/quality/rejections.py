@@ -1,14 +1,21 @@
-"""What cleansing removes from one service's raw records, and why."""
+"""What cleansing removes from each service's raw records, and why."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import time_literal
-from meterhouse.operators.frames import where_computed, with_expressions, with_match
-from meterhouse.operators.lineage import as_lookup
-from meterhouse.plans.warehouse.cleansing import judge_trips, measure_gates, record_gates, stage_raw, valid_trips
+from meterhouse.operators.frames import literal_table, union_all, where_computed, with_expressions, with_match
+from meterhouse.operators.lineage import as_lookup, stash
+from meterhouse.plans.warehouse.cleansing import (
+    Records,
+    judge_trips,
+    measure_gates,
+    record_gates,
+    stage_raw,
+    valid_trips,
+)
 from meterhouse.plans.warehouse.facts import GROUPING_KEY, TRIP_KEY
 from meterhouse.plans.warehouse.incremental import FIRST_MARK
 from meterhouse.services import Service
@@ -16,73 +23,73 @@ from meterhouse.services import Service
 # The last gate, which the copies of a repeated key fail if they pass all others.
 UNIQUE_KEY = "unique_key"
 
+_KEPT = "kept"
 
-def gate_funnel(raw: DataFrame, service: Service, as_of: datetime) -> DataFrame:
+
+def gate_funnel(raw: Records, as_of: datetime) -> DataFrame:
     """The rows that reach, fail and pass each gate. A row is charged to the first gate that it fails.
 
     One scan does it: valid rows are grouped by their key, and all others only by the gate they failed.
     """
-    key_if_valid = [F.expr(f"IF(gate IS NULL, {name}, NULL) AS {name}") for name in GROUPING_KEY]
-    groups = judge_trips(raw, service, as_of).groupBy(*key_if_valid, "gate").count()
-    charged = groups.selectExpr(f"coalesce(gate, IF(count > 1, '{UNIQUE_KEY}', NULL)) AS gate", "count")
-
-    names = [gate.name for gate in (*record_gates(service, as_of), *measure_gates(service))] + [UNIQUE_KEY]
-    per_gate = ", ".join(f"coalesce(sum(count) FILTER (WHERE gate = '{name}'), 0)" for name in names)
-    totals = charged.selectExpr("coalesce(sum(count), 0) AS raw_rows", f"array({per_gate}) AS per_gate")
-    gates = totals.select("*", F.posexplode(F.lit(names)).alias("earlier", "gate")).selectExpr(
-        "earlier + 1 AS gate_no",
-        "gate",
-        "aggregate(slice(per_gate, 1, earlier), raw_rows, (remaining, lost) -> remaining - lost) AS rows_in",
-        "per_gate[earlier] AS rejected",
+    key_if_valid = [F.expr(f"IF(gate IS NULL, {name}, NULL) AS {name}") for name in TRIP_KEY]
+    groups = judge_trips(raw, as_of).groupBy(*key_if_valid, "service", "gate").count()
+    fate = F.expr(f"coalesce(gate, IF(count > 1, '{UNIQUE_KEY}', '{_KEPT}')) AS gate")
+    charged = groups.groupBy("service", fate).agg(F.sum("count").alias("rejected"))
+
+    order = []
+    for service in raw:
+        names = [gate.name for gate in (*record_gates(service, as_of), *measure_gates([service]))]
+        order += [(service.name, number, name) for number, name in enumerate([*names, UNIQUE_KEY, _KEPT], start=1)]
+    gates = literal_table(charged.sparkSession, order, {"service": "string", "gate_no": "int", "gate": "string"})
+    rows_in = F.sum("rejected").over(Window.partitionBy("service").orderBy(F.desc("gate_no")))
+    return (
+        gates.join(charged, ["service", "gate"], "left")
+        .fillna({"rejected": 0})
+        .withColumn("rows_in", rows_in)
+        .where(F.col("gate") != _KEPT)
+        .selectExpr(*gates.columns, "rows_in", "rejected", "rows_in - rejected AS rows_out")
     )
-    return gates.selectExpr("*", "rows_in - rejected AS rows_out")
 
 
-def rejected_trips(raw: DataFrame, service: Service, as_of: datetime) -> DataFrame:
-    """Each raw row that the fact doesn't keep, with its values as they were sent and the `gate` it failed.
+def rejected_trips(raw: Records, as_of: datetime) -> DataFrame:
+    """Each raw row that the facts don't keep, with its values as they were sent and the `gate` it failed.
 
     Invalid rows need no shuffle. Valid ones are matched with the repeated keys, so copies are never gathered.
     """
-    staged = stage_raw(raw, service)
-    as_sent = {f"sent_{name}": name for name in staged.columns}
-    records = with_expressions(staged, as_sent)
-    invalid = where_computed(judge_trips(records, service, as_of), "gate IS NOT NULL")
+    repeated = as_lookup(valid_trips(raw, as_of).groupBy(*GROUPING_KEY).count().where("count > 1").drop("count"))
+    return union_all(_rejected(stage_raw(rows, service), service, repeated, as_of) for service, rows in raw.items())
 
-    valid = valid_trips(records, service, as_of)
-    repeated = valid.groupBy(*GROUPING_KEY).count().where("count > 1").drop("count")
-    copies = with_match(valid, as_lookup(repeated), GROUPING_KEY).withColumn("gate", F.lit(UNIQUE_KEY))
-    return invalid.unionByName(copies).selectExpr(*[f"{kept} AS {name}" for kept, name in as_sent.items()], "gate")
 
-
-def repeated_keys(raw: DataFrame, service: Service, as_of: datetime) -> DataFrame:
+def repeated_keys(raw: Records, as_of: datetime) -> DataFrame:
     """The keys that several valid rows share, where those came from and whether their totals disagree."""
     per_file = (
-        valid_trips(raw, service, as_of)
+        valid_trips(raw, as_of)
         .groupBy(*GROUPING_KEY, "source_file")
         .agg(F.count("*").alias("copies"), F.min("total_amount").alias("least"), F.max("total_amount").alias("most"))
     )
-    per_key = per_file.groupBy(*GROUPING_KEY).agg(
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("files"),
-        F.min("source_file").alias("first_file"),
-        F.max("source_file").alias("last_file"),
-        (F.min("least") < F.max("most")).alias("totals_differ"),
-    )
-    return per_key.where("copies > 1").select(*TRIP_KEY, "copies", "files", "first_file", "last_file", "totals_differ")
-
-
-def late_rows_per_file(raw: DataFrame, service: Service, as_of: datetime) -> DataFrame:
+    figures = {
+        "copies": F.sum("copies"),
+        "files": F.count("*"),
+        "first_file": F.min("source_file"),
+        "last_file": F.max("source_file"),
+        "totals_differ": F.min("least") < F.max("most"),
+    }
+    per_key = per_file.groupBy(*GROUPING_KEY).agg(*[figure.alias(name) for name, figure in figures.items()])
+    return per_key.where("copies > 1").select("service", *TRIP_KEY, *figures)
+
+
+def late_rows_per_file(raw: Records, as_of: datetime) -> DataFrame:
     """For each file, the mark that loading the files in order meets, and the valid rows that it then skips."""
-    pickups = valid_trips(raw, service, as_of).select("source_file", "pickup_datetime")
-    latest = pickups.groupBy("source_file").agg(F.max("pickup_datetime").alias("max_pickup"))
-    # The window runs over one row per monthly file.
-    before = "max(max_pickup) OVER (ORDER BY source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    marks = latest.selectExpr("source_file", f"coalesce({before}, {time_literal(FIRST_MARK)}) AS mark")
+    file = ["service", "source_file"]
+    pickups = stash(valid_trips(raw, as_of).select(*file, "pickup_datetime"))
+    latest = pickups.groupBy(*file).agg(F.max("pickup_datetime").alias("max_pickup"))
+    earlier_files = Window.partitionBy("service").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.coalesce(F.max("max_pickup").over(earlier_files), F.expr(time_literal(FIRST_MARK)))
 
     is_late = F.col("pickup_datetime") <= F.col("mark")
     return (
-        pickups.join(as_lookup(marks), "source_file")
-        .groupBy("source_file")
+        pickups.join(as_lookup(latest.select(*file, mark.alias("mark"))), file)
+        .groupBy(*file)
         .agg(
             F.count("*").alias("valid_rows"),
             F.max("pickup_datetime").alias("max_pickup"),
@@ -91,3 +98,13 @@ def late_rows_per_file(raw: DataFrame, service: Service, as_of: datetime) -> Dat
             F.min(F.when(is_late, F.col("pickup_datetime"))).alias("oldest_late_pickup"),
         )
     )
+
+
+def _rejected(staged: DataFrame, service: Service, repeated: DataFrame, as_of: datetime) -> DataFrame:
+    # A copy of each column, which defaults and rounding leave alone.
+    as_sent = {f"sent_{name}": name for name in staged.columns}
+    records = {service: with_expressions(staged, as_sent)}
+    invalid = where_computed(judge_trips(records, as_of), "gate IS NOT NULL")
+    copies = with_match(valid_trips(records, as_of), repeated, GROUPING_KEY).withColumn("gate", F.lit(UNIQUE_KEY))
+    restored = [f"{kept} AS {name}" for kept, name in as_sent.items()]
+    return invalid.unionByName(copies).selectExpr("service", *restored, "gate")

@@ -85,13 +85,8 @@ def business_rules(service: Service, as_of: datetime) -> dict[str, ExpressionIsT
     }
 
 
-def applicable(tests: tuple[DataTest, ...], service: Service) -> list[DataTest]:
-    """Those of the tests whose column the service's fact has."""
-    return [test for test in tests if test.column in service.fact_columns]
-
-
 def fact_tests(service: Service, as_of: datetime) -> list[DataTest]:
-    """All tests of a service's fact."""
+    """All tests of the columns that a service's fact has."""
     declared = (
         *primary_key(service.id_column),
         *map(NotNull, REQUIRED_COLUMNS),
@@ -100,7 +95,7 @@ def fact_tests(service: Service, as_of: datetime) -> list[DataTest]:
         *business_rules(service, as_of).values(),
         *FACT_RANGES,
     )
-    return applicable(declared, service)
+    return [test for test in declared if test.column in service.fact_columns]
 
 
 def parent_tables(zones: DataFrame) -> dict[str, DataFrame]:

@@ -12,19 +12,18 @@ from meterhouse.plans.warehouse.cleansing import stage_raw
 from meterhouse.services import Service
 
 
-def orphan_keys(trips: DataFrame, service: Service, zones: DataFrame) -> DataFrame:
-    """The ids in one service's trips that their dimension lacks, with the trips and dates affected."""
+def orphan_keys(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The ids in each service's trips that their dimension lacks, with the trips and dates affected."""
     dates = F.min("dateid").alias("first_date"), F.max("dateid").alias("last_date")
-    tests = suites.applicable(suites.RELATIONSHIPS, service)
-    return stray_values(trips, tests, suites.parent_tables(zones), *dates).selectExpr(
-        "column_name", "CAST(value AS bigint) AS orphan_id", "row_count AS trips", "first_date", "last_date"
+    return stray_values(trips, suites.RELATIONSHIPS, suites.parent_tables(zones), *dates, by=["service"]).selectExpr(
+        "service", "column_name", "CAST(value AS bigint) AS orphan_id", "row_count AS trips", "first_date", "last_date"
     )
 
 
-def unaccepted_values(trips: DataFrame, service: Service) -> DataFrame:
-    """The values in one service's trips that aren't on their column's list, with their counts."""
-    strays = stray_values(trips, suites.applicable(suites.ACCEPTED_VALUES, service), {})
-    return strays.selectExpr("column_name", "value AS bad_value", "row_count AS trips")
+def unaccepted_values(trips: DataFrame) -> DataFrame:
+    """The values in each service's trips that aren't on their column's list, with their counts."""
+    strays = stray_values(trips, suites.ACCEPTED_VALUES, {}, by=["service"])
+    return strays.selectExpr("service", "column_name", "value AS bad_value", "row_count AS trips")
 
 
 def broken_rules(raw: DataFrame, service: Service, as_of: datetime) -> DataFrame:

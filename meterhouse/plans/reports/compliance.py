@@ -37,10 +37,10 @@ def surcharge_errors(yellow_trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per month, vendor and surcharge, the trips that were charged less or more than is due."""
     trips = with_zone(yellow_trips, "pulocationid", zones, pickup_area="service_zone")
     trips = with_zone(trips, "dolocationid", zones, dropoff_area="service_zone")
-    extra = F.when(at_night("pickup_datetime"), NIGHT_EXTRA).when(in_rush_hour("pickup_datetime"), RUSH_HOUR_EXTRA)
+    is_night, is_rush_hour = F.expr(at_night("pickup_datetime")), F.expr(in_rush_hour("pickup_datetime"))
     touches_centre = F.expr(f"'{CENTRAL_AREA}' IN (pickup_area, dropoff_area)")
     due = {
-        "extra": extra.otherwise(0.0),
+        "extra": F.when(is_night, NIGHT_EXTRA).when(is_rush_hour, RUSH_HOUR_EXTRA).otherwise(0.0),
         "mta_tax": F.lit(MTA_TAX),
         "improvement_surcharge": F.lit(IMPROVEMENT_SURCHARGE),
         "airport_fee": F.when(F.col("pickup_area") == AIRPORT_AREA, AIRPORT_FEE).otherwise(0.0),

@@ -145,7 +145,7 @@ def report_borough_flows(spark: SparkSession, data_dir: str, as_of: datetime = A
 def report_airport_service(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Profile the yellow trips from and to each airport by hour."""
     star = open_star(spark, data_dir, as_of)
-    return zones.airport_service(star.trips_of(YELLOW), star.zones())
+    return zones.airport_service(star.trips([YELLOW]), star.zones())
 
 
 def report_zone_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -191,13 +191,13 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str, as_of: datetime = AS
 def report_green_compliance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Count by month and vendor the green pickups in the area reserved for yellow taxis."""
     star = open_star(spark, data_dir, as_of)
-    return compliance.green_pickup_violations(star.trips_of(GREEN), star.zones())
+    return compliance.green_pickup_violations(star.trips([GREEN]), star.zones())
 
 
 def report_fare_compliance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Count by month and vendor the yellow trips charged less or more than the documented surcharges."""
     star = open_star(spark, data_dir, as_of)
-    return compliance.surcharge_errors(star.trips_of(YELLOW), star.zones())
+    return compliance.surcharge_errors(star.trips([YELLOW]), star.zones())
 
 
 def report_zone_profitability(

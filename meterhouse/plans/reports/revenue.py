@@ -7,7 +7,7 @@ from meterhouse.functions.numbers import months_earlier, share_within
 from meterhouse.plans.reports.measures import PICKUP_HOUR, summarise
 from meterhouse.plans.warehouse.codes import CARD_PAYMENT, PAYMENT_TYPES, RATE_CODES, VENDORS, CodeList
 from meterhouse.plans.warehouse.places import with_zone
-from meterhouse.services import SERVICES
+from meterhouse.services import SERVICES, charges_of
 
 _MONTH = ("service", "pickup_month")
 
@@ -25,7 +25,7 @@ _PAYMENT_COLUMNS = {
 
 def fare_components(trips: DataFrame) -> DataFrame:
     """Each month's revenue split into the charges that its service has."""
-    charges = list(dict.fromkeys(charge for service in SERVICES for charge in service.charges))
+    charges = charges_of(SERVICES)
     monthly = summarise(trips, _MONTH, **{charge: f"coalesce(sum({charge}), 0)" for charge in charges})
     parts = monthly.unpivot(list(_MONTH), charges, "component", "amount")
     for service in SERVICES:

@@ -32,7 +32,7 @@ def rush_hour_delay(trips: DataFrame) -> DataFrame:
     """Each route's speed in the rush hours and at other times, as total miles over total hours."""
     periods = {"rush": "FILTER (WHERE is_rush)", "other": "FILTER (WHERE NOT is_rush)"}
     speeds = summarise(
-        trips.where("trip_distance > 0").withColumn("is_rush", in_rush_hour("pickup_datetime")),
+        trips.where("trip_distance > 0").withColumn("is_rush", F.expr(in_rush_hour("pickup_datetime"))),
         ROUTE,
         **{f"{name}_trips": f"count(*) {only}" for name, only in periods.items()},
         **{f"{name}_mph": f"sum(trip_distance) {only} / sum(trip_hours) {only}" for name, only in periods.items()},

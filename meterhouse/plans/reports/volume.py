@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import iso_weekday
 from meterhouse.functions.numbers import months_earlier, share_within
-from meterhouse.operators.frames import fill_missing_days, literal_table, union_all
+from meterhouse.operators.frames import fill_missing_days, literal_table
 from meterhouse.operators.intervals import daily_peak_overlap
 from meterhouse.plans.reports.measures import PICKUP_HOUR, PICKUP_YEAR, measures, summarise
 
 
 def kpis(trips: DataFrame) -> DataFrame:
     """The headline figures of each service, and of all trips together as service 'all'."""
-    # A rollup of no rows has no total either. One row of nulls, which no figure counts, makes sure of it.
-    padded = union_all([trips, literal_table(trips.sparkSession, [(None,)], {"service": "string"})])
-    figures = measures("revenue", "passengers", "avg_fare", "avg_tip", "avg_miles", "avg_minutes", "avg_mph")
-    totals = padded.rollup("service").agg(*measures(is_total="grouping(service) = 1", trips="count(service)"), *figures)
-    return totals.where("is_total OR trips > 0").drop("is_total").fillna({"service": "all"})
+    figures = measures("trips", "revenue", "passengers", "avg_fare", "avg_tip", "avg_miles", "avg_minutes", "avg_mph")
+    totals = trips.rollup("service").agg(*figures).fillna({"service": "all"})
+    # A rollup of no rows has no total either.
+    overall = literal_table(trips.sparkSession, [("all",)], {"service": "string"})
+    return totals.join(overall, "service", "full").fillna({"trips": 0})
 
 
 def daily_volume(trips: DataFrame) -> DataFrame:
@@ -54,8 +54,7 @@ def seasonality(trips: DataFrame) -> DataFrame:
 
 def peak_hours(trips: DataFrame) -> DataFrame:
     """Demand by weekday and hour, with the earliest of each weekday's busiest hours marked."""
-    dated = trips.withColumn("weekday", iso_weekday("dateid"))
-    hours = summarise(dated, ["service", "weekday", PICKUP_HOUR], "trips", "revenue")
+    hours = summarise(trips, ["service", f"{iso_weekday('dateid')} AS weekday", PICKUP_HOUR], "trips", "revenue")
     busiest_first = Window.partitionBy("service", "weekday").orderBy(F.desc("trips"), "pickup_hour")
     return hours.withColumns(
         {"trip_share": share_within("trips", "service"), "is_peak": F.row_number().over(busiest_first) == 1}

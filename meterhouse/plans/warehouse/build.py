@@ -19,7 +19,7 @@ from meterhouse.plans.warehouse.star import BUILD_NOTE, DerivedStar, StoredStar
 from meterhouse.services import SERVICES, Service
 from meterhouse.session import run_concurrently
 from meterhouse.sources.folders import Folder
-from meterhouse.sources.inputs import input_path, read_raw_trips
+from meterhouse.sources.inputs import input_path, read_raw_tables
 from meterhouse.sources.table import store
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def build_warehouse(data_dir: str, warehouse: Folder, as_of: datetime, full_refr
     spark = warehouse.spark
     build = _begin_or_resume(data_dir, warehouse, as_of=as_of.isoformat(), full_refresh=full_refresh)
     derived, stored = DerivedStar(spark, data_dir, as_of), StoredStar(warehouse)
-    raw = {service: read_raw_trips(spark, data_dir, service) for service in SERVICES}
+    raw = read_raw_tables(spark, data_dir)
 
     def step(name: str, write: Callable) -> Callable:
         return partial(_build_once, warehouse / name, write, build["id"])
@@ -75,8 +75,8 @@ def build_warehouse(data_dir: str, warehouse: Folder, as_of: datetime, full_refr
 
 def describe_warehouse(warehouse: Folder) -> DataFrame:
     """One row per dimension and fact, counted from what is stored: its rows, keys, tests and failed tests."""
-    spark, star = warehouse.spark, StoredStar(warehouse)
-    keys = {codes.view: codes.rows(spark).select(codes.code_column) for codes in CODE_LISTS}
+    views, star = publish_code_views(warehouse.spark), StoredStar(warehouse)
+    keys = {codes.view: views[codes.view].select(codes.code_column) for codes in CODE_LISTS}
     keys["dim_borough"] = star.borough_dimension().select("borough_id")
     keys["dim_zone_lookup"] = star.zone_dimension().select("location_id")
     results = []

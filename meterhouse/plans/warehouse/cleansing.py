@@ -4,6 +4,7 @@ Gates come in two groups. Record gates read the values as they were sent. Measur
 after defaults and rounding, so a green trip of -0.004 miles fails while one of 100.004 miles passes.
 """
 
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import seconds_between, time_literal
 from meterhouse.functions.numbers import round_half_away
-from meterhouse.operators.frames import where_computed, with_expressions
-from meterhouse.services import Service
+from meterhouse.operators.frames import union_all, where_computed, with_expressions
+from meterhouse.services import Service, charges_of
+
+# The raw or staged records of one service or of several, which are then cleansed in one plan.
+Records = Mapping[Service, DataFrame]
 
 # What a plausible trip looks like. Ranges include both ends.
 HISTORY_START = datetime(2021, 1, 1)
@@ -58,17 +62,15 @@ def record_gates(service: Service, as_of: datetime) -> list[Gate]:
     ]
 
 
-def measure_gates(service: Service) -> list[Gate]:
+def measure_gates(services: Iterable[Service]) -> list[Gate]:
     """The gates on rounded values and derived measures, in the order in which a failure is charged."""
-    charged = " + ".join(f"coalesce({charge}, 0D)" for charge in service.charges)
-    # Amounts in whole cents that are less than half a cent apart are equal.
-    tolerance = 0.005 if service.fixed_point else 0.01
+    charged = " + ".join(f"coalesce({charge}, 0D)" for charge in charges_of(services))
     return [
         Gate("max_distance", f"fits_types AND trip_distance <= {MAX_MILES}"),
         Gate("duration", _within("trip_minutes", MINUTES)),
         Gate("speed", f"({_within('mph', MPH)}) IS NOT FALSE"),
         Gate("fare_per_mile", f"({_within('fare_per_mile', FARE_PER_MILE)}) IS NOT FALSE"),
-        Gate("total_matches", f"abs(total_amount - ({charged})) < {tolerance}D"),
+        Gate("total_matches", f"abs(total_amount - ({charged})) < tolerance"),
     ]
 
 
@@ -77,33 +79,43 @@ def stage_raw(raw: DataFrame, service: Service) -> DataFrame:
     return raw.withColumnsRenamed(service.staged_names)
 
 
-def valid_trips(records: DataFrame, service: Service, as_of: datetime) -> DataFrame:
-    """The raw or staged records that pass every gate, with defaults, rounding and measures.
+def valid_trips(records: Records, as_of: datetime) -> DataFrame:
+    """The records that pass every gate, with their `service`, defaults, rounding and measures.
 
     Works row by row, so it needs no shuffle and applies to streams too. Extra columns are kept.
     """
-    sound = stage_raw(records, service).where(_all_pass(record_gates(service, as_of)))
-    measured = _with_measures(_normalise(sound, service))
-    return where_computed(measured, _all_pass(measure_gates(service))).drop("fits_types")
+    measured = union_all(
+        _measure(stage_raw(rows, service).where(_all_pass(record_gates(service, as_of))), service)
+        for service, rows in records.items()
+    )
+    return where_computed(measured, _all_pass(measure_gates(records))).drop("fits_types", "tolerance")
 
 
-def judge_trips(records: DataFrame, service: Service, as_of: datetime) -> DataFrame:
+def judge_trips(records: Records, as_of: datetime) -> DataFrame:
     """Like `valid_trips`, but keeps every row and names in `gate` the first one that it fails, if any."""
-    screened = stage_raw(records, service).withColumn("gate", _first_failure(record_gates(service, as_of)))
-    measured = _with_measures(_normalise(screened, service))
-    return measured.withColumn("gate", F.coalesce("gate", _first_failure(measure_gates(service)))).drop("fits_types")
+    measured = union_all(
+        _measure(stage_raw(rows, service).withColumn("gate", _first_failure(record_gates(service, as_of))), service)
+        for service, rows in records.items()
+    )
+    gate = F.coalesce("gate", _first_failure(measure_gates(records)))
+    return measured.withColumn("gate", gate).drop("fits_types", "tolerance")
 
 
-def _with_measures(trips: DataFrame) -> DataFrame:
-    return with_expressions(trips, {**DURATION_AND_SPEED, "fare_per_mile": "try_divide(fare_amount, trip_distance)"})
+def _measure(staged: DataFrame, service: Service) -> DataFrame:
+    measures = {**DURATION_AND_SPEED, "fare_per_mile": "try_divide(fare_amount, trip_distance)"}
+    return with_expressions(_normalise(staged, service), {**measures, "service": repr(service.name)})
 
 
 def _normalise(staged: DataFrame, service: Service) -> DataFrame:
-    """Apply rounding and defaults. `fits_types` says whether the fact's types can hold the row."""
-    values, fits = {}, ["true"]
+    """Apply rounding and defaults.
+
+    `fits_types` says whether the fact's types can hold the row, and `tolerance` how far off its total may be.
+    """
+    values, fits = {"tolerance": "0.01D"}, ["true"]
     if service.fixed_point:
         amounts = (*service.charges, "total_amount", "trip_distance")
-        values |= {name: round_half_away(name, 2) for name in amounts}
+        # Amounts in whole cents that are less than half a cent apart are equal.
+        values |= {"tolerance": "0.005D", **{name: round_half_away(name, 2) for name in amounts}}
         fits.append(f"greatest({', '.join(f'abs({name})' for name in amounts)}) < {_FIXED_POINT_LIMIT}D")
     if service.has_trip_type:
         values["trip_type_id"] = f"try_cast({round_half_away('trip_type_id')} AS int)"

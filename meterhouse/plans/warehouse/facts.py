@@ -3,13 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.functions.keys import surrogate_key
 from meterhouse.operators.frames import with_expressions
 from meterhouse.operators.repeats import count_copies
-from meterhouse.plans.warehouse.cleansing import DURATION_AND_SPEED, valid_trips
+from meterhouse.plans.warehouse.cleansing import DURATION_AND_SPEED, Records, valid_trips
 from meterhouse.services import Service
 from meterhouse.sources.folders import Folder
 from meterhouse.sources.inputs import read_raw_trips
@@ -28,14 +27,14 @@ TRIP_KEY = (
     "fare_per_mile",
 )
 
-# The same columns with the most telling one first, since a sort is fastest when its first column decides.
-GROUPING_KEY = ("pickup_datetime", *(name for name in TRIP_KEY if name != "pickup_datetime"))
+# The key among the trips of all services. The most telling column leads, which makes sorting by it fastest.
+GROUPING_KEY = ("pickup_datetime", *(name for name in TRIP_KEY if name != "pickup_datetime"), "service")
 
 
-def keyed_trips(records: DataFrame, service: Service, as_of: datetime) -> DataFrame:
+def keyed_trips(records: Records, as_of: datetime) -> DataFrame:
     """One row per key among the valid trips, with its `trip_id`, `dateid`, `pickup_month` and `copies`."""
     # Duration and speed are cheaper to derive again than to carry through the shuffle.
-    valid = valid_trips(records, service, as_of).drop(*DURATION_AND_SPEED)
+    valid = valid_trips(records, as_of).drop(*DURATION_AND_SPEED)
     derived = {
         **DURATION_AND_SPEED,
         "trip_id": surrogate_key(*TRIP_KEY),
@@ -45,12 +44,12 @@ def keyed_trips(records: DataFrame, service: Service, as_of: datetime) -> DataFr
     return with_expressions(count_copies(valid, GROUPING_KEY), derived)
 
 
-def clean_trips(records: DataFrame, service: Service, as_of: datetime) -> DataFrame:
+def clean_trips(records: Records, as_of: datetime) -> DataFrame:
     """The valid trips whose key occurs once.
 
     Copies of a key may disagree, and nothing tells which one is right, so none of them stays.
     """
-    return keyed_trips(records, service, as_of).where("copies = 1").drop("copies")
+    return keyed_trips(records, as_of).where("copies = 1").drop("copies")
 
 
 def fact_table(warehouse: Folder, service: Service) -> Table:
@@ -69,14 +68,15 @@ def as_fact(trips: DataFrame, service: Service, *extra: str) -> DataFrame:
 
 
 def as_trips(fact: DataFrame, service: Service) -> DataFrame:
-    """Fact rows in the form that both services share: the id is `trip_id` and all amounts are doubles."""
-    doubles = {name: F.expr(f"CAST({name} AS double)") for name, kind in fact.dtypes if kind.startswith("decimal")}
-    return fact.withColumnRenamed(service.id_column, "trip_id").withColumns(doubles)
+    """Fact rows in the form that all services share: with their `service`, `trip_id` and amounts as doubles."""
+    doubles = {name: f"CAST({name} AS double)" for name, kind in fact.dtypes if kind.startswith("decimal")}
+    trips = fact.withColumnRenamed(service.id_column, "trip_id")
+    return with_expressions(trips, {**doubles, "service": repr(service.name)})
 
 
 def fact_rows(records: DataFrame, service: Service, as_of: datetime) -> DataFrame:
     """What raw or staged records, taken by themselves, contribute to the stored fact."""
-    return as_fact(clean_trips(records, service, as_of), service)
+    return as_fact(clean_trips({service: records}, as_of), service)
 
 
 def refresh_fact(warehouse: Folder, records: DataFrame, service: Service, as_of: datetime) -> Table:

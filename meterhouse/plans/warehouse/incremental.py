@@ -13,7 +13,7 @@ from meterhouse.functions.clock import time_literal
 from meterhouse.operators.merge import insert_missing, upsert
 from meterhouse.operators.repeats import count_copies
 from meterhouse.plans.warehouse.cleansing import stage_raw
-from meterhouse.plans.warehouse.facts import GROUPING_KEY, TRIP_KEY, fact_rows
+from meterhouse.plans.warehouse.facts import TRIP_KEY, fact_rows
 from meterhouse.services import Service
 from meterhouse.sources.table import Table
 
@@ -67,5 +67,5 @@ def drift(loaded: DataFrame, refreshed: DataFrame) -> DataFrame:
     """The trips that only a full refresh has ('lost'), or only the incrementally loaded fact ('extra')."""
     columns = (*TRIP_KEY, "total_amount")
     both = loaded.selectExpr(*columns, "true AS is_loaded").union(refreshed.selectExpr(*columns, "false"))
-    one_sided = count_copies(both, GROUPING_KEY).where("copies = 1")
+    one_sided = count_copies(both, TRIP_KEY).where("copies = 1")
     return one_sided.selectExpr(*TRIP_KEY, "IF(is_loaded, 'extra', 'lost') AS drift", "total_amount")

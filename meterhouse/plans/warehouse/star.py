@@ -1,11 +1,11 @@
 """The star schema as reports see it, either read from a built warehouse or derived from raw tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterhouse.operators.frames import union_all
 from meterhouse.operators.lineage import as_lookup
@@ -14,7 +14,7 @@ from meterhouse.plans.warehouse.codes import CODE_LISTS
 from meterhouse.plans.warehouse.facts import TRIP_KEY, as_fact, as_trips, clean_trips, fact_table
 from meterhouse.services import SERVICES, YELLOW, Service
 from meterhouse.sources.folders import Folder
-from meterhouse.sources.inputs import read_input, read_raw_trips
+from meterhouse.sources.inputs import read_input, read_raw_tables
 
 BUILD_NOTE = "build"
 
@@ -27,8 +27,8 @@ class Star(ABC):
         """One service's fact, with its published columns and `pickup_month`."""
 
     @abstractmethod
-    def trips_of(self, service: Service) -> DataFrame:
-        """One service's clean trips, with `trip_id`, `pickup_month` and amounts as doubles."""
+    def trips(self, services: Sequence[Service] = SERVICES) -> DataFrame:
+        """The services' clean trips together, with `service`, `trip_id`, `pickup_month` and amounts as doubles."""
 
     @abstractmethod
     def zones(self) -> DataFrame:
@@ -46,10 +46,6 @@ class Star(ABC):
     def borough_dimension(self) -> DataFrame:
         """Each borough with its map position."""
 
-    def trips(self) -> DataFrame:
-        """The clean trips of all services, labelled with their `service`."""
-        return union_all(self.trips_of(service).withColumn("service", F.lit(service.name)) for service in SERVICES)
-
     def zone_boroughs(self) -> DataFrame:
         """Each zone once, with the borough that its trips are counted under."""
         return places.one_borough_per_zone(self.zone_dimension())
@@ -64,8 +60,8 @@ class StoredStar(Star):
     def fact(self, service: Service) -> DataFrame:
         return fact_table(self.folder, service).read()
 
-    def trips_of(self, service: Service) -> DataFrame:
-        return as_trips(self.fact(service), service)
+    def trips(self, services: Sequence[Service] = SERVICES) -> DataFrame:
+        return union_all(as_trips(self.fact(service), service) for service in services)
 
     def zones(self) -> DataFrame:
         return self.read("zone_lookup")
@@ -93,11 +89,10 @@ class DerivedStar(Star):
     as_of: datetime
 
     def fact(self, service: Service) -> DataFrame:
-        return as_fact(self.trips_of(service), service)
+        return as_fact(self.trips([service]), service)
 
-    def trips_of(self, service: Service) -> DataFrame:
-        raw = read_raw_trips(self.spark, self.data_dir, service).drop("source_file")
-        return clean_trips(raw, service, self.as_of)
+    def trips(self, services: Sequence[Service] = SERVICES) -> DataFrame:
+        return clean_trips(read_raw_tables(self.spark, self.data_dir, services), self.as_of).drop("source_file")
 
     def zones(self) -> DataFrame:
         return read_input(self.spark, self.data_dir, "zone_lookup")

@@ -1,6 +1,6 @@
 """The two taxi services, and everything in which their records and facts differ."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 # The charges that make up a trip's total, in the order in which they are added.
@@ -143,3 +143,8 @@ GREEN = Service(
 )
 
 SERVICES = (YELLOW, GREEN)
+
+
+def charges_of(services: Iterable[Service]) -> list[str]:
+    """The charges that any of the services has, in the order in which they are added."""
+    return list(dict.fromkeys(charge for service in services for charge in service.charges))

@@ -1,8 +1,10 @@
 """The input tables of a data folder, each read from `<folder>/<name>.parquet` with a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.services import GREEN, YELLOW, Service
+from meterhouse.services import GREEN, SERVICES, YELLOW, Service
 
 INPUT_COLUMNS = {
     "yellow_trips": {"source_file": "string", **YELLOW.raw_fields},
@@ -51,3 +53,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_raw_trips(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
     """A service's raw trip records."""
     return read_input(spark, data_dir, service.raw_table)
+
+
+def read_raw_tables(
+    spark: SparkSession, data_dir: str, services: Sequence[Service] = SERVICES
+) -> dict[Service, DataFrame]:
+    """The raw trip records of several services."""
+    return {service: read_raw_trips(spark, data_dir, service) for service in services}

@@ -17,12 +17,11 @@ class Replay:
     waiting: Folder
 
     @classmethod
-    def of(cls, rows: DataFrame, name_column: str, within: Folder) -> "Replay":
+    def of(cls, rows: DataFrame, name_column: str, waiting: Folder) -> "Replay":
         """Write the rows, unchanged, as one delivery per value of `name_column`, which the files don't keep.
 
         Every task writes a file for each delivery that it meets. Where those are many, gather their rows first.
         """
-        waiting = within.unique_child("_replay")
         rows.withColumnRenamed(name_column, _LABEL).write.partitionBy(_LABEL).parquet(waiting.path)
         return cls(waiting)
 

@@ -52,7 +52,7 @@ def absorb_batch(
     the fact itself stands for the keys seen once, and only the few repeated ones are kept beside it.
     """
     trip_id = service.id_column
-    keyed = as_fact(keyed_trips(records, service, as_of), service, "copies")
+    keyed = as_fact(keyed_trips({service: records}, as_of), service, "copies")
     keyed, months = checkpoint_and_measure(keyed, F.collect_set("pickup_month"))
     fact.recover()
     already_stored = checkpoint(with_match(fact.read(months).select(trip_id, "pickup_month"), keyed, [trip_id]))

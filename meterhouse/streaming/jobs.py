@@ -85,13 +85,14 @@ def _deliveries(
         yield Folder(spark, data_dir)
         return
 
-    def prepare(table: str) -> Replay:
+    def prepare(table: str, waiting: Folder) -> Replay:
         year = file_year("source_file")
         rows = read_input(spark, data_dir, table).withColumn("first_year", year - year % years)
-        return Replay.of(rows, "first_year", warehouse)
-
-    histories = dict(zip(tables, run_concurrently(spark, [partial(prepare, table) for table in tables])))
-    for name in sorted({name for history in histories.values() for name in history.pending()}, key=int):
-        for table, history in histories.items():
-            history.deliver({name}.intersection(history.pending()), inbox / table)
-        yield inbox
+        return Replay.of(rows, "first_year", waiting / table)
+
+    with warehouse.new_subfolder("_replay") as scratch:
+        histories = run_concurrently(spark, [partial(prepare, table, scratch) for table in tables])
+        for name in sorted({name for history in histories for name in history.pending()}, key=int):
+            for table, history in zip(tables, histories):
+                history.deliver({name}.intersection(history.pending()), inbox / table)
+            yield inbox

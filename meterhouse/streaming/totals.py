@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from meterhouse.functions.clock import start_of_hour
 from meterhouse.functions.text import file_month, file_year
-from meterhouse.operators.frames import union_all
 from meterhouse.operators.merge import upsert
 from meterhouse.plans.warehouse.cleansing import judge_trips, valid_trips
 from meterhouse.plans.warehouse.places import with_zone
@@ -35,13 +34,10 @@ def borough_hourly_table(warehouse: Folder) -> Table:
 
 def update_borough_hourly(inbox: Folder, warehouse: Folder, zone_boroughs: DataFrame, as_of: datetime) -> None:
     """Count the valid arrivals of both services into the hourly table. Every copy of a repeated key counts."""
-    trips = union_all(
-        valid_trips(read_arrivals(inbox, service.raw_table), service, as_of).withColumn("service", F.lit(service.name))
-        for service in SERVICES
-    )
+    trips = valid_trips({service: read_arrivals(inbox, service.raw_table) for service in SERVICES}, as_of)
     totals = (
         with_zone(trips, "pulocationid", zone_boroughs, borough_id="borough_id")
-        .groupBy("service", start_of_hour("pickup_datetime").alias("hour_start"), "borough_id")
+        .groupBy("service", F.expr(start_of_hour("pickup_datetime")).alias("hour_start"), "borough_id")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
         .withColumn("year", F.year("hour_start"))
     )
@@ -59,7 +55,7 @@ def quality_table(warehouse: Folder, service: Service) -> Table:
 def update_quality(inbox: Folder, warehouse: Folder, service: Service, as_of: datetime) -> None:
     """Count the arrivals that fail a gate, lack a time or predate their file's month, and update the alerts."""
     counts = (
-        judge_trips(read_arrivals(inbox, service.raw_table), service, as_of)
+        judge_trips({service: read_arrivals(inbox, service.raw_table)}, as_of)
         .groupBy("source_file", "vendorid")
         .agg(
             F.count("*").alias("records"),

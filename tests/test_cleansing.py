@@ -6,7 +6,7 @@ from math import nan
 import pytest
 
 from meterhouse.plans.warehouse.cleansing import judge_trips, valid_trips
-from meterhouse.plans.warehouse.facts import fact_rows
+from meterhouse.plans.warehouse.facts import clean_trips, fact_rows
 from meterhouse.services import GREEN, SERVICES, YELLOW
 from meterhouse.settings import AS_OF
 from tests.builders import NOON, input_frame, trip
@@ -51,12 +51,12 @@ def fact_of(spark, service, *records):
 @pytest.mark.parametrize("service", SERVICES, ids=str)
 def test_each_trip_meets_its_fate(spark, service):
     records = [trip(service, source_file=name, **changes) for name, (changes, *_) in FATES.items()]
-    raw = input_frame(spark, service.raw_table, records)
+    raw = {service: input_frame(spark, service.raw_table, records)}
     expected = {name: yellow if service is YELLOW else green for name, (_, yellow, green) in FATES.items()}
 
-    assert dict(judge_trips(raw, service, AS_OF).select("source_file", "gate").collect()) == expected
+    assert dict(judge_trips(raw, AS_OF).select("source_file", "gate").collect()) == expected
     passing = sorted(name for name, gate in expected.items() if gate is None)
-    assert values_of(valid_trips(raw, service, AS_OF), "source_file") == passing
+    assert values_of(valid_trips(raw, AS_OF), "source_file") == passing
 
 
 @pytest.mark.parametrize(("service", "missing_amount"), [(YELLOW, None), (GREEN, 0)], ids=str)
@@ -78,6 +78,11 @@ def test_no_copy_of_a_repeated_key_stays(spark):
     assert [row.vendorid for row in fact_of(spark, YELLOW, *copies, trip(YELLOW, vendorid=2))] == [2]
 
 
+def test_equal_trips_of_different_services_both_stay(spark):
+    raw = {service: input_frame(spark, service.raw_table, [trip(service)]) for service in SERVICES}
+    assert values_of(clean_trips(raw, AS_OF), "service") == ["green", "yellow"]
+
+
 def test_a_copy_that_fails_a_gate_repeats_nothing(spark):
     assert len(fact_of(spark, YELLOW, trip(YELLOW), trip(YELLOW, total_amount=50.0))) == 1
 

@@ -27,15 +27,15 @@ def test_rounding_follows_the_shortest_spelling(spark):
 
 def test_epoch_micros_round_trip_in_any_time_zone(spark):
     times = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999999), SKIPPED_TIME, REPEATED_TIME, datetime.max]
-    there = frame(spark, "time timestamp_ntz", zip(times)).withColumn("micros", to_epoch_micros("time"))
+    there = frame(spark, "time timestamp_ntz", zip(times)).selectExpr("time", f"{to_epoch_micros('time')} AS micros")
     expected = [(time, (time - datetime(1970, 1, 1)) // timedelta(microseconds=1), time) for time in times]
-    assert rows_of(there.withColumn("back", from_epoch_micros("micros"))) == expected
+    assert rows_of(there.selectExpr("*", from_epoch_micros("micros"))) == expected
 
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
     span = frame(spark, "early timestamp_ntz, late timestamp_ntz", [(SKIPPED_TIME, SKIPPED_TIME + timedelta(hours=1))])
-    assert span.selectExpr(seconds_between("early", "late")).first() == (3600,)
-    assert span.select(start_of_hour("early")).first() == (SKIPPED_TIME.replace(minute=0),)
+    found = span.selectExpr(seconds_between("early", "late"), start_of_hour("early")).first()
+    assert found == (3600, SKIPPED_TIME.replace(minute=0))
 
 
 def test_surrogate_keys_tell_nulls_and_positions_apart(spark):

@@ -11,7 +11,7 @@ from meterhouse.plans.models import demand, duration, jobs
 from meterhouse.plans.warehouse.star import open_star
 from meterhouse.services import YELLOW
 from meterhouse.settings import AS_OF
-from tests.builders import NOON, trip, write_tables
+from tests.builders import NOON, frame, trip, write_tables
 from tests.compare import assert_same_rows, over_trips, rows_of, values_of
 
 METERED = "ratecodeid = 1 AND trip_distance > 0"
@@ -65,6 +65,14 @@ def test_forecast_beats_its_baseline_without_seeing_the_future(
     assert_same_rows(rows_of(blind, series, "dateid", "forecast_trips"), [(*row[:2], row[4]) for row in rows])
 
 
+def test_zone_forecast_expects_last_years_rise_but_not_last_weeks_outage(spark):
+    start = date(2025, 2, 1)
+    days = [start - timedelta(age) for age in range(1, 450) if age != 3]
+    pickups = [(1, day) for day in days for _ in range(20 if day.month == 2 else 10)]
+    forecast = demand.zone_demand(frame(spark, "pulocationid bigint, dateid date", pickups), start, 28)
+    assert values_of(forecast, "forecast_trips") == pytest.approx([10 * 2**demand.SEASON_DAMPING] * 28, rel=0.03)
+
+
 @pytest.mark.parametrize(
     ("job", "actual", "predicted", "counted", "first_year", "most"),
     [

@@ -8,11 +8,11 @@ from meterhouse.cli import all_jobs
 from meterhouse.operators.lineage import as_lookup
 from meterhouse.plans.landing.raw_load import raw_table, stage_loaded
 from meterhouse.plans.quality.rejections import gate_funnel, rejected_trips, repeated_keys
-from meterhouse.plans.warehouse.facts import fact_rows
+from meterhouse.plans.warehouse.facts import clean_trips, fact_rows
 from meterhouse.plans.warehouse.star import open_star
 from meterhouse.services import GREEN, SERVICES
 from meterhouse.settings import AS_OF
-from meterhouse.sources.inputs import read_raw_trips
+from meterhouse.sources.inputs import read_raw_tables
 
 # The JVM interprets methods that are larger than this instead of compiling them.
 MAX_COMPILED_METHOD_BYTES = 8000
@@ -34,27 +34,32 @@ def plan_of(spark, capsys):
         spark.conf.unset(name)
 
 
-@pytest.mark.parametrize("service", SERVICES, ids=str)
-def test_a_fact_takes_one_filtered_scan_and_one_shuffle_after_combining_copies(spark, data_dir, plan_of, service):
-    plan = plan_of(fact_rows(read_raw_trips(spark, data_dir, service), service, AS_OF))
+def largest_method(plan):
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan)))
+
+
+def test_both_services_share_one_shuffle_before_which_copies_are_combined(spark, data_dir, plan_of):
+    plan = plan_of(open_star(spark, data_dir, AS_OF).trips())
     steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
-    assert steps.count("Scan") == steps.count("Exchange") == 1
+    assert (steps.count("Scan"), steps.count("Exchange")) == (2, 1)
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate") and "Window" not in steps
-    assert f"GreaterThanOrEqual({service.time_prefix}_pickup_datetime,2021-01-01" in plan
+    assert all(f"GreaterThanOrEqual({service.time_prefix}_pickup_datetime,2021-01-01" in plan for service in SERVICES)
 
 
-@pytest.mark.parametrize("service", SERVICES, ids=str)
-@pytest.mark.parametrize("step", [fact_rows, gate_funnel, rejected_trips, repeated_keys])
-def test_generated_methods_stay_small_enough_to_be_compiled(spark, data_dir, plan_of, step, service):
-    plan = plan_of(step(read_raw_trips(spark, data_dir, service), service, AS_OF), "codegen")
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < MAX_COMPILED_METHOD_BYTES
+@pytest.mark.parametrize("services", [SERVICES, [GREEN]], ids=["both", "green"])
+@pytest.mark.parametrize("step", [clean_trips, gate_funnel, rejected_trips, repeated_keys])
+def test_generated_methods_stay_small_enough_to_be_compiled(spark, data_dir, plan_of, step, services):
+    rows = step(read_raw_tables(spark, data_dir, services), AS_OF)
+    assert largest_method(plan_of(rows, "codegen")) < MAX_COMPILED_METHOD_BYTES
 
 
 def test_staging_reads_single_fields_and_never_whole_variants(spark, folder, plan_of):
     table = raw_table(folder, GREEN)
     table.write_partition(spark.sql("SELECT 'file' AS source_file, parse_json('{}') AS record"), 1)
-    (schema,) = re.findall("ReadSchema: .*", plan_of(fact_rows(stage_loaded(table.read(), GREEN), GREEN, AS_OF)))
+    fact = fact_rows(stage_loaded(table.read(), GREEN, accept_lower_case=True), GREEN, AS_OF)
+    (schema,) = re.findall("ReadSchema: .*", plan_of(fact))
     assert "double" in schema and "variant" not in schema
+    assert largest_method(plan_of(fact, "codegen")) < MAX_COMPILED_METHOD_BYTES
 
 
 def test_source_tests_read_only_the_columns_that_they_test(spark, data_dir, plan_of):

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from meterhouse.operators.merge import insert_missing, upsert
 from meterhouse.sources.folders import Folder, checkpoint_root
 from meterhouse.sources.table import Table
-from tests.builders import frame, stopped_at
+from tests.builders import frame, stopped_at, write_file
 from tests.compare import rows_of
 
 COLUMNS = "part int, id int, value string"
@@ -87,6 +87,13 @@ def test_insert_missing_changes_no_stored_row(spark, table):
     assert before < files_of(table, 1, 2, 3)
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, table):
+    finished_task = Path(table.folder.path, "_temporary", "0", "task_1_0001_m_000000")
+    write_file(finished_task / "part=1" / "left.parquet", frame(spark, COLUMNS, BATCH).drop("part").toArrow())
+    table.append(frame(spark, COLUMNS, BATCH[-1:]))
+    assert rows_of(table.read()) == STORED + BATCH[-1:]
+
+
 def test_a_note_that_was_cut_off_counts_as_absent(folder):
     folder.write_note("progress", {"step": 1})
     assert folder.read_note("progress") == {"step": 1}
