@@ -1,7 +1,7 @@
 """Merging a batch into a partitioned table by key.
 
 The key must determine the partition, and occur once in the batch; nulls in it equal each other. Only
-the partitions that the batch falls into are read. Both merges can be stopped at any point and repeated.
+the partitions that the batch falls into are read. Every merge can be stopped at any point and repeated.
 
 A caller who knows that matches can only be `among` certain stored rows may pass those. The batch then
 needn't be kept aside to learn which partitions it falls into.
@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.frames import with_match, without_match
-from meterhouse.operators.lineage import checkpoint_and_measure
+from meterhouse.functions.keys import surrogate_key
+from meterhouse.operators.frames import with_expressions, with_match, without_match
+from meterhouse.operators.lineage import checkpoint, checkpoint_and_measure
 from meterhouse.sources.table import Table
 
 
@@ -41,6 +42,17 @@ def upsert(
         table.append(wanted.where(~in_matched))
 
 
+def upsert_changes(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
+    """Like `upsert`, for a batch that mostly repeats what is stored: a row that equals its match rewrites nothing."""
+    table.recover()
+    content = {"_content": surrogate_key(*table.schema.names)}
+    batch, touched = _settle(table, with_expressions(batch, content))
+    stored = with_expressions(table.read(touched), content).select(*sorted({*key, table.partition_by}), "_content")
+    matches = checkpoint(with_match(stored, batch, key))
+    changes = checkpoint(without_match(batch, matches, ["_content"]))
+    upsert(table, changes, key, among=with_match(matches, changes, key))
+
+
 def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], among: DataFrame | None = None) -> DataFrame:
     """Insert the batch rows whose key isn't stored, and return them. No stored file changes."""
     table.recover()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.lineage import checkpoint, checkpoint_and_measure
-from meterhouse.operators.merge import upsert
+from meterhouse.operators.merge import upsert_changes
 from meterhouse.plans.warehouse import catalog, codes, incremental, summaries
 from meterhouse.plans.warehouse.build import build_warehouse, describe_warehouse
 from meterhouse.plans.warehouse.cleansing import stage_raw
@@ -91,7 +91,7 @@ def fct_yellow_merge_reissues(
 ) -> DataFrame:
     """Merge republished monthly files into the yellow fact: known trips are replaced, others inserted."""
     fact = stored_fact(output_folder(spark, out_dir), data_dir, YELLOW, as_of)
-    upsert(fact, _reissued_trips(spark, data_dir, as_of), [YELLOW.id_column])
+    upsert_changes(fact, _reissued_trips(spark, data_dir, as_of), [YELLOW.id_column])
     return published(fact.read())
 
 
@@ -105,7 +105,7 @@ def summary_incremental_refresh(
     if not summary.exists():
         summary.overwrite(summaries.daily_zone_totals(fact.read()))
     batch = checkpoint(_reissued_trips(spark, data_dir, as_of))
-    upsert(fact, batch, [YELLOW.id_column])
+    upsert_changes(fact, batch, [YELLOW.id_column])
     summaries.refresh_daily_zone_totals(summary, fact, batch)
     return summary.read().drop(summary.partition_by)
 

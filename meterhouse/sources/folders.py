@@ -30,6 +30,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def unique_child(self, prefix: str) -> "Folder":
         """A path within this folder that nothing has used yet."""
         return self / f"{prefix}-{uuid.uuid4().hex}"

@@ -90,10 +90,9 @@ class Table:
         with self.folder.new_subfolder("_staged") as staging:
             filled = Observation()
             values = F.collect_set(F.col(self.partition_by).cast("string")).alias("partitions")
-            staged = (staging / "rows").path
-            rows.observe(filled, values).write.parquet(staged)
+            rows.observe(filled, values).write.parquet((staging / "rows").path)
             emptied = sorted(set(partitions) - set(filled.get["partitions"]))
-            self.folder.write_note(_REWRITE_NOTE, {"staged": staged, "emptied": emptied})
+            self.folder.write_note(_REWRITE_NOTE, {"staged": staging.name, "emptied": emptied})
             self.recover()
 
     def recover(self) -> None:
@@ -101,7 +100,7 @@ class Table:
         rewrite = self.folder.read_note(_REWRITE_NOTE)
         if not rewrite:
             return
-        rows = self.folder.spark.read.schema(self.schema).parquet(rewrite["staged"])
+        rows = self.folder.spark.read.schema(self.schema).parquet((self.folder / rewrite["staged"] / "rows").path)
         self.overwrite_partitions(rows)
         for partition in rewrite["emptied"]:
             self.write_partition(rows.where("false"), partition)

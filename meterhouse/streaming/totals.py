@@ -70,4 +70,4 @@ def update_quality(inbox: Folder, warehouse: Folder, service: Service, as_of: da
 
 
 def _keep_stored(totals: DataFrame, key: Sequence[str], table: Table, progress: Folder) -> None:
-    drain(totals, lambda changed, _: upsert(table, changed, key), progress)
+    drain(totals, lambda changed, _: upsert(table, changed, key), progress, has_state=True)

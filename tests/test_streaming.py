@@ -1,7 +1,9 @@
 """Streams over a real inbox: late files, repeated keys, and restarts after a stop."""
 
 from datetime import datetime
+from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -29,12 +31,12 @@ class Feed:
     def run_with_a_stop(self, job, module):
         """Stop the job when it has stored a batch but not yet recorded that, and start it again."""
 
-        def drain_and_stop(stream, on_batch, progress):
+        def drain_and_stop(stream, on_batch, progress, **options):
             def store_and_stop(batch, batch_id):
                 on_batch(batch, batch_id)
                 raise RuntimeError("stopped by the test")
 
-            inbox.drain(stream, store_and_stop, progress)
+            inbox.drain(stream, store_and_stop, progress, **options)
 
         with self.monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
             patch.setattr(module, "drain", drain_and_stop)
@@ -86,6 +88,17 @@ def test_an_alert_is_lifted_when_the_rest_of_the_file_is_sound(feed):
     assert rows_of(counts, "records", "invalid", "alert") == [(5, 1, False)]
 
 
+def test_state_is_not_spread_over_all_shuffle_partitions(spark, feed, request):
+    setting = "spark.sql.shuffle.partitions"
+    request.addfinalizer(partial(spark.conf.set, setting, spark.conf.get(setting)))
+    spark.conf.set(setting, 1000)
+    feed.drop(YELLOW.raw_table, trip(YELLOW))
+    feed.run(jobs.stream_quality_monitor)
+    partitions = list(Path(feed.out_dir).glob("stream_progress/*/state/0/[0-9]*"))
+    assert len(partitions) == max(spark.sparkContext.defaultParallelism, inbox.MIN_STATE_PARTITIONS)
+    assert spark.conf.get(setting) == "1000"
+
+
 def test_each_record_is_staged_quarantined_or_ignored_exactly_once(feed):
     # The payloads are made up for this test, and one is cut off on purpose.
     arrivals = [("yellow", '{"extra": 1}'), ("yellow", '{"extra"'), ("green", "{}"), ("fhv", "{}")]

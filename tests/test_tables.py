@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql.types import StructType
 
-from meterhouse.operators.merge import insert_missing, upsert
+from meterhouse.operators.merge import insert_missing, upsert, upsert_changes
 from meterhouse.sources.folders import Folder, checkpoint_root
 from meterhouse.sources.table import Table
 from tests.builders import frame, stopped_at, write_file
@@ -47,6 +47,15 @@ def test_upsert_rewrites_only_partitions_with_a_match(spark, table):
     assert untouched < files_of(table, 2, 3)
 
 
+def test_rows_that_are_stored_as_they_are_rewrite_nothing(spark, table):
+    untouched, batch = files_of(table, 2, 3), frame(spark, COLUMNS, BATCH + STORED[2:])
+    upsert_changes(table, batch, KEY)
+    merged = files_of(table, 1, 2, 3, 4)
+    upsert_changes(table, batch, KEY)
+    assert rows_of(table.read()) == MERGED
+    assert untouched < merged == files_of(table, 1, 2, 3, 4)
+
+
 def test_upsert_can_empty_a_partition(spark, table):
     upsert(table, frame(spark, COLUMNS, [(3, 3, "gone"), (4, 4, "gone")]), KEY, delete_if="value = 'gone'")
     assert rows_of(table.read()) == STORED[:3]
@@ -62,11 +71,12 @@ def test_upsert_can_empty_a_partition(spark, table):
     ],
     ids=["rows set aside", "rewrite noted", "partitions replaced", "before new rows"],
 )
-def test_a_stopped_upsert_can_be_repeated(spark, table, stop):
+@pytest.mark.parametrize("merge", [upsert, upsert_changes])
+def test_a_stopped_merge_can_be_repeated(spark, table, stop, merge):
     batch = frame(spark, COLUMNS, BATCH)
     with stopped_at(*stop):
-        upsert(table, batch, KEY)
-    upsert(table, batch, KEY)
+        merge(table, batch, KEY)
+    merge(table, batch, KEY)
     assert rows_of(table.read()) == MERGED
 
 
