@@ -20,7 +20,7 @@ from meterhouse.operators.lineage import (
 _HOP_BITS = 24
 _HOPS = f"CAST(length & {2**_HOP_BITS - 1} AS int)"
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 8
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -71,31 +71,43 @@ def long_run_shares(edges: DataFrame, group: str, damping: float, tolerance: flo
 
     With probability `damping` the walk follows an edge, chosen by weight. Otherwise, and always at a dead
     end, it restarts at a node chosen by the weight that leaves it. Gives each `node` its `restart_share`
-    and `share`, once several more steps change no node's visits by more than `tolerance` of them.
+    and `share`, once another step changes no node's visits by more than `tolerance` of them.
     """
-    edges = checkpoint(edges.groupBy(group, "src", "dst").agg(F.sum("weight").alias("weight")))
-    leaving = edges.groupBy(group, "src").agg(F.sum("weight").alias("leaving"))
-    moves = edges.join(leaving, [group, "src"]).selectExpr(group, "src AS node", "dst", "weight / leaving AS chance")
-    moves = checkpoint(moves)
-    restarts = checkpoint(leaving.selectExpr(group, "src AS node", "CAST(leaving AS double) AS visits"))
-
-    def step(visits: DataFrame) -> DataFrame:
-        moved = moves.join(visits.hint("shuffle_hash"), [group, "node"])
-        arrivals = moved.selectExpr(group, "dst AS node", f"{damping}D * chance * visits AS visits")
-        return arrivals.union(restarts).groupBy(group, "node").agg(F.sum("visits").alias("visits"))
+    moves = _moves(checkpoint(edges.groupBy(group, "src", "dst").agg(F.sum("weight").alias("weight"))), group)
+    moves, size = checkpoint_and_measure(moves, size_in_bytes(moves))
+    is_small = size <= MAX_BROADCAST_BYTES
+    lookup = F.broadcast(moves) if is_small else moves
 
     # Walks that stop at a dead end restart like all others, so leaving them out only changes the scale.
-    visits = restarts.withColumn("visits", F.col("visits") / (1 - damping))
+    after = F.expr(f"restarts + {damping}D * sum(chance * visits) AS visits")
+    before = F.expr("max(IF(src = dst, visits, NULL)) AS before")
+    nodes = moves.where("weight = 0").selectExpr(group, "dst", f"restarts / {1 - damping}D AS visits")
     change = 1.0
     while change and change > tolerance:
-        later = visits
+        if is_small:
+            # With each small graph's nodes kept together, the steps up to the next checkpoint need no shuffle.
+            nodes = nodes.repartition(group)
         for _ in range(_STEPS_PER_CHECKPOINT):
-            later = step(later)
-        compared = later.join(visits.withColumnRenamed("visits", "before"), [group, "node"], "left")
-        compared, change = checkpoint_and_measure(compared, F.expr("max(abs(1 - coalesce(before, 0) / visits))"))
-        visits = compared.drop("before")
-
-    both = visits.join(restarts.withColumnRenamed("visits", "restarts"), [group, "node"], "left")
-    totals = both.groupBy(group).agg(F.sum("visits").alias("all_visits"), F.sum("restarts").alias("all_restarts"))
-    shares = ("coalesce(restarts, 0) / all_restarts AS restart_share", "visits / all_visits AS share")
-    return both.join(totals, group).selectExpr(group, "node", *shares)
+            leaving = nodes.selectExpr(group, "dst AS src", "visits").join(lookup, [group, "src"])
+            nodes = leaving.groupBy(group, "dst", "restarts").agg(after, before)
+        nodes, change = checkpoint_and_measure(nodes, F.expr("max(abs(1 - try_divide(before, visits)))"))
+
+    totals = nodes.groupBy(group).agg(F.sum("visits").alias("all_visits"), F.sum("restarts").alias("all_restarts"))
+    shares = ("restarts / all_restarts AS restart_share", "visits / all_visits AS share")
+    return nodes.join(totals, group).selectExpr(group, "dst AS node", *shares)
+
+
+def _moves(edges: DataFrame, group: str) -> DataFrame:
+    """Each edge with the `chance` of taking it from its `src`, and the weight of `restarts` at its `dst`.
+
+    Every node also gets one loop of no weight, which keeps it in the result of each step.
+    """
+    edges = edges.where("weight > 0")
+    nodes = edges.selectExpr(group, "inline(array(struct(src, weight), struct(dst AS src, 0L AS weight)))")
+    nodes = nodes.groupBy(group, "src").agg(F.sum("weight").alias("leaving"))
+    return (
+        edges.union(nodes.selectExpr(group, "src", "src AS dst", "0L AS weight"))
+        .join(nodes, [group, "src"])
+        .join(nodes.toDF(group, "dst", "restarts"), [group, "dst"])
+        .selectExpr(group, "src", "dst", "weight", "restarts", "IF(weight = 0, 0D, weight / leaving) AS chance")
+    )

@@ -1,4 +1,4 @@
-"""Each job's result against what DuckDB computes from the same tables, odd rows included."""
+"""Each job's result against what DuckDB computes from the same tables: with odd rows, and with no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,6 +7,7 @@ import pytest
 from meterhouse.cli import all_jobs
 from meterhouse.expected import has_expected_sql
 from meterhouse.services import GREEN, YELLOW
+from tests.builders import write_tables
 from tests.compare import assert_fact_matches_sql, assert_matches_sql, assert_same_rows, over_trips
 
 JOBS = all_jobs()
@@ -25,25 +26,27 @@ FACT_JOBS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_data_dir):
+def comparisons(request, spark, odd_data_dir, tmp_path_factory):
     """The comparisons of the selected tests, running side by side, since one small job keeps few cores busy."""
+    data_dirs = {"odd": odd_data_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
 
-    def compare(name):
-        result = JOBS[name](spark, odd_data_dir)
+    def compare(name, tables):
+        result = JOBS[name](spark, data_dirs[tables])
         if name in FACT_JOBS:
-            assert_fact_matches_sql(result, odd_data_dir, *FACT_JOBS[name])
+            assert_fact_matches_sql(result, data_dirs[tables], *FACT_JOBS[name])
         else:
-            assert_matches_sql(result, odd_data_dir, name)
+            assert_matches_sql(result, data_dirs[tables], name)
 
-    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, name) for name in selected}
+    cases = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["odd", "empty"])
 @pytest.mark.parametrize("name", [*FACT_JOBS, *filter(has_expected_sql, JOBS)])
-def test_job_returns_what_its_sql_states(comparisons, name):
-    comparisons[name].result()
+def test_job_returns_what_its_sql_states(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 def test_combined_fact_has_the_trips_of_both_services(spark, odd_data_dir):

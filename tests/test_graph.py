@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from meterhouse.operators import graph
 from meterhouse.operators.graph import long_run_shares, nodes_reaching, shortest_paths
 from tests.brute_force import all_shortest_paths, stationary_shares
 from tests.builders import frame
@@ -29,7 +30,12 @@ def edges(request):
     return GRAPHS[request.param]
 
 
-def test_shortest_paths(spark, edges):
+@pytest.fixture(params=[graph.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "too large to broadcast"])
+def either_size(request, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_BYTES", request.param)
+
+
+def test_shortest_paths(spark, edges, either_size):
     found = shortest_paths(frame(spark, "src string, dst string, cost int", edges))
     assert rows_of(found) == sorted((*pair, *length) for pair, length in all_shortest_paths(edges).items())
 
@@ -39,7 +45,7 @@ def test_nodes_reaching(spark, edges):
     assert values_of(found, "node") == sorted(src for src, dst in all_shortest_paths(edges) if dst == "n0")
 
 
-def test_long_run_shares_of_separate_graphs(spark):
+def test_long_run_shares_of_separate_graphs(spark, either_size):
     graphs = {"dead ends": tangle(3, nodes=15, edges=20, least_cost=1), "to and fro": [("a", "b", 1000), ("b", "a", 1)]}
     rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
     found = long_run_shares(frame(spark, "name string, src string, dst string, weight int", rows), "name", 0.6)
