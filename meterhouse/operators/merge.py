@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import surrogate_key
 from meterhouse.operators.frames import with_expressions, with_match, without_match
-from meterhouse.operators.lineage import checkpoint, checkpoint_and_measure
+from meterhouse.operators.lineage import as_lookup, checkpoint, checkpoint_and_measure
 from meterhouse.sources.table import Table
 
 
@@ -36,7 +36,7 @@ def upsert(
     wanted = batch.where(f"NOT ({delete_if})").selectExpr(*table.schema.names)
     in_matched = _partition_text(table).isin(sorted(matched))
     if matched:
-        kept = without_match(table.read(matched), batch.where(in_matched), key)
+        kept = without_match(table.read(matched), as_lookup(batch.where(in_matched).select(*key)), key)
         table.rewrite_partitions(kept.union(wanted.where(in_matched)), matched)
     if touched != matched:
         table.append(wanted.where(~in_matched))

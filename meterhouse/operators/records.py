@@ -57,7 +57,7 @@ def with_typed_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> Da
     or a string that spells a plain one. Integers are rounded, and times are microseconds since 1970.
 
     Most records hold only ordinary numbers, which the parser reads directly. The others are parsed once
-    more, to judge each value by how it is spelled, which costs several times as much.
+    more, to check each value by how it is spelled, which costs several times as much.
     """
     rows = _with_struct(rows, text, "_direct", fields, number_kind="double")
     is_ordinary = " AND ".join(["_direct IS NOT NULL", *[f"({_is_ordinary(field)}) IS NOT FALSE" for field in fields]])

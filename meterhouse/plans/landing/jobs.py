@@ -90,7 +90,8 @@ def load_raw_once(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Load monthly Parquet files into a raw table of variants per service, each exactly once, and list them.
 
     With `replay`, the files are cut from the raw tables in `data_dir` and arrive in two deliveries, after
-    which one more run must find nothing left. Without it, `data_dir` holds the files as they were published.
+    which one more run must find nothing left. Without it, `data_dir` holds the files as they were published,
+    side by side or in a subfolder per data type.
     """
     folder = output_folder(spark, out_dir)
 
@@ -173,7 +174,10 @@ def seed_zone_csv(
 def _load_files(data_dir: str, warehouse: Folder, service: Service, replay: bool) -> DataFrame:
     """Load a service's new files, and return all records loaded so far."""
     table = raw_load.raw_table(warehouse, service)
-    for staged in _deliveries(data_dir, warehouse, service) if replay else [Folder(warehouse.spark, data_dir)]:
+    downloads = Folder(warehouse.spark, data_dir)
+    if (downloads / service.data_type).exists():
+        downloads /= service.data_type
+    for staged in _deliveries(data_dir, warehouse, service) if replay else [downloads]:
         loaded = raw_load.load_new_files(staged, service.file_pattern, table)
         log.info("Loaded %d new %s files", len(loaded), service.name)
     return raw_load.loaded_records(table)

@@ -1,6 +1,6 @@
 """Forecasts of daily pickups. Each learns only from the days before `start`.
 
-Beside each forecast stand the day's actual pickups and a baseline that repeats the past, to judge it by.
+Beside each forecast stand the day's actual pickups and a baseline that repeats the past, to score it by.
 """
 
 from datetime import date

@@ -10,7 +10,7 @@ from meterhouse.operators.frames import union_all
 from meterhouse.plans.quality import monitors, profiles, rejections, suites, violations
 from meterhouse.plans.warehouse.facts import stored_fact
 from meterhouse.plans.warehouse.star import open_star
-from meterhouse.services import GREEN, YELLOW, Service
+from meterhouse.services import GREEN, SERVICES, YELLOW, Service
 from meterhouse.settings import AS_OF
 from meterhouse.sources.folders import Folder, output_folder
 from meterhouse.sources.inputs import read_input, read_raw_tables
@@ -87,6 +87,12 @@ def dq_expression_failures(spark: SparkSession, data_dir: str, as_of: datetime =
     return _on_raw(spark, data_dir, partial(violations.broken_rules, as_of=as_of))
 
 
+def dq_failing_trips(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """List the trips behind the facts' failing tests for nulls, ranges and business rules."""
+    star = open_star(spark, data_dir, as_of)
+    return union_all(violations.failing_trips(star.fact(service), service, as_of) for service in SERVICES)
+
+
 def dq_orphan_keys(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """List the zones and codes in the facts that their dimension doesn't have."""
     star = open_star(spark, data_dir, as_of)

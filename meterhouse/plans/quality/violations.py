@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.data_tests import failing_rows, stray_values, within_id_range
+from meterhouse.operators.data_tests import Between, RowTest, failing_rows, stray_values, within_id_range
 from meterhouse.plans.quality import suites
 from meterhouse.plans.reports.zones import trip_ends
 from meterhouse.plans.warehouse.cleansing import stage_raw
+from meterhouse.plans.warehouse.facts import TRIP_KEY, as_trips
 from meterhouse.services import Service
 
 
@@ -26,6 +27,20 @@ def unaccepted_values(trips: DataFrame) -> DataFrame:
     return strays.selectExpr("service", "column_name", "value AS bad_value", "row_count AS trips")
 
 
+def failing_trips(fact: DataFrame, service: Service, as_of: datetime) -> DataFrame:
+    """Each fact row once for every declared test of single rows that it fails, and any value `out_of_range`."""
+    declared = suites.fact_tests(service, as_of)
+    tests = {f"{test.column} {test.kind}": test for test in declared if isinstance(test, RowTest)}
+    numbers = [f"WHEN '{name}' THEN double({test.column})" for name, test in tests.items() if isinstance(test, Between)]
+    return as_trips(failing_rows(fact, tests), service).selectExpr(
+        "service",
+        "substring_index(test, ' ', 1) AS column_name",
+        "substring_index(test, ' ', -1) AS test",
+        f"CASE test {' '.join(numbers)} END AS out_of_range",
+        *TRIP_KEY,
+    )
+
+
 def broken_rules(raw: DataFrame, service: Service, as_of: datetime) -> DataFrame:
     """Each raw row once for every business rule that it breaks."""
     failing = failing_rows(stage_raw(raw, service), suites.business_rules(service, as_of))

@@ -20,7 +20,9 @@ def read_arrivals(inbox: Folder, table: str) -> DataFrame:
     """The Parquet files that arrive anywhere under `<inbox>/<table>`, as a stream with the table's schema."""
     arrivals = inbox / table
     arrivals.create()
-    return inbox.spark.readStream.schema(input_schema(table)).parquet(arrivals.path, recursiveFileLookup=True)
+    # By default Spark passes over a file that was last changed a week before the newest one that it has read.
+    reader = inbox.spark.readStream.schema(input_schema(table)).option("maxFileAge", "100000d")
+    return reader.parquet(arrivals.path, recursiveFileLookup=True)
 
 
 def drain(

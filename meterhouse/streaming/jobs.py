@@ -58,7 +58,10 @@ def stream_fct_yellow_late_safe(
 def stream_borough_hourly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF, replay: bool = True
 ) -> DataFrame:
-    """Keep hourly trips and revenue per service and pickup borough current as both services' files arrive."""
+    """Keep hourly trips and revenue per service and pickup borough current as both services' files arrive.
+
+    The zone and borough lists are read from `data_dir`, also when that is an inbox.
+    """
     warehouse = output_folder(spark, out_dir)
     zone_boroughs = as_lookup(DerivedStar(spark, data_dir, as_of).zone_boroughs())
     for inbox in _deliveries(data_dir, [service.raw_table for service in SERVICES], warehouse, replay):

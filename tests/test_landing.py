@@ -73,7 +73,7 @@ def test_each_file_is_loaded_once_even_after_a_stop(spark, folder, tmp_path):
 )
 def test_files_that_differ_in_types_and_spellings_become_one_fact(spark, tmp_path, accept_lower_case, expected):
     for month in (MAY, JUNE):
-        publish(tmp_path, month, airport_fee=1.25)
+        publish(tmp_path / YELLOW.data_type, month, airport_fee=1.25)
     totals = jobs.warehouse_from_files(spark, str(tmp_path), replay=False, accept_lower_case=accept_lower_case)
     assert rows_of(totals, "dateid", "passengers") == expected
 

@@ -1,5 +1,6 @@
 """Streams over a real inbox: late files, repeated keys, and restarts after a stop."""
 
+import os
 from datetime import datetime
 from functools import partial
 from itertools import count
@@ -23,7 +24,9 @@ class Feed:
         self.inbox, self.out_dir = tmp_path / "inbox", str(tmp_path / "warehouse")
 
     def drop(self, table, *rows):
-        write_file(self.inbox / table / f"{next(self.numbers)}.parquet", arrow_table(table, rows))
+        path = self.inbox / table / f"{next(self.numbers)}.parquet"
+        write_file(path, arrow_table(table, rows))
+        return path
 
     def run(self, job):
         return job(self.spark, str(self.inbox), self.out_dir, replay=False)
@@ -57,6 +60,13 @@ def test_incremental_stream_skips_late_trips_and_doubles_nothing(feed):
     assert values_of(feed.run_with_a_stop(jobs.stream_fct_green, facts), "pickup_datetime") == [NOON, LATER]
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_read(feed):
+    feed.drop(GREEN.raw_table, trip(GREEN))
+    feed.run(jobs.stream_fct_green)
+    os.utime(feed.drop(GREEN.raw_table, trip(GREEN, LATER)), (0, LONG_AGO.timestamp()))
+    assert values_of(feed.run(jobs.stream_fct_green), "pickup_datetime") == [NOON, LATER]
+
+
 def test_late_safe_stream_keeps_late_trips_and_withdraws_repeats_for_good(feed):
     job = jobs.stream_fct_yellow_late_safe
     feed.drop(YELLOW.raw_table, trip(YELLOW))
