@@ -4,6 +4,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from meterhouse.sources.folders import checkpoint_root, output_folder
 from meterhouse.sources.table import store
@@ -30,8 +31,8 @@ def stash(rows: DataFrame) -> DataFrame:
 
 
 def size_in_bytes(rows: DataFrame) -> Column:
-    """An aggregate for about how much memory rows of numbers, times and strings take."""
-    widths = [f"8L + coalesce(octet_length({name}), 0)" if kind == "string" else "8L" for name, kind in rows.dtypes]
+    """An aggregate for about how much memory rows of numbers, times, strings, bytes, arrays and structs take."""
+    widths = [_width(field.name, field.dataType) for field in rows.schema]
     return F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
 
 
@@ -44,3 +45,14 @@ def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFram
     """
     kept, size = checkpoint_and_measure(rows, size_in_bytes(rows))
     return F.broadcast(kept) if size <= max_bytes else kept
+
+
+def _width(value: str, kind: DataType) -> str:
+    """SQL for the bytes of one value."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_width(f"{value}.{field.name}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"8L + coalesce(aggregate({value}, 0L, (total, one) -> total + {_width('one', kind.elementType)}), 0)"
+    return "8L"

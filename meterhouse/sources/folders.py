@@ -84,10 +84,14 @@ class Folder:
 
     def write_note(self, name: str, content: Any) -> None:
         """Record a note. Its file name starts with an underscore, so readers of data skip it."""
-        file_system, path = (self / f"_{name}.json")._resolve()
+        (self / f"_{name}.json").write_bytes(json.dumps(content).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a file with the given content."""
+        file_system, path = self._resolve()
         stream = file_system.create(path, True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
