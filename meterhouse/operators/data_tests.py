@@ -11,7 +11,8 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.frames import literal_table, union_all
+from meterhouse.operators.frames import literal_table, union_all, where_computed
+from meterhouse.operators.lineage import as_lookup
 
 
 @dataclass(frozen=True)
@@ -133,12 +134,37 @@ def count_failing_rows(rows: DataFrame, tests: Sequence[RowTest]) -> DataFrame:
 
 
 def failing_rows(rows: DataFrame, tests: Mapping[str, RowTest]) -> DataFrame:
-    """Each row once for every test that it fails, with that test's name in `test`."""
+    """Each row once for every one of a few tests that it fails, with that test's name in `test`.
+
+    The filter can reach the scan. For a whole suite use `failures_by_row`, whose planning time doesn't multiply.
+    """
     names = F.array(*[F.when(F.expr(test.fails), name) for name, test in tests.items()])
     failing = rows.where(" OR ".join(f"({test.fails})" for test in tests.values()))
     return failing.withColumn("test", F.explode(names)).where("test IS NOT NULL")
 
 
+def failures_by_row(
+    rows: DataFrame, tests: Sequence[DataTest], parents: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """The rows that fail any test, of whatever kind, each with its `failures`: a list of `column_name` and `test`."""
+    marked, conditions = rows, []
+    for number, test in enumerate(tests):
+        if isinstance(test, RowTest):
+            conditions.append(test.fails)
+        elif isinstance(test, AcceptedValues):
+            conditions.append(f"{test.column} NOT IN ({', '.join(map(repr, test.values))})")
+        else:
+            if isinstance(test, Unique):
+                sought, fails_if = as_lookup(_repeated(rows, test)), "IS NOT NULL"
+            else:
+                sought, fails_if = parents[test.parent].select(test.field).distinct(), "IS NULL"
+            marked = marked.join(sought.toDF(f"_match_{number}"), F.expr(f"{test.column} = _match_{number}"), "left")
+            conditions.append(f"{test.column} IS NOT NULL AND _match_{number} {fails_if}")
+    failures = ", ".join(f"IF({fails}, struct({_labels(test)}), NULL)" for test, fails in zip(tests, conditions))
+    failing = where_computed(marked, " OR ".join(f"({fails})" for fails in conditions))
+    return failing.selectExpr(*rows.columns, f"array_compact(array({failures})) AS failures")
+
+
 def count_values(rows: DataFrame, columns: Sequence[str], *details: Column, by: Sequence[str] = ()) -> DataFrame:
     """For each group, `column_name` and non-null `value`, as text, its `row_count` and further aggregates."""
     cells = ", ".join(f"struct('{name}' AS column_name, CAST({name} AS string) AS value)" for name in columns)
@@ -178,9 +204,13 @@ def _count_strays(rows: DataFrame, tests: Sequence[ValueTest], parents: Mapping[
     return strays.union(every_test).groupBy("column_name", "test").agg(F.sum("failures").alias("failures"))
 
 
+def _repeated(rows: DataFrame, test: Unique) -> DataFrame:
+    return rows.where(f"{test.column} IS NOT NULL").groupBy(test.column).count().where("count > 1").drop("count")
+
+
 def _count_repeated(rows: DataFrame, test: Unique) -> DataFrame:
-    repeated = rows.where(f"{test.column} IS NOT NULL").groupBy(test.column).count().where("count > 1")
-    return repeated.selectExpr(f"struct({_labels(test)}, count(*) AS failures) AS result").select("result.*")
+    counted = _repeated(rows, test).selectExpr(f"struct({_labels(test)}, count(*) AS failures) AS result")
+    return counted.select("result.*")
 
 
 def _declared(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:

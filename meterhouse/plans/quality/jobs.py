@@ -88,9 +88,9 @@ def dq_expression_failures(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def dq_failing_trips(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """List the trips behind the facts' failing tests for nulls, ranges and business rules."""
+    """List the trips behind the facts' failing tests, those of unknown zones and codes included."""
     star = open_star(spark, data_dir, as_of)
-    return union_all(violations.failing_trips(star.fact(service), service, as_of) for service in SERVICES)
+    return union_all(violations.failing_trips(star.fact(service), service, star.zones(), as_of) for service in SERVICES)
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.data_tests import Between, RowTest, failing_rows, stray_values, within_id_range
+from meterhouse.operators.data_tests import Between, failing_rows, failures_by_row, stray_values, within_id_range
+from meterhouse.operators.frames import computed_once
 from meterhouse.plans.quality import suites
 from meterhouse.plans.reports.zones import trip_ends
 from meterhouse.plans.warehouse.cleansing import stage_raw
@@ -27,16 +28,21 @@ def unaccepted_values(trips: DataFrame) -> DataFrame:
     return strays.selectExpr("service", "column_name", "value AS bad_value", "row_count AS trips")
 
 
-def failing_trips(fact: DataFrame, service: Service, as_of: datetime) -> DataFrame:
-    """Each fact row once for every declared test of single rows that it fails, and any value `out_of_range`."""
-    declared = suites.fact_tests(service, as_of)
-    tests = {f"{test.column} {test.kind}": test for test in declared if isinstance(test, RowTest)}
-    numbers = [f"WHEN '{name}' THEN double({test.column})" for name, test in tests.items() if isinstance(test, Between)]
-    return as_trips(failing_rows(fact, tests), service).selectExpr(
+def trips_with_failures(fact: DataFrame, service: Service, zones: DataFrame, as_of: datetime) -> DataFrame:
+    """The whole fact rows that fail any declared test, each with the list of its `failures`."""
+    return failures_by_row(fact, suites.fact_tests(service, as_of), suites.parent_tables(zones))
+
+
+def failing_trips(fact: DataFrame, service: Service, zones: DataFrame, as_of: datetime) -> DataFrame:
+    """Each fact row's key once for every declared test that it fails, and any value `out_of_range`."""
+    ranged = [test.column for test in suites.fact_tests(service, as_of) if isinstance(test, Between)]
+    numbers = " ".join(f"WHEN '{column}' THEN {column}" for column in ranged)
+    failing = computed_once(as_trips(trips_with_failures(fact, service, zones, as_of), service))
+    return failing.selectExpr("*", "inline(failures)").selectExpr(
         "service",
-        "substring_index(test, ' ', 1) AS column_name",
-        "substring_index(test, ' ', -1) AS test",
-        f"CASE test {' '.join(numbers)} END AS out_of_range",
+        "column_name",
+        "test",
+        f"IF(test = '{Between.kind}', CASE column_name {numbers} END, NULL) AS out_of_range",
         *TRIP_KEY,
     )
 

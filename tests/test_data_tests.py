@@ -1,5 +1,6 @@
 """Declared data tests, and the monitors of the feeds."""
 
+import time
 from datetime import date, timedelta
 from math import nan
 
@@ -12,13 +13,16 @@ from meterhouse.operators.data_tests import (
     NotNull,
     Relationship,
     failing_rows,
+    failures_by_row,
     primary_key,
     run_tests,
     within_id_range,
 )
+from meterhouse.plans.quality.jobs import dq_failing_trips
 from meterhouse.plans.quality.monitors import MAX_LAG, freshness, volume_anomalies
+from meterhouse.services import GREEN, YELLOW
 from meterhouse.settings import AS_OF
-from tests.builders import frame
+from tests.builders import frame, trip, write_tables
 from tests.compare import rows_of, values_of
 
 SUITE = [
@@ -44,6 +48,32 @@ def test_each_kind_of_test_counts_its_own_kind_of_failure(spark):
     }
 
 
+def test_failing_rows_are_listed_once_with_every_kind_of_failure(spark):
+    parents = {"parent": frame(spark, "code int", [(1,), (1,), (2,), (None,)])}
+    failing = failures_by_row(frame(spark, "id int, amount double", ROWS), SUITE, parents).sort("amount").collect()
+    strays = ["unique", "accepted_values", "relationships"]
+    assert [[failure.test for failure in row.failures] for row in failing] == [
+        ["not_null", "between"],
+        ["expression_is_true"],
+        strays,
+        *[[*strays, "between"]] * 2,
+    ]
+
+
+def test_the_trips_behind_all_failing_tests_are_listed_in_good_time(spark, tmp_path):
+    yellow = [trip(YELLOW), trip(YELLOW, vendorid=None, tip_amount=-1.0), trip(YELLOW, vendorid=6)]
+    green = [trip(GREEN, dolocationid=9)]
+    data_dir = write_tables(tmp_path, yellow_trips=yellow, green_trips=green, zone_lookup=[(1,), (2,)])
+    started = time.monotonic()
+    assert rows_of(dq_failing_trips(spark, data_dir), "service", "column_name", "test", "out_of_range") == [
+        ("green", "dolocationid", "relationships", None),
+        ("yellow", "tip_amount", "between", -1),
+        ("yellow", "vendorid", "accepted_values", None),
+        ("yellow", "vendorid", "not_null", None),
+    ]
+    assert time.monotonic() - started < 120
+
+
 def test_an_empty_table_passes_every_test(spark):
     results = run_tests(frame(spark, "id int, amount double", []), SUITE, {"parent": frame(spark, "code int", [])})
     assert rows_of(results, "failures", "passed") == [(0, True)] * len(SUITE)
