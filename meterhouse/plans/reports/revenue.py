@@ -35,7 +35,7 @@ def fare_components(trips: DataFrame) -> DataFrame:
 
 def fare_histogram(trips: DataFrame, width: int = 5) -> DataFrame:
     """The distribution of base fares in bins of `width` dollars."""
-    from_fare = f"try_cast(fare_amount - fare_amount % {width} AS bigint) AS from_fare"
+    from_fare = f"try_cast(fare_amount AS bigint) DIV {width} * {width} AS from_fare"
     bins = summarise(trips, ["service", from_fare], "trips")
     service = Window.partitionBy("service")
     # A fare beyond the range of a bigint has a null bin, which is the highest.

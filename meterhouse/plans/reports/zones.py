@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.numbers import round_half_away, share_within
+from meterhouse.functions.numbers import share_within
 from meterhouse.operators.frames import fan_out, top_per_group
 from meterhouse.operators.lineage import checkpoint_and_measure
+from meterhouse.operators.wide_sums import sum_cents
 from meterhouse.plans.reports.measures import PICKUP_HOUR, PICKUP_YEAR, ROUTE, summarise
 from meterhouse.plans.warehouse.places import AIRPORT_AREA, with_zone
 from meterhouse.services import SERVICES
@@ -59,19 +60,16 @@ def zone_concentration(trips: DataFrame, top: int = 10) -> DataFrame:
 
 
 def top_tolls(trips: DataFrame, zones: DataFrame, limit: int = 10) -> DataFrame:
-    """The pickup zones whose trips pay the most tolls. Whole cents are summed, so that ties are exact."""
-    cents = F.expr(f"try_cast(rint({round_half_away('tolls_amount', 2)} * 100) AS bigint)")
-    totals = summarise(
-        trips.withColumn("cents", cents),
-        ["pulocationid"],
-        toll_cents="try_sum(coalesce(cents, 0))",
-        trips="count(*)",
-        tolled_trips="count_if(tolls_amount > 0)",
-    )
-    order = [F.desc("toll_cents"), "pulocationid"]
+    """The pickup zones whose trips pay the most tolls.
+
+    Whole cents are summed, so that ties are exact. A total beyond a bigint is shown as null and keeps its rank.
+    """
+    counts = {"trips": "count(*)", "tolled_trips": "count_if(tolls_amount > 0)"}
+    totals = sum_cents(trips, "pulocationid", "tolls_amount", **counts)
+    order = [F.desc("size_order"), "pulocationid"]
     top = top_per_group(totals.orderBy(*order).limit(limit), [], order, limit, "toll_rank")
     named = with_zone(top, "pulocationid", zones, zone_name="zone_name")
-    return named.select("toll_rank", "pulocationid", "zone_name", "toll_cents", "trips", "tolled_trips")
+    return named.selectExpr("toll_rank", "pulocationid", "zone_name", "cents AS toll_cents", *counts)
 
 
 def borough_flows(trips: DataFrame, zone_boroughs: DataFrame, boroughs: DataFrame) -> DataFrame:
