@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def cheapest_transport(lanes: DataFrame, group: str, tasks: int) -> DataFrame:
+def cheapest_transport(lanes: DataFrame, *group: str, tasks: int) -> DataFrame:
     """The lanes that each group's best plan uses, with the `amount` that it sends over them.
 
     A lane joins a `src` that has a `supply` to a `dst` that has a `demand`, at a `cost` per unit; all are
@@ -19,7 +19,7 @@ def cheapest_transport(lanes: DataFrame, group: str, tasks: int) -> DataFrame:
     Each group is solved in one task, so the caller must know its lanes to be bounded.
     """
     schema = f"{lanes.schema.toDDL()}, amount bigint"
-    return lanes.repartition(tasks, group).groupBy(group).applyInPandas(_solve_group, schema)
+    return lanes.repartition(tasks, *group).groupBy(*group).applyInPandas(_solve_group, schema)
 
 
 def min_cost_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:

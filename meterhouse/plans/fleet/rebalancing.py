@@ -7,38 +7,53 @@ from meterhouse.operators.frames import union_all
 from meterhouse.operators.lineage import checkpoint, checkpoint_and_measure
 from meterhouse.operators.transport import cheapest_transport
 from meterhouse.plans.reports.measures import ROUTE, summarise
-from meterhouse.plans.warehouse.places import with_zone
+from meterhouse.plans.warehouse.places import CENTRAL_AREA, NO_AREA, with_zone
+from meterhouse.services import GREEN, SERVICES
 
+# Each fleet is planned by itself, for each hour of the day.
+_PROBLEM = ("service", "hour_of_day")
 _HOURS_PER_DAY = 24
 
+_OBSTACLE = f"""CASE
+    WHEN listed_id IS NULL THEN 'unlisted_zone'
+    WHEN area = '{NO_AREA}' THEN 'no_place'
+    WHEN area = '{CENTRAL_AREA}' AND service = '{GREEN.name}' AND surplus < 0 THEN 'pickups_not_allowed'
+END"""
+
 
 def rebalancing_plan(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The moves that meet the most demand in each hour of the day with the least empty driving.
+    """Per service, the moves that meet the most demand in each hour of the day with the least empty driving.
 
-    A listed zone has a surplus in an hour if more trips end there than start, and a shortage if fewer do.
+    A zone has a surplus in an hour if more of a service's trips end there than start, and a shortage if fewer do.
     Taxis can move between zones that some trip joined in either direction, at those trips' mean duration.
     `action` is 'move', or for what no move settles 'idle' (only `from_zone`) or 'unmet' (only `to_zone`).
     `taxis` counts over the whole history, and `taxis_per_day` spreads that over its days.
+
+    Every spare and missing taxi is accounted for, and `reason` says why one isn't moved: its zone is unknown
+    ('unlisted_zone') or stands for no place ('no_place'), its service may not pick up there
+    ('pickups_not_allowed'), or no route leads to a counterpart that is left ('no_counterpart').
     """
     flows = summarise(
         trips,
-        [*ROUTE, "hour(pickup_datetime) AS pickup_hour", "hour(dropoff_datetime) AS dropoff_hour"],
+        ["service", *ROUTE, "hour(pickup_datetime) AS pickup_hour", "hour(dropoff_datetime) AS dropoff_hour"],
         "trips",
         minutes="sum(trip_minutes)",
         first_day="min(dateid)",
         last_day="max(dateid)",
     )
     flows, days = checkpoint_and_measure(flows, F.expr("datediff(max(last_day), min(first_day)) + 1"))
-    balances = _balances(flows).join(zones.selectExpr("location_id AS zone"), "zone", "left_semi")
+    balances = with_zone(_balances(flows), "zone", zones, listed_id="location_id", area="service_zone")
+    balances = balances.selectExpr(*_PROBLEM, "zone", "surplus", f"{_OBSTACLE} AS obstacle")
 
-    # Both ends of a lane are listed zones, so an hour's lanes don't grow with the number of trips.
-    spare = balances.where("surplus > 0").selectExpr("hour_of_day", "zone AS src", "surplus AS supply")
-    short = balances.where("surplus < 0").selectExpr("hour_of_day", "zone AS dst", "-surplus AS demand")
-    lanes = _drive_seconds(flows).join(spare, "src").join(short, ["hour_of_day", "dst"])
-    moves = checkpoint(cheapest_transport(lanes, "hour_of_day", tasks=_HOURS_PER_DAY))
+    # A driver can only be sent between listed zones, so an hour's lanes don't grow with the number of trips.
+    movable = balances.where("obstacle IS NULL")
+    spare = movable.where("surplus > 0").selectExpr(*_PROBLEM, "zone AS src", "surplus AS supply")
+    short = movable.where("surplus < 0").selectExpr(*_PROBLEM, "zone AS dst", "-surplus AS demand")
+    lanes = _drive_seconds(flows).join(spare, "src").join(short, [*_PROBLEM, "dst"])
+    moves = checkpoint(cheapest_transport(lanes, *_PROBLEM, tasks=len(SERVICES) * _HOURS_PER_DAY))
 
     described = moves.selectExpr(
-        "hour_of_day",
+        *_PROBLEM,
         "'move' AS action",
         "src AS from_zone",
         "dst AS to_zone",
@@ -48,33 +63,31 @@ def rebalancing_plan(trips: DataFrame, zones: DataFrame) -> DataFrame:
     plan = union_all([described, _left_over(balances, moves)])
     plan = with_zone(with_zone(plan, "from_zone", zones, from_name="zone_name"), "to_zone", zones, to_name="zone_name")
     per_day = (F.col("taxis") / F.lit(days)).alias("taxis_per_day")
-    return plan.select(
-        "hour_of_day", "action", "from_zone", "from_name", "to_zone", "to_name", "taxis", per_day, "drive_minutes"
-    )
+    ends = ("from_zone", "from_name", "to_zone", "to_name")
+    return plan.select(*_PROBLEM, "action", *ends, "taxis", per_day, "drive_minutes", "reason")
 
 
 def _balances(flows: DataFrame) -> DataFrame:
-    arrivals = flows.selectExpr("dropoff_hour AS hour_of_day", "dolocationid AS zone", "trips AS surplus")
-    departures = flows.selectExpr("pickup_hour AS hour_of_day", "pulocationid AS zone", "-trips AS surplus")
-    return _net(arrivals, departures)
+    arrivals = flows.selectExpr("service", "dropoff_hour AS hour_of_day", "dolocationid AS zone", "trips AS surplus")
+    departures = flows.selectExpr("service", "pickup_hour AS hour_of_day", "pulocationid AS zone", "-trips AS surplus")
+    return summarise(arrivals.union(departures), [*_PROBLEM, "zone"], surplus="sum(surplus)")
 
 
 def _left_over(balances: DataFrame, moves: DataFrame) -> DataFrame:
-    sent = moves.selectExpr("hour_of_day", "src AS zone", "-amount AS surplus")
-    received = moves.selectExpr("hour_of_day", "dst AS zone", "amount AS surplus")
-    return _net(balances, sent, received).selectExpr(
-        "hour_of_day",
+    sent = moves.selectExpr(*_PROBLEM, "src AS zone", "-amount AS surplus")
+    received = moves.selectExpr(*_PROBLEM, "dst AS zone", "amount AS surplus")
+    changes = union_all([balances, sent, received])
+    left = summarise(changes, [*_PROBLEM, "zone"], surplus="sum(surplus)", obstacle="max(obstacle)")
+    return left.where("surplus != 0").selectExpr(
+        *_PROBLEM,
         "IF(surplus > 0, 'idle', 'unmet') AS action",
         "IF(surplus > 0, zone, NULL) AS from_zone",
         "IF(surplus < 0, zone, NULL) AS to_zone",
         "abs(surplus) AS taxis",
+        "coalesce(obstacle, 'no_counterpart') AS reason",
     )
 
 
-def _net(*changes: DataFrame) -> DataFrame:
-    return summarise(union_all(changes), ["hour_of_day", "zone"], surplus="sum(surplus)").where("surplus != 0")
-
-
 def _drive_seconds(flows: DataFrame) -> DataFrame:
     out = flows.selectExpr("pulocationid AS src", "dolocationid AS dst", "trips", "minutes")
     back = flows.selectExpr("dolocationid AS src", "pulocationid AS dst", "trips", "minutes")

@@ -9,9 +9,10 @@ from meterhouse.plans.geo.coordinates import CITY_BOROUGHS, entity_points, with_
 # Two borough texts that share one of these words name the same borough, however else they differ.
 BOROUGH_KEYWORDS = ("BRONX", "STATEN", "NEWARK")
 
-# The `service_zone` of the city centre and of the airports.
+# The `service_zone` of the city centre, of the airports, and of the ids that stand for no place.
 CENTRAL_AREA = "Yellow Zone"
 AIRPORT_AREA = "Airports"
+NO_AREA = "N/A"
 
 
 def borough_dimension(boroughs: DataFrame, triples: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from meterhouse.plans.fleet import jobs
-from meterhouse.services import SERVICES, YELLOW
+from meterhouse.services import GREEN, SERVICES, YELLOW
 from tests.brute_force import all_shortest_paths, stationary_shares
 from tests.builders import NOON, trip, write_tables
 from tests.compare import assert_same_rows, over_trips, rows_of
@@ -32,19 +32,35 @@ def test_steady_state(spark, odd_data_dir):
 
 
 def test_rebalancing_accounts_for_every_spare_and_missing_taxi(spark, odd_data_dir):
-    sql = """SELECT hour(time), location_id, sum(change) FROM (
-                 SELECT dropoff_datetime AS time, dolocationid AS location_id, 1 AS change FROM trips
-                 UNION ALL SELECT pickup_datetime, pulocationid, -1 FROM trips)
-             JOIN zone_lookup USING (location_id) GROUP BY ALL HAVING sum(change) != 0"""
+    sql = """SELECT service, hour(time), zone, sum(change) FROM (
+                 SELECT service, dropoff_datetime AS time, dolocationid AS zone, 1 AS change FROM trips
+                 UNION ALL SELECT service, pickup_datetime, pulocationid, -1 FROM trips)
+             GROUP BY ALL HAVING sum(change) != 0"""
     planned = Counter()
     for row in jobs.fleet_rebalancing_plan(spark, odd_data_dir).collect():
-        assert row.taxis > 0
-        planned[row.hour_of_day, row.from_zone] += row.taxis
-        planned[row.hour_of_day, row.to_zone] -= row.taxis
-    balances = [(hour, zone, taxis) for (hour, zone), taxis in planned.items() if zone is not None]
+        assert row.taxis > 0 and (row.action == "move") == (row.reason is None)
+        planned[row.service, row.hour_of_day, row.from_zone] += row.taxis
+        planned[row.service, row.hour_of_day, row.to_zone] -= row.taxis
+    balances = [(*place, taxis) for place, taxis in planned.items() if place[-1] is not None]
     assert_same_rows(balances, over_trips(odd_data_dir, sql))
 
 
+def test_rebalancing_sends_no_taxi_where_it_cannot_or_may_not_go(spark, tmp_path):
+    zones = [(1, None, None, "Boro Zone"), (2, None, None, "Yellow Zone"), (3, None, None, "N/A")]
+    yellow = [trip(YELLOW, pulocationid=zone, dolocationid=1) for zone in (2, 3, 4)]
+    green = [trip(GREEN, pulocationid=2, dolocationid=1)]
+    data_dir = write_tables(tmp_path, yellow_trips=yellow, green_trips=green, zone_lookup=zones)
+    plan = jobs.fleet_rebalancing_plan(spark, data_dir)
+    assert rows_of(plan, "service", "action", "from_zone", "to_zone", "taxis", "reason") == [
+        ("green", "idle", 1, None, 1, "no_counterpart"),
+        ("green", "unmet", None, 2, 1, "pickups_not_allowed"),
+        ("yellow", "idle", 1, None, 2, "no_counterpart"),
+        ("yellow", "move", 1, 2, 1, None),
+        ("yellow", "unmet", None, 3, 1, "no_place"),
+        ("yellow", "unmet", None, 4, 1, "unlisted_zone"),
+    ]
+
+
 def test_rebalancing_passes_over_the_shortest_move_if_that_is_cheaper_overall(spark, tmp_path):
     def route(at, pickup, dropoff, minutes):
         return trip(YELLOW, at, minutes, pulocationid=pickup, dolocationid=dropoff)
