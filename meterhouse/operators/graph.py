@@ -46,6 +46,32 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         covered *= 2
 
 
+def hops_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """For each `src` among a column of starts, every `dst` that it reaches, itself too, with the fewest `hops`.
+
+    Only paths from the starts are kept, and each pass extends those that the last one shortened. To cross long
+    chains in few passes, each pass also gives every node one more shortcut, twice as long as its last, along its
+    least successors. So beside the result there are about log2(nodes) rows per node.
+    """
+    steps, n_edges = checkpoint_and_measure(edges.selectExpr("src", "dst", "1L AS hops").distinct(), F.count("*"))
+    jumps = steps.where("src != dst").groupBy("src").agg(F.min("dst").alias("dst"), F.min("hops").alias("hops"))
+    best = checkpoint(starts.toDF("src").distinct().selectExpr("src", "src AS dst", "0L AS hops", "true AS is_new"))
+    n_new = n_jumps = n_edges
+    while n_new:
+        if n_jumps:
+            doubled = _followed_by(jumps, jumps).where(f"src != dst AND hops <= {n_edges}")
+            jumps, n_jumps = checkpoint_and_measure(doubled, F.count("*"))
+            steps = steps.union(jumps)
+        offers = _followed_by(best.where("is_new"), steps).selectExpr("*", "NULL AS known")
+        merged = (
+            offers.union(best.selectExpr("src", "dst", "hops", "hops AS known"))
+            .groupBy("src", "dst")
+            .agg(F.min("hops").alias("hops"), F.expr("NOT min(hops) <=> min(known) AS is_new"))
+        )
+        best, n_new = checkpoint_and_measure(merged, F.count_if("is_new"))
+    return best.drop("is_new")
+
+
 def nodes_reaching(edges: DataFrame, target: str) -> DataFrame:
     """Each other `node` from which a chain of edges leads to `target`.
 
@@ -75,8 +101,7 @@ def long_run_shares(edges: DataFrame, group: str, damping: float, tolerance: flo
     """
     moves = _moves(checkpoint(edges.groupBy(group, "src", "dst").agg(F.sum("weight").alias("weight"))), group)
     moves, size = checkpoint_and_measure(moves, size_in_bytes(moves))
-    is_small = size <= MAX_BROADCAST_BYTES
-    lookup = F.broadcast(moves) if is_small else moves
+    lookup = F.broadcast(moves) if size <= MAX_BROADCAST_BYTES else moves
 
     # Walks that stop at a dead end restart like all others, so leaving them out only changes the scale.
     after = F.expr(f"restarts + {damping}D * sum(chance * visits) AS visits")
@@ -84,9 +109,6 @@ def long_run_shares(edges: DataFrame, group: str, damping: float, tolerance: flo
     nodes = moves.where("weight = 0").selectExpr(group, "dst", f"restarts / {1 - damping}D AS visits")
     change = 1.0
     while change and change > tolerance:
-        if is_small:
-            # With each small graph's nodes kept together, the steps up to the next checkpoint need no shuffle.
-            nodes = nodes.repartition(group)
         for _ in range(_STEPS_PER_CHECKPOINT):
             leaving = nodes.selectExpr(group, "dst AS src", "visits").join(lookup, [group, "src"])
             nodes = leaving.groupBy(group, "dst", "restarts").agg(after, before)
@@ -97,6 +119,11 @@ def long_run_shares(edges: DataFrame, group: str, damping: float, tolerance: flo
     return nodes.join(totals, group).selectExpr(group, "dst AS node", *shares)
 
 
+def _followed_by(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    heads, tails = paths.selectExpr("src", "dst AS via", "hops"), steps.selectExpr("src AS via", "dst", "hops AS more")
+    return heads.join(tails, "via").selectExpr("src", "dst", "hops + more AS hops")
+
+
 def _moves(edges: DataFrame, group: str) -> DataFrame:
     """Each edge with the `chance` of taking it from its `src`, and the weight of `restarts` at its `dst`.
 

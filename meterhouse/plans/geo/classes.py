@@ -4,22 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.frames import literal_table
-from meterhouse.operators.graph import nodes_reaching, shortest_paths
+from meterhouse.operators.graph import hops_from, nodes_reaching
 from meterhouse.operators.lineage import as_lookup
 from meterhouse.plans.geo.statements import INSTANCE_OF, SUBCLASS_OF, statements
 
+# A class with more instances than this has them dealt over several tasks when they are joined to the classes above.
+INSTANCES_PER_SHARE = 10_000
 
-def class_membership(triples: DataFrame) -> DataFrame:
+
+def class_membership(triples: DataFrame, instances_per_share: int = INSTANCES_PER_SHARE) -> DataFrame:
     """Each entity with every class above it, and the fewest subclass links that lead there.
 
-    Chains are followed among the classes alone. The entities, which are far more, are joined once at the end.
+    Chains are followed among the classes alone, and only from those that have an instance. The entities, which are
+    far more, are joined once at the end. That join multiplies its rows, which adaptive execution can't foresee, so
+    the instances of a popular class are split into shares.
     """
-    links = statements(triples, SUBCLASS_OF, "src", "dst").withColumn("cost", F.lit(1))
-    above = shortest_paths(links).selectExpr("src AS own_class", "dst AS class_entity", "hops")
-    instances = statements(triples, INSTANCE_OF, "entity", "own_class")
-    direct = instances.selectExpr("entity", "own_class AS class_entity", "0 AS hops")
-    inherited = instances.join(above, "own_class").drop("own_class")
-    return direct.unionByName(inherited).groupBy("entity", "class_entity").agg(F.min("hops").alias("hops"))
+    instances = statements(triples, INSTANCE_OF, "entity", "src")
+    above = hops_from(statements(triples, SUBCLASS_OF, "src", "dst"), instances.select("src"))
+    shares = instances.groupBy("src").agg(F.ceil(F.count("*") / instances_per_share).alias("shares"))
+    popular = as_lookup(shares.where("shares > 1"))
+    n_shares = F.coalesce("shares", F.lit(1))
+    dealt = instances.join(popular, "src", "left").withColumn("share", F.pmod(F.xxhash64("entity"), n_shares))
+    copied = above.join(popular, "src", "left").withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return (
+        dealt.join(copied, ["src", "share"])
+        .groupBy("entity", F.col("dst").alias("class_entity"))
+        .agg(F.min("hops").cast("int").alias("hops"))
+    )
 
 
 def members_of(triples: DataFrame, class_entity: str) -> DataFrame:

@@ -5,9 +5,11 @@ import random
 import pytest
 
 from meterhouse.operators import graph
-from meterhouse.operators.graph import long_run_shares, nodes_reaching, shortest_paths
+from meterhouse.operators.graph import hops_from, long_run_shares, nodes_reaching, shortest_paths
+from meterhouse.operators.lineage import checkpoint_and_measure
+from meterhouse.plans.geo.classes import class_membership
 from tests.brute_force import all_shortest_paths, stationary_shares
-from tests.builders import frame
+from tests.builders import frame, input_frame
 from tests.compare import rows_of, values_of
 
 
@@ -40,6 +42,30 @@ def test_shortest_paths(spark, edges, either_size):
     assert rows_of(found) == sorted((*pair, *length) for pair, length in all_shortest_paths(edges).items())
 
 
+def test_hops_from_some_nodes(spark, edges):
+    starts = ["n0", "n11", "n11", "unknown"]
+    found = hops_from(frame(spark, "src string, dst string", edges), frame(spark, "node string", zip(starts)))
+    paths = all_shortest_paths([(src, dst, 1) for src, dst, _ in edges])
+    expected = {(*pair, hops) for pair, (hops, _) in paths.items() if pair[0] in starts}
+    assert rows_of(found) == sorted(expected | {(start, start, 0) for start in starts})
+
+
+def test_a_long_chain_of_classes_takes_few_passes_and_rows(spark, monkeypatch):
+    sizes = []
+
+    def count_and_checkpoint(rows, aggregate):
+        kept, value = checkpoint_and_measure(rows, aggregate)
+        sizes.append(kept.count())
+        return kept, value
+
+    monkeypatch.setattr(graph, "checkpoint_and_measure", count_and_checkpoint)
+    entities = ["Q9001", "Q9002", "Q9003"]
+    triples = [(f"Q{step}", "P279", f"Q{step + 1}") for step in range(499)] + [(one, "P31", "Q0") for one in entities]
+    found = class_membership(input_frame(spark, "geo_triples", triples), instances_per_share=1)
+    assert rows_of(found) == sorted((entity, f"Q{step}", step) for entity in entities for step in range(500))
+    assert max(sizes) == 500 and len(sizes) < 30
+
+
 def test_nodes_reaching(spark, edges):
     found = nodes_reaching(frame(spark, "src string, dst string, cost int", edges), "n0")
     assert values_of(found, "node") == sorted(src for src, dst in all_shortest_paths(edges) if dst == "n0")
