@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from meterhouse.plans.reports import jobs as reports
 from meterhouse.plans.warehouse import jobs as warehouse
 from meterhouse.services import SERVICES, Service
 from meterhouse.session import start_session
+from meterhouse.settings import now
 from meterhouse.streaming import jobs as streaming
 
 log = logging.getLogger(__name__)
@@ -29,13 +31,13 @@ ALERT_STATUS = 3
 _JOB_MODULES = (landing, warehouse, quality, reports, geo, fleet, models, streaming)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run the job that a command line names, and return the exit status."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterhouse").setLevel(logging.INFO)
 
-    job = all_jobs()[arguments.job]
+    job = arguments.function
     options = {parameter.name: getattr(arguments, parameter.name) for parameter in _options_of(job)}
     result = job(start_session(), arguments.data_dir, **options)
     if arguments.fail_if:
@@ -48,23 +50,26 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the `jobs` modules."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    modules: Sequence[ModuleType] = _JOB_MODULES, program: str = "meterhouse", purpose: str = __doc__
+) -> argparse.ArgumentParser:
     """A command per job. Its options are the parameters of its function, so the two can't drift apart."""
-    parser = argparse.ArgumentParser(prog="meterhouse", description=__doc__)
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="the folder to read")
         for parameter in _options_of(job):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_settings(parameter))
@@ -100,6 +105,8 @@ def _option_settings(parameter: inspect.Parameter) -> dict[str, Any]:
     is_list = get_origin(kind) is Sequence
     if default is parameter.empty:
         settings = {"required": True}
+    elif parameter.name == "as_of":
+        settings = {"default": now(), "help": "default: the clock"}
     else:
         settings = {"default": default, "help": f"default: {' '.join(map(str, default)) if is_list else default}"}
     if kind is bool:

@@ -1,19 +1,37 @@
 """Cutting lineage in a way that survives the loss of executors, and broadcasting behind a size check."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from meterhouse.sources.folders import checkpoint_root, output_folder
+from meterhouse.sources.folders import Folder, checkpoint_root
 from meterhouse.sources.table import store
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_temporary_folder: ContextVar[Folder | None] = ContextVar("temporary_folder", default=None)
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Keep what the block checkpoints or stashes in a new folder, which goes when the block has succeeded."""
+    with Folder(spark, checkpoint_root(spark)).new_subfolder("temporary") as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared checkpoint folder."""
+    if _temporary_folder.get():
+        return stash(rows)
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
@@ -27,7 +45,8 @@ def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFram
 
 def stash(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: slower to write, yet smaller and far quicker to scan more than once."""
-    return store(rows, output_folder(rows.sparkSession))
+    scratch = _temporary_folder.get() or Folder(rows.sparkSession, checkpoint_root(rows.sparkSession))
+    return store(rows, scratch.unique_child("stash"))
 
 
 def size_in_bytes(rows: DataFrame) -> Column:

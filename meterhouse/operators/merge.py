@@ -1,21 +1,22 @@
 """Merging a batch into a partitioned table by key.
 
 The key must determine the partition, and occur once in the batch; nulls in it equal each other. Only
-the partitions that the batch falls into are read. Every merge can be stopped at any point and repeated.
+the partitions that the batch falls into are read, and only the files that hold a match are rewritten.
+Every merge can be stopped at any point and repeated.
 
-A caller who knows that matches can only be `among` certain stored rows may pass those. The batch then
-needn't be kept aside to learn which partitions it falls into.
+A caller who knows that matches can only be `among` certain stored rows may pass those, read with their
+files. The batch then needn't be kept aside to learn which partitions it falls into.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import surrogate_key
 from meterhouse.operators.frames import with_expressions, with_match, without_match
 from meterhouse.operators.lineage import as_lookup, checkpoint, checkpoint_and_measure
-from meterhouse.sources.table import Table
+from meterhouse.sources.table import FILE_COLUMN, Table
 
 
 def upsert(
@@ -23,23 +24,20 @@ def upsert(
 ) -> None:
     """Replace the stored rows that have a batch row's key, and insert the other batch rows.
 
-    A batch row for which `delete_if` holds only removes its stored match. Partitions with a match
-    are rewritten; the others are appended to.
+    A batch row for which `delete_if` holds only removes its stored match.
     """
     table.recover()
-    touched = None
     if among is None and table.partitions():
         batch, touched = _settle(table, batch)
-        among = with_match(table.read(touched), batch, key)
-    matched = set() if among is None else _partitions_of(table, among)
+        among = with_match(table.read(touched, with_file=True), batch, key)
+    files = [] if among is None else among.agg(F.collect_set(FILE_COLUMN)).first()[0]
 
     wanted = batch.where(f"NOT ({delete_if})").selectExpr(*table.schema.names)
-    in_matched = _partition_text(table).isin(sorted(matched))
-    if matched:
-        kept = without_match(table.read(matched), as_lookup(batch.where(in_matched).select(*key)), key)
-        table.rewrite_partitions(kept.union(wanted.where(in_matched)), matched)
-    if touched != matched:
-        table.append(wanted.where(~in_matched))
+    if files:
+        kept = without_match(table.read_files(files), as_lookup(batch.select(*key)), key)
+        table.replace_files(files, kept.union(wanted))
+    else:
+        table.append(wanted)
 
 
 def upsert_changes(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
@@ -47,7 +45,7 @@ def upsert_changes(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
     table.recover()
     content = {"_content": surrogate_key(*table.schema.names)}
     batch, touched = _settle(table, with_expressions(batch, content))
-    stored = with_expressions(table.read(touched), content).select(*sorted({*key, table.partition_by}), "_content")
+    stored = with_expressions(table.read(touched, with_file=True), content).select(*key, FILE_COLUMN, "_content")
     matches = checkpoint(with_match(stored, batch, key))
     changes = checkpoint(without_match(batch, matches, ["_content"]))
     upsert(table, changes, key, among=with_match(matches, changes, key))
@@ -67,13 +65,5 @@ def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], among: Da
 
 def _settle(table: Table, batch: DataFrame) -> tuple[DataFrame, set[str]]:
     """Compute a batch once, and learn which partitions it falls into."""
-    settled, partitions = checkpoint_and_measure(batch, F.collect_set(_partition_text(table)))
+    settled, partitions = checkpoint_and_measure(batch, F.collect_set(F.col(table.partition_by).cast("string")))
     return settled, set(partitions)
-
-
-def _partitions_of(table: Table, rows: DataFrame) -> set[str]:
-    return set(rows.agg(F.collect_set(_partition_text(table))).first()[0])
-
-
-def _partition_text(table: Table) -> Column:
-    return F.col(table.partition_by).cast("string")

@@ -1,6 +1,7 @@
 """Semi-structured records: from typed rows to variants and back, and from JSON text to typed columns."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,8 +27,7 @@ class Field(NamedTuple):
 
 def as_variant(column_types: Sequence[tuple[str, str]]) -> str:
     """Typed columns as one variant object. Times become microseconds since 1970."""
-    converters = {"timestamp_ntz": to_epoch_micros, "timestamp": "unix_micros({})".format}
-    values = [f"{converters.get(kind, str)(f'`{name}`')} AS `{name}`" for name, kind in column_types]
+    values = [f"{_as_number(f'`{name}`', kind)} AS `{name}`" for name, kind in column_types]
     return f"to_variant_object(struct({', '.join(values)}))"
 
 
@@ -36,8 +36,21 @@ def from_variant(record: str, field: Field) -> str:
 
     Integers are rounded, where `variant_get` alone would cut them off. Times are microseconds since 1970.
     """
-    read_as = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "timestamp_ntz": "bigint"}.get(field.kind, field.kind)
-    return _as_kind(f"try_variant_get({record}, '$.{field.key}', '{read_as}')", field.kind)
+    return _as_field(lambda kind: f"try_variant_get({record}, '$.{field.key}', '{kind}')", field.kind)
+
+
+def unfit_keys(column_types: Sequence[tuple[str, str]], fields: Sequence[Field]) -> str:
+    """The sorted names of a row's typed columns whose value their field can't take. Names match in any case.
+
+    The rules are those of `with_typed_fields`, so `from_variant` reads every other value faithfully.
+    """
+    kinds = {field.key.lower(): field.kind for field in fields}
+    checks = [
+        f"IF(`{name}` IS NOT NULL AND ({_fits(f'`{name}`', found, kinds[name.lower()])}) IS NOT TRUE, '{name}', NULL)"
+        for name, found in sorted(column_types)
+        if name.lower() in kinds
+    ]
+    return f"array_remove(split(concat_ws(' ', {', '.join(checks) or 'NULL'}), ' '), '')"
 
 
 def with_json_object(rows: DataFrame, text: str, column: str, kind: str) -> DataFrame:
@@ -45,7 +58,11 @@ def with_json_object(rows: DataFrame, text: str, column: str, kind: str) -> Data
     # Spark's parser ignores whatever follows a complete value. Inside an envelope such a remainder shows.
     envelope = F.concat(F.lit('{"items":['), F.expr(text), F.lit('],"closed":true}'))
     parsed = F.from_json(envelope, f"items array<{kind}>, closed boolean, broken string", _STRICT_JSON)
-    is_sound = "_parsed.closed AND _parsed.broken IS NULL AND size(_parsed.items) = 1"
+    # A text with a bracket might close the envelope itself. It is one object only if that needs its last character.
+    shortened = rf"regexp_replace({text}, r'\S\s*+\z', '')"
+    ends_at_its_end = rf"{text} RLIKE r'^\s*+\{{' AND json_object_keys({shortened}) IS NULL"
+    is_sound = f"""_parsed.closed AND _parsed.broken IS NULL AND size(_parsed.items) = 1
+        AND IF(contains({text}, ']'), {ends_at_its_end}, true)"""
     item = F.expr(f"IF({is_sound}, _parsed.items[0], NULL)")
     return rows.withColumn("_parsed", parsed).withColumn(column, item).drop("_parsed")
 
@@ -102,6 +119,28 @@ def _value(field: Field) -> str:
     return _as_kind(f"IF(_is_ordinary, try_cast({direct} AS bigint), {rounded})", field.kind)
 
 
+def _fits(value: str, found: str, kind: str) -> str:
+    """Whether a value of the type `found` can be a field of this kind."""
+    if kind == "string":
+        return str(found == "string")
+    if found.startswith("timestamp"):
+        return f"{from_epoch_micros(_as_number(value, found))} IS NOT NULL" if kind == "timestamp_ntz" else "false"
+    if not re.fullmatch(r"string|\w*int|float|double|decimal.*", found):
+        return "false"
+    typed = _as_field(lambda read_as: f"try_cast({value} AS {read_as})", kind)
+    fits = f"abs({typed}) < double('infinity')" if kind == "double" else f"{typed} IS NOT NULL"
+    return rf"{fits} AND {value} RLIKE r'^{PLAIN_NUMBER}\z'" if found == "string" else fits
+
+
+def _as_number(value: str, found: str) -> str:
+    return {"timestamp_ntz": to_epoch_micros, "timestamp": "unix_micros({})".format}.get(found, str)(value)
+
+
+def _as_field(read: Callable[[str], str], kind: str) -> str:
+    """A value that `read` gives as any type asked for, as a field of this kind."""
+    return read(kind) if kind in ("string", "double") else _as_kind(f"try_cast({read(_WHOLE_NUMBER)} AS bigint)", kind)
+
+
 def _as_kind(value: str, kind: str) -> str:
     return from_epoch_micros(value) if kind == "timestamp_ntz" else f"try_cast({value} AS {kind})"
 

@@ -42,14 +42,14 @@ def ingested_table(folder: Folder, service: Service) -> Table:
 def ingest_months(raw: DataFrame, folder: Folder, service: Service, first: date, last: date) -> DataFrame:
     """Store the rows of the service's files of those months, replacing each, and report on what is stored.
 
-    The file name decides a row's month. A month without rows is reported as 'missing'.
+    The file name decides a row's month. A month without rows loses any that it had, and is reported as 'missing'.
     """
     check_schema(raw, service)
     wanted = monthly_files(raw.sparkSession, [service.data_type], first, last)
     months = {row.file_name: row.file_month for row in wanted.collect()}
     table = ingested_table(folder, service)
-    rows = raw.where(F.col("source_file").isin(*months))
-    table.overwrite_partitions(rows.withColumn("file_month", file_month("source_file")))
+    rows = raw.where(F.col("source_file").isin(*months)).withColumn("file_month", file_month("source_file"))
+    table.overwrite_partitions(rows, months.values())
 
     pickup = f"{service.time_prefix}_pickup_datetime"
     stored = table.read(months.values()).groupBy("file_month")

@@ -14,13 +14,13 @@ from meterhouse.operators.frames import union_all
 from meterhouse.plans.landing import files, raw_load, seed, staging
 from meterhouse.plans.landing.drift import field_drift
 from meterhouse.plans.landing.ingest import ingest_months
-from meterhouse.plans.landing.to_facts import build_fact_from_landing, daily_control_totals
-from meterhouse.plans.warehouse.facts import clean_trips, refresh_fact
+from meterhouse.plans.landing.to_facts import build_fact_from_landing, daily_control_totals, extend_fact_from_raw
+from meterhouse.plans.warehouse.facts import clean_trips
 from meterhouse.plans.warehouse.star import StoredStar
 from meterhouse.services import GREEN, SERVICES, YELLOW, Service
 from meterhouse.session import run_concurrently
 from meterhouse.settings import AS_OF
-from meterhouse.sources.downloads import list_downloads, read_numbered_lines
+from meterhouse.sources.downloads import list_downloads
 from meterhouse.sources.folders import Folder, output_folder
 from meterhouse.sources.inputs import input_path, read_input, read_raw_tables, read_raw_trips
 from meterhouse.sources.replay import Replay
@@ -91,7 +91,7 @@ def load_raw_once(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     With `replay`, the files are cut from the raw tables in `data_dir` and arrive in two deliveries, after
     which one more run must find nothing left. Without it, `data_dir` holds the files as they were published,
-    side by side or in a subfolder per data type.
+    side by side or in subfolders.
     """
     folder = output_folder(spark, out_dir)
 
@@ -109,12 +109,15 @@ def warehouse_from_files(
     replay: bool = True,
     accept_lower_case: bool = False,
 ) -> DataFrame:
-    """Load new monthly files like `load_raw_once`, rebuild both facts from the variants, and total them per day."""
+    """Load new monthly files like `load_raw_once`, extend both facts by them, and total the facts per day.
+
+    Unfit records are quarantined. `warehouse_update` does the same, and keeps dimensions and tests current too.
+    """
     warehouse = output_folder(spark, out_dir)
 
     def build(service: Service) -> None:
-        staged = raw_load.stage_loaded(_load_files(data_dir, warehouse, service, replay), service, accept_lower_case)
-        refresh_fact(warehouse, staged, service, as_of)
+        _load_files(data_dir, warehouse, service, replay)
+        extend_fact_from_raw(warehouse, service, as_of, accept_lower_case)
 
     run_concurrently(spark, [partial(build, service) for service in SERVICES])
     return daily_control_totals(StoredStar(warehouse).trips())
@@ -160,25 +163,14 @@ def seed_zone_csv(
 
     The lines are those of `csv_file` within `data_dir`, or else of the table `zone_csv_lines`.
     """
-    folder = output_folder(spark, out_dir)
-    if csv_file:
-        lines = read_numbered_lines(spark, f"{data_dir}/{csv_file}")
-    else:
-        lines = read_input(spark, data_dir, "zone_csv_lines")
-    parsed = seed.parse_zone_lines(lines)
-    if bad_lines := store(seed.bad_lines(parsed), folder / "zone_seed_bad_lines").count():
-        log.warning("%d bad lines of the zone list are set aside in %s", bad_lines, folder.path)
-    return store(seed.good_zones(parsed), folder / "zone_seed")
+    return seed.load_seed(output_folder(spark, out_dir), data_dir, csv_file)
 
 
 def _load_files(data_dir: str, warehouse: Folder, service: Service, replay: bool) -> DataFrame:
     """Load a service's new files, and return all records loaded so far."""
     table = raw_load.raw_table(warehouse, service)
-    downloads = Folder(warehouse.spark, data_dir)
-    if (downloads / service.data_type).exists():
-        downloads /= service.data_type
-    for staged in _deliveries(data_dir, warehouse, service) if replay else [downloads]:
-        loaded = raw_load.load_new_files(staged, service.file_pattern, table)
+    for staged in _deliveries(data_dir, warehouse, service) if replay else [Folder(warehouse.spark, data_dir)]:
+        loaded = raw_load.load_new_files(staged, service, table)
         log.info("Loaded %d new %s files", len(loaded), service.name)
     return raw_load.loaded_records(table)
 

@@ -1,20 +1,24 @@
 """Bulk-loading staged Parquet files into a raw table of variants, each file exactly once.
 
 A row lands as one semi-structured value, so files may differ in their columns, spellings and types.
+Beside it stand the keys whose values staging can't take, which is cheap to tell while the types are still known.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.functions.numbers import sum_or_zero
 from meterhouse.operators.frames import computed_once, union_all
-from meterhouse.operators.records import Field, as_variant, from_variant
+from meterhouse.operators.records import Field, as_variant, from_variant, unfit_keys
 from meterhouse.plans.landing.staging import PUBLISHED_KEYS, record_fields
 from meterhouse.services import Service
 from meterhouse.session import run_concurrently
@@ -22,12 +26,20 @@ from meterhouse.sources.folders import Folder
 from meterhouse.sources.table import Table
 
 _FILES_NOTE = "loaded_files"
+_PARQUET_MARK = b"PAR1"
+
+
+class Load(NamedTuple):
+    """One run: the files that it `loaded`, and the size and reason of each that it found `unreadable`, by path."""
+
+    loaded: list[str]
+    unreadable: dict[str, tuple[int, str]]
 
 
 def raw_table(folder: Folder, service: Service) -> Table:
     """A service's raw table, with a partition for each run of the load."""
-    schema = StructType.fromDDL("source_file string, record variant, load_run int")
-    return Table(folder / f"raw_{service.name}", schema, "load_run")
+    columns = "source_file string, source_path string, record variant, bad_keys array<string>, load_run int"
+    return Table(folder / f"raw_{service.name}", StructType.fromDDL(columns), "load_run")
 
 
 def as_published(raw: DataFrame) -> DataFrame:
@@ -35,36 +47,61 @@ def as_published(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(PUBLISHED_KEYS)
 
 
-def load_new_files(staging: Folder, pattern: str, table: Table) -> list[str]:
-    """Load the staged files whose name matches the pattern and that no earlier run loaded; return their names.
+def load_new_files(staging: Folder, service: Service, table: Table) -> list[str]:
+    """Load the files under `staging` whose name has the service's pattern and that are new; return their paths.
+
+    A file that isn't Parquet is set aside with the reason, and tried again only when its size has changed.
 
     A run counts only once it has noted its files, after writing their rows. A run that was stopped has
     no note, so the next one takes its number and replaces whatever it left.
     """
-    runs = _finished_runs(table)
-    loaded = {name for names in runs.values() for name in names}
-    new = [name for name in staging.names() if re.fullmatch(pattern, name) and name not in loaded]
+    runs = finished_runs(table)
+    loaded, unreadable = all_files(runs)
+    known = {*loaded, *((path, size) for path, (size, _) in unreadable.items())}
+    sizes = {path: size for path, size in _matching(staging, service.file_pattern) if not {path, (path, size)} & known}
+    found = dict(zip(sizes, run_concurrently(staging.spark, [partial(_inspect, staging / path) for path in sizes])))
+    schemas = {path: schema for path, (schema, _) in found.items() if schema}
+    faults = {path: (sizes[path], fault) for path, (_, fault) in found.items() if fault}
+
     run = max(runs, default=0) + 1
-    if new:
-        table.write_partition(_read_as_variants(staging, new), run)
-    table.partition_folder(run).write_note(_FILES_NOTE, new)
-    return new
+    if schemas:
+        table.write_partition(_read_as_variants(staging, schemas, record_fields(service)), run)
+    table.partition_folder(run).write_note(_FILES_NOTE, Load(list(schemas), faults)._asdict())
+    return list(schemas)
+
+
+def finished_runs(table: Table) -> dict[int, Load]:
+    """What each run that came to its end did, in their order."""
+    notes = {run: table.partition_folder(run).read_note(_FILES_NOTE) for run in sorted(map(int, table.partitions()))}
+    return {run: Load(**note) for run, note in notes.items() if note is not None}
+
+
+def all_files(runs: Mapping[int, Load]) -> Load:
+    """The files that any run loaded, and those that none could read."""
+    loaded = {path for load in runs.values() for path in load.loaded}
+    faults = {path: fault for load in runs.values() for path, fault in load.unreadable.items() if path not in loaded}
+    return Load(sorted(loaded), faults)
 
 
 def loaded_records(table: Table) -> DataFrame:
     """The rows of all finished runs."""
-    return table.read([run for run, names in _finished_runs(table).items() if names])
+    return table.read([run for run, load in finished_runs(table).items() if load.loaded])
 
 
 def stage_loaded(records: DataFrame, service: Service, accept_lower_case: bool = False) -> DataFrame:
-    """The staging columns of loaded records. Only with `accept_lower_case` is that spelling of a key read too."""
+    """The staging columns of the fit records. Only with `accept_lower_case` is that spelling of a key read too."""
 
     def column(field: Field) -> str:
-        keys = dict.fromkeys([field.key, field.key.lower()] if accept_lower_case else [field.key])
-        spellings = [from_variant("record", field._replace(key=key)) for key in keys]
-        return f"coalesce({', '.join(spellings)}) AS {field.column}"
+        values = [from_variant("record", field._replace(key=key)) for key in _spellings(field, accept_lower_case)]
+        return f"coalesce({', '.join(values)}) AS {field.column}"
+
+    fit = records.where(F.size(_bad_keys(service, accept_lower_case)) == 0)
+    return computed_once(fit.selectExpr(*map(column, record_fields(service))))
+
 
-    return computed_once(records.selectExpr(*map(column, record_fields(service))))
+def unfit_records(records: DataFrame, service: Service, accept_lower_case: bool = False) -> DataFrame:
+    """The records that `stage_loaded` leaves out, unchanged, with the `bad_keys` that it would have read."""
+    return records.withColumn("bad_keys", _bad_keys(service, accept_lower_case)).where("size(bad_keys) > 0")
 
 
 def describe_loads(records: DataFrame, service: Service) -> DataFrame:
@@ -86,33 +123,54 @@ def describe_loads(records: DataFrame, service: Service) -> DataFrame:
     )
 
 
-def _finished_runs(table: Table) -> dict[int, list[str]]:
-    notes = {int(run): table.partition_folder(run).read_note(_FILES_NOTE) for run in table.partitions()}
-    return {run: names for run, names in notes.items() if names is not None}
+def _spellings(field: Field, accept_lower_case: bool) -> list[str]:
+    return list(dict.fromkeys([field.key, field.key.lower()] if accept_lower_case else [field.key]))
 
 
-def _read_as_variants(staging: Folder, names: Sequence[str]) -> DataFrame:
-    """Read each file with its own schema, in one scan for all files that share one.
+def _bad_keys(service: Service, accept_lower_case: bool) -> Column:
+    keys = [key for field in record_fields(service) for key in _spellings(field, accept_lower_case)]
+    return F.expr(f"array_intersect(bad_keys, array({', '.join(map(repr, keys))}))")
 
-    A staged name may also be a folder of part files.
-    """
-    spark = staging.spark
 
-    def schema_of(name: str) -> str:
-        return spark.read.parquet((staging / name).path).schema.toDDL()
+def _matching(folder: Folder, pattern: str, within: str = "") -> Iterator[tuple[str, int]]:
+    """The path and size of each file with such a name, at any depth. It may also be a folder of part files."""
+    for entry in folder.entries():
+        if entry.name.startswith(("_", ".")):
+            continue
+        if re.fullmatch(pattern, entry.name):
+            yield within + entry.name, entry.size_bytes
+        elif entry.is_folder and not entry.name.endswith(".parquet"):
+            yield from _matching(folder / entry.name, pattern, f"{within}{entry.name}/")
 
-    alike = defaultdict(list)
-    for name, schema in zip(names, run_concurrently(spark, [partial(schema_of, name) for name in names])):
-        alike[schema].append(name)
 
-    steps = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
-    own_name, folder_name = F.element_at(steps, -1), F.element_at(steps, -2)
-    source_file = F.when(folder_name.isin(*names), folder_name).otherwise(own_name).alias("_file")
+def _inspect(file: Folder) -> tuple[str | None, str | None]:
+    """A file's schema, or else why it has none. An error that isn't the file's fault stops the load."""
+    if file.is_file() and file.last_bytes(len(_PARQUET_MARK)) != _PARQUET_MARK:
+        return None, "no_parquet_footer"
+    try:
+        return file.spark.read.parquet(file.path).schema.toDDL(), None
+    except (Py4JJavaError, PySparkException) as error:
+        if not re.search("not a Parquet file|corrupted file|can not read class org.apache.parquet", str(error)):
+            raise
+        return None, "broken_parquet_footer"
 
-    def convert(schema: str, group: Sequence[str]) -> DataFrame:
-        scan = spark.read.schema(schema).parquet(*[(staging / name).path for name in group])
-        # Making a variant costs far more than moving its row, and one file would keep only a few tasks busy.
-        spread = scan.select(source_file, "*").hint("rebalance")
-        return spread.selectExpr("_file AS source_file", f"{as_variant(scan.dtypes)} AS record")
 
-    return union_all(convert(schema, group) for schema, group in alike.items())
+def _read_as_variants(staging: Folder, schemas: Mapping[str, str], fields: Sequence[Field]) -> DataFrame:
+    """Read each file with its own schema, in one scan for all files that share one, and without a shuffle."""
+    alike = defaultdict(list)
+    for path, schema in schemas.items():
+        alike[schema].append(staging / path)
+
+    source_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    own_name, folder_name = (F.element_at(F.split(source_path, "/"), step) for step in (-1, -2))
+
+    def convert(schema: str, files: Sequence[Folder]) -> DataFrame:
+        scan = staging.spark.read.schema(schema).parquet(*[file.path for file in files])
+        return scan.select(
+            F.when(folder_name.isin(*{file.name for file in files}), folder_name).otherwise(own_name),
+            source_path,
+            F.expr(as_variant(scan.dtypes)),
+            F.expr(unfit_keys(scan.dtypes, fields)),
+        ).toDF("source_file", "source_path", "record", "bad_keys")
+
+    return union_all(convert(schema, files) for schema, files in alike.items())

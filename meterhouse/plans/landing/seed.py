@@ -1,9 +1,17 @@
 """Loading the zone list from the numbered lines of a CSV file."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.sources.inputs import INPUT_COLUMNS, input_schema
+from meterhouse.operators.frames import top_per_group
+from meterhouse.sources.downloads import read_numbered_lines
+from meterhouse.sources.folders import Folder
+from meterhouse.sources.inputs import INPUT_COLUMNS, input_schema, read_input
+from meterhouse.sources.table import store
+
+log = logging.getLogger(__name__)
 
 # A quote inside a quoted field is written twice, and a backslash means nothing.
 _CSV_OPTIONS = {"escape": '"'}
@@ -12,6 +20,23 @@ _ID = '(?:[0-9]++|"[0-9]++")'
 _TEXT = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
+def load_seed(folder: Folder, data_dir: str, csv_file: str | None = None) -> DataFrame:
+    """Store and return the zones of `csv_file`, or else of `zone_csv_lines`, and store the bad lines beside them."""
+    if csv_file:
+        lines = read_numbered_lines(folder.spark, f"{data_dir}/{csv_file}")
+    else:
+        lines = read_input(folder.spark, data_dir, "zone_csv_lines")
+    parsed = parse_zone_lines(lines)
+    if n_bad := store(bad_lines(parsed), folder / "zone_seed_bad_lines").count():
+        log.warning("%d bad lines of the zone list are set aside in %s", n_bad, folder.path)
+    return store(good_zones(parsed), folder / "zone_seed")
+
+
+def as_zone_list(seed: DataFrame) -> DataFrame:
+    """Each zone of the seed once, as the first line with its id has it."""
+    return top_per_group(seed, ["location_id"], ["line_no"], 1, "rank").select(*INPUT_COLUMNS["zone_lookup"])
+
+
 def parse_zone_lines(lines: DataFrame) -> DataFrame:
     """Each line after the header, other than blank ones, with its `zone`, which is null if the line is bad.
 

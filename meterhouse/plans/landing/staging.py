@@ -25,6 +25,11 @@ def record_fields(service: Service) -> list[Field]:
     ]
 
 
+def staged_schema(service: Service) -> str:
+    """The staging columns of a service, as DDL."""
+    return ", ".join(f"{field.column} {field.kind}" for field in record_fields(service))
+
+
 def is_from(service: Service) -> Column:
     """Whether a landed record's file belongs to the service."""
     return F.col("source_file").rlike(rf"\A(?:{service.file_pattern})\z")

@@ -1,16 +1,27 @@
-"""From landed records all the way to the stored facts."""
+"""From landed records or loaded files all the way to the stored facts."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from meterhouse.functions.clock import time_literal
 from meterhouse.operators.lineage import checkpoint
-from meterhouse.plans.landing.staging import examine, quarantined_rows, staged_rows, without_staged_payloads
-from meterhouse.plans.warehouse.facts import refresh_fact
+from meterhouse.plans.landing import raw_load
+from meterhouse.plans.landing.staging import (
+    examine,
+    quarantined_rows,
+    staged_rows,
+    staged_schema,
+    without_staged_payloads,
+)
+from meterhouse.plans.warehouse.facts import fact_table, refresh_fact
+from meterhouse.plans.warehouse.incremental import high_water_mark, load_new_trips
 from meterhouse.services import Service
 from meterhouse.sources.folders import Folder
-from meterhouse.sources.table import store
+from meterhouse.sources.table import Table, store
 
 
 def build_fact_from_landing(landed: DataFrame, warehouse: Folder, service: Service, as_of: datetime) -> None:
@@ -20,6 +31,36 @@ def build_fact_from_landing(landed: DataFrame, warehouse: Folder, service: Servi
     refresh_fact(warehouse, staged_rows(examined, service), service, as_of)
 
 
+def extend_fact_from_raw(warehouse: Folder, service: Service, as_of: datetime, accept_lower_case: bool = False) -> None:
+    """Stage the runs of the raw table that are new, quarantine their unfit records, and load the fact incrementally.
+
+    The load is as if it saw every record ever staged. But only those after the fact's latest pickup can still enter,
+    such as trips that lay in the future, so just those are carried from one call to the next. They are stored last,
+    which marks the runs as done; until then, everything is simply done again.
+    """
+    raw, fact = raw_load.raw_table(warehouse, service), fact_table(warehouse, service)
+    waiting = _waiting_table(warehouse, service)
+    done = next(filter(waiting.has_whole_partition, sorted(map(int, waiting.partitions()), reverse=True)), 0)
+    runs = {run: load for run, load in raw_load.finished_runs(raw).items() if run > done}
+    with_rows = [run for run, load in runs.items() if load.loaded]
+    for run in with_rows:
+        unfit = raw_load.unfit_records(raw.read([run]), service, accept_lower_case)
+        raw_quarantine(warehouse, service).write_partition(unfit.withColumn("reason", F.lit("bad_value")), run)
+
+    staged = raw_load.stage_loaded(raw.read(with_rows), service, accept_lower_case)
+    records = staged.unionByName(waiting.read([done]).drop(waiting.partition_by))
+    load_new_trips(fact, records, service, as_of)
+    if runs:
+        waiting.write_partition(records.where(f"pickup_datetime > {time_literal(high_water_mark(fact))}"), max(runs))
+
+
+def raw_quarantine(warehouse: Folder, service: Service) -> Table:
+    """The loaded records that can't be staged, unchanged, with their `bad_keys` and `reason`."""
+    raw = raw_load.raw_table(warehouse, service)
+    schema = StructType.fromDDL(f"reason string, {raw.schema.toDDL()}")
+    return replace(raw, folder=warehouse / f"{raw.folder.name}_quarantine", schema=schema)
+
+
 def daily_control_totals(trips: DataFrame) -> DataFrame:
     """Figures per service and day against which a load can be checked."""
     return trips.groupBy("service", "dateid").agg(
@@ -30,3 +71,8 @@ def daily_control_totals(trips: DataFrame) -> DataFrame:
         F.expr("count_if(vendorid IS NULL) AS no_vendor"),
         F.max("pickup_datetime").alias("last_pickup"),
     )
+
+
+def _waiting_table(warehouse: Folder, service: Service) -> Table:
+    schema = StructType.fromDDL(f"{staged_schema(service)}, load_run int")
+    return Table(warehouse / f"fct_{service.name}_waiting", schema, "load_run")

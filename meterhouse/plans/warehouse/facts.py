@@ -53,12 +53,13 @@ def clean_trips(records: Records, as_of: datetime) -> DataFrame:
 
 
 def fact_table(warehouse: Folder, service: Service) -> Table:
-    """A service's stored fact: a folder per pickup month, sorted by pickup date and zone.
+    """A service's stored fact: a folder per pickup month, whose files are ranges of pickup date and zone.
 
     The pickup time is part of the key, so a trip never moves between partitions.
     """
     schema = StructType.fromDDL(f"{service.fact_schema}, pickup_month date")
-    return Table(warehouse / f"fct_{service.name}", schema, "pickup_month", sort_by=("dateid", "pulocationid"))
+    folder = warehouse / f"fct_{service.name}"
+    return Table(folder, schema, "pickup_month", sort_by=("dateid", "pulocationid"), unique_by=service.id_column)
 
 
 def as_fact(trips: DataFrame, service: Service, *extra: str) -> DataFrame:

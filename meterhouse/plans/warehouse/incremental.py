@@ -52,7 +52,7 @@ def load_new_trips(
     is_later = f"pickup_datetime > {time_literal(mark)}"
     batch = fact_rows(stage_raw(records, service).where(is_later), service, as_of)
     # The pickup time is part of the key, so only a stored trip after the mark can have a new trip's id.
-    latest_months = table.read([month for month in table.partitions() if month >= f"{mark:%Y-%m}"])
+    latest_months = table.read([month for month in table.partitions() if month >= f"{mark:%Y-%m}"], with_file=True)
     merge = insert_missing if keep_stored else upsert
     merge(table, batch, [service.id_column], among=latest_months.where(is_later))
     table.folder.write_note(_LOAD_NOTE, None)

@@ -3,7 +3,7 @@
 They write into `out_dir`, or into a new scratch folder if none is given, and return what they stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -17,17 +17,22 @@ from meterhouse.plans.warehouse.build import build_warehouse, describe_warehouse
 from meterhouse.plans.warehouse.cleansing import stage_raw
 from meterhouse.plans.warehouse.facts import fact_rows, fact_table, published, refresh_fact, stored_fact
 from meterhouse.plans.warehouse.star import DerivedStar, StoredStar, combined_fact, open_star, trip_detail
+from meterhouse.plans.warehouse.update import is_updated, update_summaries, update_warehouse
 from meterhouse.services import GREEN, SERVICES, YELLOW, Service
 from meterhouse.session import run_concurrently
-from meterhouse.settings import AS_OF
+from meterhouse.settings import AS_OF, now
 from meterhouse.sources.folders import Folder, output_folder
 from meterhouse.sources.inputs import read_input, read_raw_trips
+from meterhouse.sources.replay import Replay
 from meterhouse.sources.table import Table, store
 
 # An incremental fact catches up with history in several loads: one over the files named for years before
 # each of these, and a last one over all files. Once it has caught up, no years and so one load will do.
 CATCH_UP_YEARS = (2023, 2025)
 
+# The times at which the warehouse is updated while published files are replayed, before the as-of time itself.
+CATCH_UP_TIMES = (datetime(2023, 1, 15), datetime(2025, 1, 15))
+
 
 def warehouse_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF, full_refresh: bool = True
@@ -41,6 +46,37 @@ def warehouse_build(
     return describe_warehouse(warehouse)
 
 
+def warehouse_update(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    as_of: datetime | None = None,
+    zone_csv: str | None = None,
+    zones_table: str | None = None,
+    boroughs_table: str | None = None,
+    accept_lower_case: bool = False,
+) -> DataFrame:
+    """Load new monthly files and the seed, build the dimensions, extend and test both facts, and list all updates.
+
+    The files lie anywhere under `files_dir`, and `as_of` defaults to the clock. `data_dir` has the boroughs, the
+    knowledge graph and the seed, as `zone_csv_lines` or as the file `zone_csv`. `zones_table` and `boroughs_table`
+    name catalog tables to take the lists from instead.
+
+    Without `files_dir`, the history in the table `published_files` is replayed in several updates, each with the
+    files that had landed by then. That ends at the fixed as-of time, unless another is given.
+    """
+    warehouse = output_folder(spark, out_dir)
+    if files_dir:
+        updates = [(Folder(spark, files_dir), as_of or now())]
+    else:
+        updates = _replay_published(data_dir, warehouse, as_of or AS_OF)
+    for files, time in updates:
+        lists = DerivedStar(spark, data_dir, time, zones_table, boroughs_table)
+        update_warehouse(files, warehouse, lists, zone_csv, accept_lower_case)
+    return update_summaries(warehouse)
+
+
 def warehouse_query(spark: SparkSession, data_dir: str, sql: str, as_of: datetime = AS_OF) -> DataFrame:
     """Answer a SQL query over the facts (`fct_yellow`, `fct_green`, both as `trips`) and the `dim_` dimensions."""
     catalog.publish_views(spark, open_star(spark, data_dir, as_of))
@@ -149,15 +185,26 @@ def dim_append_new_codes(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read()
 
 
-def dim_borough(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the borough dimension, with map positions from the knowledge graph."""
-    boroughs = DerivedStar(spark, data_dir, AS_OF).borough_dimension()
+def dim_borough(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, boroughs_table: str | None = None
+) -> DataFrame:
+    """Rebuild the borough dimension, with map positions from the knowledge graph. The list may be a catalog table."""
+    boroughs = DerivedStar(spark, data_dir, AS_OF, boroughs_table=boroughs_table).borough_dimension()
     return store(boroughs, output_folder(spark, out_dir) / "dim_borough")
 
 
-def dim_zone_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the zone dimension by matching each zone's free-text borough to the borough list."""
-    zones = DerivedStar(spark, data_dir, AS_OF).zone_dimension()
+def dim_zone_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    zones_table: str | None = None,
+    boroughs_table: str | None = None,
+) -> DataFrame:
+    """Rebuild the zone dimension by matching each zone's free-text borough to the borough list.
+
+    Either list may be a table of any of the session's catalogs, instead of one in `data_dir`.
+    """
+    zones = DerivedStar(spark, data_dir, AS_OF, zones_table, boroughs_table).zone_dimension()
     return store(zones, output_folder(spark, out_dir) / "dim_zone_lookup")
 
 
@@ -198,5 +245,17 @@ def _load(
     return table
 
 
+def _replay_published(data_dir: str, warehouse: Folder, as_of: datetime) -> Iterator[tuple[Folder, datetime]]:
+    """Yield the download folder as it stood at each time. Every file has a folder of its own, named by its id."""
+    downloads, files = warehouse / "downloads", read_input(warehouse.spark, data_dir, "published_files")
+    arrivals = files.selectExpr("string(file_id)", "landed_at").collect()
+    with warehouse.new_subfolder("_replay") as scratch:
+        history = Replay.of_files(files.select("file_id", "source_file", "content"), scratch)
+        for time in [*(time for time in CATCH_UP_TIMES if time < as_of), as_of]:
+            history.deliver([name for name, landed_at in arrivals if landed_at < time], downloads)
+            if not is_updated(warehouse, time):
+                yield downloads, time
+
+
 def _reissued_trips(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     return fact_rows(read_input(spark, data_dir, "yellow_reissues"), YELLOW, as_of)

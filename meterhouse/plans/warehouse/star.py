@@ -14,7 +14,7 @@ from meterhouse.plans.warehouse.codes import CODE_LISTS
 from meterhouse.plans.warehouse.facts import TRIP_KEY, as_fact, as_trips, clean_trips, fact_table
 from meterhouse.services import SERVICES, YELLOW, Service
 from meterhouse.sources.folders import Folder
-from meterhouse.sources.inputs import read_input, read_raw_tables
+from meterhouse.sources.inputs import input_path, read_input, read_raw_tables
 
 BUILD_NOTE = "build"
 
@@ -77,16 +77,23 @@ class StoredStar(Star):
 
     def read(self, name: str) -> DataFrame:
         """One of the warehouse's unpartitioned tables."""
+        if not (self.folder / name).exists():
+            raise FileNotFoundError(f"{self.folder.path} has no {name}; warehouse_build or warehouse_update stores it.")
         return self.folder.spark.read.parquet((self.folder / name).path)
 
 
 @dataclass(frozen=True)
 class DerivedStar(Star):
-    """Plans over the raw tables of a data folder. A report computes only the columns that it uses."""
+    """Plans over the raw tables of a data folder. A report computes only the columns that it uses.
+
+    The zone and borough lists may instead be tables of the session's catalogs, each of its own.
+    """
 
     spark: SparkSession
     data_dir: str
     as_of: datetime
+    zones_table: str | None = None
+    boroughs_table: str | None = None
 
     def fact(self, service: Service) -> DataFrame:
         return as_fact(self.trips([service]), service)
@@ -95,10 +102,10 @@ class DerivedStar(Star):
         return clean_trips(read_raw_tables(self.spark, self.data_dir, services), self.as_of).drop("source_file")
 
     def zones(self) -> DataFrame:
-        return read_input(self.spark, self.data_dir, "zone_lookup")
+        return read_input(self.spark, self.data_dir, "zone_lookup", self.zones_table)
 
     def boroughs(self) -> DataFrame:
-        return read_input(self.spark, self.data_dir, "boroughs")
+        return read_input(self.spark, self.data_dir, "boroughs", self.boroughs_table)
 
     def zone_dimension(self) -> DataFrame:
         return places.zone_dimension(self.zones(), self.boroughs())
@@ -108,14 +115,17 @@ class DerivedStar(Star):
 
 
 def open_star(spark: SparkSession, data_dir: str, as_of: datetime) -> Star:
-    """The star of a folder: its stored tables if it is a built warehouse, else derived from its raw tables."""
+    """The star of a folder: its stored tables if it is a warehouse, else derived from its raw tables.
+
+    A folder with facts but no raw trips is a warehouse too, whichever job stored them.
+    """
     folder = Folder(spark, data_dir)
-    build = folder.read_note(BUILD_NOTE)
-    if not build:
-        return DerivedStar(spark, data_dir, as_of)
-    if not build["finished"]:
+    build, names = folder.read_note(BUILD_NOTE), set(folder.names())
+    if build and not build["finished"]:
         raise RuntimeError(f"The build of the warehouse in {data_dir} hasn't finished; run it again.")
-    return StoredStar(folder)
+    has_facts = any(fact_table(folder, service).folder.name in names for service in SERVICES)
+    has_raw_trips = any(Folder(spark, input_path(data_dir, service.raw_table)).name in names for service in SERVICES)
+    return StoredStar(folder) if build or (has_facts and not has_raw_trips) else DerivedStar(spark, data_dir, as_of)
 
 
 def combined_fact(trips: DataFrame) -> DataFrame:

@@ -2,23 +2,13 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# For small tables on one machine, where planning, compiling and allocating take longer than the work itself.
-SMALL_DATA_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.buffer.pageSize": "2m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-}
-
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No job depends on these settings, nor on the session's time zone."""
@@ -28,8 +18,18 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster with some settings changed, which leaves other threads' work alone."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for name, value in {**spark.conf.getAll, **changes}.items():
+        if inherited.get(name) != value:
+            own.conf.set(name, value)
+    return own
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -2,5 +2,11 @@
 
 from datetime import datetime
 
-# The wall-clock time that jobs treat as "now" unless given another. Fixing it makes results repeatable.
+# The wall-clock time that job functions treat as "now" unless given another. Fixing it makes results repeatable.
+# The command line, which is how jobs run on a schedule, passes the clock instead.
 AS_OF = datetime(2025, 4, 15)
+
+
+def now() -> datetime:
+    """This machine's wall-clock time, to the second. Run it in the time zone of the trips."""
+    return datetime.now().replace(microsecond=0)

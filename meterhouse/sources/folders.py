@@ -47,6 +47,20 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isFile()
+
+    def last_bytes(self, count: int) -> bytes:
+        """The end of a file, or all of a shorter one."""
+        file_system, path = self._resolve()
+        stream = file_system.open(path)
+        try:
+            stream.seek(max(file_system.getFileStatus(path).getLen() - count, 0))
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         file_system, path = self._resolve()

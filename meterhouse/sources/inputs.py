@@ -22,6 +22,12 @@ INPUT_COLUMNS = {
         "remote_bytes": "bigint",
         "modified_at": "timestamp_ntz",
     },
+    "published_files": {
+        "file_id": "bigint",
+        "source_file": "string",
+        "landed_at": "timestamp_ntz",
+        "content": "binary",
+    },
     "geo_triples": {"subj": "string", "pred": "string", "obj": "string", "lang": "string"},
     "zone_lookup": {
         "location_id": "bigint",
@@ -44,8 +50,11 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of an input table."""
+def read_input(spark: SparkSession, data_dir: str, name: str, catalog_table: str | None = None) -> DataFrame:
+    """The declared columns of an input table, from the folder or else from the named table of any catalog."""
+    if catalog_table:
+        columns = [f"CAST({column} AS {kind}) AS {column}" for column, kind in INPUT_COLUMNS[name].items()]
+        return spark.table(catalog_table).selectExpr(*columns)
     table = spark.read.schema(input_schema(name)).parquet(input_path(data_dir, name))
     return table.selectExpr(*INPUT_COLUMNS[name])
 

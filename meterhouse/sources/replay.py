@@ -1,8 +1,10 @@
 """Replaying a table as files that arrive over time, so that history takes the same way in as new data."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import DataFrame
 
 from meterhouse.sources.folders import Folder
@@ -25,6 +27,26 @@ class Replay:
         rows.withColumnRenamed(name_column, _LABEL).write.partitionBy(_LABEL).parquet(waiting.path)
         return cls(waiting)
 
+    @classmethod
+    def of_files(cls, files: DataFrame, waiting: Folder) -> "Replay":
+        """Write whole files byte for byte, from three columns: the name of their delivery, their own, and the content.
+
+        The tasks write them through pyarrow, which must know the folder's file system.
+        """
+        address = quote(waiting.full_path(), safe=":/@")
+
+        def write(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+            file_system, root = pyarrow.fs.FileSystem.from_uri(address)
+            for batch in batches:
+                for delivery, name, content in zip(*batch.columns):
+                    file_system.create_dir(folder := f"{root}/{_LABEL}={delivery}")
+                    with file_system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
+                        stream.write(content.as_py())
+                yield batch.select([1])
+
+        files.mapInArrow(write, "name string").write.format("noop").mode("overwrite").save()
+        return cls(waiting)
+
     def pending(self) -> list[str]:
         """The sorted names of the deliveries that still wait."""
         return [name.removeprefix(f"{_LABEL}=") for name in self.waiting.names() if name.startswith(f"{_LABEL}=")]

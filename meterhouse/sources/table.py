@@ -1,18 +1,21 @@
 """Stored tables: plain Parquet folders that any tool can read, written so that a stopped job can be repeated.
 
 A table has one writer at a time. A change to several partitions isn't atomic for those who read meanwhile.
+The files that a merge replaces are kept under `_replaced`, where readers don't look, until an operator expires them.
 """
 
 import random
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from meterhouse.sources.folders import Folder
 
+# The column in which a read can name each row's file, by its path within the table.
+FILE_COLUMN = "_file"
+
 _REWRITE_NOTE = "rewrite"
 _SUCCESS = "_SUCCESS"
 
@@ -29,12 +32,15 @@ class Table:
         schema: Its columns, the partition column included.
         partition_by: A date or integer column, never null, whose values name the subfolders.
         sort_by: The order of rows within a file, which lets readers skip most of it.
+        unique_by: A column that tells all rows apart. With it, each file holds one range of that order, so
+            readers and merges can pass over whole files; it splits a range that too many rows share.
     """
 
     folder: Folder
     schema: StructType
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    unique_by: str | None = None
 
     def exists(self) -> bool:
         """Whether the write that created the table ran to its end."""
@@ -48,14 +54,21 @@ class Table:
     def partition_folder(self, partition: object) -> Folder:
         return self.folder / f"{self.partition_by}={partition}"
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+    def files(self, partition: object) -> list[str]:
+        """The data files of a partition, by their paths within the table."""
+        folder = self.partition_folder(partition)
+        return [f"{folder.name}/{name}" for name in folder.names() if not name.startswith(("_", "."))]
+
+    def read(self, partitions: Collection[object] | None = None, with_file: bool = False) -> DataFrame:
         """The stored rows, or those of some partitions without listing the rest. What is absent is empty."""
         folders = [self.folder] if partitions is None else map(self.partition_folder, partitions)
-        paths = [folder.path for folder in folders if folder.exists()]
-        reader = self.folder.spark.read.schema(self.schema)
-        if paths:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*paths).selectExpr(*self.schema.names)
+        file = f"concat('{self.partition_by}=', {self.partition_by}, '/', _metadata.file_name) AS {FILE_COLUMN}"
+        scan = self._scan(folder for folder in folders if folder.exists())
+        return scan.selectExpr(*self.schema.names, *([file] if with_file else []))
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's files."""
+        return self._scan(self.folder / file for file in files).selectExpr(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -67,9 +80,14 @@ class Table:
         attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().randrange(1, 2**31)}
         self._writer(rows).options(**attempt).mode("append").parquet(self.folder.path)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall into. The rows must not come from this table."""
+    def overwrite_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> None:
+        """Make rows, which must not come from this table, the whole content of the given partitions."""
+        before = {partition: self.files(partition) for partition in partitions}
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder.path)
+        # Spark leaves a partition alone if no row falls into it.
+        for partition, files in before.items():
+            if files and files == self.files(partition):
+                self.write_partition(rows.limit(0), partition)
 
     def write_partition(self, rows: DataFrame, partition: object) -> None:
         """Replace one partition with rows that lack the partition column, without shuffling them."""
@@ -81,35 +99,44 @@ class Table:
         """Whether `write_partition` ran to its end for this partition."""
         return (self.partition_folder(partition) / _SUCCESS).exists()
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make rows, which may come from this table, the whole content of the given partitions.
+    def replace_files(self, files: Collection[str], rows: DataFrame) -> None:
+        """Store rows, which may come from these files, in their place. No other file is touched.
 
-        Replacing a partition discards what the new rows were computed from. So they are first written
-        aside and noted, and if the job is stopped after that, `recover` finishes its work.
+        The rows are written aside once, in their final layout, and then only moved. The change is noted in
+        between, so if the job is stopped it has either not begun, or `recover` finishes it.
         """
         with self.folder.new_subfolder("_staged") as staging:
-            filled = Observation()
-            values = F.collect_set(F.col(self.partition_by).cast("string")).alias("partitions")
-            rows.observe(filled, values).write.parquet((staging / "rows").path)
-            emptied = sorted(set(partitions) - set(filled.get["partitions"]))
-            self.folder.write_note(_REWRITE_NOTE, {"staged": staging.name, "emptied": emptied})
+            self._writer(rows).parquet((staging / "rows").path)
+            self.folder.write_note(_REWRITE_NOTE, {"staged": staging.name, "replaced": sorted(files)})
             self.recover()
 
     def recover(self) -> None:
-        """Put the rows of an unfinished rewrite in place, if there is one."""
+        """Move the files of an unfinished replacement, if there is one."""
         rewrite = self.folder.read_note(_REWRITE_NOTE)
         if not rewrite:
             return
-        rows = self.folder.spark.read.schema(self.schema).parquet((self.folder / rewrite["staged"] / "rows").path)
-        self.overwrite_partitions(rows)
-        for partition in rewrite["emptied"]:
-            self.write_partition(rows.where("false"), partition)
+        staged = replace(self, folder=self.folder / rewrite["staged"] / "rows")
+        for partition in staged.partitions():
+            for file in staged.files(partition):
+                (staged.folder / file).move_to(self.folder / file)
+        for file in rewrite["replaced"]:
+            if (self.folder / file).exists():
+                (self.folder / file).move_to(self.folder / "_replaced" / file)
         self.folder.write_note(_REWRITE_NOTE, None)
 
+    def _scan(self, paths: Iterable[Folder]) -> DataFrame:
+        paths = [path.path for path in paths]
+        reader = self.folder.spark.read.schema(self.schema)
+        return (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives files of even size: a large partition is split over many tasks, small ones share one."""
+        """Either shuffle gives files of even size: a large partition is split over many tasks, small ones share one."""
         partitioning = [self.partition_by] if self.partition_by else []
-        laid_out = rows.selectExpr(*self.schema.names).hint("rebalance", *partitioning)
+        rows = rows.selectExpr(*self.schema.names)
+        if self.unique_by:
+            laid_out = rows.repartitionByRange(*partitioning, *self.sort_by, self.unique_by)
+        else:
+            laid_out = rows.hint("rebalance", *partitioning)
         if self.sort_by:
             laid_out = laid_out.sortWithinPartitions(*partitioning, *self.sort_by)
         return laid_out.write.partitionBy(*partitioning).options(**_WRITE_SETTINGS)

@@ -13,9 +13,11 @@ from meterhouse.plans.warehouse.facts import as_fact, fact_table, keyed_trips
 from meterhouse.plans.warehouse.incremental import load_new_trips
 from meterhouse.services import Service
 from meterhouse.sources.folders import Folder
-from meterhouse.sources.table import Table
+from meterhouse.sources.table import FILE_COLUMN, Table
 from meterhouse.streaming.inbox import drain, progress_folder, read_arrivals
 
+_SETTLED_NOTE = "settled_batch"
+
 
 def load_after_mark(inbox: Folder, warehouse: Folder, service: Service, as_of: datetime) -> None:
     """Give each batch of arrivals to the incremental load, which skips pickups up to the latest stored one."""
@@ -38,9 +40,9 @@ def load_however_late(inbox: Folder, warehouse: Folder, service: Service, as_of:
 
 
 def withdrawn_table(warehouse: Folder, service: Service) -> Table:
-    """The ids that have come more than once, by the batch in which that showed."""
-    schema = StructType.fromDDL(f"{service.id_column} string, pickup_month date, batch_id bigint")
-    return Table(warehouse / f"fct_{service.name}_withdrawn", schema, "batch_id")
+    """The ids that have come more than once, with a folder per pickup month like the fact."""
+    schema = StructType.fromDDL(f"{service.id_column} string, pickup_month date")
+    return Table(warehouse / f"fct_{service.name}_withdrawn", schema, "pickup_month")
 
 
 def absorb_batch(
@@ -55,13 +57,15 @@ def absorb_batch(
     keyed = as_fact(keyed_trips({service: records}, as_of), service, "copies")
     keyed, months = checkpoint_and_measure(keyed, F.collect_set("pickup_month"))
     fact.recover()
-    already_stored = checkpoint(with_match(fact.read(months).select(trip_id, "pickup_month"), keyed, [trip_id]))
+    stored = fact.read(months, with_file=True).select(trip_id, "pickup_month", FILE_COLUMN)
+    already_stored = checkpoint(with_match(stored, keyed, [trip_id]))
 
     # Settled once and before the fact changes, or a repeated batch would take its own rows for earlier copies.
-    if not withdrawn.has_whole_partition(batch_id):
+    if withdrawn.folder.read_note(_SETTLED_NOTE) != batch_id:
         within_batch = keyed.where("copies > 1").select(trip_id, "pickup_month")
-        withdrawn.write_partition(within_batch.union(already_stored).hint("rebalance"), batch_id)
+        withdrawn.append(within_batch.union(already_stored.drop(FILE_COLUMN)))
+        withdrawn.folder.write_note(_SETTLED_NOTE, batch_id)
 
-    repeated = withdrawn.read().where(F.col("pickup_month").isin(months)).selectExpr(trip_id, "true AS is_repeated")
+    repeated = withdrawn.read(months).selectExpr(trip_id, "true AS is_repeated")
     marked = keyed.join(repeated.distinct(), trip_id, "left")
     upsert(fact, marked, [trip_id], among=already_stored, delete_if="is_repeated IS NOT NULL")

@@ -1,19 +1,18 @@
 """Reading files as they arrive in a folder, and working off what is there."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from meterhouse.operators.lineage import temporary_checkpoints
+from meterhouse.session import session_with
 from meterhouse.sources.folders import Folder
 from meterhouse.sources.inputs import input_schema
 
-# A cluster that grows on demand may have hardly any cores when a stream first starts.
-MIN_STATE_PARTITIONS = 16
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_changing_settings = threading.Lock()
+def with_state_partitions(inbox: Folder, state_partitions: int) -> Folder:
+    """The same inbox, for streams that keep their state in so many partitions. A stream's first start fixes that."""
+    return Folder(session_with(inbox.spark, {"spark.sql.shuffle.partitions": str(state_partitions)}), inbox.path)
 
 
 def read_arrivals(inbox: Folder, table: str) -> DataFrame:
@@ -25,36 +24,22 @@ def read_arrivals(inbox: Folder, table: str) -> DataFrame:
     return reader.parquet(arrivals.path, recursiveFileLookup=True)
 
 
-def drain(
-    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], progress: Folder, has_state: bool = False
-) -> None:
+def drain(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], progress: Folder) -> None:
     """Hand the new or changed rows of a stream to `on_batch` until no new files are left.
 
     `progress` remembers the files that were read and any running totals. A batch that didn't finish is
     handed over again at the next start, with the same rows and number, so `on_batch` must be repeatable.
+    What it checkpoints is released after each batch.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(availableNow=True)
-    with _state_partition_per_core(stream.sparkSession) if has_state else nullcontext():
-        query = writer.option("checkpointLocation", progress.path).start()
-    query.awaitTermination()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with temporary_checkpoints(stream.sparkSession):
+            on_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
+    writer.option("checkpointLocation", progress.path).start().awaitTermination()
 
 
 def progress_folder(warehouse: Folder, stream_name: str) -> Folder:
     """Where a stream that writes into the warehouse keeps its progress."""
     return warehouse / "stream_progress" / stream_name
-
-
-@contextmanager
-def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Lower the shuffle partitions to the number of cores while a starting stream copies the session's settings.
-
-    Every batch writes files for every partition of the state, and adaptive execution can't merge those.
-    """
-    with _changing_settings:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        cores = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), cores))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -22,6 +22,7 @@ from meterhouse.sources.folders import Folder, output_folder
 from meterhouse.sources.inputs import read_input
 from meterhouse.sources.replay import Replay
 from meterhouse.streaming import facts, totals
+from meterhouse.streaming.inbox import with_state_partitions
 from meterhouse.streaming.staging import StagingArea
 
 
@@ -56,7 +57,12 @@ def stream_fct_yellow_late_safe(
 
 
 def stream_borough_hourly(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF, replay: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    replay: bool = True,
+    state_partitions: int = totals.STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep hourly trips and revenue per service and pickup borough current as both services' files arrive.
 
@@ -65,17 +71,22 @@ def stream_borough_hourly(
     warehouse = output_folder(spark, out_dir)
     zone_boroughs = as_lookup(DerivedStar(spark, data_dir, as_of).zone_boroughs())
     for inbox in _deliveries(data_dir, [service.raw_table for service in SERVICES], warehouse, replay):
-        totals.update_borough_hourly(inbox, warehouse, zone_boroughs, as_of)
+        totals.update_borough_hourly(with_state_partitions(inbox, state_partitions), warehouse, zone_boroughs, as_of)
     return totals.borough_hourly_table(warehouse).read().drop("year")
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF, replay: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    replay: bool = True,
+    state_partitions: int = totals.STATE_PARTITIONS,
 ) -> DataFrame:
     """Watch arriving yellow records, and raise an alert for each file and vendor with too many invalid ones."""
     warehouse = output_folder(spark, out_dir)
     for inbox in _deliveries(data_dir, [YELLOW.raw_table], warehouse, replay):
-        totals.update_quality(inbox, warehouse, YELLOW, as_of)
+        totals.update_quality(with_state_partitions(inbox, state_partitions), warehouse, YELLOW, as_of)
     return totals.quality_table(warehouse, YELLOW).read().drop("year")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from meterhouse.operators.frames import union_all
 from meterhouse.operators.lineage import checkpoint
-from meterhouse.plans.landing.staging import examine, is_from, record_fields, without_staged_payloads
+from meterhouse.plans.landing.staging import examine, is_from, staged_schema, without_staged_payloads
 from meterhouse.services import SERVICES, Service
 from meterhouse.session import run_concurrently
 from meterhouse.sources.folders import Folder
@@ -28,8 +28,7 @@ class StagingArea:
     warehouse: Folder
 
     def staged(self, service: Service) -> Table:
-        fields = ", ".join(f"{field.column} {field.kind}" for field in record_fields(service))
-        return self._table(f"staged_{service.name}", f"record_id bigint, source_file string, {fields}")
+        return self._table(f"staged_{service.name}", f"record_id bigint, source_file string, {staged_schema(service)}")
 
     def quarantine(self) -> Table:
         return self._table("unstaged", f"{input_schema('landed_records')}, reason string, bad_keys array<string>")

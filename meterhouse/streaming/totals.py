@@ -22,6 +22,9 @@ from meterhouse.sources.folders import Folder
 from meterhouse.sources.table import Table
 from meterhouse.streaming.inbox import drain, progress_folder, read_arrivals
 
+# Enough for some million groups. Every batch writes files for each partition of the state, however small it is.
+STATE_PARTITIONS = 16
+
 # An alert is raised when more than one record in this many is invalid.
 ALERT_ONE_IN = 5
 
@@ -70,4 +73,4 @@ def update_quality(inbox: Folder, warehouse: Folder, service: Service, as_of: da
 
 
 def _keep_stored(totals: DataFrame, key: Sequence[str], table: Table, progress: Folder) -> None:
-    drain(totals, lambda changed, _: upsert(table, changed, key), progress, has_state=True)
+    drain(totals, lambda changed, _: upsert(table, changed, key), progress)

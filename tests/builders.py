@@ -20,6 +20,7 @@ NOON = datetime(2024, 6, 3, 12)
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),

@@ -2,13 +2,13 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from meterhouse.expected import expected_sql
 from meterhouse.services import Service
-from meterhouse.sources.inputs import INPUT_COLUMNS, input_path
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -21,8 +21,8 @@ _SPARK_TYPES = {
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """A query's result over the input tables of a data folder."""
     connection = duckdb.connect()
-    for name in INPUT_COLUMNS:
-        connection.read_parquet(input_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection.sql(sql)
 
 

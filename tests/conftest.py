@@ -6,10 +6,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from meterhouse.session import SMALL_DATA_SETTINGS, start_session
+from meterhouse.session import start_session
 from meterhouse.sources.folders import Folder
 from tests.builders import write_tables
 from tests.odd_rows import ODD_ROWS
+from tests.settings import SMALL_DATA_SETTINGS
 
 # Tuned for many short jobs, in which hardly any code runs long enough to repay the optimising compiler.
 JVM_OPTIONS = (
@@ -46,6 +47,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest) -> str:
     """A folder with all input tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{request.config.getoption('--data-set')}"
 
 

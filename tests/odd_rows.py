@@ -56,6 +56,10 @@ def _odd_payloads() -> list[str | None]:
         json.dumps({"pickup_datetime": 1700000000000000, "PULocationID": "7", "nested": {"fare_amount": "n/a"}}),
         json.dumps({"": 1, " spaced ": None, "größe": "ß"}),
         *(None, "", " ", "null", "7", '"text"', "[{}]", "{}", " {} ", "{} {}", "{},{}", '{"extra": 1', "{'extra': 1}"),
+        '{"fare_amount":1}],"x":[2',
+        '{"fare_amount":1}],"closed":true}',
+        '],"items":[{"fare_amount":1}',
+        ' {"fare_amount": 1, "legs": [{"note": "}]"}]} \n',
     ]
 
 

@@ -1,11 +1,12 @@
 """The command line."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from meterhouse.cli import ALERT_STATUS, all_jobs, build_parser, main
 from meterhouse.services import GREEN, YELLOW
+from meterhouse.settings import AS_OF
 from tests.builders import trip, write_tables
 
 
@@ -33,6 +34,12 @@ def test_a_wrong_command_line_is_refused(line):
         main(line.split())
 
 
+def test_the_command_line_takes_the_clock_for_now_but_the_function_does_not(spark, tmp_path):
+    data_dir = write_tables(tmp_path, yellow_trips=[trip(YELLOW, AS_OF + timedelta(days=1))])
+    assert main(["trips_all_services", data_dir, "--fail-if", "true"]) == ALERT_STATUS
+    assert all_jobs()["trips_all_services"](spark, data_dir).isEmpty()
+
+
 def test_a_result_is_shown_or_saved(small_data_dir, tmp_path, capsys):
     assert main(["report_kpis", small_data_dir]) == 0
     assert "|yellow |1    |10.0" in capsys.readouterr().out

@@ -1,14 +1,16 @@
 """Incremental loads, and the repair of what they skip."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
+from meterhouse.operators.merge import upsert_changes
 from meterhouse.plans.warehouse import incremental, jobs
 from meterhouse.plans.warehouse.facts import fact_rows, fact_table
 from meterhouse.services import YELLOW
 from meterhouse.settings import AS_OF
-from meterhouse.sources.table import Table
+from meterhouse.sources.table import FILE_COLUMN, Table
 from tests.builders import input_frame, stopped_at, trip, write_tables
 from tests.compare import rows_of, values_of
 
@@ -64,3 +66,18 @@ def test_a_corrected_toll_replaces_a_trip_and_a_corrected_tip_adds_one(spark, fo
     expected = [(JANUARY.date(), 1, 1, 16, 6), (FEBRUARY.date(), 1, 2, 22, 0), (MARCH.date(), 1, 1, 10, 0)]
     for _ in range(2):
         assert rows_of(jobs.summary_incremental_refresh(spark, data_dir, folder.path)) == expected
+
+
+def test_a_month_is_cut_into_ranges_of_days_and_a_corrected_toll_rewrites_one(spark, fact, request):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    request.addfinalizer(partial(spark.conf.unset, setting))
+    spark.conf.set(setting, False)
+    hours = [datetime(2024, 1, 1) + timedelta(hours=hour) for hour in range(31 * 24)]
+    fact.overwrite(fact_rows(records(spark, *hours), YELLOW, AS_OF))
+    days = fact.read(with_file=True).select(FILE_COLUMN, "dateid").distinct()
+    before = set(fact.files("2024-01-01"))
+    assert len(before) >= 4 and days.count() < 31 + len(before)
+
+    upsert_changes(fact, fact_rows(records(spark, JANUARY, tolls_amount=6.0), YELLOW, AS_OF), [YELLOW.id_column])
+    assert len(before - set(fact.files("2024-01-01"))) == 1
+    assert rows_of(fact.read(), "pickup_datetime", "tolls_amount") == [(hour, 6 * (hour == JANUARY)) for hour in hours]

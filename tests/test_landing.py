@@ -38,6 +38,7 @@ def test_whole_numbers_are_rounded_and_other_values_refused(spark):
 
 def test_anything_but_one_whole_object_is_set_aside(spark):
     broken = [None, "", "[]", "[{}]", "null", "1", '{"extra": 1', '{"extra": 1} x', "{},{}", '{"extra": NaN}']
+    broken += ['{"extra": 1}],"x":[2', '{"extra": 1}],"closed":true}', '],"items":[{"extra": 1}']
     assert {(row.reason, *row.bad_keys) for row in examined(spark, broken)} == {("not_an_object",)}
 
 
@@ -51,7 +52,7 @@ def test_each_file_is_loaded_once_even_after_a_stop(spark, folder, tmp_path):
     downloads, table = tmp_path / "my downloads", raw_load.raw_table(folder, YELLOW)
 
     def load():
-        return raw_load.load_new_files(Folder(spark, str(downloads)), YELLOW.file_pattern, table)
+        return raw_load.load_new_files(Folder(spark, str(downloads)), YELLOW, table)
 
     publish(downloads, MAY)
     (downloads / "yellow_notes.txt").write_text("not a monthly file")
@@ -88,6 +89,15 @@ def test_ingesting_a_month_again_replaces_only_that_month(spark, folder):
     assert values_of(ingest.ingested_table(folder, YELLOW).read(), "file_month") == [MAY.date(), JUNE.date()]
 
 
+def test_a_month_that_has_left_the_input_is_emptied_and_its_neighbours_stay(spark, folder):
+    april, table = datetime(2024, 4, 1), ingest.ingested_table(folder, YELLOW)
+    raw = input_frame(spark, YELLOW.raw_table, [trip(YELLOW, time) for time in (april, MAY, JUNE)])
+    ingest.ingest_months(raw, folder, YELLOW, april.date(), JUNE.date())
+    again = ingest.ingest_months(raw.where("source_file NOT LIKE '%-05%'"), folder, YELLOW, MAY.date(), JUNE.date())
+    assert rows_of(again, "file_month", "row_count", "status") == [(MAY.date(), 0, "missing"), (JUNE.date(), 1, "ok")]
+    assert values_of(table.read(), "file_month") == [april.date(), JUNE.date()]
+
+
 def test_input_that_breaks_the_declared_schema_is_refused(spark):
     raw = input_frame(spark, YELLOW.raw_table, []).drop("extra")
     with pytest.raises(ingest.SchemaMismatch, match="vendorid is string but should be int; extra is missing"):

@@ -55,7 +55,8 @@ def test_generated_methods_stay_small_enough_to_be_compiled(spark, data_dir, pla
 
 def test_staging_reads_single_fields_and_never_whole_variants(spark, folder, plan_of):
     table = raw_table(folder, GREEN)
-    table.write_partition(spark.sql("SELECT 'file' AS source_file, parse_json('{}') AS record"), 1)
+    row = spark.sql("SELECT 'file', 'path', parse_json('{}'), array('key'), 1").toDF(*table.schema.names)
+    table.write_partition(row, 1)
     fact = fact_rows(stage_loaded(table.read(), GREEN, accept_lower_case=True), GREEN, AS_OF)
     (schema,) = re.findall("ReadSchema: .*", plan_of(fact))
     assert "double" in schema and "variant" not in schema

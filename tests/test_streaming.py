@@ -5,10 +5,13 @@ from datetime import datetime
 from functools import partial
 from itertools import count
 from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
 from meterhouse.services import GREEN, YELLOW
+from meterhouse.sources.folders import checkpoint_root
 from meterhouse.streaming import facts, inbox, jobs, staging, totals
 from tests.builders import NOON, arrow_table, trip, write_file, write_tables
 from tests.compare import rows_of, values_of
@@ -98,15 +101,31 @@ def test_an_alert_is_lifted_when_the_rest_of_the_file_is_sound(feed):
     assert rows_of(counts, "records", "invalid", "alert") == [(5, 1, False)]
 
 
-def test_state_is_not_spread_over_all_shuffle_partitions(spark, feed, request):
-    setting = "spark.sql.shuffle.partitions"
-    request.addfinalizer(partial(spark.conf.set, setting, spark.conf.get(setting)))
-    spark.conf.set(setting, 1000)
+def test_state_has_the_partitions_asked_for_and_the_session_is_left_alone(spark, feed):
     feed.drop(YELLOW.raw_table, trip(YELLOW))
-    feed.run(jobs.stream_quality_monitor)
-    partitions = list(Path(feed.out_dir).glob("stream_progress/*/state/0/[0-9]*"))
-    assert len(partitions) == max(spark.sparkContext.defaultParallelism, inbox.MIN_STATE_PARTITIONS)
-    assert spark.conf.get(setting) == "1000"
+    with mock.patch.object(spark.conf, "set", side_effect=AssertionError):
+        feed.run(partial(jobs.stream_quality_monitor, state_partitions=3))
+    assert len(list(Path(feed.out_dir).glob("stream_progress/*/state/0/[0-9]*"))) == 3
+
+
+@pytest.mark.parametrize("job", [jobs.stream_fct_yellow_late_safe, jobs.stream_stage_records])
+def test_a_batch_leaves_no_checkpoint_behind(spark, feed, job):
+    feed.drop(YELLOW.raw_table, trip(YELLOW))
+    feed.drop("landed_records", (1, "yellow_tripdata_2024-06.parquet", NOON, "{}"))
+    scratch = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(scratch.rglob("*"))
+    feed.run(job)
+    assert set(scratch.rglob("*")) <= before
+
+
+def test_a_batch_opens_the_withdrawn_ids_of_its_own_months_only(feed):
+    feed.drop(YELLOW.raw_table, *[trip(YELLOW, LONG_AGO)] * 2)
+    feed.run(jobs.stream_fct_yellow_late_safe)
+    (earlier,) = Path(feed.out_dir).glob("fct_yellow_withdrawn/*/*.parquet")
+    # Spoiled on purpose, so that opening it would fail.
+    earlier.write_bytes(b"not to be read")
+    feed.drop(YELLOW.raw_table, trip(YELLOW))
+    assert values_of(feed.run(jobs.stream_fct_yellow_late_safe), "pickup_datetime") == [NOON]
 
 
 def test_each_record_is_staged_quarantined_or_ignored_exactly_once(feed):

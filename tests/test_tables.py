@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from meterhouse.operators.merge import insert_missing, upsert, upsert_changes
@@ -65,11 +66,12 @@ def test_upsert_can_empty_a_partition(spark, table):
     "stop",
     [
         (Folder, "write_note"),
-        (Table, "overwrite_partitions"),
+        (Folder, "move_to"),
+        (Folder, "move_to", lambda _, target: "part=4" in target.path),
+        (Folder, "move_to", lambda _, target: "/_replaced/" in target.path),
         (Folder, "write_note", lambda _, __, content: content is None),
-        (Table, "append"),
     ],
-    ids=["rows set aside", "rewrite noted", "partitions replaced", "before new rows"],
+    ids=["rows set aside", "rewrite noted", "before new rows", "all moved in", "old files moved out"],
 )
 @pytest.mark.parametrize("merge", [upsert, upsert_changes])
 def test_a_stopped_merge_can_be_repeated(spark, table, stop, merge):
@@ -80,15 +82,21 @@ def test_a_stopped_merge_can_be_repeated(spark, table, stop, merge):
     assert rows_of(table.read()) == MERGED
 
 
-def test_rows_survive_a_stop_between_clearing_and_refilling_their_partition(spark, table):
-    batch = frame(spark, COLUMNS, BATCH)
-    with stopped_at(Table, "overwrite_partitions"):
-        upsert(table, batch, KEY)
-    table.write_partition(batch.limit(0), 1)
-    upsert(table, batch, KEY)
+def test_a_merge_that_stopped_among_its_moves_is_finished_by_any_later_one(spark, table):
+    with stopped_at(Folder, "move_to", lambda _, target: "part=2" in target.path):
+        upsert(table, frame(spark, COLUMNS, BATCH), KEY)
+    upsert(table, frame(spark, COLUMNS, []), KEY)
     assert rows_of(table.read()) == MERGED
 
 
+def test_a_merge_writes_once_and_keeps_the_file_that_it_replaces(spark, table):
+    (replaced,) = files_of(table, 1)
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        upsert(table, frame(spark, COLUMNS, BATCH), KEY)
+    assert write.call_count == 1
+    assert Path(table.folder.path, "_replaced", "part=1", replaced.name).exists() and not replaced.exists()
+
+
 def test_insert_missing_changes_no_stored_row(spark, table):
     before, batch = files_of(table, 1, 2, 3), frame(spark, COLUMNS, BATCH)
     assert rows_of(insert_missing(table, batch, KEY)) == BATCH[1:]
