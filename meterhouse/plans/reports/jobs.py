@@ -11,7 +11,7 @@ from meterhouse.plans.warehouse.star import open_star
 from meterhouse.services import GREEN, YELLOW
 from meterhouse.settings import AS_OF
 from meterhouse.sources.folders import output_folder
-from meterhouse.sources.inputs import read_input
+from meterhouse.sources.inputs import read_input, read_optional_input
 from meterhouse.sources.table import store
 
 
@@ -208,10 +208,13 @@ def report_zone_profitability(
     cost_per_hour: float = CostModel.per_hour,
     card_fee_rate: float = CostModel.card_fee_rate,
 ) -> DataFrame:
-    """Break costs and profit down per pickup zone and trip, for yellow against green taxis."""
-    star = open_star(spark, data_dir, as_of)
-    costs = CostModel(cost_per_mile, cost_per_hour, card_fee_rate)
-    return profitability.zone_profitability(star.trips(), star.zones(), costs)
+    """Break costs and profit down per pickup zone and trip, for yellow against green taxis.
+
+    Rates come from the folder's `operating_costs`, if it has that table. The given ones fill its gaps.
+    """
+    star, assumed = open_star(spark, data_dir, as_of), CostModel(cost_per_mile, cost_per_hour, card_fee_rate)
+    costs = read_optional_input(spark, data_dir, "operating_costs")
+    return profitability.zone_profitability(star.trips(), star.zones(), costs, assumed)
 
 
 def report_for_hire_share(spark: SparkSession, data_dir: str) -> DataFrame:

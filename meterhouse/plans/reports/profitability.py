@@ -1,18 +1,20 @@
 """What it costs to drive the trips of each zone, and what is left of their revenue."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.plans.reports.measures import summarise
+from meterhouse.plans.reports.measures import PICKUP_YEAR, summarise
 from meterhouse.plans.warehouse.codes import CARD_PAYMENT
 from meterhouse.plans.warehouse.places import with_zone
 
+_RATES = ("cost_per_mile", "cost_per_hour", "card_fee_rate")
+
 
 @dataclass(frozen=True)
 class CostModel:
-    """Operating costs in dollars. The records hold none, so the defaults are assumptions for a fleet to replace.
+    """Operating costs in dollars, as they are assumed for a service and year for which none are recorded.
 
     Attributes:
         per_mile: Fuel, maintenance and wear.
@@ -25,22 +27,37 @@ class CostModel:
     card_fee_rate: float = 0.03
 
 
-def zone_profitability(trips: DataFrame, zones: DataFrame, costs: CostModel) -> DataFrame:
+def zone_profitability(trips: DataFrame, zones: DataFrame, costs: DataFrame, assumed: CostModel) -> DataFrame:
     """Revenue, each kind of cost and profit per service and pickup zone, in total, per trip and per hour.
 
     `levies` are the taxes and surcharges that are collected only to be passed on: all of the total other
     than fare, extra, tip and tolls. `edge_per_trip` is how much more a trip earns than one of the other
     service from the same zone, and is null where that has none.
+
+    An entry of `costs` holds from its year on. Each rate of a trip is that of the latest year that states it, and
+    there of the latest entry. Case and outer spaces of an entry's service don't matter.
     """
     own_charges = " + ".join(f"coalesce({name}, 0)" for name in ("fare_amount", "extra", "tip_amount", "tolls_amount"))
+    yearly = summarise(
+        trips,
+        ["service", "pulocationid", PICKUP_YEAR],
+        "trips",
+        "revenue",
+        hours="sum(trip_hours)",
+        miles="sum(trip_distance)",
+        levies=f"sum(total_amount - ({own_charges}))",
+        tolls="coalesce(sum(tolls_amount), 0)",
+        by_card=f"sum(IF(payment_type_id = {CARD_PAYMENT}, total_amount, 0))",
+    )
     outgoings = {
-        "levies": f"sum(total_amount - ({own_charges}))",
-        "tolls": "coalesce(sum(tolls_amount), 0)",
-        "distance_cost": f"sum(trip_distance) * {costs.per_mile}",
-        "time_cost": f"sum(trip_hours) * {costs.per_hour}",
-        "card_fees": f"sum(IF(payment_type_id = {CARD_PAYMENT}, total_amount, 0)) * {costs.card_fee_rate}",
+        "levies": "sum(levies)",
+        "tolls": "sum(tolls)",
+        "distance_cost": "sum(miles * cost_per_mile)",
+        "time_cost": "sum(hours * cost_per_hour)",
+        "card_fees": "sum(by_card * card_fee_rate)",
     }
-    totals = summarise(trips, ["service", "pulocationid"], "trips", "revenue", hours="sum(trip_hours)", **outgoings)
+    sums = {name: f"sum({name})" for name in ("trips", "revenue", "hours")}
+    totals = summarise(_with_rates(yearly, costs, assumed), ["service", "pulocationid"], **sums, **outgoings)
     totals = totals.withColumn("profit", F.expr(f"revenue - ({' + '.join(outgoings)})"))
 
     zone = Window.partitionBy("pulocationid")
@@ -60,3 +77,16 @@ def zone_profitability(trips: DataFrame, zones: DataFrame, costs: CostModel) ->
         F.expr("try_divide(profit, revenue) AS margin"),
         (F.expr("profit / trips") - rival_per_trip).alias("edge_per_trip"),
     )
+
+
+def _with_rates(yearly: DataFrame, costs: DataFrame, assumed: CostModel) -> DataFrame:
+    """Add the rates in force. Each entry holds until the next one, so a row meets one at most."""
+    in_order = "OVER (PARTITION BY lower(trim(service)) ORDER BY cost_year, cost_id)"
+    periods = costs.where("cost_year IS NOT NULL").selectExpr(
+        "lower(trim(service)) AS costed_service",
+        "cost_year",
+        f"lead(cost_year) {in_order} AS next_year",
+        *[f"last({rate}, true) {in_order} AS {rate}" for rate in _RATES],
+    )
+    in_force = "service = costed_service AND pickup_year >= cost_year AND (pickup_year < next_year) IS NOT FALSE"
+    return yearly.join(periods, F.expr(in_force), "left").fillna(dict(zip(_RATES, astuple(assumed))))

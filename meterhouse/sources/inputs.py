@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.services import GREEN, SERVICES, YELLOW, Service
+from meterhouse.sources.folders import Folder
 
 INPUT_COLUMNS = {
     "yellow_trips": {"source_file": "string", **YELLOW.raw_fields},
@@ -37,6 +38,14 @@ INPUT_COLUMNS = {
     },
     "zone_csv_lines": {"line_no": "bigint", "line_text": "string"},
     "boroughs": {"borough_id": "bigint", "borough": "string", "lat": "double", "lon": "double"},
+    "operating_costs": {
+        "cost_id": "bigint",
+        "service": "string",
+        "cost_year": "int",
+        "cost_per_mile": "double",
+        "cost_per_hour": "double",
+        "card_fee_rate": "double",
+    },
 }
 
 
@@ -59,6 +68,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str, catalog_table: str
     return table.selectExpr(*INPUT_COLUMNS[name])
 
 
+def read_optional_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_input`, but a table that the folder lacks is empty."""
+    if Folder(spark, input_path(data_dir, name)).exists():
+        return read_input(spark, data_dir, name)
+    return spark.read.schema(input_schema(name)).parquet()
+
+
 def read_raw_trips(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
     """A service's raw trip records."""
     return read_input(spark, data_dir, service.raw_table)

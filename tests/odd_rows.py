@@ -84,5 +84,6 @@ ODD_ROWS = {
         (9000 + number, text)
         for number, text in enumerate(('"7","","a ""b""",\r', "9223372036854775808,a,b,c", '8,a"b,c,d', "9, a ,\\,#"))
     ],
+    "operating_costs": [(9001, " GREEN ", 2023, None, 31.5, None), (9002, "yellow", None, 9.0, 9.0, 0.9)],
     "landed_files": [("fhv_tripdata/odd.parquet", 1000, None, NOON), ("fhv_tripdata/Odd.parquet", 999, 999, NOON)],
 }
