@@ -14,7 +14,7 @@ from meterhouse.llm.corpus import id_and_text, one_row_per_id
 from meterhouse.llm.expressions import let
 from meterhouse.llm.words import WORD_PATTERN
 from meterhouse.operators.frames import computed_once
-from meterhouse.operators.lineage import stash
+from meterhouse.operators.lineage import as_lookup, stash
 
 
 def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = 2, min_lines: int = 2) -> DataFrame:
@@ -30,7 +30,7 @@ def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = 2, min_lines: i
     docs = one_row_per_id(id_and_text(docs))
     lines = F.split("text", "\n")
     chunks = stash(docs.select("doc_id", F.inline(let(lines, lambda all_: _chunks(all_, rolling_lines, min_lines)))))
-    repeated_hashes = chunks.groupBy("hash").count().where("count > 1")
+    repeated_hashes = as_lookup(chunks.groupBy("hash").count().where("count > 1").drop("count"))
     suspects = _by_document(chunks.join(repeated_hashes, "hash", "left_semi"), "suspects")
 
     # The texts are shuffled by id once, for reading the suspects' bytes and again for cutting them out.
