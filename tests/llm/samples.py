@@ -24,6 +24,12 @@ ODD_TEXTS = (
     "la " * 400,
 )
 
+# Names that the operators use for columns of their own.
+CLASHING_NAMES = (
+    *("row", "count", "key", "start", "hash", "bucket", "shard", "words", "lines", "digest"),
+    *("n_words", "failures", "kept", "component_id", "n_removed_lines", "contaminated", "length", "offset", "score"),
+)
+
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
     """Random words. With the default vocabulary, two such texts share no run of five."""
