@@ -5,32 +5,32 @@ drop out and the emptiest drain away, and as that sum is a bounded integer, the
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from itertools import combinations
 
 Bin = list[int]
+Bundle = tuple[int, ...]
 
 
 class _BySize:
     """Things by their size, with a bit per size that finds the next smaller or larger one at once."""
 
     def __init__(self) -> None:
-        self._things: dict[int, dict[int, None]] = defaultdict(dict)
+        self._things: dict[int, dict[Hashable, None]] = defaultdict(dict)
         self._sizes = 0
 
-    def add(self, size: int, thing: int) -> None:
+    def add(self, size: int, thing: Hashable) -> None:
         self._things[size][thing] = None
         self._sizes |= 1 << size
 
-    def remove(self, size: int, thing: int) -> None:
+    def remove(self, size: int, thing: Hashable) -> None:
         del self._things[size][thing]
-        self._note_if_gone(size)
+        if not self._things[size]:
+            self._sizes ^= 1 << size
 
-    def pop(self, size: int) -> int:
-        """Take out the thing of this size that was added last."""
-        thing, _ = self._things[size].popitem()
-        self._note_if_gone(size)
-        return thing
+    def latest(self, size: int) -> Hashable:
+        """The thing of this size that was added last."""
+        return next(reversed(self._things[size]))
 
     def largest_up_to(self, limit: int) -> int:
         """The largest size that is at most `limit`, or -1."""
@@ -41,10 +41,6 @@ class _BySize:
         larger = self._sizes >> limit
         return limit + (larger & -larger).bit_length() - 1 if larger else None
 
-    def _note_if_gone(self, size: int) -> None:
-        if not self._things[size]:
-            self._sizes ^= 1 << size
-
 
 def best_fit(sizes: Sequence[int], capacity: int) -> list[Bin]:
     """Bins of piece numbers: each piece, largest first, goes where it leaves the least room."""
@@ -56,74 +52,75 @@ def best_fit(sizes: Sequence[int], capacity: int) -> list[Bin]:
             room, number = capacity, len(bins)
             bins.append([])
         else:
-            number = by_room.pop(room)
+            number = by_room.latest(room)
+            by_room.remove(room, number)
         bins[number].append(piece)
         by_room.add(room - sizes[piece], number)
     return bins
 
 
 def improve_by_swaps(bins: Sequence[Bin], sizes: Sequence[int], capacity: int) -> list[Bin]:
-    """Move pieces, and swap one or two for one, until no bin can grow at the cost of an emptier one. Fullest first."""
-
-    def fill(pieces: Bin) -> int:
-        return sum(sizes[piece] for piece in pieces)
-
+    """Move or swap up to two pieces a side, until no bin can grow at the cost of an emptier one. Fullest first."""
     full, underfull, changed = [], [list(pieces) for pieces in bins], True
     while changed:
-        full += [pieces for pieces in underfull if fill(pieces) == capacity]
-        underfull = sorted((pieces for pieces in underfull if 0 < fill(pieces) < capacity), key=fill, reverse=True)
+        full += [pieces for pieces in underfull if _total(pieces, sizes) == capacity]
+        underfull = [pieces for pieces in underfull if 0 < _total(pieces, sizes) < capacity]
+        underfull.sort(key=lambda pieces: -_total(pieces, sizes))
         changed = _sweep(underfull, sizes, capacity)
     return full + underfull
 
 
 def _sweep(bins: list[Bin], sizes: Sequence[int], capacity: int) -> bool:
     """Let each bin, fullest first, make its best swaps with those after it. Tells whether any was made."""
-    holders = {piece: pieces for pieces in reversed(bins) for piece in pieces}
     on_offer, changed = _BySize(), False
-    for piece in holders:
-        on_offer.add(sizes[piece], piece)
-
-    for taker in bins:
-        for piece in taker:
-            on_offer.remove(sizes[piece], piece)
-        room = capacity - sum(sizes[piece] for piece in taker)
-        while room and taker and (swap := _best_swap(taker, room, sizes, on_offer)):
+
+    def offer(number: int) -> None:
+        for bundle in _bundles(bins[number], sizes):
+            on_offer.add(_total(bundle, sizes), (number, bundle))
+
+    def withdraw(number: int) -> None:
+        for bundle in _bundles(bins[number], sizes):
+            on_offer.remove(_total(bundle, sizes), (number, bundle))
+
+    for giver in reversed(range(len(bins))):
+        offer(giver)
+    for taker in range(len(bins)):
+        withdraw(taker)
+        while swap := _best_swap(bins[taker], sizes, capacity, on_offer):
             gain, size, given = swap
-            taken = on_offer.pop(size)
-            giver = holders[taken]
-            if sum(sizes[piece] for piece in giver) - gain >= capacity - room:
+            giver, taken = on_offer.latest(size)
+            if _total(bins[giver], sizes) - gain >= _total(bins[taker], sizes):
                 # This bin has given so much away that it is now the emptier one. The next sweep puts it further back.
-                on_offer.add(size, taken)
                 break
-            giver.remove(taken)
-            taker.append(taken)
-            for piece in given:
-                taker.remove(piece)
-                giver.append(piece)
-                holders[piece] = giver
-                on_offer.add(sizes[piece], piece)
-            room, changed = room - gain, True
+            withdraw(giver)
+            bins[giver] = [*(piece for piece in bins[giver] if piece not in taken), *given]
+            bins[taker] = [*(piece for piece in bins[taker] if piece not in given), *taken]
+            offer(giver)
+            changed = True
     return changed
 
 
-def _best_swap(taker: Bin, room: int, sizes: Sequence[int], on_offer: _BySize) -> tuple[int, int, tuple] | None:
-    """The greatest gain, the size to take for it, and the pieces to give."""
-    best = None
-    for given in _offers(taker, sizes):
-        given_size = sum(sizes[piece] for piece in given)
-        size = on_offer.largest_up_to(given_size + room)
-        if size - given_size > (best[0] if best else 0):
-            best = (size - given_size, size, given)
-            if best[0] == room:
-                break
+def _best_swap(taker: Bin, sizes: Sequence[int], capacity: int, on_offer: _BySize) -> tuple[int, int, Bundle] | None:
+    """The greatest gain, the size to take for it, and the pieces to give, if any."""
+    best, room = None, capacity - _total(taker, sizes)
+    for given in [*_bundles(taker, sizes), ()] if room else []:
+        size = on_offer.largest_up_to(_total(given, sizes) + room)
+        gain = size - _total(given, sizes)
+        if gain > (best[0] if best else 0):
+            best = (gain, size, given)
+        if gain == room:
+            break
     return best
 
 
-def _offers(pieces: Bin, sizes: Sequence[int]) -> Iterator[tuple[int, ...]]:
-    """Two pieces, one, or none. Giving small pieces comes first, since they fill other gaps most easily."""
+def _bundles(pieces: Bin, sizes: Sequence[int]) -> list[Bundle]:
+    """The pairs and single pieces of a bin. More than two pieces of one size would only repeat them."""
     alike: dict[int, Bin] = defaultdict(list)
     for piece in pieces:
         alike[sizes[piece]].append(piece)
     different = [piece for same in alike.values() for piece in same[:2]]
-    for count in (2, 1, 0):
-        yield from combinations(different, count)
+    return [*combinations(different, 2), *combinations(different, 1)]
+
+
+def _total(pieces: Iterable[int], sizes: Sequence[int]) -> int:
+    return sum(map(sizes.__getitem__, pieces))
