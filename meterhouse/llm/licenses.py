@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +50,14 @@ class _Chain(NamedTuple):
     covered: int
 
 
+class _Notice(NamedTuple):
+    label: str
+    start: int
+    end: int
+    coverage: float
+    covered: int
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = LICENSE_TEMPLATES,
@@ -75,8 +84,10 @@ class _Scanner:
         sequences = [part.tolist() for part in np.split(words.encoded.indices.to_numpy(), words.bounds[1:-1])]
         self._vocabulary, self._chaining = words.encoded.dictionary, chaining
         self._automaton = SuffixAutomaton(sequences)
-        self._templates = [(label, len(tokens)) for (label, _), tokens in zip(templates, sequences)]
         self._names = list(zip(names.values(), sequences[len(templates) :]))
+        labelled = [(label, tokens) for (label, _), tokens in zip(templates, sequences)]
+        self._short = [template for template in labelled if len(template[1]) < chaining.exact_below]
+        self._long = {number: template for number, template in enumerate(labelled) if template not in self._short}
 
     def scan(self, block: pa.RecordBatch) -> Columns:
         words = split_words(block["text"], UNPUNCTUATED)
@@ -85,21 +96,29 @@ class _Scanner:
         rows, ends = words.rows[known], words.positions[known] + 1
         states, lengths = self._statistics(tokens[known], (np.diff(known, prepend=-1) > 1) | (ends == 1))
 
-        mentions, matches = [[] for _ in range(len(block))], [[] for _ in range(len(block))]
-        for label, name in self._names:
-            for at in np.flatnonzero(self._automaton.ends_with(name, states, lengths)):
-                mentions[rows[at]].append((label, int(ends[at]) - len(name)))
+        def occurrences(phrases: list[tuple[str, list[int]]]) -> Iterator[tuple[int, _Notice]]:
+            for label, phrase in phrases:
+                for at in self._automaton.endings(phrase, states, lengths):
+                    yield rows[at], _Notice(label, int(ends[at]) - len(phrase), int(ends[at]), 1.0, len(phrase))
+
+        mentions, found, matches = defaultdict(list), defaultdict(list), defaultdict(list)
+        for row, name in occurrences(self._names):
+            mentions[row].append((name.label, name.start))
+        for row, notice in occurrences(self._short):
+            found[row].append(notice)
         is_maximal = np.diff(lengths, append=0) != 1
         for at in np.flatnonzero(is_maximal & (lengths >= self._chaining.min_match)):
             matches[rows[at]].append((int(ends[at]), int(lengths[at]), states[at]))
+        for row, runs in matches.items():
+            found[row] += self._chained(runs)
 
-        notices = [self._notices(found) if found else [] for found in matches]
+        notices = [_best_of_overlapping(found[row]) for row in range(len(block))]
         return {
             "doc_id": block["doc_id"],
             "n_words": words.counts,
-            "mentions": [sorted(found, key=lambda mention: mention[1]) for found in mentions],
-            "notices": notices,
-            "score": [max((coverage for *_, coverage in found), default=0.0) for found in notices],
+            "mentions": [sorted(mentions[row], key=itemgetter(1)) for row in range(len(block))],
+            "notices": [[notice[:4] for notice in some] for some in notices],
+            "score": [max((notice.coverage for notice in some), default=0.0) for some in notices],
         }
 
     def _statistics(self, tokens: np.ndarray, follows_break: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,27 +128,26 @@ class _Scanner:
         of_words = np.arange(len(tokens)) + np.cumsum(follows_break)
         return states[of_words], lengths[of_words]
 
-    def _notices(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
+    def _chained(self, matches: list[tuple[int, int, int]]) -> Iterator[_Notice]:
         by_template = defaultdict(list)
         for end, length, state in matches:
             for template, template_end in self._automaton.places(state):
-                if template < len(self._templates):
+                if template in self._long:
                     by_template[template].append(_Chain(end - length, end, template_end, length))
-
-        found = []
         for template, runs in by_template.items():
-            label, size = self._templates[template]
-            is_short = size < self._chaining.exact_below
-            for chain in runs if is_short else _chains(runs, self._chaining.max_gap):
-                if chain.covered >= (size if is_short else self._chaining.min_coverage * size):
-                    found.append((-(chain.covered**2) / size, label, chain.start, chain.end, chain.covered / size))
-
-        notices, is_taken = [], np.zeros(matches[-1][0], bool)
-        for _, label, start, end, coverage in sorted(found):
-            if is_taken[start:end].mean() < 0.5:
-                notices.append((label, start, end, coverage))
-                is_taken[start:end] = True
-        return sorted(notices, key=lambda notice: notice[1])
+            label, tokens = self._long[template]
+            for chain in _chains(runs, self._chaining.max_gap):
+                if chain.covered >= self._chaining.min_coverage * len(tokens):
+                    yield _Notice(label, chain.start, chain.end, chain.covered / len(tokens), chain.covered)
+
+
+def _best_of_overlapping(notices: list[_Notice]) -> list[_Notice]:
+    kept, is_taken = [], np.zeros(max((notice.end for notice in notices), default=0), bool)
+    for notice in sorted(notices, key=lambda notice: (-notice.covered * notice.coverage, notice)):
+        if is_taken[notice.start : notice.end].mean() < 0.5:
+            kept.append(notice)
+            is_taken[notice.start : notice.end] = True
+    return sorted(kept, key=attrgetter("start"))
 
 
 def _chains(runs: list[_Chain], max_gap: int) -> Iterator[_Chain]:

@@ -40,11 +40,11 @@ class SuffixAutomaton:
         """Where the runs of a state occur: the number of each sequence, and the place after their last token."""
         return self._places[self._firsts[state] : self._firsts[state] + self._counts[state]]
 
-    def ends_with(self, run: Sequence[int], states: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Which matching statistics end with a known run: those long enough whose places are among the run's."""
-        own = self.matching_statistics(run)[0][-1]
-        firsts = self._firsts[states] - self._firsts[own]
-        return (lengths >= len(run)) & (firsts >= 0) & (firsts + self._counts[states] <= self._counts[own])
+    def endings(self, run: Sequence[int], states: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Where a known run ends in matching statistics: in those long enough whose places are among the run's."""
+        own, long_enough = self.matching_statistics(run)[0][-1], np.flatnonzero(lengths >= len(run))
+        firsts = self._firsts[states[long_enough]] - self._firsts[own]
+        return long_enough[(firsts >= 0) & (firsts + self._counts[states[long_enough]] <= self._counts[own])]
 
     def _append(self, last: int, token: int) -> int:
         new, state = self._add_state({}, 0, self._lengths[last] + 1), last

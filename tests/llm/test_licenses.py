@@ -63,6 +63,11 @@ def test_chains_bridge_edits_but_not_disorder_or_distance(spark):
     assert 0.8 < scanned[1].score < 1 and scanned[4].score == 0
 
 
+def test_a_short_template_is_found_within_a_run_of_a_longer_one(spark):
+    (row,) = scan_licenses(frame(spark, {1: "Licensed under the Apache License, Version 2.0 (the end)."})).collect()
+    assert list(map(tuple, row.notices)) == [("apache-2.0", 3, 8, 1.0)]
+
+
 def test_a_template_without_words_is_refused(spark):
     with pytest.raises(ValueError, match="a word each"):
         scan_licenses(frame(spark, {}), templates=[("empty", "...")])
