@@ -36,12 +36,12 @@ class SpanModel:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def find_personal_data(docs: DataFrame, model: SpanModel | None = None, min_probability: float = 0.7) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: SpanModel | None = None, min_probability: float = 0.5) -> DataFrame:
     """Per document: `doc_id` and its `spans`, each with `kind`, `start`, `end`, `is_base` and `probability`.
 
     Places are code points, and the end is exclusive. Spans are in the order of `KINDS`, then of their starts. Those
-    that pass a strict check are base spans; another is added if it is probable and lies in no other span. Without a
-    `model`, one is learned from these documents.
+    that pass a strict check are base spans; another is added if it is above `min_probability` and lies in no other
+    span. Without a `model`, one is learned from these documents.
 
     A null or empty text has no spans, and a long one is searched whole. Null and repeated ids are settled by
     `one_row_per_id`, other columns are ignored, and no rows give no rows.
@@ -49,7 +49,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, min_prob
     docs = one_row_per_id(id_and_text(docs))
     candidates = stash(voted_candidates(docs))
     accepted = candidates.withColumn("probability", (model or fit_span_model(candidates)).probability()).where(
-        F.col("is_base") | (F.col("probability") >= min_probability)
+        F.col("is_base") | (F.col("probability") > min_probability)
     )
     # From left to right and longest first, a span lies in an earlier one if that reaches as far.
     reach = """max(end) OVER (
@@ -83,7 +83,7 @@ def voted_candidates(docs: DataFrame) -> DataFrame:
 def fit_span_model(candidates: DataFrame) -> SpanModel:
     """Learn from all voted candidates.
 
-    They are counted by their pattern of votes and features. There can be some 14,000 patterns at most, however
+    They are counted by their pattern of votes and features. There can be some 16,000 patterns at most, however
     large the corpus, and only those are collected. A candidate on which nobody votes is taken as no personal data.
     """
     voters, names = list(labelers()), [*labelers(), *_features()]
