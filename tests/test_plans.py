@@ -38,11 +38,19 @@ def largest_method(plan):
     return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan)))
 
 
-def test_both_services_share_one_shuffle_before_which_copies_are_combined(spark, data_dir, plan_of):
-    plan = plan_of(open_star(spark, data_dir, AS_OF).trips())
+@pytest.mark.parametrize(
+    ("unused", "expected"),
+    [
+        (["store_and_fwd_flag"], ["HashAggregate", "Exchange", "HashAggregate"]),
+        ([], ["Sort", "SortAggregate", "Exchange", "Sort", "SortAggregate"]),
+    ],
+    ids=["numbers only", "with the text flag"],
+)
+def test_both_services_share_one_shuffle_before_which_copies_are_combined(spark, data_dir, plan_of, unused, expected):
+    plan = plan_of(open_star(spark, data_dir, AS_OF).trips().drop(*unused))
     steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
-    assert (steps.count("Scan"), steps.count("Exchange")) == (2, 1)
-    assert steps[steps.index("Exchange") - 1].endswith("Aggregate") and "Window" not in steps
+    row_by_row = ("ColumnarToRow", "Filter", "Project", "Generate")
+    assert [step for step in steps if step not in row_by_row] == ["Scan", "Scan", "Union", *expected]
     assert all(f"GreaterThanOrEqual({service.time_prefix}_pickup_datetime,2021-01-01" in plan for service in SERVICES)
 
 
