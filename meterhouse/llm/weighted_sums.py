@@ -1,12 +1,11 @@
 """Summing the weights of each document's keys, when the table of weights grows with the corpus.
 
-Words and the like are very unevenly used, so the join has two sides. The most used keys, up to a fixed number of
-bytes, are broadcast and joined where the text is read. All other keys are joined in a shuffle, which thus holds
-a small part of the occurrences and no hot key. Where the line falls changes no result.
+Words and the like are very unevenly used, so the join has two sides. The keys that have a set share of all uses, up
+to a fixed number of bytes, are broadcast and joined where the text is read. All other keys are joined in a shuffle,
+which thus holds a small part of the occurrences and no hot key. Where the line falls changes no result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +17,10 @@ from meterhouse.llm.corpus import Columns, map_blocks
 from meterhouse.llm.words import index_in
 from meterhouse.operators.lineage import MAX_BROADCAST_BYTES, size_in_bytes
 
+# A rarer key isn't worth a copy on every executor. As this is a share, about the same part of a corpus is shuffled
+# whatever its size.
+_MIN_COMMON_SHARE = 1e-7
+
 
 class Occurrences(NamedTuple):
     """The keys in a block of documents: document `rows[i]` has one `keys[codes[i]]`, and `keys` are distinct."""
@@ -54,11 +57,12 @@ def weighted_sums(
 
 
 def _is_common(table: DataFrame, max_bytes: int) -> Column:
-    """A test for the most used rows that together fit in `max_bytes`, from a histogram of at most 256 steps."""
+    """A test for the rows to broadcast. Their size is known from a histogram of at most 256 steps."""
     step = F.floor(4 * F.log2("uses"))
-    histogram = sorted(table.groupBy(step).agg(size_in_bytes(table.drop("uses"))).collect(), reverse=True)
-    totals = accumulate(size for _, size in histogram)
-    return step > next((level for (level, _), total in zip(histogram, totals) if total > max_bytes), -1)
+    histogram = table.groupBy(step).agg(size_in_bytes(table.drop("uses")), F.sum("uses")).collect()
+    levels, sizes, uses = np.array(sorted(histogram, reverse=True), np.int64).reshape(-1, 3).T
+    overflowing_level = int(levels[np.cumsum(sizes) > max_bytes].max(initial=-1))
+    return (step > overflowing_level) & (F.col("uses") >= _MIN_COMMON_SHARE * int(uses.sum()))
 
 
 def _join_common(
