@@ -45,7 +45,7 @@ def rebalancing_plan(trips: DataFrame, zones: DataFrame) -> DataFrame:
     balances = with_zone(_balances(flows), "zone", zones, listed_id="location_id", area="service_zone")
     balances = balances.selectExpr(*_PROBLEM, "zone", "surplus", f"{_OBSTACLE} AS obstacle")
 
-    # A driver can only be sent between listed zones, so an hour's lanes don't grow with the number of trips.
+    # A taxi can only be sent between listed zones, so an hour's lanes don't grow with the number of trips.
     movable = balances.where("obstacle IS NULL")
     spare = movable.where("surplus > 0").selectExpr(*_PROBLEM, "zone AS src", "surplus AS supply")
     short = movable.where("surplus < 0").selectExpr(*_PROBLEM, "zone AS dst", "-surplus AS demand")
