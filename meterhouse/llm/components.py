@@ -3,12 +3,10 @@
 Each step is an aggregation and a join, the number of edges never grows, and no task holds a whole component.
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.lineage import checkpoint_and_measure
+from meterhouse.operators.lineage import as_lookup, checkpoint_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,25 +15,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links have no direction, and may repeat or lead from an id to itself. Chains may be of any length.
     """
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    changes = None
-    for step in cycle((_small_star, _large_star)):
-        changes_before = changes
-        edges, changes = checkpoint_and_measure(step(edges), F.count_if("moved"))
-        if changes == changes_before == 0:
+    is_forest = False
+    while True:
+        # Once each node has a single edge, large stars keep it so, and small ones have nothing more to do.
+        if not is_forest:
+            edges, moved = checkpoint_and_measure(_small_star(edges), F.count_if("moved"))
+            is_forest = moved == 0
+        edges, moved = checkpoint_and_measure(_large_star(edges), F.count_if("moved"))
+        if is_forest and moved == 0:
             return edges.selectExpr("node AS doc_id", "parent AS component_id")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node one edge, to its least parent, and hang its other parents on that one."""
-    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
-    others = edges.join(least, "node").where("parent != least")
-    return least.selectExpr("node", "least AS parent", "false AS moved").union(
-        others.selectExpr("parent AS node", "least AS parent", "true AS moved")
-    )
+    several = edges.groupBy("node").agg(F.min("parent").alias("least"), F.count("*").alias("n")).where("n > 1")
+    moves = edges.join(as_lookup(several), "node", "left").withColumn("moved", F.expr("(parent > least) IS TRUE"))
+    return moves.selectExpr("IF(moved, parent, node) AS node", "coalesce(least, parent) AS parent", "moved").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge on to the least parent of its parent."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least")).withColumnRenamed("node", "parent")
-    moved = edges.join(least, "parent", "left")
+    moved = edges.join(as_lookup(least), "parent", "left")
     return moved.selectExpr("node", "coalesce(least, parent) AS parent", "least IS NOT NULL AS moved")

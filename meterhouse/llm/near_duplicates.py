@@ -13,14 +13,14 @@ from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.components import connected_components
 from meterhouse.llm.corpus import Columns, id_and_text, map_batches, map_blocks, one_row_per_id
 from meterhouse.llm.shingles import SIGNATURE_SCHEMA, Banding, ParitySketch, are_similar, shingle_set, signatures
-from meterhouse.operators.frames import top_per_group
-from meterhouse.operators.lineage import as_lookup, checkpoint, stash
+from meterhouse.operators.frames import union_all
+from meterhouse.operators.lineage import as_lookup, checkpoint, checkpoint_and_measure, stash
 
 _EFFORT_GROWTH = 8
 _ROWS_PER_BATCH = 10_000
@@ -60,89 +60,95 @@ def near_duplicate_groups(
     docs = one_row_per_id(id_and_text(docs))
     signed = stash(map_blocks(docs, lambda block: signatures(block, shingle_words, banding), SIGNATURE_SCHEMA))
 
-    worded = signed.where("n_shingles > 0")
-    firsts = worded.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    copies = checkpoint(worded.join(firsts, "digest").where("doc_id > original").select("doc_id", "original"))
-    members = stash(_bucket_members(worded.join(copies, "doc_id", "left_anti")))
+    same_sets = signed.where("n_shingles > 0").groupBy("digest")
+    firsts = same_sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    traced = signed.join(as_lookup(firsts), "digest", "left").withColumn("original", F.coalesce("first", "doc_id"))
+    members = stash(_bucket_members(traced.where("doc_id = original")))
 
     involved = as_lookup(members.select("doc_id").distinct())
     texts = stash(docs.join(involved, "doc_id", "left_semi").select("doc_id", F.col("text").cast("binary")))
     sketches = signed.select("doc_id", "n_shingles", "parities").join(involved, "doc_id", "left_semi")
-    components = _link(members, sketches, texts, min_percent, shingle_words, tile_size)
-    return (
-        signed.join(copies, "doc_id", "left")
-        .selectExpr("doc_id", "n_shingles", "coalesce(original, doc_id) AS original")
-        .join(components.withColumnRenamed("doc_id", "original"), "original", "left")
-        .selectExpr("doc_id", "n_shingles", "coalesce(component_id, original) AS component_id")
-    )
+    components = _link(members, as_lookup(sketches), texts, min_percent, shingle_words, tile_size)
+    grouped = traced.join(components.withColumnRenamed("doc_id", "original"), "original", "left")
+    return grouped.selectExpr("doc_id", "n_shingles", "coalesce(component_id, original) AS component_id")
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
-    """The `doc_id`s in each `bucket` of two or more.
+    """The members of each bucket of two or more, as `_in_mixed_buckets` would give them before any link is known.
 
     A half key that no other document has is in no such bucket, so it is left out before pairs are formed. Close
-    copies meet in most tables, so buckets are renamed by a hash of their members, and equal ones become one.
+    copies meet in most tables, so of the buckets whose members have the same hash, one stands for all.
     """
     halves = signed.select(F.explode("half_keys").alias("half_key"), "doc_id")
-    shared = halves.join(halves.groupBy("half_key").count().where("count > 1"), "half_key", "left_semi")
+    repeated = as_lookup(halves.groupBy("half_key").count().where("count > 1").drop("count"))
+    shared = halves.join(repeated, "half_key", "left_semi")
     by_document = checkpoint(shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("half_key")).alias("half_keys")))
-    entries = by_document.selectExpr(f"explode({_TABLE_KEYS}) AS bucket", "doc_id")
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("roster"))
-    distinct_buckets = buckets.where("size > 1").groupBy("size", "roster").agg(F.min("bucket").alias("bucket"))
-    return entries.join(distinct_buckets, "bucket", "left_semi")
+    entries = by_document.selectExpr(f"explode({_TABLE_KEYS}) AS bucket", "doc_id", "doc_id AS component_id")
+    buckets = (
+        entries.groupBy("bucket")
+        .agg(*map(F.expr, ("count(*) AS size", "min(doc_id) AS main_id", "bit_xor(xxhash64(doc_id)) AS roster")))
+        .where("size > 1")
+        .groupBy("size", "main_id", "roster")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    return entries.join(as_lookup(buckets.selectExpr("bucket", "size", "main_id", "size - 1 AS outsiders")), "bucket")
 
 
 def _link(
     members: DataFrame, sketches: DataFrame, texts: DataFrame, min_percent: int, shingle_words: int, tile_size: int
 ) -> DataFrame:
     """The components that the links within buckets make."""
-    components = members.selectExpr("doc_id", "doc_id AS component_id").limit(0)
-    members, effort = members.selectExpr("bucket", "doc_id", "doc_id AS component_id"), 1
-    while not (mixed := stash(_in_mixed_buckets(members, effort, tile_size))).isEmpty():
-        proposals = stash(_proposals(mixed.join(sketches, "doc_id"), effort + 1, min_percent))
-        pairs = proposals.select("doc_id", "partner").distinct()
-        tried = checkpoint(top_per_group(pairs, ["doc_id"], ["partner"], effort, "rank").drop("rank"))
-        links = checkpoint(_confirmed(tried, texts, min_percent, shingle_words))
-        if not links.isEmpty():
+    components, effort = members.select("doc_id", "component_id").limit(0), 1
+    while not members.isEmpty():
+        members = _with_tiling(members, effort, tile_size)
+        is_tried = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("partner")) <= effort
+        proposals = _proposals(members.join(sketches, "doc_id"), effort + 1, min_percent)
+        proposals, n_proposals = checkpoint_and_measure(proposals.withColumn("is_tried", is_tried), F.count("*"))
+        if n_proposals:
+            tried = proposals.where("is_tried").select("doc_id", "partner").distinct()
+            links = checkpoint(_confirmed(tried, texts, min_percent, shingle_words))
             components = connected_components(components.union(links))
 
-        with_untried = proposals.join(tried, ["doc_id", "partner"], "left_anti").select("bucket")
-        unfinished = with_untried.union(mixed.where("NOT is_whole").select("bucket")).distinct()
-        members = stash(
-            mixed.select("bucket", "doc_id")
-            .join(unfinished, "bucket", "left_semi")
-            .join(components, "doc_id", "left")
+        unfinished = union_all([proposals.where("NOT is_tried"), members.where("NOT is_whole")]).select("bucket")
+        regrouped = (
+            members.select("bucket", "doc_id")
+            .join(as_lookup(unfinished.distinct()), "bucket", "left_semi")
+            .join(as_lookup(components), "doc_id", "left")
             .selectExpr("bucket", "doc_id", "coalesce(component_id, doc_id) AS component_id")
         )
-        effort *= _EFFORT_GROWTH
+        members, effort = stash(_in_mixed_buckets(regrouped)), effort * _EFFORT_GROWTH
     return components
 
 
-def _in_mixed_buckets(members: DataFrame, effort: int, tile_size: int) -> DataFrame:
-    """The members of buckets with several components, and how each bucket is to be cut into tiles.
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, with the bucket's `size`, largest component and `outsiders`."""
+    buckets = (
+        members.groupBy("bucket", "component_id")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("size"), F.expr("min(struct(-count AS fewer, component_id)) AS main"))
+        .selectExpr("bucket", "size", "main.component_id AS main_id", "size + main.fewer AS outsiders")
+    )
+    return members.join(as_lookup(buckets.where("outsiders > 0")), "bucket")
+
+
+def _with_tiling(members: DataFrame, effort: int, tile_size: int) -> DataFrame:
+    """Add how each bucket is to be cut into tiles.
 
     Members of a bucket's main component needn't meet each other. If the outsiders fill at most `effort` tiles, each
     of them meets every member, and the search `is_whole`. Otherwise members meet only within their own tile for
     now, which is what joins up a huge group of near copies in linear time.
     """
-    sizes = members.groupBy("bucket", "component_id").count()
-    buckets = (
-        sizes.groupBy("bucket")
-        .agg(F.sum("count").alias("size"), F.expr("min(struct(-count AS fewer, component_id)) AS main"))
-        .selectExpr(
-            "bucket",
-            "main.component_id AS main_id",
-            f"ceil((size + main.fewer) / {tile_size}) AS seeker_parts",
-            f"ceil(size / {tile_size}) AS parts",
-        )
-        .where("seeker_parts > 0")
-    )
-    return members.join(buckets, "bucket").selectExpr(
-        "* EXCEPT (main_id)", "component_id = main_id AS in_main", f"seeker_parts <= {effort} AS is_whole"
+    return members.selectExpr(
+        "*",
+        "component_id = main_id AS in_main",
+        f"ceil(size / {tile_size}) AS parts",
+        f"ceil(outsiders / {tile_size}) AS seeker_parts",
+        f"outsiders <= {effort * tile_size} AS is_whole",
     )
 
 
-def _proposals(mixed: DataFrame, quota: int, min_percent: int) -> DataFrame:
+def _proposals(members: DataFrame, quota: int, min_percent: int) -> DataFrame:
     """For each seeker in each tile, the `quota` smallest ids of other components that parity bits don't rule out."""
     tiles_of_member = """CASE
         WHEN NOT is_whole THEN array(part)
@@ -153,7 +159,7 @@ def _proposals(mixed: DataFrame, quota: int, min_percent: int) -> DataFrame:
         )
     END"""
     tiled = (
-        mixed.selectExpr("*", "xxhash64(bucket, doc_id) AS lot")
+        members.selectExpr("*", "xxhash64(bucket, doc_id) AS lot")
         .selectExpr("*", "pmod(lot, parts) AS part", "pmod(lot, seeker_parts) AS seeker_part")
         .selectExpr("*", f"explode({tiles_of_member}) AS tile")
         .selectExpr("*", "NOT in_main AND (NOT is_whole OR tile DIV parts = seeker_part) AS seeks")
