@@ -12,7 +12,7 @@ from meterhouse.llm.near_duplicates import near_duplicate_groups
 from meterhouse.llm.packing import SEQUENCE_TOKENS, pack_pieces, token_pieces, with_checksums
 from meterhouse.llm.pii import find_personal_data
 from meterhouse.llm.pii_labelers import BASE_KINDS
-from meterhouse.llm.quality import BASE_POLICY, STANDARD_POLICY, quality_ledger
+from meterhouse.llm.quality import BASE_POLICY, STANDARD_POLICY, ablate_rules, quality_ledger
 from meterhouse.llm.substrings import remove_repeated_substrings
 from meterhouse.llm.suffix_tree import fit_suffix_tree, score_texts
 from meterhouse.llm.token_counts import count_tokens
@@ -76,6 +76,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_ablations(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """What dropping each rule from each policy would bring back. With a saved `quality_verdicts`, no text is read."""
+    ledger = spark.read.parquet(ledger_dir) if ledger_dir else quality_ledger(read_documents(spark, data_dir))
+    return ablate_rules(ledger)
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it has more tokens than a limit."""
     counts = count_tokens(read_documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
