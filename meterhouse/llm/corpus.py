@@ -57,6 +57,15 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return rows.join(shared, "doc_id", "left_anti").union(chosen).select("row.*")
 
 
+def first_of_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """Each value of `key` that several rows have, with their smallest `doc_id` as `first`, ready to be joined back.
+
+    Adaptive execution can't split a hot key in a join with an aggregate that is still part of the plan.
+    """
+    firsts = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    return as_lookup(firsts.where("rows > 1").drop("rows"))
+
+
 def map_blocks(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply `work` to blocks of rows. It returns the columns of `schema` by name, as arrays or lists.
 

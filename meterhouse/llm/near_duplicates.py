@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.components import connected_components
-from meterhouse.llm.corpus import Columns, id_and_text, map_batches, map_blocks, one_row_per_id
+from meterhouse.llm.corpus import Columns, first_of_repeated, id_and_text, map_batches, map_blocks, one_row_per_id
 from meterhouse.llm.shingles import SIGNATURE_SCHEMA, Banding, ParitySketch, are_similar, shingle_set, signatures
 from meterhouse.operators.frames import union_all
 from meterhouse.operators.lineage import as_lookup, checkpoint, checkpoint_and_measure, stash
@@ -60,9 +60,8 @@ def near_duplicate_groups(
     docs = one_row_per_id(id_and_text(docs))
     signed = stash(map_blocks(docs, lambda block: signatures(block, shingle_words, banding), SIGNATURE_SCHEMA))
 
-    same_sets = signed.where("n_shingles > 0").groupBy("digest")
-    firsts = same_sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    traced = signed.join(as_lookup(firsts), "digest", "left").withColumn("original", F.coalesce("first", "doc_id"))
+    firsts = first_of_repeated(signed.where("n_shingles > 0"), "digest")
+    traced = signed.join(firsts, "digest", "left").withColumn("original", F.coalesce("first", "doc_id"))
     members = stash(_bucket_members(traced.where("doc_id = original")))
 
     involved = as_lookup(members.select("doc_id").distinct())
@@ -74,50 +73,51 @@ def near_duplicate_groups(
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
-    """The members of each bucket of two or more, as `_in_mixed_buckets` would give them before any link is known.
+    """The `doc_id`s in each `bucket`, such that any two documents with an equal table key share one.
 
-    A half key that no other document has is in no such bucket, so it is left out before pairs are formed. Close
-    copies meet in most tables, so of the buckets whose members have the same hash, one stands for all.
+    A half key that no other document has gives no equal key, so it is left out before pairs are formed. Near copies
+    meet in most tables, so all keys with the same smallest document make one bucket, which is named by its id. A
+    member of a large group is then in a handful of buckets, and not in one per table.
     """
     halves = signed.select(F.explode("half_keys").alias("half_key"), "doc_id")
     repeated = as_lookup(halves.groupBy("half_key").count().where("count > 1").drop("count"))
     shared = halves.join(repeated, "half_key", "left_semi")
     by_document = checkpoint(shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("half_key")).alias("half_keys")))
-    entries = by_document.selectExpr(f"explode({_TABLE_KEYS}) AS bucket", "doc_id", "doc_id AS component_id")
-    buckets = (
-        entries.groupBy("bucket")
-        .agg(*map(F.expr, ("count(*) AS size", "min(doc_id) AS main_id", "bit_xor(xxhash64(doc_id)) AS roster")))
-        .where("size > 1")
-        .groupBy("size", "main_id", "roster")
-        .agg(F.min("bucket").alias("bucket"))
-    )
-    return entries.join(as_lookup(buckets.selectExpr("bucket", "size", "main_id", "size - 1 AS outsiders")), "bucket")
+    entries = by_document.selectExpr(f"explode({_TABLE_KEYS}) AS table_key", "doc_id")
+    buckets = first_of_repeated(entries, "table_key")
+    return entries.join(buckets, "table_key").selectExpr("first AS bucket", "doc_id").distinct()
 
 
 def _link(
     members: DataFrame, sketches: DataFrame, texts: DataFrame, min_percent: int, shingle_words: int, tile_size: int
 ) -> DataFrame:
     """The components that the links within buckets make."""
-    components, effort = members.select("doc_id", "component_id").limit(0), 1
-    while not members.isEmpty():
+    members = members.withColumn("component_id", F.col("doc_id"))
+    components, effort = members.drop("bucket").limit(0), 1
+    while True:
+        members, most_outsiders = checkpoint_and_measure(_in_mixed_buckets(members), F.max("outsiders"))
+        if not most_outsiders:
+            return components
         members = _with_tiling(members, effort, tile_size)
         is_tried = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("partner")) <= effort
         proposals = _proposals(members.join(sketches, "doc_id"), effort + 1, min_percent)
-        proposals, n_proposals = checkpoint_and_measure(proposals.withColumn("is_tried", is_tried), F.count("*"))
-        if n_proposals:
+        tally = F.expr("array(count_if(is_tried), count_if(NOT is_tried))")
+        proposals, (n_tried, n_untried) = checkpoint_and_measure(proposals.withColumn("is_tried", is_tried), tally)
+        if n_tried:
             tried = proposals.where("is_tried").select("doc_id", "partner").distinct()
-            links = checkpoint(_confirmed(tried, texts, min_percent, shingle_words))
-            components = connected_components(components.union(links))
+            links, n_links = checkpoint_and_measure(_confirmed(tried, texts, min_percent, shingle_words), F.count("*"))
+            components = connected_components(components.union(links)) if n_links else components
+        if not n_untried and most_outsiders <= effort * tile_size:
+            return components
 
         unfinished = union_all([proposals.where("NOT is_tried"), members.where("NOT is_whole")]).select("bucket")
-        regrouped = (
+        members = (
             members.select("bucket", "doc_id")
             .join(as_lookup(unfinished.distinct()), "bucket", "left_semi")
             .join(as_lookup(components), "doc_id", "left")
             .selectExpr("bucket", "doc_id", "coalesce(component_id, doc_id) AS component_id")
         )
-        members, effort = stash(_in_mixed_buckets(regrouped)), effort * _EFFORT_GROWTH
-    return components
+        effort *= _EFFORT_GROWTH
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -137,10 +137,11 @@ def _with_tiling(members: DataFrame, effort: int, tile_size: int) -> DataFrame:
 
     Members of a bucket's main component needn't meet each other. If the outsiders fill at most `effort` tiles, each
     of them meets every member, and the search `is_whole`. Otherwise members meet only within their own tile for
-    now, which is what joins up a huge group of near copies in linear time.
+    now. Tiles are drawn by lot anew in each pass, which joins up a huge group of near copies in linear time.
     """
     return members.selectExpr(
         "*",
+        f"xxhash64(bucket, doc_id, {effort}) AS lot",
         "component_id = main_id AS in_main",
         f"ceil(size / {tile_size}) AS parts",
         f"ceil(outsiders / {tile_size}) AS seeker_parts",
@@ -159,8 +160,7 @@ def _proposals(members: DataFrame, quota: int, min_percent: int) -> DataFrame:
         )
     END"""
     tiled = (
-        members.selectExpr("*", "xxhash64(bucket, doc_id) AS lot")
-        .selectExpr("*", "pmod(lot, parts) AS part", "pmod(lot, seeker_parts) AS seeker_part")
+        members.selectExpr("*", "pmod(lot, parts) AS part", "pmod(lot, seeker_parts) AS seeker_part")
         .selectExpr("*", f"explode({tiles_of_member}) AS tile")
         .selectExpr("*", "NOT in_main AND (NOT is_whole OR tile DIV parts = seeker_part) AS seeks")
         .selectExpr("*", "tile % parts = part AS sought")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meterhouse.llm import jobs
+from meterhouse.llm import jobs, near_duplicates
 from meterhouse.llm.components import connected_components
 from meterhouse.llm.near_duplicates import near_duplicate_groups
 from meterhouse.llm.shingles import Banding, ParitySketch, are_similar, signatures
@@ -74,6 +74,20 @@ def test_large_groups_around_the_limit_lose_no_link(spark, tile_size):
     assert_as_brute_force(near_duplicate_groups(frame(spark, texts), 85, tile_size=tile_size), texts, 85)
 
 
+def test_a_group_of_many_tiles_joins_up_with_a_few_comparisons_per_member(spark, monkeypatch):
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def count_and_confirm(pairs, *others):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", count_and_confirm)
+    texts = {key: edited(prose(1, 200), key, min(key, 1)) for key in range(1500)}
+    groups = near_duplicate_groups(frame(spark, texts), 85, tile_size=16)
+    assert {row.component_id for row in groups.collect()} == {0}
+    assert len(compared) <= 2 and sum(compared) < 10 * len(texts)
+
+
 def test_the_job_keeps_the_first_of_each_group(spark, data_dir, corpus):
     found = assert_as_brute_force(jobs.near_dedup(spark, data_dir), corpus, 85)
     assert {key for key, row in found.items() if row.kept} == {row.component_id for row in found.values()}
