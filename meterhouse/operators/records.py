@@ -16,6 +16,15 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 # Holds every bigint, and a cast to it rounds halves away from zero.
 _WHOLE_NUMBER = "decimal(20,0)"
 
+# The types of which a field of each kind can take every value.
+_ALWAYS_FIT = {
+    "string": ("string",),
+    "int": ("tinyint", "smallint", "int"),
+    "bigint": ("tinyint", "smallint", "int", "bigint"),
+    "double": ("tinyint", "smallint", "int", "bigint"),
+    "timestamp_ntz": (),
+}
+
 
 class Field(NamedTuple):
     """A column to read from a record: its name, its type and the case-sensitive key that holds it."""
@@ -48,7 +57,7 @@ def unfit_keys(column_types: Sequence[tuple[str, str]], fields: Sequence[Field])
     checks = [
         f"IF(`{name}` IS NOT NULL AND ({_fits(f'`{name}`', found, kinds[name.lower()])}) IS NOT TRUE, '{name}', NULL)"
         for name, found in sorted(column_types)
-        if name.lower() in kinds
+        if name.lower() in kinds and found not in _ALWAYS_FIT[kinds[name.lower()]]
     ]
     return f"array_remove(split(concat_ws(' ', {', '.join(checks) or 'NULL'}), ' '), '')"
 
@@ -120,12 +129,10 @@ def _value(field: Field) -> str:
 
 
 def _fits(value: str, found: str, kind: str) -> str:
-    """Whether a value of the type `found` can be a field of this kind."""
-    if kind == "string":
-        return str(found == "string")
+    """Whether a value of a type that doesn't always fit can be a field of this kind."""
     if found.startswith("timestamp"):
         return f"{from_epoch_micros(_as_number(value, found))} IS NOT NULL" if kind == "timestamp_ntz" else "false"
-    if not re.fullmatch(r"string|\w*int|float|double|decimal.*", found):
+    if kind == "string" or not re.fullmatch(r"string|\w*int|float|double|decimal.*", found):
         return "false"
     typed = _as_field(lambda read_as: f"try_cast({value} AS {read_as})", kind)
     fits = f"abs({typed}) < double('infinity')" if kind == "double" else f"{typed} IS NOT NULL"

@@ -10,8 +10,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +28,9 @@ from meterhouse.sources.table import Table
 _FILES_NOTE = "loaded_files"
 _PARQUET_MARK = b"PAR1"
 
+# Parquet readers refuse a longer footer, so a greater length means a broken one.
+_MAX_FOOTER_BYTES = 100 * 2**20
+
 
 class Load(NamedTuple):
     """One run: the files that it `loaded`, and the size and reason of each that it found `unreadable`, by path."""
@@ -60,14 +63,14 @@ def load_new_files(staging: Folder, service: Service, table: Table) -> list[str]
     known = {*loaded, *((path, size) for path, (size, _) in unreadable.items())}
     sizes = {path: size for path, size in _matching(staging, service.file_pattern) if not {path, (path, size)} & known}
     found = dict(zip(sizes, run_concurrently(staging.spark, [partial(_inspect, staging / path) for path in sizes])))
-    schemas = {path: schema for path, (schema, _) in found.items() if schema}
+    layouts = {path: layout for path, (layout, _) in found.items() if layout}
     faults = {path: (sizes[path], fault) for path, (_, fault) in found.items() if fault}
 
     run = max(runs, default=0) + 1
-    if schemas:
-        table.write_partition(_read_as_variants(staging, schemas, record_fields(service)), run)
-    table.partition_folder(run).write_note(_FILES_NOTE, Load(list(schemas), faults)._asdict())
-    return list(schemas)
+    if layouts:
+        table.write_partition(_read_as_variants(staging, layouts, record_fields(service)), run)
+    table.partition_folder(run).write_note(_FILES_NOTE, Load(list(layouts), faults)._asdict())
+    return list(layouts)
 
 
 def finished_runs(table: Table) -> dict[int, Load]:
@@ -144,28 +147,34 @@ def _matching(folder: Folder, pattern: str, within: str = "") -> Iterator[tuple[
 
 
 def _inspect(file: Folder) -> tuple[str | None, str | None]:
-    """A file's schema, or else why it has none. An error that isn't the file's fault stops the load."""
-    if file.is_file() and file.last_bytes(len(_PARQUET_MARK)) != _PARQUET_MARK:
+    """Text that files with the same columns share, or else why a file has none. Only its footer is fetched.
+
+    An error in fetching it isn't the file's fault, and stops the load.
+    """
+    if not file.is_file():
+        return file.spark.read.parquet(file.path).schema.toDDL(), None
+    ending = file.last_bytes(8)
+    if not ending.endswith(_PARQUET_MARK):
         return None, "no_parquet_footer"
+    footer = file.last_bytes(len(ending) + min(int.from_bytes(ending[:4], "little"), _MAX_FOOTER_BYTES))
     try:
-        return file.spark.read.parquet(file.path).schema.toDDL(), None
-    except (Py4JJavaError, PySparkException) as error:
-        if not re.search("not a Parquet file|corrupted file|can not read class org.apache.parquet", str(error)):
-            raise
+        columns = pq.read_metadata(pa.BufferReader(_PARQUET_MARK + footer)).schema
+    except (OSError, pa.ArrowException):
         return None, "broken_parquet_footer"
+    return str([(column.path, column.physical_type, str(column.logical_type)) for column in columns]), None
 
 
-def _read_as_variants(staging: Folder, schemas: Mapping[str, str], fields: Sequence[Field]) -> DataFrame:
+def _read_as_variants(staging: Folder, layouts: Mapping[str, str], fields: Sequence[Field]) -> DataFrame:
     """Read each file with its own schema, in one scan for all files that share one, and without a shuffle."""
     alike = defaultdict(list)
-    for path, schema in schemas.items():
-        alike[schema].append(staging / path)
+    for path, layout in layouts.items():
+        alike[layout].append(staging / path)
 
     source_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     own_name, folder_name = (F.element_at(F.split(source_path, "/"), step) for step in (-1, -2))
 
-    def convert(schema: str, files: Sequence[Folder]) -> DataFrame:
-        scan = staging.spark.read.schema(schema).parquet(*[file.path for file in files])
+    def convert(files: Sequence[Folder]) -> DataFrame:
+        scan = staging.spark.read.parquet(*[file.path for file in files])
         return scan.select(
             F.when(folder_name.isin(*{file.name for file in files}), folder_name).otherwise(own_name),
             source_path,
@@ -173,4 +182,4 @@ def _read_as_variants(staging: Folder, schemas: Mapping[str, str], fields: Seque
             F.expr(unfit_keys(scan.dtypes, fields)),
         ).toDF("source_file", "source_path", "record", "bad_keys")
 
-    return union_all(convert(schema, files) for schema, files in alike.items())
+    return union_all(run_concurrently(staging.spark, [partial(convert, files) for files in alike.values()]))

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from meterhouse.plans.landing.staging import (
 from meterhouse.plans.warehouse.facts import fact_table, refresh_fact
 from meterhouse.plans.warehouse.incremental import high_water_mark, load_new_trips
 from meterhouse.services import Service
+from meterhouse.session import run_concurrently
 from meterhouse.sources.folders import Folder
 from meterhouse.sources.table import Table, store
 
@@ -43,13 +45,15 @@ def extend_fact_from_raw(warehouse: Folder, service: Service, as_of: datetime, a
     done = next(filter(waiting.has_whole_partition, sorted(map(int, waiting.partitions()), reverse=True)), 0)
     runs = {run: load for run, load in raw_load.finished_runs(raw).items() if run > done}
     with_rows = [run for run, load in runs.items() if load.loaded]
-    for run in with_rows:
+
+    def quarantine(run: int) -> None:
         unfit = raw_load.unfit_records(raw.read([run]), service, accept_lower_case)
         raw_quarantine(warehouse, service).write_partition(unfit.withColumn("reason", F.lit("bad_value")), run)
 
     staged = raw_load.stage_loaded(raw.read(with_rows), service, accept_lower_case)
     records = staged.unionByName(waiting.read([done]).drop(waiting.partition_by))
-    load_new_trips(fact, records, service, as_of)
+    load = partial(load_new_trips, fact, records, service, as_of)
+    run_concurrently(warehouse.spark, [load, *(partial(quarantine, run) for run in with_rows)])
     if runs:
         waiting.write_partition(records.where(f"pickup_datetime > {time_literal(high_water_mark(fact))}"), max(runs))
 
