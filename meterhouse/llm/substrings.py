@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.llm.corpus import Columns, id_and_text, map_blocks, one_row_per_id, unnest
+from meterhouse.llm.corpus import Columns, first_of_repeated, id_and_text, map_blocks, one_row_per_id, unnest
 from meterhouse.llm.words import (
     AS_WRITTEN,
     Words,
@@ -44,14 +44,15 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 20, period: int =
     docs = _flag_later_copies(one_row_per_id(id_and_text(docs)))
     originals = docs.where("NOT is_copy").select("doc_id", "text")
 
+    # Which occurrence keeps its key depends on the blocks. Sorted, a task that is run again cuts the same ones.
     anchors = map_blocks(
-        originals,
+        originals.sortWithinPartitions("doc_id"),
         lambda block: _anchors(block, window - period + 1, period, cover),
         "key long, start int, doc_id long, repeats boolean",
     )
     shared_anchors = _starts_by_document(anchors, F.count("*").over(Window.partitionBy("key")) > 1)
     windows = map_blocks(
-        originals.join(shared_anchors, "doc_id"),
+        originals.join(shared_anchors, "doc_id").sortWithinPartitions("doc_id"),
         lambda block: _windows_around_anchors(block, window, period),
         "key long, check long, start int, doc_id long, repeats boolean",
     )
@@ -79,8 +80,7 @@ def _flag_later_copies(docs: DataFrame) -> DataFrame:
     The texts are shuffled by id here, once: each later join reads the same shuffle.
     """
     digests = docs.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = digests.join(firsts, "digest").where("doc_id > first").select("doc_id", "first")
+    copies = digests.join(first_of_repeated(digests, "digest"), "digest").where("doc_id > first").drop("digest")
     flagged = docs.repartition("doc_id").join(copies, "doc_id", "left")
     return flagged.select("doc_id", "text", F.col("first").isNotNull().alias("is_copy"))
 
