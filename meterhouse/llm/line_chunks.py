@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from meterhouse.llm.corpus import id_and_text, one_row_per_id
 from meterhouse.llm.expressions import let
 from meterhouse.llm.words import WORD_PATTERN
-from meterhouse.operators.frames import computed_once
 from meterhouse.operators.lineage import as_lookup, stash
 
 
@@ -42,12 +41,12 @@ def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = 2, min_lines: i
         .groupBy("content")
         .agg(F.min(F.struct("doc_id", "chunk")).alias("first"))
     )
-    decided = marked.join(_by_document(firsts.select("first.*"), "firsts"), "doc_id", "left").select(
-        "doc_id",
-        lines.alias("lines"),
-        F.expr("array_except(coalesce(suspects, array()), coalesce(firsts, array())) AS removed"),
-    )
-    return _cut_out(computed_once(decided))
+    decided = marked.join(_by_document(firsts.select("first.*"), "firsts"), "doc_id", "left")
+    removed = F.expr("array_except(coalesce(suspects, array()), coalesce(firsts, array()))")
+    cleaned = let(lines, lambda all_: let(removed, lambda chunks: _cut_out(all_, chunks)))
+
+    # No filter is copied beneath a generator, and with the id outside it, a later join by id needs no new shuffle.
+    return decided.select("doc_id", F.inline(F.array(cleaned)))
 
 
 def _chunks(lines: Column, rolling_lines: int, min_lines: int) -> Column:
@@ -81,12 +80,10 @@ def _chunks(lines: Column, rolling_lines: int, min_lines: int) -> Column:
     )
 
 
-def _cut_out(decided: DataFrame) -> DataFrame:
-    lines, removed = F.col("lines"), F.col("removed")
+def _cut_out(lines: Column, removed: Column) -> Column:
     gone = F.flatten(F.transform(removed, lambda chunk: F.sequence(_first(chunk), _first(chunk) + _length(chunk) - 1)))
     kept = F.array_except(F.transform(lines, lambda _, i: i), gone)
-    return decided.select(
-        "doc_id",
+    return F.struct(
         F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.size(removed).cast("long").alias("n_removed_chunks"),
         F.size(gone).cast("long").alias("n_removed_lines"),

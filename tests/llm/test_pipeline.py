@@ -44,6 +44,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir, tm
     assert {row.doc_id for row in packed.collect()} == {1, 2, 3, 4}
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_the_line_stage_does_not_shuffle_the_texts_that_it_has_cleaned(spark, corpus_dir):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    plan = corpus_pipeline.drop_repeated_lines(spark, docs, corpus_dir)._jdf.queryExecution().executedPlan().toString()
+    other_columns, cleaned_texts = plan.split("FileScan", 1)
+    assert other_columns.count("Exchange") == 1
+    assert "Exchange" not in cleaned_texts.split("Generate")[0]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_nulls_repeats_clashing_columns_and_no_rows(spark, corpus_dir, name, stage):
     rows = [(1, TEXTS[1]), (1, TEXTS[1]), (None, TEXTS[2]), (2, None), (3, ""), (4, prose(4, 30_000))]
