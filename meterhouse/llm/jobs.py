@@ -9,7 +9,7 @@ from meterhouse.llm.expressions import sha256_of, words_of
 from meterhouse.llm.licenses import scan_licenses
 from meterhouse.llm.line_chunks import remove_repeated_chunks
 from meterhouse.llm.near_duplicates import near_duplicate_groups
-from meterhouse.llm.packing import SEQUENCE_TOKENS, pack_pieces, token_pieces, with_checksums
+from meterhouse.llm.packing import SEQUENCE_TOKENS, assemble_sequences, pack_pieces, token_pieces, with_checksums
 from meterhouse.llm.pii import find_personal_data
 from meterhouse.llm.pii_labelers import BASE_KINDS
 from meterhouse.llm.quality import BASE_POLICY, STANDARD_POLICY, ablate_rules, quality_ledger
@@ -63,6 +63,14 @@ def packed_pieces(
     return pack_pieces(with_checksums(pieces), capacity)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """The sequences that `packed_pieces` plans: their ids as little-endian 32-bit integers, and their documents."""
+    pieces = token_pieces(read_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir), capacity)
+    return assemble_sequences(pack_pieces(pieces, capacity))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failure bits, and whether the standard policy keeps it."""
     ledger = quality_ledger(read_documents(spark, data_dir))
@@ -88,9 +96,14 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {limit} AS over_limit", "n_pre_tokens")
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages of 20 words that the corpus has had before, and how much went."""
+    return remove_repeated_substrings(read_documents(spark, data_dir))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier passage of 20 words, with a digest of the others."""
-    cleaned = remove_repeated_substrings(read_documents(spark, data_dir))
+    cleaned = texts_without_repeats(spark, data_dir)
     return cleaned.withColumn("kept_sha256", sha256_of(words_of(F.col("text")), " ")).drop("text")
 
 

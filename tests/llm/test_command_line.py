@@ -1,10 +1,12 @@
 """Running corpus jobs from the command line."""
 
 import runpy
+import zlib
 from unittest import mock
 
 import pytest
 
+from meterhouse.llm import jobs
 from tests.llm.samples import frame, prose
 
 
@@ -19,3 +21,14 @@ def test_ablations_come_from_a_saved_ledger_without_the_texts(spark, tmp_path):
     run("quality_ablations", tmp_path / "nowhere", "--ledger-dir", tmp_path / "ledger", "--save", tmp_path / "gains")
     gains = spark.read.parquet(str(tmp_path / "gains")).where("n_regained > 0")
     assert {(row.rule, row.n_kept, row.words_regained) for row in gains.collect()} == {("too_short", 1, 2)}
+
+
+def test_saved_sequences_hold_every_piece_where_the_plan_puts_it(spark, tmp_path):
+    texts = {0: None, **{key: prose(key, 4 * key) for key in range(1, 12)}}
+    frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    run("training_sequences", tmp_path, "--capacity", 64, "--save", tmp_path / "sequences")
+    ids = {row.sequence_id: row.ids for row in spark.read.parquet(str(tmp_path / "sequences")).collect()}
+    pieces = jobs.packed_pieces(spark, str(tmp_path), capacity=64).collect()
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        assert zlib.crc32(ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
