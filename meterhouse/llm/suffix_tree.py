@@ -1,38 +1,58 @@
 """Scoring texts with a probabilistic suffix tree (Ron, Singer and Tishby, 1996) over their words.
 
 A node is a context: the last few tokens before the one to predict. Its parent is the same context without its
-oldest token, and the root is the empty one. A context is retained if it makes up a set share of the corpus and
+oldest token, and the root is the empty one. A context is retained if it occurs a set number of times and
 predicts the next token better than its parent. Each token is scored in the longest retained suffix of its history.
 
     P(token | root)    = (count + 1/2) / (tokens + (distinct tokens + 1) / 2)
     P(token | context) = (max(count - 1, 0) + distinct successors * P(token | parent)) / successors
 
-The share bounds the number of nodes, so their skeleton goes to every task. Their next-token distributions have no
-bound, and stay in a distributed table. Tokens and contexts are told apart by 64-bit hashes.
+The number of contexts has no bound. Those too common for one task form the trunk: its skeleton goes to every task,
+and its next-token distributions stay in a table by token. Every other context is on a branch, which hangs from a node
+of the trunk, its anchor. Branches are dealt into buckets by the hash of their shortest context, and are grown, kept
+and looked up there. Where the trunk ends changes no result. Tokens and contexts are told apart by 64-bit hashes.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.corpus import Columns, id_and_text, map_blocks, one_row_per_id, unnest
-from meterhouse.llm.weighted_sums import Occurrences, weighted_sums
+from meterhouse.llm.corpus import BLOCK_BYTES, Columns, id_and_text, map_blocks, one_row_per_id, unnest
+from meterhouse.llm.hashes import HashIndex, group, hash_words
+from meterhouse.llm.parcels import PARCELS, Tables, deal, joined, map_buckets
+from meterhouse.llm.weighted_sums import Occurrences, weighted_sums, worth_broadcasting
 from meterhouse.llm.words import LOWER_CASE, combine, index_in, ranges, split_words
-from meterhouse.operators.lineage import MAX_BROADCAST_BYTES, stash
+from meterhouse.operators.frames import union_all
+from meterhouse.operators.lineage import MAX_BROADCAST_BYTES, checkpoint_and_release, stash
 
 # The token that ends each text, and stands as the context of its first word.
 _END = np.uint64(1)
+# Fills up a history that has no more tokens.
+_NO_TOKEN = np.uint64(0)
 _ROOT_KEY = 0
 
+# The kinds of tables in a bucket, in the order in which they arrive.
+_CONTEXTS, _GAINS, _ANCHORS, _INHERITED, _HISTORIES, _SUMS = range(6)
+# All histories are shuffled, in so many parts one after another, so that only one part is on disk at a time.
+_PARTS = 2
+# Sums by document are far fewer than histories, so they go to fewer buckets, in fuller parcels.
+_BUCKETS_PER_SUM = 4
+# Growing takes several times the memory of the histories, so a bucket's branches take turns.
+_BATCHES_PER_BUCKET = 8
+
 
 @dataclass(frozen=True)
 class Nodes:
-    """The contexts, parents first and the root at 0, with their numbers of successors and of distinct ones."""
+    """The trunk, parents first and the root at 0, with its nodes' numbers of successors and of distinct ones."""
 
     keys: np.ndarray
     parents: np.ndarray
@@ -42,12 +62,32 @@ class Nodes:
     retained: np.ndarray | None = None
 
 
+@dataclass(frozen=True)
+class Branches:
+    """The `size` retained contexts beyond the trunk, as `parcels` in `n_buckets`, and the `anchors` they hang from.
+
+    Common tokens are shuffled as their place in `codebook`, and the others as their hash.
+    """
+
+    parcels: DataFrame
+    max_depth: int
+    n_buckets: int
+    codebook: Broadcast
+    anchors: np.ndarray
+    size: int
+
+
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. `successors` counts each `token` by the deepest of the nodes that it `follows`."""
+    """A fitted model. `successors` counts each `token` by the deepest of the trunk's nodes that it `follows`."""
 
     nodes: Nodes
     successors: DataFrame
+    branches: Branches
+
+    @property
+    def n_retained(self) -> int:
+        return int(self.nodes.retained.sum()) + self.branches.size
 
     @property
     def train_tokens(self) -> int:
@@ -69,28 +109,83 @@ class _Counts(NamedTuple):
     above: np.ndarray
 
 
+class _Codebook:
+    """Small numbers for the common tokens, the most common first. Any other token is its own code."""
+
+    def __init__(self, common: np.ndarray) -> None:
+        self._tokens = np.append([_NO_TOKEN, _END], common[common > _END])
+        self._index = HashIndex(self._tokens)
+
+    def encode(self, tokens: np.ndarray) -> np.ndarray:
+        codes = self._index.find(tokens)
+        return np.where(codes >= 0, codes.astype(np.uint64), tokens)
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        return np.where(codes < len(self._tokens), self._tokens.take(codes.view(np.int64), mode="clip"), codes)
+
+
+class _Values:
+    """A table whose first field is a key and whose others are floats. A key that it lacks has zeros."""
+
+    def __init__(self, table: np.ndarray) -> None:
+        _, distinct, _ = group(table[0])
+        self.index = HashIndex(table[0, distinct])
+        self._fields = np.pad(table[1:].view(np.float64).take(distinct, axis=1), ((0, 0), (0, 1)))
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return self.at(self.index.find(keys))
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        return self._fields.take(places, axis=1)
+
+
+class _Level(NamedTuple):
+    """The contexts at one distance from the trunk, and the gains of the tokens that repeat after them."""
+
+    keys: np.ndarray
+    parents: np.ndarray
+    anchors: np.ndarray
+    escapes: np.ndarray
+    retained: np.ndarray
+    gain_nodes: np.ndarray
+    gain_keys: np.ndarray
+    gains: np.ndarray
+
+
 def fit_suffix_tree(
-    docs: DataFrame, max_depth: int = 4, min_share: float = 1e-4, min_count: int = 5, min_divergence: float = 0.02
+    docs: DataFrame,
+    max_depth: int = 4,
+    min_share: float = 0.0,
+    min_count: int = 5,
+    min_divergence: float = 0.02,
+    bucket_bytes: int = BLOCK_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> SuffixTree:
     """Learn from every token of every document: its words, with A-Z in lower case, and then one end.
 
-    A context of up to `max_depth` tokens is tested if it precedes `min_share` of all tokens and `min_count` at least.
-    It is retained, and with it all its suffixes, if its distribution diverges from its parent's by `min_divergence`
-    nats. Odd rows are treated as in `score_texts`. A model of no rows gives every text the log probability 0.
+    Every context of up to `max_depth` tokens that occurs `min_count` times is tested, unless the caller also asks
+    for a `min_share` of all tokens. It is retained, and with it all its suffixes, if its distribution diverges from
+    its parent's by `min_divergence` nats. A bucket gets the tokens of about `bucket_bytes` of text; neither size
+    changes the model. Odd rows are treated as in `score_texts`. A model of no rows gives every text the log
+    probability 0.
     """
     docs = one_row_per_id(id_and_text(docs)).select("text")
-    nodes = _candidate_nodes(docs, max_depth, min_share)
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_buckets = text_bytes // bucket_bytes + 1
+    nodes = _common_nodes(docs, max_depth, 2 / n_buckets)
     successors = stash(_count_successors(docs, nodes))
 
     totals, kinds = _sum_by_node(successors, nodes, lambda found: found.counts, lambda found: found.counts > 0)
     nodes = replace(nodes, totals=totals, kinds=kinds)
     (divergences,) = _sum_by_node(successors, nodes, lambda found: _divergence_terms(found, nodes))
 
-    retained = (totals >= max(min_count, min_share * totals[0], 2)) & (divergences >= min_divergence * totals)
-    retained[0] = True
+    least = max(min_count, min_share * totals[0], 2)
+    branches = _fit_branches(docs, nodes, successors, max_depth, least, min_divergence, n_buckets, max_broadcast_bytes)
+    retained = (totals >= least) & (divergences >= min_divergence * totals)
+    retained[0] = retained[branches.anchors] = True
     for depth in range(max_depth, 1, -1):
         retained[nodes.parents[retained & (nodes.depths == depth)]] = True
-    return SuffixTree(replace(nodes, retained=retained), successors)
+    return SuffixTree(replace(nodes, retained=retained), successors, branches)
 
 
 def score_texts(docs: DataFrame, model: SuffixTree, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -100,16 +195,18 @@ def score_texts(docs: DataFrame, model: SuffixTree, max_broadcast_bytes: int = M
     A null or empty text is one end token. Null and repeated ids are settled by `one_row_per_id`, equal texts score
     alike, other columns are ignored, and no rows give no rows.
     """
-    nodes = model.nodes
+    docs, nodes = one_row_per_id(id_and_text(docs)), model.nodes
     schema = "key long, uses long, n_known byte, root_gain double, context_gain float"
     gains = map_blocks(model.successors, lambda block: _gains(_roll_up(block, nodes), nodes), schema)
     sums = weighted_sums(
-        one_row_per_id(id_and_text(docs)),
+        docs,
         lambda block: _lookups(block, nodes),
         gains,
         ("n_tokens", "escapes", "depths"),
         max_broadcast_bytes,
     )
+    sums = sums.join(_branch_sums(docs, nodes, model.branches), "doc_id", "left")
+    sums = sums.fillna(0, ["branch_score", "branch_depths"])
     unseen = float(np.log10(0.5 / (nodes.totals[0] + 0.5 * (nodes.kinds[0] + 1))))
     base_score = F.col("n_tokens") * unseen + F.col("root_gain")
     return sums.select(
@@ -117,8 +214,8 @@ def score_texts(docs: DataFrame, model: SuffixTree, max_broadcast_bytes: int = M
         F.col("n_tokens").cast("long"),
         F.col("n_known").cast("long"),
         base_score.alias("base_score"),
-        (base_score + F.col("escapes") + F.col("context_gain")).alias("score"),
-        F.expr("depths / n_tokens AS mean_depth"),
+        (base_score + F.col("escapes") + F.col("context_gain") + F.col("branch_score")).alias("score"),
+        F.expr("(depths + branch_depths) / n_tokens AS mean_depth"),
     )
 
 
@@ -126,7 +223,8 @@ def _tokens(block: pa.RecordBatch) -> _Tokens:
     words = split_words(block["text"], LOWER_CASE)
     lengths = words.counts + 1
     rows = np.repeat(np.arange(len(block)), lengths)
-    return _Tokens(np.insert(words.hashes(), words.bounds[1:], _END), rows, ranges(np.zeros_like(lengths), lengths))
+    hashes = np.insert(hash_words(words.values), words.bounds[1:], _END)
+    return _Tokens(hashes, rows, ranges(np.zeros_like(lengths), lengths))
 
 
 def _descend(
@@ -144,7 +242,7 @@ def _descend(
         yield places, found[known]
 
 
-def _candidate_nodes(docs: DataFrame, max_depth: int, min_share: float) -> Nodes:
+def _common_nodes(docs: DataFrame, max_depth: int, min_share: float) -> Nodes:
     """Every context that reaches `min_share`, among at most 2 / `min_share` of each depth, in one pass.
 
     A block reports the contexts with half that share of its own tokens. So less than half the share of a context
@@ -156,7 +254,7 @@ def _candidate_nodes(docs: DataFrame, max_depth: int, min_share: float) -> Nodes
 
         def number_frequent(keys: np.ndarray) -> np.ndarray:
             distinct, counts = np.unique(keys, return_counts=True)
-            return index_in(keys, distinct[counts >= min_share / 2 * len(tokens.hashes)])
+            return HashIndex(distinct[counts >= min_share / 2 * len(tokens.hashes)]).find(keys)
 
         contexts = np.full(len(tokens.hashes), _ROOT_KEY, np.uint64)
         levels = [([0], [_ROOT_KEY], [_ROOT_KEY], [len(contexts)])]
@@ -177,14 +275,20 @@ def _candidate_nodes(docs: DataFrame, max_depth: int, min_share: float) -> Nodes
     return Nodes(keys.view(np.uint64), index_in(parents, keys), depths)
 
 
+def _deepest(tokens: _Tokens, nodes: Nodes) -> np.ndarray:
+    """The longest context of each token that is in the trunk."""
+    deepest = np.zeros(len(tokens.hashes), np.int64)
+    for places, found in _descend(tokens, nodes.depths.max(), HashIndex(nodes.keys).find):
+        deepest[places] = found
+    return deepest
+
+
 def _count_successors(docs: DataFrame, nodes: Nodes) -> DataFrame:
     """A row per token. However common the token is, its list is no longer than there are nodes."""
 
     def tally(block: pa.RecordBatch) -> Columns:
         tokens = _tokens(block)
-        deepest = np.zeros(len(tokens.hashes), np.int64)
-        for places, found in _descend(tokens, nodes.depths.max(), lambda keys: index_in(keys, nodes.keys)):
-            deepest[places] = found
+        deepest = _deepest(tokens, nodes)
         coded = pa.array(tokens.hashes.view(np.int64)).dictionary_encode()
         pairs, counts = np.unique(coded.indices.to_numpy().astype(np.int64) << 32 | deepest, return_counts=True)
         return {"token": coded.dictionary.take(pairs >> 32), "node": pairs & 0xFFFFFFFF, "n": counts}
@@ -223,12 +327,17 @@ def _sum_by_node(successors: DataFrame, nodes: Nodes, *terms: Callable[[_Counts]
     return result
 
 
+def _smoothing(counts: np.ndarray, totals: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A token's own part of its probability in a context, and the weight of its probability in the parent."""
+    return np.maximum(counts - 1, 0) / np.maximum(totals, 1), np.maximum(kinds, 1) / np.maximum(totals, 1)
+
+
 def _probabilities(found: _Counts, nodes: Nodes, left_out: int = 0) -> np.ndarray:
     """The smoothed probability of each entry, from counts that lack `left_out` of its occurrences."""
     counts, totals = found.counts - left_out, nodes.totals[found.nodes] - left_out
     kinds = nodes.kinds[found.nodes] - (counts == 0)
     result = (counts + 0.5) / (totals + 0.5 * (kinds + 1))
-    own, escape = np.maximum(counts - 1, 0) / np.maximum(totals, 1), np.maximum(kinds, 1) / np.maximum(totals, 1)
+    own, escape = _smoothing(counts, totals, kinds)
     depths = nodes.depths[found.nodes]
     for depth in range(1, depths.max() + 1):
         level = np.flatnonzero(depths == depth)
@@ -265,14 +374,246 @@ def _gains(found: _Counts, nodes: Nodes) -> Columns:
 
 
 def _lookups(block: pa.RecordBatch, nodes: Nodes) -> Occurrences:
-    """Each token paired with every node on the way to its longest retained suffix, and the cost of escaping them."""
+    """Each token paired with the retained nodes of the trunk on its way, and the cost of escaping them."""
     tokens, retained = _tokens(block), np.flatnonzero(nodes.retained)
     path = [(np.arange(len(tokens.hashes)), np.zeros(len(tokens.hashes), np.int32))]
-    path += _descend(tokens, nodes.depths[retained].max(), lambda keys: index_in(keys, nodes.keys[retained]))
+    path += _descend(tokens, nodes.depths[retained].max(), HashIndex(nodes.keys[retained]).find)
     places, at = map(np.concatenate, zip(*path))
     rows, at = tokens.rows[places], retained[at]
-    keys = pa.array(combine(nodes.keys[at], tokens.hashes[places]).view(np.int64)).dictionary_encode()
+    keys = combine(nodes.keys[at], tokens.hashes[places])
+    codes, examples, _ = group(keys)
     escapes = np.where(nodes.depths > 0, np.log10(np.maximum(nodes.kinds, 1) / np.maximum(nodes.totals, 1)), 0)
     n_tokens = np.bincount(tokens.rows)
     measures = {"n_tokens": n_tokens, "escapes": np.bincount(rows, escapes[at]), "depths": np.bincount(rows) - n_tokens}
-    return Occurrences(keys.dictionary, rows, keys.indices.to_numpy(), measures)
+    return Occurrences(pa.array(keys[examples].view(np.int64)), rows, codes, measures)
+
+
+def _table(*fields: np.ndarray) -> np.ndarray:
+    """Fields of 64 bits each as a table for parcels."""
+    return np.stack([field.view(np.uint64) for field in fields])
+
+
+def _bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    return (keys % np.uint64(n_buckets)).view(np.int64)
+
+
+def _route(tokens: _Tokens, nodes: Nodes, max_depth: int, n_buckets: int) -> np.ndarray:
+    """The places of the tokens whose history goes on beyond the trunk, their anchors, and their branches' buckets."""
+    anchors = _deepest(tokens, nodes)
+    depths = nodes.depths[anchors]
+    places = np.flatnonzero((depths < max_depth) & (depths <= tokens.positions))
+    anchors = anchors[places]
+    keys = combine(nodes.keys[anchors], tokens.hashes[places - depths[places] - 1])
+    return np.stack([places, anchors, _bucket_of(keys, n_buckets)])
+
+
+def _histories(
+    tokens: _Tokens, places: np.ndarray, anchors: np.ndarray, nodes: Nodes, max_depth: int, codebook: _Codebook
+) -> Iterator[np.ndarray]:
+    """The fields that a branch needs of each place: its anchor, its token, and those before the anchor's context."""
+    codes = codebook.encode(tokens.hashes)
+    yield anchors
+    yield codes[places]
+    depths = nodes.depths[anchors]
+    starts, steps_left = places - depths, np.minimum(tokens.positions[places] + 1, max_depth) - depths
+    for step in range(1, max_depth + 1):
+        yield np.where(step <= steps_left, codes.take(starts - step, mode="wrap"), _NO_TOKEN)
+
+
+def _inheritance(found: _Counts, nodes: Nodes) -> Columns:
+    """What branches need of the trunk: each token's probability at each node, also with one occurrence left out."""
+    return {
+        "key": combine(nodes.keys[found.nodes], found.tokens).view(np.int64),
+        "uses": found.counts.astype(np.int64),
+        "root_token": np.where(found.nodes == 0, found.tokens, _NO_TOKEN).view(np.int64),
+        "whole": _probabilities(found, nodes),
+        "left_out": _probabilities(found, nodes, left_out=1),
+    }
+
+
+def _fit_branches(
+    docs: DataFrame,
+    nodes: Nodes,
+    successors: DataFrame,
+    max_depth: int,
+    min_count: float,
+    min_divergence: float,
+    n_buckets: int,
+    max_broadcast_bytes: int,
+) -> Branches:
+    """Grow each branch from all its occurrences. Of what it inherits, common keys are broadcast and others joined."""
+
+    def as_inherited(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return _table(*[rows[name].to_numpy() for name in ("key", "whole", "left_out")])
+
+    schema = "key long, uses long, root_token long, whole double, left_out double"
+    inherited = map_blocks(successors, lambda block: _inheritance(_roll_up(block, nodes), nodes), schema)
+    is_common = worth_broadcasting(inherited, max_broadcast_bytes)
+    by_use = inherited.where(is_common).toArrow().sort_by([("uses", "descending")])
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    codebook = broadcast(_Codebook(by_use["root_token"].to_numpy().view(np.uint64)))
+    common = broadcast(_Values(as_inherited(by_use)))
+
+    def ask(block: pa.RecordBatch) -> Columns:
+        tokens = _tokens(block)
+        places, anchors, buckets = _route(tokens, nodes, max_depth, n_buckets)
+        keys = combine(nodes.keys[anchors], tokens.hashes[places])
+        is_rare = common.value.index.find(keys) < 0
+        return {"key": keys[is_rare].view(np.int64), "bucket": buckets[is_rare]}
+
+    def answer(block: pa.RecordBatch) -> Columns:
+        return deal(_INHERITED, as_inherited(block), block["bucket"].to_numpy())
+
+    rare = inherited.where(~is_common).drop("uses", "root_token")
+    asked = map_blocks(docs, ask, "key long, bucket int").join(rare, "key").sortWithinPartitions("bucket")
+    answers = checkpoint_and_release(map_blocks(asked, answer, PARCELS))
+
+    def grow(bucket: int, tables: Tables) -> Iterator[Columns]:
+        replies, batches = [np.empty((3, 0), np.uint64)], defaultdict(list)
+        for kind, table in tables:
+            if kind == _INHERITED:
+                replies.append(table)
+                continue
+            numbers = _bucket_of(combine(table[2], table[0]), _BATCHES_PER_BUCKET)
+            for number in range(_BATCHES_PER_BUCKET):
+                batches[number].append(table.compress(numbers == number, axis=1))
+        known, grown = (common.value, _Values(np.hstack(replies))), defaultdict(list)
+        while batches:
+            levels = _grow(np.hstack(batches.popitem()[1]), known, nodes, codebook.value, min_count, min_divergence)
+            for kind, table in _prune(list(levels)):
+                grown[kind].append(table)
+        return (deal(kind, np.hstack(pieces), bucket) for kind, pieces in grown.items())
+
+    def grow_part(part: int) -> DataFrame:
+        def send(block: pa.RecordBatch) -> Columns:
+            tokens = _tokens(block)
+            routes = _route(tokens, nodes, max_depth, n_buckets)
+            places, anchors, buckets = routes.compress(routes[2] % _PARTS == part, axis=1)
+            fields = _histories(tokens, places, anchors, nodes, max_depth, codebook.value)
+            return deal(_HISTORIES, _table(*fields), buckets)
+
+        sent = map_blocks(docs, send, PARCELS).union(answers.where(F.col("bucket") % _PARTS == part))
+        return checkpoint_and_release(map_buckets(sent, grow, PARCELS))
+
+    def read_anchors(_: int, tables: Tables) -> Iterator[Columns]:
+        return (dict(zip(("anchor", "n"), table.view(np.int64))) for _, table in tables)
+
+    parcels = union_all(map(grow_part, range(min(_PARTS, n_buckets))))
+    sizes = map_buckets(parcels.where(F.col("kind") == _ANCHORS), read_anchors, "anchor long, n long")
+    anchors, counts = (column.to_numpy() for column in sizes.groupBy("anchor").sum("n").toArrow().columns)
+    return Branches(parcels, max_depth, n_buckets, codebook, anchors, int(counts.sum()))
+
+
+def _grow(
+    histories: np.ndarray,
+    inherited: tuple[_Values, ...],
+    nodes: Nodes,
+    codebook: _Codebook,
+    min_count: float,
+    min_divergence: float,
+) -> Iterator[_Level]:
+    """Count and test whole branches depth by depth. A context below `min_count` has no child that reaches it."""
+    anchors, tokens = histories[0].view(np.int64), codebook.decode(histories[1])
+    places, keys, parents = np.arange(len(tokens)), nodes.keys[anchors], anchors
+    pair_keys = combine(keys, tokens)
+    above, examples, _ = group(pair_keys)
+    whole, left_out = sum(values.of(pair_keys[examples]) for values in inherited)
+    for older in histories[2:]:
+        older = older[places]
+        keys = combine(keys, codebook.decode(older))
+        at, examples, totals = group(keys)
+        is_tested = (totals >= min_count) & (older[examples] != _NO_TOKEN)
+        examples, totals, going_on = examples[is_tested], totals[is_tested], np.flatnonzero(is_tested[at])
+        contexts = keys[examples], parents[examples], anchors[places[examples]]
+        places, keys, at = places[going_on], keys[going_on], (np.cumsum(is_tested) - 1)[at[going_on]]
+
+        pair_keys = combine(keys, tokens[places])
+        pairs, examples, counts = group(pair_keys)
+        owners, above = at[examples], above[going_on[examples]]
+        kinds = np.bincount(owners)
+        own, escape = _smoothing(counts - 1, totals[owners] - 1, kinds[owners] - (counts == 1))
+        in_parent = left_out[above]
+        left_out = own + escape * in_parent
+        passes = np.bincount(owners, counts * np.log(left_out / in_parent)) >= min_divergence * totals
+
+        own, escape = _smoothing(counts, totals[owners], kinds[owners])
+        escaped = escape * whole[above]
+        whole, repeated = own + escaped, np.flatnonzero(counts > 1)
+        gains = owners[repeated], pair_keys[examples[repeated]], np.log10(whole[repeated] / escaped[repeated])
+        yield _Level(*contexts, np.log10(kinds / totals), passes, *gains)
+        parents, above = at, pairs
+
+
+def _prune(levels: list[_Level]) -> Tables:
+    """The tables of the contexts that passed the test and of their suffixes."""
+    for children, level in zip(levels[::-1], levels[-2::-1]):
+        level.retained[children.parents[children.retained]] = True
+    for level in levels:
+        matters = level.retained[level.gain_nodes]
+        yield _CONTEXTS, _table(level.keys[level.retained], level.escapes[level.retained])
+        yield _GAINS, _table(level.gain_keys[matters], level.gains[matters])
+        yield _ANCHORS, _table(*np.unique(level.anchors[level.retained], return_counts=True))
+
+
+def _branch_sums(docs: DataFrame, nodes: Nodes, branches: Branches) -> DataFrame:
+    """Per `doc_id` that reaches a retained branch, what the branches add to its score and to its contexts' lengths."""
+    max_depth, n_buckets, codebook = branches.max_depth, branches.n_buckets, branches.codebook
+
+    def send(block: pa.RecordBatch) -> Columns:
+        tokens = _tokens(block)
+        places, anchors, buckets = _route(tokens, nodes, max_depth, n_buckets)
+        fields = _histories(tokens, places, anchors, nodes, max_depth, codebook.value)
+        return deal(_HISTORIES, _table(block["doc_id"].to_numpy()[tokens.rows[places]], *fields), buckets)
+
+    def look_up(tables: Tables) -> Iterator[np.ndarray]:
+        model = dict.fromkeys((_CONTEXTS, _GAINS), _Values(np.empty((2, 0), np.uint64)))
+        for kind, pieces in groupby(tables, itemgetter(0)):
+            if kind != _HISTORIES:
+                model[kind] = _Values(np.hstack([table for _, table in pieces]))
+                continue
+            for _, table in pieces:
+                terms = _climb(table[1:], model[_CONTEXTS], model[_GAINS], nodes, codebook.value)
+                runs = np.flatnonzero(np.append(True, table[0, 1:] != table[0, :-1]))
+                sums = _table(table[0, runs], *[np.add.reduceat(term, runs) for term in terms])
+                yield sums.compress(sums[2] > 0, axis=1)
+
+    def reply(_: int, tables: Tables) -> Iterator[Columns]:
+        for sums in joined(look_up(tables)):
+            yield deal(_SUMS, sums, _bucket_of(combine(sums[0], _END), n_buckets // _BUCKETS_PER_SUM + 1))
+
+    def add_up(_: int, tables: Tables) -> Iterator[Columns]:
+        return (_sum_by_id(ids, scores.view(np.float64), depths) for _, (ids, scores, depths) in tables)
+
+    def score_part(part: int) -> DataFrame:
+        sent = map_blocks(docs.where(F.pmod(F.xxhash64("doc_id"), _PARTS) == part), send, PARCELS)
+        found = map_buckets(sent.union(branches.parcels.where(F.col("kind") != _ANCHORS)), reply, PARCELS)
+        schema = "doc_id long, branch_score double, branch_depths long"
+        return checkpoint_and_release(map_buckets(found, add_up, schema))
+
+    sums = [F.sum(name).alias(name) for name in ("branch_score", "branch_depths")]
+    return union_all(map(score_part, range(_PARTS))).groupBy("doc_id").agg(*sums)
+
+
+def _climb(
+    histories: np.ndarray, contexts: _Values, gains: _Values, nodes: Nodes, codebook: _Codebook
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each history, the escapes and gains of the retained contexts beyond its anchor, and how many those are."""
+    keys, tokens = nodes.keys[histories[0].view(np.int64)], codebook.decode(histories[1])
+    places, scores, depths = np.arange(len(tokens)), np.zeros(len(tokens)), np.zeros(len(tokens), np.int64)
+    for older in histories[2:]:
+        keys = combine(keys, codebook.decode(older[places]))
+        at = contexts.index.find(keys)
+        known = np.flatnonzero(at >= 0)
+        places, keys = places[known], keys[known]
+        scores[places] += contexts.at(at[known])[0] + gains.of(combine(keys, tokens[places]))[0]
+        depths[places] += 1
+    return scores, depths
+
+
+def _sum_by_id(doc_ids: np.ndarray, scores: np.ndarray, depths: np.ndarray) -> Columns:
+    numbers, examples, _ = group(combine(doc_ids, _END))
+    return {
+        "doc_id": doc_ids[examples].view(np.int64),
+        "branch_score": np.bincount(numbers, scores),
+        "branch_depths": np.bincount(numbers, depths).astype(np.int64),
+    }

@@ -43,7 +43,7 @@ def weighted_sums(
     `table` has a distinct `key`, its number of `uses`, and any columns of weights. A key that it lacks weighs 0.
     """
     weights = [name for name in table.columns if name not in ("key", "uses")]
-    is_common = _is_common(table, max_broadcast_bytes)
+    is_common = worth_broadcasting(table, max_broadcast_bytes)
     common = docs.sparkSession.sparkContext.broadcast(table.where(is_common).drop("uses").toArrow().combine_chunks())
 
     def join_common(block: pa.RecordBatch) -> Columns:
@@ -56,7 +56,7 @@ def weighted_sums(
     return joined.where(f"settled IS NOT NULL OR {weights[0]} IS NOT NULL").groupBy("doc_id").agg(*sums)
 
 
-def _is_common(table: DataFrame, max_bytes: int) -> Column:
+def worth_broadcasting(table: DataFrame, max_bytes: int) -> Column:
     """A test for the rows to broadcast. Their size is known from a histogram of at most 256 steps."""
     step = F.floor(4 * F.log2("uses"))
     histogram = table.groupBy(step).agg(size_in_bytes(table.drop("uses")), F.sum("uses")).collect()

@@ -43,6 +43,15 @@ def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFram
     return kept, observation.get["value"]
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows, and have Spark free the shuffles that made them now instead of at some garbage collection."""
+    kept = checkpoint(rows)
+    # A stash runs a plan of its own, whose shuffles can't be reached from here.
+    if not _temporary_folder.get():
+        rows.rdd.cleanShuffleDependencies(blocking=True)
+    return kept
+
+
 def stash(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: slower to write, yet smaller and far quicker to scan more than once."""
     scratch = _temporary_folder.get() or Folder(rows.sparkSession, checkpoint_root(rows.sparkSession))

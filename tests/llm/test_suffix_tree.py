@@ -10,9 +10,10 @@ import pytest
 from meterhouse.llm import jobs
 from meterhouse.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.llm import brute_force
-from tests.llm.samples import ODD_TEXTS, by_id, frame, numbered
+from tests.llm.samples import ODD_TEXTS, by_id, frame, numbered, prose
 
 SETTINGS = {"max_depth": 3, "min_share": 0.004, "min_count": 5, "min_divergence": 0.02}
+WHOLE_TREE = {"max_depth": 4, "min_share": 0, "min_count": 5, "min_divergence": 0.02}
 
 
 def tokens_of(text):
@@ -49,10 +50,15 @@ class PlainTree:
         ratios = {each: self.probability(each, context, 1) / self.probability(each, context[1:], 1) for each in seen}
         return sum(seen[each] * math.log(ratio) for each, ratio in ratios.items()) / seen.total()
 
-    def score(self, text):
+    def states(self, text):
         steps = histories(text, self.max_depth)
-        states = ((token, max(self.retained.intersection(contexts), key=len)) for token, contexts in steps)
-        return sum(math.log10(self.probability(*state)) for state in states)
+        return [(token, max(self.retained.intersection(contexts), key=len)) for token, contexts in steps]
+
+    def score(self, text):
+        return sum(math.log10(self.probability(*state)) for state in self.states(text))
+
+    def mean_depth(self, text):
+        return sum(len(context) for _, context in self.states(text)) / len(tokens_of(text))
 
 
 def patterned_text(seed):
@@ -81,7 +87,29 @@ def plain(training):
 
 def test_contexts_that_matter_are_retained_and_most_others_are_not(model, plain):
     assert ("a", "b") in plain.retained
-    assert model.nodes.retained.sum() == len(plain.retained) < len(model.nodes.keys) / 3
+    half_share = SETTINGS["min_share"] / 2 * model.train_tokens
+    candidates = sum(seen.total() >= half_share for seen in plain.successors.values())
+    assert model.n_retained == len(plain.retained) < candidates / 3
+
+
+def test_a_rare_context_is_retained_however_large_the_corpus_is(spark):
+    filler = [prose(seed, 1000, vocabulary=50) for seed in range(100)]
+    model = fit_suffix_tree(frame(spark, numbered([*filler, *["seldom seen"] * 5, *["hardly ever"] * 4])))
+    scored = by_id(score_texts(frame(spark, {1: "unknown seldom seen", 2: "unknown hardly ever"}), model))
+    assert scored[1].score - scored[1].base_score > 6
+    assert scored[2].score - scored[2].base_score <= 0
+
+
+@pytest.mark.parametrize("bucket_bytes, broadcast_bytes", [(10**7, 10**7), (1000, 600), (100, 0)])
+def test_the_whole_tree_is_grown_wherever_the_trunk_ends(spark, many_tasks, training, bucket_bytes, broadcast_bytes):
+    plain = PlainTree(training.values(), **WHOLE_TREE)
+    model = fit_suffix_tree(frame(spark, training), bucket_bytes=bucket_bytes, max_broadcast_bytes=broadcast_bytes)
+    assert 0 < model.branches.size < model.n_retained == len(plain.retained)
+    texts = numbered([*ODD_TEXTS, *map(patterned_text, range(25, 35)), "a b unseen a b d"])
+    scored = by_id(score_texts(frame(spark, texts), model, broadcast_bytes))
+    for key, text in texts.items():
+        assert scored[key].score == pytest.approx(plain.score(text), abs=1e-3)
+        assert scored[key].mean_depth == pytest.approx(plain.mean_depth(text))
 
 
 def test_each_distribution_sums_to_one(plain):
