@@ -5,7 +5,8 @@ the partitions that the batch falls into are read, and only the files that hold
 Every merge can be stopped at any point and repeated.
 
 A caller who knows that matches can only be `among` certain stored rows may pass those, read with their
-files. The batch then needn't be kept aside to learn which partitions it falls into.
+files. The batch then needn't be kept aside to learn which partitions it falls into, and if it is `arranged`
+for the table's files already, it isn't shuffled again.
 """
 
 from collections.abc import Sequence
@@ -15,16 +16,24 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import surrogate_key
 from meterhouse.operators.frames import with_expressions, with_match, without_match
-from meterhouse.operators.lineage import as_lookup, checkpoint, checkpoint_and_measure
+from meterhouse.operators.key_set import KeySet
+from meterhouse.operators.lineage import checkpoint, checkpoint_and_measure
 from meterhouse.sources.table import FILE_COLUMN, Table
 
 
 def upsert(
-    table: Table, batch: DataFrame, key: Sequence[str], among: DataFrame | None = None, delete_if: str = "false"
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    among: DataFrame | None = None,
+    delete_if: str = "false",
+    all_match: bool = False,
+    arranged: bool = False,
 ) -> None:
     """Replace the stored rows that have a batch row's key, and insert the other batch rows.
 
-    A batch row for which `delete_if` holds only removes its stored match.
+    A batch row for which `delete_if` holds only removes its stored match. `all_match` promises that each row of
+    `among` has a batch row's key, which saves a pass over the batch.
     """
     table.recover()
     if among is None and table.partitions():
@@ -34,10 +43,11 @@ def upsert(
 
     wanted = batch.where(f"NOT ({delete_if})").selectExpr(*table.schema.names)
     if files:
-        kept = without_match(table.read_files(files), as_lookup(batch.select(*key)), key)
-        table.replace_files(files, kept.union(wanted))
+        replaced = KeySet.of(among if all_match else batch, key)
+        kept = replaced.remove(table.read_files(files, with_file=True), regroup=table.arrange)
+        table.replace_files(files, kept, wanted, arranged)
     else:
-        table.append(wanted)
+        table.append(wanted, arranged)
 
 
 def upsert_changes(table: Table, batch: DataFrame, key: Sequence[str]) -> None:

@@ -30,18 +30,20 @@ TRIP_KEY = (
 # The key among the trips of all services. The most telling column leads, which makes sorting by it fastest.
 GROUPING_KEY = ("pickup_datetime", *(name for name in TRIP_KEY if name != "pickup_datetime"), "service")
 
+TRIP_ID = surrogate_key(*TRIP_KEY)
+
+_DATES = {"dateid": "CAST(pickup_datetime AS date)", "pickup_month": "trunc(CAST(pickup_datetime AS date), 'MM')"}
+_MEASURES_AND_ID = {**DURATION_AND_SPEED, "trip_id": TRIP_ID}
+
+# The order of a stored fact, and then more of the key, to split a date and zone that too many trips share.
+_RANGES = ("pickup_month", "dateid", "pulocationid", "pickup_datetime", "dropoff_datetime", "dolocationid")
+
 
 def keyed_trips(records: Records, as_of: datetime) -> DataFrame:
     """One row per key among the valid trips, with its `trip_id`, `dateid`, `pickup_month` and `copies`."""
     # Duration and speed are cheaper to derive again than to carry through the shuffle.
     valid = valid_trips(records, as_of).drop(*DURATION_AND_SPEED)
-    derived = {
-        **DURATION_AND_SPEED,
-        "trip_id": surrogate_key(*TRIP_KEY),
-        "dateid": "CAST(pickup_datetime AS date)",
-        "pickup_month": "trunc(CAST(pickup_datetime AS date), 'MM')",
-    }
-    return with_expressions(count_copies(valid, GROUPING_KEY), derived)
+    return with_expressions(count_copies(valid, GROUPING_KEY), {**_MEASURES_AND_ID, **_DATES})
 
 
 def clean_trips(records: Records, as_of: datetime) -> DataFrame:
@@ -68,6 +70,19 @@ def as_fact(trips: DataFrame, service: Service, *extra: str) -> DataFrame:
     return trips.withColumnRenamed("trip_id", service.id_column).selectExpr(*typed, "pickup_month", *extra)
 
 
+def dated_trips(records: DataFrame, service: Service, as_of: datetime) -> DataFrame:
+    """The valid trips, copies included, with their `dateid` and `pickup_month` but without duration and speed."""
+    return with_expressions(valid_trips({service: records}, as_of).drop(*DURATION_AND_SPEED), _DATES)
+
+
+def as_arranged_fact(trips: DataFrame, service: Service) -> DataFrame:
+    """Dated trips as fact rows, arranged for the stored fact's files.
+
+    Ids and measures hardly compress and would nearly double the shuffle, so they are derived after it.
+    """
+    return as_fact(with_expressions(trips.repartitionByRange(*_RANGES), _MEASURES_AND_ID), service)
+
+
 def as_trips(fact: DataFrame, service: Service) -> DataFrame:
     """Fact rows in the form that all services share: with their `service`, `trip_id` and amounts as doubles."""
     doubles = {name: f"CAST({name} AS double)" for name, kind in fact.dtypes if kind.startswith("decimal")}

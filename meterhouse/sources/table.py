@@ -2,10 +2,12 @@
 
 A table has one writer at a time. A change to several partitions isn't atomic for those who read meanwhile.
 The files that a merge replaces are kept under `_replaced`, where readers don't look, until an operator expires them.
+
+A write shuffles its rows into files of even size, unless the caller says that they are `arranged` like that already.
 """
 
 import random
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -16,6 +18,7 @@ from meterhouse.sources.folders import Folder
 # The column in which a read can name each row's file, by its path within the table.
 FILE_COLUMN = "_file"
 
+_ORIGIN = "rewritten_from"
 _REWRITE_NOTE = "rewrite"
 _SUCCESS = "_SUCCESS"
 
@@ -62,23 +65,28 @@ class Table:
     def read(self, partitions: Collection[object] | None = None, with_file: bool = False) -> DataFrame:
         """The stored rows, or those of some partitions without listing the rest. What is absent is empty."""
         folders = [self.folder] if partitions is None else map(self.partition_folder, partitions)
-        file = f"concat('{self.partition_by}=', {self.partition_by}, '/', _metadata.file_name) AS {FILE_COLUMN}"
-        scan = self._scan(folder for folder in folders if folder.exists())
-        return scan.selectExpr(*self.schema.names, *([file] if with_file else []))
+        return self._scan((folder for folder in folders if folder.exists()), with_file)
 
-    def read_files(self, files: Iterable[str]) -> DataFrame:
+    def read_files(self, files: Iterable[str], with_file: bool = False) -> DataFrame:
         """The rows of some of the table's files."""
-        return self._scan(self.folder / file for file in files).selectExpr(*self.schema.names)
+        return self._scan((self.folder / file for file in files), with_file)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Deal rows out for files of even size: a large partition is split over many tasks, small ones share one."""
+        rows = rows.selectExpr(*self.schema.names)
+        if self.unique_by:
+            return rows.repartitionByRange(*self._partitioning, *self.sort_by, self.unique_by)
+        return rows.hint("rebalance", *self._partitioning)
+
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the whole table."""
-        self._writer(rows).mode("overwrite").parquet(self.folder.path)
+        self._writer(rows, arranged).mode("overwrite").parquet(self.folder.path)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows, leaving the stored files alone."""
         # Under the default attempt number, the commit would also publish the tasks of a killed earlier job.
         attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().randrange(1, 2**31)}
-        self._writer(rows).options(**attempt).mode("append").parquet(self.folder.path)
+        self._writer(rows, arranged).options(**attempt).mode("append").parquet(self.folder.path)
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> None:
         """Make rows, which must not come from this table, the whole content of the given partitions."""
@@ -99,14 +107,22 @@ class Table:
         """Whether `write_partition` ran to its end for this partition."""
         return (self.partition_folder(partition) / _SUCCESS).exists()
 
-    def replace_files(self, files: Collection[str], rows: DataFrame) -> None:
-        """Store rows, which may come from these files, in their place. No other file is touched.
+    def replace_files(self, files: Collection[str], kept: DataFrame, added: DataFrame, arranged: bool = False) -> None:
+        """Replace files by the rows `kept` of them, read with their file, and `added` ones. No other file is touched.
+
+        Where files are ranges, what is left of each is still one, so it is copied without a shuffle.
 
         The rows are written aside once, in their final layout, and then only moved. The change is noted in
         between, so if the job is stopped it has either not begun, or `recover` finishes it.
         """
+        if self.unique_by:
+            rows = kept.unionByName(added if arranged else self.arrange(added), allowMissingColumns=True)
+            rows = rows.selectExpr(*self.schema.names, f"xxhash64({FILE_COLUMN}) AS {_ORIGIN}")
+            writer = self._sorted_writer(rows, [*self._partitioning, _ORIGIN])
+        else:
+            writer = self._writer(kept.drop(FILE_COLUMN).unionByName(added))
         with self.folder.new_subfolder("_staged") as staging:
-            self._writer(rows).parquet((staging / "rows").path)
+            writer.parquet((staging / "rows").path)
             self.folder.write_note(_REWRITE_NOTE, {"staged": staging.name, "replaced": sorted(files)})
             self.recover()
 
@@ -117,32 +133,44 @@ class Table:
             return
         staged = replace(self, folder=self.folder / rewrite["staged"] / "rows")
         for partition in staged.partitions():
-            for file in staged.files(partition):
-                (staged.folder / file).move_to(self.folder / file)
+            for file, name in _staged_files(staged.partition_folder(partition)):
+                file.move_to(self.partition_folder(partition) / name)
         for file in rewrite["replaced"]:
             if (self.folder / file).exists():
                 (self.folder / file).move_to(self.folder / "_replaced" / file)
         self.folder.write_note(_REWRITE_NOTE, None)
 
-    def _scan(self, paths: Iterable[Folder]) -> DataFrame:
+    @property
+    def _partitioning(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
+    def _scan(self, paths: Iterable[Folder], with_file: bool) -> DataFrame:
         paths = [path.path for path in paths]
         reader = self.folder.spark.read.schema(self.schema)
-        return (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths)
+        scan = (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths)
+        file = f"concat('{self.partition_by}=', {self.partition_by}, '/', _metadata.file_name) AS {FILE_COLUMN}"
+        return scan.selectExpr(*self.schema.names, *([file] if with_file else []))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Either shuffle gives files of even size: a large partition is split over many tasks, small ones share one."""
-        partitioning = [self.partition_by] if self.partition_by else []
-        rows = rows.selectExpr(*self.schema.names)
-        if self.unique_by:
-            laid_out = rows.repartitionByRange(*partitioning, *self.sort_by, self.unique_by)
-        else:
-            laid_out = rows.hint("rebalance", *partitioning)
+    def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
+        rows = rows.selectExpr(*self.schema.names) if arranged else self.arrange(rows)
+        return self._sorted_writer(rows, self._partitioning)
+
+    def _sorted_writer(self, rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
         if self.sort_by:
-            laid_out = laid_out.sortWithinPartitions(*partitioning, *self.sort_by)
-        return laid_out.write.partitionBy(*partitioning).options(**_WRITE_SETTINGS)
+            rows = rows.sortWithinPartitions(*folders, *self.sort_by)
+        return rows.write.partitionBy(*folders).options(**_WRITE_SETTINGS)
 
 
 def store(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write rows as they are, replacing an earlier table, and return what the table now holds."""
     rows.write.mode("overwrite").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def _staged_files(folder: Folder, origin: str = "") -> Iterator[tuple[Folder, str]]:
+    """A staged partition's files and their names in the table. One task gives those of all origins the same name."""
+    for name in folder.names():
+        if name.startswith(f"{_ORIGIN}="):
+            yield from _staged_files(folder / name, name.replace(f"{_ORIGIN}=", "_"))
+        elif not name.startswith(("_", ".")):
+            yield folder / name, name.replace(".", f"{origin}.", 1)

@@ -1,15 +1,18 @@
 """Maintaining a fact from a stream of raw records, in two ways that differ in how they treat late ones."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse.operators.frames import with_match
-from meterhouse.operators.lineage import checkpoint, checkpoint_and_measure
+from meterhouse.operators.frames import union_all, with_expressions
+from meterhouse.operators.key_set import KeySet
+from meterhouse.operators.lineage import checkpoint
 from meterhouse.operators.merge import upsert
-from meterhouse.plans.warehouse.facts import as_fact, fact_table, keyed_trips
+from meterhouse.operators.repeats import count_copies
+from meterhouse.plans.warehouse.facts import TRIP_ID, as_arranged_fact, dated_trips, fact_table
 from meterhouse.plans.warehouse.incremental import load_new_trips
 from meterhouse.services import Service
 from meterhouse.sources.folders import Folder
@@ -52,20 +55,30 @@ def absorb_batch(
 
     A copy may come years later, so no watermark could ever clear a key from Spark's state store. Instead
     the fact itself stands for the keys seen once, and only the few repeated ones are kept beside it.
+
+    Repeats are found among the ids alone. Whole trips are shuffled once, and only if they enter the fact.
     """
     trip_id = service.id_column
-    keyed = as_fact(keyed_trips({service: records}, as_of), service, "copies")
-    keyed, months = checkpoint_and_measure(keyed, F.collect_set("pickup_month"))
+    trips = with_expressions(dated_trips(records, service, as_of), {trip_id: TRIP_ID})
+    months = trips.agg(F.collect_set("pickup_month")).first()[0]
     fact.recover()
     stored = fact.read(months, with_file=True).select(trip_id, "pickup_month", FILE_COLUMN)
-    already_stored = checkpoint(with_match(stored, keyed, [trip_id]))
+    repeats = KeySet.of(_repeated_ids([trips, stored], trip_id), [trip_id, "pickup_month"])
+    already_stored = checkpoint(repeats.keep(stored))
 
     # Settled once and before the fact changes, or a repeated batch would take its own rows for earlier copies.
     if withdrawn.folder.read_note(_SETTLED_NOTE) != batch_id:
-        within_batch = keyed.where("copies > 1").select(trip_id, "pickup_month")
-        withdrawn.append(within_batch.union(already_stored.drop(FILE_COLUMN)))
+        withdrawn.append(repeats.keys)
         withdrawn.folder.write_note(_SETTLED_NOTE, batch_id)
 
     repeated = withdrawn.read(months).selectExpr(trip_id, "true AS is_repeated")
-    marked = keyed.join(repeated.distinct(), trip_id, "left")
-    upsert(fact, marked, [trip_id], among=already_stored, delete_if="is_repeated IS NOT NULL")
+    single = as_arranged_fact(KeySet.of(repeated, [trip_id]).remove(trips).drop(trip_id), service)
+    marked = union_all([single, repeated])
+    upsert(fact, marked, [trip_id], already_stored, delete_if="is_repeated IS NOT NULL", all_match=True, arranged=True)
+
+
+def _repeated_ids(tables: Iterable[DataFrame], trip_id: str) -> DataFrame:
+    """The ids that occur more than once in all tables together, with their month. As bytes they are half as long."""
+    ids = union_all(rows.selectExpr(f"unhex({trip_id}) AS id", "pickup_month") for rows in tables)
+    repeated = count_copies(ids, ["id", "pickup_month"]).where("copies > 1")
+    return repeated.selectExpr(f"lower(hex(id)) AS {trip_id}", "pickup_month")
