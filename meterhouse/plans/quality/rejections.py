@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import time_literal
-from meterhouse.operators.frames import literal_table, union_all, where_computed, with_expressions, with_match
+from meterhouse.operators.frames import literal_table, union_all, where_computed, with_expressions
+from meterhouse.operators.key_set import KeySet
 from meterhouse.operators.lineage import as_lookup, stash
 from meterhouse.plans.warehouse.cleansing import (
     Records,
@@ -54,9 +55,10 @@ def gate_funnel(raw: Records, as_of: datetime) -> DataFrame:
 def rejected_trips(raw: Records, as_of: datetime) -> DataFrame:
     """Each raw row that the facts don't keep, with its values as they were sent and the `gate` it failed.
 
-    Invalid rows need no shuffle. Valid ones are matched with the repeated keys, so copies are never gathered.
+    Invalid rows need no shuffle. Valid ones are matched with the repeated keys, so copies are never gathered,
+    and even if those keys are too many to broadcast, only the likely copies are shuffled.
     """
-    repeated = as_lookup(valid_trips(raw, as_of).groupBy(*GROUPING_KEY).count().where("count > 1").drop("count"))
+    repeated = KeySet.of(valid_trips(raw, as_of).groupBy(*GROUPING_KEY).count().where("count > 1"), GROUPING_KEY)
     return union_all(_rejected(stage_raw(rows, service), service, repeated, as_of) for service, rows in raw.items())
 
 
@@ -100,11 +102,11 @@ def late_rows_per_file(raw: Records, as_of: datetime) -> DataFrame:
     )
 
 
-def _rejected(staged: DataFrame, service: Service, repeated: DataFrame, as_of: datetime) -> DataFrame:
+def _rejected(staged: DataFrame, service: Service, repeated: KeySet, as_of: datetime) -> DataFrame:
     # A copy of each column, which defaults and rounding leave alone.
     as_sent = {f"sent_{name}": name for name in staged.columns}
     records = {service: with_expressions(staged, as_sent)}
     invalid = where_computed(judge_trips(records, as_of), "gate IS NOT NULL")
-    copies = with_match(valid_trips(records, as_of), repeated, GROUPING_KEY).withColumn("gate", F.lit(UNIQUE_KEY))
+    copies = repeated.keep(valid_trips(records, as_of)).withColumn("gate", F.lit(UNIQUE_KEY))
     restored = [f"{kept} AS {name}" for kept, name in as_sent.items()]
     return invalid.unionByName(copies).selectExpr("service", *restored, "gate")

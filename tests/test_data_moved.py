@@ -2,19 +2,22 @@
 
 import re
 from datetime import datetime, timedelta
+from itertools import pairwise
 from math import nan
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from meterhouse.operators import key_set, lineage
 from meterhouse.operators.key_set import KeySet
+from meterhouse.plans.quality.jobs import dq_rejected_trips
 from meterhouse.plans.warehouse.facts import fact_rows, fact_table
 from meterhouse.services import YELLOW
 from meterhouse.settings import AS_OF
 from meterhouse.sources.table import FILE_COLUMN
 from meterhouse.streaming.facts import absorb_batch, withdrawn_table
-from tests.builders import frame, input_frame, trip
+from tests.builders import frame, input_frame, trip, write_tables
 from tests.compare import rows_of, values_of
 
 HOURS = [datetime(2024, 1, 1) + timedelta(hours=hour) for hour in range(200)]
@@ -55,6 +58,12 @@ def shuffles_with(column, plans):
     return [names for text in inputs if column in (names := set(re.findall(r"(\w+)#", text)))]
 
 
+def steps_before_shuffles(column, plan):
+    """The step, projections aside, that feeds each shuffle which carries the column."""
+    steps = [step for step in re.findall(r"^\(\d+\) (\w+).*\n(.*)", plan, re.MULTILINE) if step[0] != "Project"]
+    return [before for (before, _), (name, text) in pairwise(steps) if name == "Exchange" and f"{column}#" in text]
+
+
 @pytest.mark.parametrize(("max_bytes", "words"), [(2**20, 1), (0, 2**20), (0, 2)], ids=["few", "many", "full filter"])
 def test_a_key_set_is_exact_whatever_its_size(spark, monkeypatch, as_if_large, max_bytes, words):
     monkeypatch.setattr(lineage, "MAX_BROADCAST_BYTES", max_bytes)
@@ -96,3 +105,11 @@ def test_rewritten_files_keep_their_ranges_though_one_task_reads_all(
     absorb_batch(records(spark, again), 1, fact, withdrawn, YELLOW, AS_OF)
     assert len(before) > 1 and pickups_per_file() == {times.difference(again) for times in before}
     assert rows_of(fact.read()) == rows_of(fact_rows(records(spark, HOURS + again), YELLOW, AS_OF))
+
+
+def test_with_many_repeated_keys_only_likely_copies_are_shuffled(spark, tmp_path, monkeypatch, as_if_large, written):
+    monkeypatch.setattr(lineage, "size_in_bytes", lambda _: F.count("*") * 2**30)
+    trips = [*(trip(YELLOW, hour) for hour in HOURS), trip(YELLOW, HOURS[0], tolls_amount=6.0), trip(YELLOW, minutes=0)]
+    rejected = dq_rejected_trips(spark, write_tables(tmp_path, yellow_trips=trips))
+    assert rows_of(rejected, "gate", "total_amount") == [("time_order", 10), ("unique_key", 10), ("unique_key", 16)]
+    assert steps_before_shuffles("tolls_amount", written[-1]) == ["BroadcastHashJoin"] * 2
