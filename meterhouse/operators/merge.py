@@ -38,7 +38,7 @@ def upsert(
     table.recover()
     if among is None and table.partitions():
         batch, touched = _settle(table, batch)
-        among = with_match(table.read(touched, with_file=True), batch, key)
+        among = KeySet.of(batch, key).keep(table.read(touched, with_file=True))
     files = [] if among is None else among.agg(F.collect_set(FILE_COLUMN)).first()[0]
 
     wanted = batch.where(f"NOT ({delete_if})").selectExpr(*table.schema.names)
@@ -55,21 +55,23 @@ def upsert_changes(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
     table.recover()
     content = {"_content": surrogate_key(*table.schema.names)}
     batch, touched = _settle(table, with_expressions(batch, content))
-    stored = with_expressions(table.read(touched, with_file=True), content).select(*key, FILE_COLUMN, "_content")
-    matches = checkpoint(with_match(stored, batch, key))
+    stored = KeySet.of(batch, key).keep(table.read(touched, with_file=True))
+    matches = checkpoint(with_expressions(stored, content).select(*key, FILE_COLUMN, "_content"))
     changes = checkpoint(without_match(batch, matches, ["_content"]))
     upsert(table, changes, key, among=with_match(matches, changes, key))
 
 
-def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+def insert_missing(
+    table: Table, batch: DataFrame, key: Sequence[str], among: DataFrame | None = None, arranged: bool = False
+) -> DataFrame:
     """Insert the batch rows whose key isn't stored, and return them. No stored file changes."""
     table.recover()
     if among is None:
         batch, touched = _settle(table, batch)
         among = table.read(touched)
     # A read names the files that exist when it is made, so these rows stay the same after the append.
-    missing = without_match(batch, among, key)
-    table.append(missing)
+    missing = KeySet.of(among, key).remove(batch, table.arrange) if arranged else without_match(batch, among, key)
+    table.append(missing, arranged)
     return missing
 
 

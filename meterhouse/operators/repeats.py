@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,12 @@ def count_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     others = [F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(F.count("*").alias("copies"), *others)
+
+
+def single_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs once, in the key's order within each task.
+
+    Rows that are dealt out by a part of the key already need no further shuffle. All copies of a key meet in
+    one task, so remove very frequent keys first.
+    """
+    return rows.withColumn("_copies", F.count("*").over(Window.partitionBy(*key))).where("_copies = 1").drop("_copies")

@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from meterhouse.functions.keys import surrogate_key
 from meterhouse.operators.frames import with_expressions
-from meterhouse.operators.repeats import count_copies
+from meterhouse.operators.key_set import KeySet
+from meterhouse.operators.repeats import count_copies, single_rows
 from meterhouse.plans.warehouse.cleansing import DURATION_AND_SPEED, Records, valid_trips
 from meterhouse.services import Service
 from meterhouse.sources.folders import Folder
@@ -38,6 +39,9 @@ _MEASURES_AND_ID = {**DURATION_AND_SPEED, "trip_id": TRIP_ID}
 # The order of a stored fact, and then more of the key, to split a date and zone that too many trips share.
 _RANGES = ("pickup_month", "dateid", "pulocationid", "pickup_datetime", "dropoff_datetime", "dolocationid")
 
+# A key with tens of thousands of copies is all but sure to have two of them in this share of the records.
+_HOT_KEY_PROBE = 0.001
+
 
 def keyed_trips(records: Records, as_of: datetime) -> DataFrame:
     """One row per key among the valid trips, with its `trip_id`, `dateid`, `pickup_month` and `copies`."""
@@ -72,15 +76,20 @@ def as_fact(trips: DataFrame, service: Service, *extra: str) -> DataFrame:
 
 def dated_trips(records: DataFrame, service: Service, as_of: datetime) -> DataFrame:
     """The valid trips, copies included, with their `dateid` and `pickup_month` but without duration and speed."""
-    return with_expressions(valid_trips({service: records}, as_of).drop(*DURATION_AND_SPEED), _DATES)
+    valid = valid_trips({service: records}, as_of).drop(*DURATION_AND_SPEED)
+    # Adding zero turns a negative zero into a plain one, as grouping by the key does.
+    return with_expressions(valid, {**_DATES, "tip_amount": "tip_amount + 0D"})
 
 
-def as_arranged_fact(trips: DataFrame, service: Service) -> DataFrame:
+def as_arranged_fact(trips: DataFrame, service: Service, drop_repeats: bool = False) -> DataFrame:
     """Dated trips as fact rows, arranged for the stored fact's files.
 
     Ids and measures hardly compress and would nearly double the shuffle, so they are derived after it.
     """
-    return as_fact(with_expressions(trips.repartitionByRange(*_RANGES), _MEASURES_AND_ID), service)
+    arranged = trips.repartitionByRange(*_RANGES)
+    if drop_repeats:
+        arranged = single_rows(arranged, list(dict.fromkeys([*_RANGES, *TRIP_KEY])))
+    return as_fact(with_expressions(arranged, _MEASURES_AND_ID), service)
 
 
 def as_trips(fact: DataFrame, service: Service) -> DataFrame:
@@ -95,10 +104,21 @@ def fact_rows(records: DataFrame, service: Service, as_of: datetime) -> DataFram
     return as_fact(clean_trips({service: records}, as_of), service)
 
 
+def arranged_fact_rows(records: DataFrame, service: Service, as_of: datetime) -> DataFrame:
+    """The same rows as `fact_rows`. One shuffle both brings copies together and arranges rows for the fact's files.
+
+    So that no task gathers a flood of copies, keys that repeat even within a small probe of the records are dropped
+    before it. The probe changes no result: all other keys are counted over all records.
+    """
+    probed = keyed_trips({service: records.sample(_HOT_KEY_PROBE, seed=0)}, as_of)
+    hot_keys = KeySet.of(probed.where("copies > 1"), TRIP_KEY)
+    return as_arranged_fact(hot_keys.remove(dated_trips(records, service, as_of)), service, drop_repeats=True)
+
+
 def refresh_fact(warehouse: Folder, records: DataFrame, service: Service, as_of: datetime) -> Table:
     """Rebuild a service's fact from all its records. The same records give the same ids."""
     table = fact_table(warehouse, service)
-    table.overwrite(fact_rows(records, service, as_of))
+    table.overwrite(arranged_fact_rows(records, service, as_of), arranged=True)
     return table
 
 

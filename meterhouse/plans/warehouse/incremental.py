@@ -13,7 +13,7 @@ from meterhouse.functions.clock import time_literal
 from meterhouse.operators.merge import insert_missing, upsert
 from meterhouse.operators.repeats import count_copies
 from meterhouse.plans.warehouse.cleansing import stage_raw
-from meterhouse.plans.warehouse.facts import TRIP_KEY, fact_rows
+from meterhouse.plans.warehouse.facts import TRIP_KEY, arranged_fact_rows, fact_rows
 from meterhouse.services import Service
 from meterhouse.sources.table import Table
 
@@ -50,11 +50,11 @@ def load_new_trips(
         table.folder.write_note(_LOAD_NOTE, {"mark": mark.isoformat()})
 
     is_later = f"pickup_datetime > {time_literal(mark)}"
-    batch = fact_rows(stage_raw(records, service).where(is_later), service, as_of)
+    batch = arranged_fact_rows(stage_raw(records, service).where(is_later), service, as_of)
     # The pickup time is part of the key, so only a stored trip after the mark can have a new trip's id.
     latest_months = table.read([month for month in table.partitions() if month >= f"{mark:%Y-%m}"], with_file=True)
     merge = insert_missing if keep_stored else upsert
-    merge(table, batch, [service.id_column], among=latest_months.where(is_later))
+    merge(table, batch, [service.id_column], among=latest_months.where(is_later), arranged=True)
     table.folder.write_note(_LOAD_NOTE, None)
 
 

@@ -4,6 +4,7 @@ import re
 from datetime import datetime, timedelta
 from itertools import pairwise
 from math import nan
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from meterhouse.operators import key_set, lineage
 from meterhouse.operators.key_set import KeySet
 from meterhouse.plans.quality.jobs import dq_rejected_trips
-from meterhouse.plans.warehouse.facts import fact_rows, fact_table
-from meterhouse.services import YELLOW
+from meterhouse.plans.warehouse import facts
+from meterhouse.plans.warehouse.facts import arranged_fact_rows, fact_rows, fact_table
+from meterhouse.plans.warehouse.jobs import fct_yellow_merge_reissues
+from meterhouse.services import SERVICES, YELLOW
 from meterhouse.settings import AS_OF
 from meterhouse.sources.table import FILE_COLUMN
 from meterhouse.streaming.facts import absorb_batch, withdrawn_table
@@ -113,3 +116,26 @@ def test_with_many_repeated_keys_only_likely_copies_are_shuffled(spark, tmp_path
     rejected = dq_rejected_trips(spark, write_tables(tmp_path, yellow_trips=trips))
     assert rows_of(rejected, "gate", "total_amount") == [("time_order", 10), ("unique_key", 10), ("unique_key", 16)]
     assert steps_before_shuffles("tolls_amount", written[-1]) == ["BroadcastHashJoin"] * 2
+
+
+def test_building_and_merging_shuffle_only_incoming_trips_and_those_once(spark, tmp_path, as_if_large, written):
+    reissues = [trip(YELLOW, HOURS[0], tolls_amount=6.0), trip(YELLOW, HOURS[-1])]
+    data_dir = write_tables(tmp_path, yellow_trips=[trip(YELLOW, hour) for hour in HOURS], yellow_reissues=reissues)
+    merged = fct_yellow_merge_reissues(spark, data_dir)
+    assert rows_of(merged, "pickup_datetime", "tolls_amount") == [(hour, 6 * (hour == HOURS[0])) for hour in HOURS]
+    build, _ = written
+    (shuffled,) = shuffles_with("tolls_amount", [build])
+    assert not shuffled & {YELLOW.id_column, "trip_id", "mph"}
+    assert len(re.findall(r"\(\d+\) Sort\b", build)) == 1
+
+
+@pytest.mark.parametrize("service", SERVICES, ids=str)
+def test_a_flood_of_copies_is_dropped_before_the_shuffle_and_a_pair_after_it(spark, service):
+    flood = input_frame(spark, service.raw_table, [trip(service, vendorid=None)]).crossJoin(spark.range(30_000))
+    pair = [trip(service, HOURS[0], vendorid=None, tip_amount=tip) for tip in (0.0, -0.0)]
+    others = [*pair, trip(service, tip_amount=-0.0), trip(service, tip_amount=1.0), trip(service, total_amount=99.0)]
+    raw = flood.drop("id").union(input_frame(spark, service.raw_table, others))
+    with mock.patch.object(facts, "single_rows", wraps=facts.single_rows) as counted:
+        arranged = rows_of(arranged_fact_rows(raw, service, AS_OF))
+    assert counted.call_args.args[0].count() == 4
+    assert len(arranged) == 2 and repr(arranged) == repr(rows_of(fact_rows(raw, service, AS_OF)))
