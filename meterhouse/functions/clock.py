@@ -21,7 +21,7 @@ def seconds_between(start: str, end: str) -> str:
 
 def to_epoch_micros(time: str) -> str:
     """Microseconds since 1970."""
-    return f"CAST(CAST({time} - {_EPOCH} AS decimal(19,6)) * 1000000 AS bigint)"
+    return f"(({time} - {_EPOCH}) div INTERVAL '0.000001' SECOND)"
 
 
 def from_epoch_micros(micros: str) -> str:

@@ -16,6 +16,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 # Holds every bigint, and a cast to it rounds halves away from zero.
 _WHOLE_NUMBER = "decimal(20,0)"
 
+# Holds every int and every time, and is far quicker to work with because it fits into 64 bits.
+_SHORT_WHOLE_NUMBER = "decimal(18,0)"
+
 # The types of which a field of each kind can take every value.
 _ALWAYS_FIT = {
     "string": ("string",),
@@ -136,7 +139,10 @@ def _fits(value: str, found: str, kind: str) -> str:
         return "false"
     typed = _as_field(lambda read_as: f"try_cast({value} AS {read_as})", kind)
     fits = f"abs({typed}) < double('infinity')" if kind == "double" else f"{typed} IS NOT NULL"
-    return rf"{fits} AND {value} RLIKE r'^{PLAIN_NUMBER}\z'" if found == "string" else fits
+    if found == "string":
+        return rf"{fits} AND {value} RLIKE r'^{PLAIN_NUMBER}\z'"
+    # A small number fits every kind, and needn't be rounded to find that out.
+    return f"abs(double({value})) < 1e9 OR {fits}"
 
 
 def _as_number(value: str, found: str) -> str:
@@ -145,7 +151,9 @@ def _as_number(value: str, found: str) -> str:
 
 def _as_field(read: Callable[[str], str], kind: str) -> str:
     """A value that `read` gives as any type asked for, as a field of this kind."""
-    return read(kind) if kind in ("string", "double") else _as_kind(f"try_cast({read(_WHOLE_NUMBER)} AS bigint)", kind)
+    if kind in ("string", "double"):
+        return read(kind)
+    return _as_kind(f"try_cast({read(_WHOLE_NUMBER if kind == 'bigint' else _SHORT_WHOLE_NUMBER)} AS bigint)", kind)
 
 
 def _as_kind(value: str, kind: str) -> str:

@@ -170,8 +170,12 @@ def _read_as_variants(staging: Folder, layouts: Mapping[str, str], fields: Seque
     for path, layout in layouts.items():
         alike[layout].append(staging / path)
 
-    source_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    own_name, folder_name = (F.element_at(F.split(source_path, "/"), step) for step in (-1, -2))
+    # These are evaluated for every row, so the path is decoded only if it needs it, and never split whole.
+    address = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    source_path = F.when(address.contains("%"), decoded).otherwise(address)
+    own_name = F.substring_index(source_path, "/", -1)
+    folder_name = F.substring_index(F.substring_index(source_path, "/", -2), "/", 1)
 
     def convert(files: Sequence[Folder]) -> DataFrame:
         scan = staging.spark.read.parquet(*[file.path for file in files])

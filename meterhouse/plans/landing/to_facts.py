@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.functions.clock import time_literal
-from meterhouse.operators.lineage import checkpoint
+from meterhouse.operators.lineage import checkpoint, stash, temporary_checkpoints
 from meterhouse.plans.landing import raw_load
 from meterhouse.plans.landing.staging import (
     examine,
@@ -23,7 +23,7 @@ from meterhouse.plans.warehouse.incremental import high_water_mark, load_new_tri
 from meterhouse.services import Service
 from meterhouse.session import run_concurrently
 from meterhouse.sources.folders import Folder
-from meterhouse.sources.table import Table, store
+from meterhouse.sources.table import FILE_COLUMN, Table, store
 
 
 def build_fact_from_landing(landed: DataFrame, warehouse: Folder, service: Service, as_of: datetime) -> None:
@@ -47,15 +47,21 @@ def extend_fact_from_raw(warehouse: Folder, service: Service, as_of: datetime, a
     with_rows = [run for run, load in runs.items() if load.loaded]
 
     def quarantine(run: int) -> None:
-        unfit = raw_load.unfit_records(raw.read([run]), service, accept_lower_case)
+        # A scan puts every variant together before it filters, so it gets only the files that have unfit records.
+        located = raw_load.unfit_records(raw.read([run], with_file=True).drop("record"), service, accept_lower_case)
+        files = located.agg(F.collect_set(FILE_COLUMN)).first()[0]
+        unfit = raw_load.unfit_records(raw.read_files(files), service, accept_lower_case)
         raw_quarantine(warehouse, service).write_partition(unfit.withColumn("reason", F.lit("bad_value")), run)
 
-    staged = raw_load.stage_loaded(raw.read(with_rows), service, accept_lower_case)
-    records = staged.unionByName(waiting.read([done]).drop(waiting.partition_by))
-    load = partial(load_new_trips, fact, records, service, as_of)
-    run_concurrently(warehouse.spark, [load, *(partial(quarantine, run) for run in with_rows)])
-    if runs:
-        waiting.write_partition(records.where(f"pickup_datetime > {time_literal(high_water_mark(fact))}"), max(runs))
+    with temporary_checkpoints(warehouse.spark):
+        # Typed columns are several times quicker to scan than variants, and these are scanned more than once.
+        staged = stash(raw_load.stage_loaded(raw.read(with_rows), service, accept_lower_case))
+        records = staged.unionByName(waiting.read([done]).drop(waiting.partition_by))
+        load = partial(load_new_trips, fact, records, service, as_of)
+        run_concurrently(warehouse.spark, [load, *(partial(quarantine, run) for run in with_rows)])
+        if runs:
+            mark = time_literal(high_water_mark(fact))
+            waiting.write_partition(records.where(f"pickup_datetime > {mark}"), max(runs))
 
 
 def raw_quarantine(warehouse: Folder, service: Service) -> Table:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators import key_set, lineage
 from meterhouse.operators.key_set import KeySet
+from meterhouse.plans.landing.jobs import warehouse_from_files
 from meterhouse.plans.quality.jobs import dq_rejected_trips
 from meterhouse.plans.warehouse import facts
 from meterhouse.plans.warehouse.facts import arranged_fact_rows, fact_rows, fact_table
@@ -139,3 +140,16 @@ def test_a_flood_of_copies_is_dropped_before_the_shuffle_and_a_pair_after_it(spa
         arranged = rows_of(arranged_fact_rows(raw, service, AS_OF))
     assert counted.call_args.args[0].count() == 4
     assert len(arranged) == 2 and repr(arranged) == repr(rows_of(fact_rows(raw, service, AS_OF)))
+
+
+def test_sound_loaded_records_are_read_from_their_variants_once(spark, tmp_path, request, written):
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.maxMetadataStringLength"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    trips = [trip(YELLOW, time) for time in (*HOURS[:3], AS_OF)]
+    totals = warehouse_from_files(spark, write_tables(tmp_path, yellow_trips=trips), str(tmp_path / "100% a+b"))
+    assert rows_of(totals, "trips", "last_pickup") == [(3, HOURS[2])]
+    assert sum("/raw_yellow/" in plan for plan in written) == 1
+    assert values_of(spark.read.parquet(str(tmp_path / "100% a+b/fct_yellow_waiting")), "pickup_datetime") == [AS_OF]
+    loaded = rows_of(spark.read.parquet(str(tmp_path / "100% a+b/raw_yellow")), "source_file", "source_path")
+    assert [name for name, _ in loaded] == [record["source_file"] for record in trips]
+    assert all(f"/100% a+b/staging/{name}/" in path for name, path in loaded)
