@@ -4,7 +4,7 @@ Row tests are counted in one aggregation. Tests of values against a list share o
 values. Each uniqueness test groups by its column. A null fails only `NotNull`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -144,12 +144,20 @@ def failing_rows(rows: DataFrame, tests: Mapping[str, RowTest]) -> DataFrame:
 
 
 def failures_by_row(
-    rows: DataFrame, tests: Sequence[DataTest], parents: Mapping[str, DataFrame] | None = None
+    rows: DataFrame,
+    tests: Sequence[DataTest],
+    parents: Mapping[str, DataFrame] | None = None,
+    passed: Collection[tuple[str, str]] = (),
 ) -> DataFrame:
-    """The rows that fail any test, of whatever kind, each with its `failures`: a list of `column_name` and `test`."""
+    """The rows that fail any test, of whatever kind, each with its `failures`: a list of `column_name` and `test`.
+
+    `passed` has the column and kind of tests that `run_tests` found these very rows to pass. They aren't run again.
+    """
     marked, conditions = rows, []
     for number, test in enumerate(tests):
-        if isinstance(test, RowTest):
+        if (test.column, test.kind) in passed:
+            conditions.append("false")
+        elif isinstance(test, RowTest):
             conditions.append(test.fails)
         elif isinstance(test, AcceptedValues):
             conditions.append(f"{test.column} NOT IN ({', '.join(map(repr, test.values))})")
@@ -198,8 +206,12 @@ def _allowed_values(rows: DataFrame, test: ValueTest, parents: Mapping[str, Data
 
 
 def _count_strays(rows: DataFrame, tests: Sequence[ValueTest], parents: Mapping[str, DataFrame]) -> DataFrame:
-    weight = f"IF(test = '{Relationship.kind}', row_count, 1) AS failures"
-    strays = stray_values(rows, tests, parents).selectExpr("column_name", "test", weight)
+    # Values are counted in their own types first, so that only the distinct ones are turned into text.
+    columns = sorted({test.column for test in tests})
+    counted = rows.groupingSets([[name] for name in columns], *columns).agg(F.count("*").alias("_rows"))
+    weight = f"IF(test = '{Relationship.kind}', _rows, 1) AS failures"
+    strays = stray_values(counted, tests, parents, F.sum("_rows").alias("_rows"))
+    strays = strays.selectExpr("column_name", "test", weight)
     every_test = _declared(rows, tests).selectExpr("*", "0L AS failures")
     return strays.union(every_test).groupBy("column_name", "test").agg(F.sum("failures").alias("failures"))
 

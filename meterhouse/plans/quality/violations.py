@@ -1,5 +1,6 @@
 """The values and rows behind failing tests."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -28,9 +29,14 @@ def unaccepted_values(trips: DataFrame) -> DataFrame:
     return strays.selectExpr("service", "column_name", "value AS bad_value", "row_count AS trips")
 
 
-def trips_with_failures(fact: DataFrame, service: Service, zones: DataFrame, as_of: datetime) -> DataFrame:
-    """The whole fact rows that fail any declared test, each with the list of its `failures`."""
-    return failures_by_row(fact, suites.fact_tests(service, as_of), suites.parent_tables(zones))
+def trips_with_failures(
+    fact: DataFrame, service: Service, zones: DataFrame, as_of: datetime, passed: Collection[tuple[str, str]] = ()
+) -> DataFrame:
+    """The whole fact rows that fail any declared test, each with the list of its `failures`.
+
+    Tests that this fact has just `passed`, given by column and kind, aren't run again.
+    """
+    return failures_by_row(fact, suites.fact_tests(service, as_of), suites.parent_tables(zones), passed)
 
 
 def failing_trips(fact: DataFrame, service: Service, zones: DataFrame, as_of: datetime) -> DataFrame:

@@ -88,10 +88,11 @@ def _test_and_sum_up(star: StoredStar, service: Service, as_of: datetime) -> Non
     faults = [(path, *fault) for path, fault in unreadable.items()]
     findings = {
         "test_results": run_fact_tests(fact, service, star.zones(), as_of),
-        "failing_trips": trips_with_failures(fact, service, star.zones(), as_of),
         "unreadable_files": literal_table(warehouse.spark, faults, _FAULT_COLUMNS),
     }
-    results, failing, _ = run_concurrently(warehouse.spark, [partial(keep, *each) for each in findings.items()])
+    results, _ = run_concurrently(warehouse.spark, [partial(keep, *each) for each in findings.items()])
+    passed = {tuple(test) for test in results.where("passed").select("column_name", "test").collect()}
+    failing = keep("failing_trips", trips_with_failures(fact, service, star.zones(), as_of, passed))
 
     by_zone = summarise(fact, ["pulocationid"], "trips", "revenue", last_pickup="max(pickup_datetime)")
     figures = union_all(

@@ -10,18 +10,19 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from meterhouse.operators import key_set, lineage
+from meterhouse.operators import data_tests, key_set, lineage
 from meterhouse.operators.key_set import KeySet
 from meterhouse.plans.landing.jobs import warehouse_from_files
+from meterhouse.plans.landing.staging import PUBLISHED_KEYS
 from meterhouse.plans.quality.jobs import dq_rejected_trips
 from meterhouse.plans.warehouse import facts
 from meterhouse.plans.warehouse.facts import arranged_fact_rows, fact_rows, fact_table
-from meterhouse.plans.warehouse.jobs import fct_yellow_merge_reissues
+from meterhouse.plans.warehouse.jobs import fct_yellow_merge_reissues, warehouse_update
 from meterhouse.services import SERVICES, YELLOW
 from meterhouse.settings import AS_OF
 from meterhouse.sources.table import FILE_COLUMN
 from meterhouse.streaming.facts import absorb_batch, withdrawn_table
-from tests.builders import frame, input_frame, trip, write_tables
+from tests.builders import arrow_table, frame, input_frame, trip, write_file, write_tables
 from tests.compare import rows_of, values_of
 
 HOURS = [datetime(2024, 1, 1) + timedelta(hours=hour) for hour in range(200)]
@@ -153,3 +154,13 @@ def test_sound_loaded_records_are_read_from_their_variants_once(spark, tmp_path,
     loaded = rows_of(spark.read.parquet(str(tmp_path / "100% a+b/raw_yellow")), "source_file", "source_path")
     assert [name for name, _ in loaded] == [record["source_file"] for record in trips]
     assert all(f"/100% a+b/staging/{name}/" in path for name, path in loaded)
+
+
+def test_an_update_groups_each_fact_by_its_ids_once_and_still_lists_failing_trips(spark, tmp_path):
+    trips = arrow_table(YELLOW.raw_table, [trip(YELLOW), trip(YELLOW, dolocationid=9)]).drop(["source_file"])
+    write_file(tmp_path / "files/yellow_tripdata_2024-06.parquet", trips.rename_columns(PUBLISHED_KEYS))
+    lists = write_tables(tmp_path / "lists", zone_csv_lines=list(enumerate(["id,borough,zone,area", "1,,,", "2,,,"])))
+    with mock.patch.object(data_tests, "_repeated", wraps=data_tests._repeated) as grouped:
+        summaries = warehouse_update(spark, lists, files_dir=str(tmp_path / "files"), as_of=AS_OF)
+    assert grouped.call_count == len(SERVICES)
+    assert rows_of(summaries, "trips", "failed_tests", "failing_trips") == [(0, 0, 0), (2, 1, 1)]
