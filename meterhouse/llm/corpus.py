@@ -21,6 +21,8 @@ from meterhouse.sources.inputs import input_path
 
 # A task works on about this much text at a time, and needs some twenty times as much memory for it.
 BLOCK_BYTES = 4 * 2**20
+# For work that sums nothing up within a block. Workers are reused, and keep much of the memory that they once needed.
+SMALL_BLOCK_BYTES = 2**20
 
 Columns = Mapping[str, Any]
 
@@ -66,16 +68,18 @@ def first_of_repeated(rows: DataFrame, key: str) -> DataFrame:
     return as_lookup(firsts.where("rows > 1").drop("rows"))
 
 
-def map_blocks(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_blocks(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Apply `work` to blocks of rows. It returns the columns of `schema` by name, as arrays or lists.
 
-    A block is never empty, and holds at most `BLOCK_BYTES` of `text` plus one whole text, however long.
+    A block is never empty, and holds at most `block_bytes` of `text` plus one whole text, however long.
     """
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch):
+            for block in _blocks(batch, block_bytes):
                 columns = work(block)
                 yield pa.record_batch([_as_array(columns[field.name], field.type) for field in target], schema=target)
 
@@ -107,11 +111,11 @@ def unnest(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.repeat(np.arange(len(lists)), lengths), lists.flatten()
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.zeros(len(batch), np.int64)
     if "text" in batch.schema.names:
         sizes += pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-    _, firsts, counts = np.unique(np.cumsum(sizes) // BLOCK_BYTES, return_index=True, return_counts=True)
+    _, firsts, counts = np.unique(np.cumsum(sizes) // block_bytes, return_index=True, return_counts=True)
     return (batch.slice(first, count) for first, count in zip(firsts, counts))
 
 

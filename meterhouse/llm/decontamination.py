@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.corpus import Columns, id_and_text, map_blocks, one_row_per_id, unnest
+from meterhouse.llm.corpus import SMALL_BLOCK_BYTES, Columns, id_and_text, map_blocks, one_row_per_id, unnest
 from meterhouse.llm.words import UNPUNCTUATED, ranges, run_hashes, split_words
 from meterhouse.operators.lineage import MAX_BROADCAST_BYTES, as_lookup, stash
 
@@ -41,12 +41,14 @@ def find_contamination(
     windows = stash(map_blocks(items, lambda block: _item_windows(block, window), schema))
     spans = sorted(row.span for row in windows.select("span").distinct().collect()) or [window]
 
-    fingerprints = map_blocks(docs, lambda block: _fingerprints(block, spans), "key long, place int, doc_id long")
+    fingerprints = map_blocks(
+        docs, lambda block: _fingerprints(block, spans), "key long, place int, doc_id long", SMALL_BLOCK_BYTES
+    )
     item_fingerprints = windows.select("key", "offset", "length").distinct()
     hits = fingerprints.join(as_lookup(item_fingerprints, max_broadcast_bytes), "key")
     guesses = hits.groupBy("doc_id").agg(F.expr("collect_set(struct(place - offset AS start, length)) AS guesses"))
     suspects = docs.join(as_lookup(guesses, max_broadcast_bytes), "doc_id")
-    extended = map_blocks(suspects, _extend, "doc_id long, phrase binary, start int, length int")
+    extended = map_blocks(suspects, _extend, "doc_id long, phrase binary, start int, length int", SMALL_BLOCK_BYTES)
 
     confirmed = (
         extended.groupBy("doc_id", "phrase")
@@ -56,7 +58,7 @@ def find_contamination(
         .agg(F.flatten(F.collect_set("places")).alias("places"), F.collect_set("item_id").alias("item_ids"))
     )
     return (
-        map_blocks(docs, _word_counts, "doc_id long, n_words long")
+        map_blocks(docs, _word_counts, "doc_id long, n_words long", SMALL_BLOCK_BYTES)
         .join(confirmed, "doc_id", "left")
         .selectExpr(
             "doc_id",

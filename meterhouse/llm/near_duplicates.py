@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.components import connected_components
-from meterhouse.llm.corpus import Columns, first_of_repeated, id_and_text, map_batches, map_blocks, one_row_per_id
+from meterhouse.llm.corpus import (
+    SMALL_BLOCK_BYTES,
+    Columns,
+    first_of_repeated,
+    id_and_text,
+    map_batches,
+    map_blocks,
+    one_row_per_id,
+)
 from meterhouse.llm.shingles import SIGNATURE_SCHEMA, Banding, ParitySketch, are_similar, shingle_set, signatures
 from meterhouse.operators.frames import union_all
 from meterhouse.operators.lineage import as_lookup, checkpoint, checkpoint_and_measure, stash
@@ -58,7 +66,9 @@ def near_duplicate_groups(
     """
     banding = Banding.finding(min_percent / 100, miss_chance)
     docs = one_row_per_id(id_and_text(docs))
-    signed = stash(map_blocks(docs, lambda block: signatures(block, shingle_words, banding), SIGNATURE_SCHEMA))
+    signed = stash(
+        map_blocks(docs, lambda block: signatures(block, shingle_words, banding), SIGNATURE_SCHEMA, SMALL_BLOCK_BYTES)
+    )
 
     firsts = first_of_repeated(signed.where("n_shingles > 0"), "digest")
     traced = signed.join(firsts, "digest", "left").withColumn("original", F.coalesce("first", "doc_id"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.llm.bin_search import best_fit, improve_by_swaps
-from meterhouse.llm.corpus import Columns, id_and_text, map_blocks, one_row_per_id, ship_package
+from meterhouse.llm.corpus import SMALL_BLOCK_BYTES, Columns, id_and_text, map_blocks, one_row_per_id, ship_package
 from meterhouse.llm.tokenizing import read_definition, text_encoder
 from meterhouse.llm.words import binary_array, offsets_of, ranges
 from meterhouse.operators.frames import union_all
@@ -50,7 +50,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
         }
 
     texts = one_row_per_id(id_and_text(docs)).withColumn("text", F.make_valid_utf8("text"))
-    return map_blocks(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_blocks(texts, cut, "doc_id long, piece int, start long, length long, ids binary", SMALL_BLOCK_BYTES)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

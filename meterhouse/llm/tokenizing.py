@@ -6,15 +6,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from meterhouse.llm.words import AS_WRITTEN, index_in, offsets_of, split_words
+from meterhouse.llm.words import AS_WRITTEN, offsets_of, split_words
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# What one worker may remember of the words that it has encoded.
-_MEMO_BYTES = 64 * 2**20
+# What one worker may remember of the words that it has encoded, and in how many parts before they are joined.
+_MEMO_BYTES = 16 * 2**20
+_MEMO_CHUNKS = 64
 _WORDS_PER_CALL = 256
 
 
@@ -44,26 +46,26 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def encode_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.LargeListArray:
     """The ids of each of many short strings, each encoded by itself."""
     strings = strings.cast(pa.large_string()).to_numpy(False).tolist()
-    ids, lengths = [], [np.zeros(0, np.int64)]
+    ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
     for first in range(0, len(strings), _WORDS_PER_CALL):
         some = strings[first : first + _WORDS_PER_CALL]
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
+        ids.append(np.array(encoding.ids, np.uint32))
         lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return pa.LargeListArray.from_arrays(offsets_of(np.concatenate(lengths)), pa.array(ids, pa.uint32()))
+    return pa.LargeListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
 
 
 class TextEncoder:
     """Gives the ids that a tokenizer gives for whole texts.
 
     A tokenizer that drops white space encodes a text as it does its words, so each distinct word is encoded once
-    and remembered. With any other tokenizer, texts are encoded whole.
+    and remembered. Beyond `memo_bytes` the rarest words are forgotten, and encoded anew if they come again. With any
+    other tokenizer, texts are encoded whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._words = pa.array([], pa.large_binary())
-        self._ids = encode_each(tokenizer, self._words)
+    def __init__(self, tokenizer: Tokenizer, memo_bytes: int = _MEMO_BYTES):
+        self._tokenizer, self._memo_bytes = tokenizer, memo_bytes
+        self._memo, self._reuses = self._entries(pa.array([], pa.large_binary())), np.zeros(0, np.uint32)
         probe = " It's  a\tprobe,\n\n 12 .\r\n"
         by_word = encode_each(tokenizer, pa.array(probe.split())).flatten().to_pylist()
         self._drops_white_space = by_word == tokenizer.encode(probe, add_special_tokens=False).ids
@@ -78,15 +80,31 @@ class TextEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
 
     def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
-        places = np.full(len(distinct), -1)
-        met_again = index_in(self._words, distinct)
-        places[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
-        new_words = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, encode_each(self._tokenizer, new_words)])
-        if ids.nbytes + self._words.nbytes + new_words.nbytes <= _MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
+        """Only the entries of these words are copied: `filter` works chunk by chunk, where `take` would join them."""
+        places = pc.index_in(self._memo["word"], distinct)
+        is_met, known_places = places.is_valid(), places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(distinct)), known_places)
+        new = self._entries(distinct.take(new_places))
+        ids = pa.concat_arrays([*self._memo["ids"].filter(is_met).chunks, *new["ids"].chunks])
+        self._reuses += is_met.to_numpy()
+        self._remember(new)
+        return ids.take(np.argsort(np.concatenate([known_places, new_places])))
+
+    def _entries(self, words: pa.Array) -> pa.Table:
+        return pa.table({"word": words, "ids": encode_each(self._tokenizer, words)})
+
+    def _remember(self, new: pa.Table) -> None:
+        """A full memo is cut to half. Counts fall by those of the words that go, so stale words go in time too."""
+        self._memo, self._reuses = pa.concat_tables([self._memo, new]), np.pad(self._reuses, (0, len(new)))
+        if self._memo.nbytes > self._memo_bytes:
+            while len(self._memo) and self._memo.nbytes > self._memo_bytes // 2:
+                self._reuses -= self._reuses.min()
+                is_kept = self._reuses > 0
+                self._memo, self._reuses = self._memo.filter(is_kept), self._reuses[is_kept]
+        if self._memo["word"].num_chunks > _MEMO_CHUNKS:
+            self._memo = self._memo.combine_chunks()
+        # Arrow's allocator holds on to freed pages, and a worker lives on through the later stages.
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)

@@ -2,7 +2,8 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from meterhouse.llm import jobs
 from meterhouse.llm.bin_search import best_fit, improve_by_swaps
@@ -57,6 +60,37 @@ def test_the_encoder_gives_the_ids_of_whole_texts_from_memory_too(request, name)
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_the_encoder_holds_little_memory_however_many_words_it_has_met():
+    tokenizer = Tokenizer(WordLevel({"unknown": 0}, "unknown"))
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    encoder, held_before = TextEncoder(tokenizer), pa.total_allocated_bytes()
+    for block in range(32):
+        # A MiB of made-up words, none of which comes twice.
+        ids, _ = encoder.encode(pa.array([f"{block}-{number}".ljust(1024, "x") for number in range(1024)]))
+        assert len(ids) == 1024
+        assert pa.total_allocated_bytes() - held_before < 20 * 2**20
+
+
+@pytest.mark.parametrize("memo_bytes", [0, 2000, 2**20])
+def test_forgetting_words_changes_no_id(word_tokenizer, memo_bytes):
+    tokenizer = Tokenizer.from_file(word_tokenizer)
+    encoder = TextEncoder(tokenizer, memo_bytes)
+    for texts in ([None], ODD_TEXTS, *([prose(seed, 30), f"the {seed}"] for seed in range(80)), [""], ODD_TEXTS):
+        ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
+def test_a_full_memo_keeps_common_words_and_learns_new_ones(word_tokenizer):
+    tokenizer = Mock(wraps=Tokenizer.from_file(word_tokenizer))
+    encoder = TextEncoder(tokenizer, 4000)
+    for block in range(60):
+        common = "early" if block < 30 else "early late"
+        encoder.encode(pa.array([common, *(f"{block}x{number}" for number in range(10))]))
+    encoded = Counter(word for call in tokenizer.encode.call_args_list for word in call.args[0])
+    assert encoded["early"] == 1 and encoded["late"] in (1, 2)
+
+
 def test_sequences_hold_exactly_the_ids_of_the_documents(spark, word_tokenizer):
     texts = numbered([*ODD_TEXTS, "a " * 63, "a " * 64, *(prose(seed, seed) for seed in range(60))])
     placed = pack_pieces(token_pieces(frame(spark, texts), word_tokenizer, 64), 64, shard_pieces=25)
