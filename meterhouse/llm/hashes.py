@@ -1,5 +1,7 @@
 """Making, finding and grouping 64-bit hashes by whole arrays. Being evenly spread, they serve as their own slots."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -7,6 +9,9 @@ import xxhash
 from meterhouse.llm.words import combine, offsets_of, text_bytes
 
 _FIRST_BYTES = np.array([2 ** (8 * length) - 1 for length in range(9)], np.uint64)
+# The arrays for so much text, or so many hashes, stay in the processor's cache from one step to the next.
+_CACHED_BYTES = 2**18
+_CACHED_HASHES = 2**15
 
 
 class HashIndex:
@@ -21,14 +26,18 @@ class HashIndex:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Each hash's place among the known ones, or -1."""
+        starts = range(0, max(len(hashes), 1), _CACHED_HASHES)
+        return np.concatenate([self._find_some(hashes[start : start + _CACHED_HASHES]) for start in starts])
+
+    def _find_some(self, hashes: np.ndarray) -> np.ndarray:
         at = self._starts.take(self._slots(hashes)).astype(np.int64)
         met = self._sorted.take(at)
         behind = np.flatnonzero(met < hashes)
         while len(behind):
-            at[behind] += 1
-            met[behind] = self._sorted[at[behind]]
-            behind = behind[met[behind] < hashes[behind]]
-        return np.where(met == hashes, self._places.take(at), -1)
+            at[behind] = onward = at.take(behind) + 1
+            met[behind] = there = self._sorted.take(onward)
+            behind = behind.compress(there < hashes.take(behind))
+        return self._places.take(at) | -(met != hashes).view(np.int8)
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> self._shift).view(np.int64)
@@ -37,38 +46,68 @@ class HashIndex:
 def hash_words(words: pa.Array) -> np.ndarray:
     """A hash of all bytes of each word. Only words of over 32 bytes take a Python step each."""
     data, offsets = text_bytes(words)
-    eight_bytes = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    return _hash_spans(data.tobytes(), offsets[:-1], np.diff(offsets))
+
+
+def hash_texts(texts: pa.Array, spelling: bytes, end: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """What `hash_words` gives for each text's words, then `end`, all in a row, and how many of those each text has.
+
+    Words are hashed where they stand, without being copied out. A null text has none.
+    """
+    data, offsets = text_bytes(texts)
+    cuts = [0, *(np.flatnonzero(np.diff(offsets[1:] // _CACHED_BYTES)) + 1), len(texts)]
+    view, hashes, counts = memoryview(data), [], []
+    for first, last in pairwise(cuts):
+        bounds = offsets[first : last + 1]
+        spelled = b" 0 ".join([b"", *(view[start:stop] for start, stop in pairwise(bounds.tolist())), b""])
+        # The word 0 holds the place of each end. Of the one before the first text, only a space is kept.
+        spelled = spelled[2:].translate(spelling)
+        in_word = np.frombuffer(spelled, np.uint8) != ord(" ")
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        starts = edges[::2] + 1
+        hashes.append(_hash_spans(spelled, starts, edges[1::2] - edges[::2]))
+        counts.append(np.diff(np.searchsorted(starts, bounds - bounds[0] + 3 * np.arange(len(bounds)))))
+    hashes, counts = np.concatenate(hashes), np.concatenate(counts)
+    hashes[np.cumsum(counts) - 1] = end
+    return hashes, counts
+
+
+def group(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each hash among the distinct ones, and for each of those a place that has it and its count."""
+    leaders = _leaders(hashes)
+    counts = np.bincount(leaders)
+    examples, numbers = np.flatnonzero(counts > 0), np.empty_like(counts)
+    numbers[examples] = np.arange(len(examples))
+    return numbers.take(leaders), examples, counts.take(examples)
+
+
+def _leaders(hashes: np.ndarray) -> np.ndarray:
+    """For each place, the one that stands for all with the same hash.
+
+    Each slot goes to one of the places that claim it. Places that lose to another hash are mixed and try again.
+    """
+    bits = len(hashes).bit_length() + 1
+    slots, owners = (hashes >> np.uint64(64 - bits)).view(np.int64), np.empty(2**bits, np.int32)
+    owners[slots] = np.arange(len(slots), dtype=np.int32)
+    leaders = owners.take(slots).astype(np.int64)
+    lost = np.flatnonzero(hashes.take(leaders) != hashes)
+    if len(lost):
+        leaders[lost] = lost.take(_leaders(combine(hashes.take(lost), np.uint64(1))))
+    return leaders
+
+
+def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
 
     def absorb(hashes: np.ndarray, starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-        parts = eight_bytes[starts] & _FIRST_BYTES.take(bytes_left, mode="clip")
+        parts = eight_bytes[starts] & _FIRST_BYTES.take(np.minimum(bytes_left, 8))
         return combine(combine(hashes, parts), bytes_left.view(np.uint64))
 
-    starts, lengths = offsets[:-1], np.diff(offsets)
     hashes, longer = absorb(lengths.view(np.uint64), starts, lengths), np.flatnonzero(lengths > 8)
     for done in (8, 16, 24):
         bytes_left = lengths[longer] - done
         hashes[longer] = absorb(hashes[longer], starts[longer] + done, bytes_left)
-        longer = longer[bytes_left > 8]
-    hashes[longer] = np.array([xxhash.xxh3_64_intdigest(word) for word in words.take(longer).to_pylist()], np.uint64)
+        longer = longer.compress(bytes_left > 8)
+    spans = zip(starts[longer].tolist(), lengths[longer].tolist())
+    hashes[longer] = np.array([xxhash.xxh3_64_intdigest(data[at : at + length]) for at, length in spans], np.uint64)
     return hashes
-
-
-def group(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of each hash among the distinct ones, and for each of those a place that has it and its count.
-
-    Each slot goes to one of the places that claim it. Places that lose to another hash are mixed and try again.
-    """
-    everywhere = np.arange(len(hashes))
-    leaders, waiting = np.empty_like(everywhere), everywhere
-    while len(waiting):
-        bits = len(waiting).bit_length() + 1
-        slots, owners = (hashes >> np.uint64(64 - bits)).view(np.int64), np.empty(2**bits, np.int32)
-        owners[slots] = np.arange(len(slots), dtype=np.int32)
-        winners = owners.take(slots).astype(np.int64)
-        leaders[waiting] = waiting.take(winners)
-        lost = np.flatnonzero(hashes.take(winners) != hashes)
-        waiting, hashes = waiting[lost], combine(hashes[lost], np.uint64(1))
-    examples, numbers = np.flatnonzero(leaders == everywhere), np.empty_like(everywhere)
-    numbers[examples] = everywhere[: len(examples)]
-    numbers = numbers.take(leaders)
-    return numbers, examples, np.bincount(numbers)

@@ -5,7 +5,7 @@ compressed row, a parcel. Nothing is lost in packing, and small numbers take abo
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -23,21 +23,35 @@ Tables = Iterator[tuple[int, np.ndarray]]
 
 # Stands for a value that doesn't fit three bytes, and follows in full.
 _LONG = 2**24 - 1
+# By part of a parcel. First bytes are close to random, so a thorough codec would gain little on them.
+_CODECS = tuple(map(pa.Codec, ("lz4_raw", "zstd", "zstd", "zstd")))
 _ENTRIES_AT_ONCE = 2**17
+# So many entries stay in the processor's cache between being made and being packed.
+_CACHED_ENTRIES = 2**14
 
 
 def deal(kind: int, table: np.ndarray, buckets: np.ndarray | int) -> Columns:
     """The parcels that take each entry to its bucket. `kind` tells tables apart that meet there."""
-    buckets = np.broadcast_to(buckets, table.shape[1])
+    return deal_lazily(kind, lambda some: table.take(some, axis=1), np.broadcast_to(buckets, table.shape[1]))
+
+
+def deal_lazily(kind: int, entries_at: Callable[[np.ndarray], np.ndarray], buckets: np.ndarray) -> Columns:
+    """Like `deal`, for a table that is never whole in memory: `entries_at` makes a few buckets' part at a time."""
     sizes = np.bincount(buckets)
     order = np.argsort(buckets.astype(np.min_scalar_type(len(sizes))), kind="stable")
-    bounds, filled = offsets_of(sizes), np.flatnonzero(sizes)
+    filled = np.flatnonzero(sizes)
+    bounds, width, parts = offsets_of(sizes[filled]), 0, []
+    _, firsts = np.unique(bounds[:-1] // _CACHED_ENTRIES, return_index=True)
+    for first, last in pairwise([*firsts, len(filled)]):
+        table, cuts = entries_at(order[bounds[first] : bounds[last]]), bounds[first : last + 1] - bounds[first]
+        width = len(table)
+        parts += [_pack(table[:, start:stop]) for start, stop in pairwise(cuts)]
     return {
         "bucket": filled,
         "kind": np.full(len(filled), kind),
-        "width": np.full(len(filled), len(table)),
+        "width": np.full(len(filled), width),
         "length": sizes[filled],
-        "parts": [_pack(table.take(order[bounds[bucket] : bounds[bucket + 1]], axis=1)) for bucket in filled],
+        "parts": parts,
     }
 
 
@@ -77,15 +91,15 @@ def _pack(table: np.ndarray) -> list[bytes]:
     """The first, second and third bytes of all values, and the long values, each compressed apart."""
     values = table.ravel()
     short = np.minimum(values, _LONG).astype(np.uint32)
-    parts = [*((short >> shift).astype(np.uint8) for shift in (0, 8, 16)), values[short == _LONG]]
-    return [pa.compress(part, "zstd", asbytes=True) for part in parts]
+    parts = [*((short >> shift).astype(np.uint8) for shift in (0, 8, 16)), values.compress(short == _LONG)]
+    return [codec.compress(part, asbytes=True) for codec, part in zip(_CODECS, parts)]
 
 
 def _unpack(parts: list[bytes], width: int, length: int) -> np.ndarray:
-    digits = np.zeros((width * length, 8), np.uint8)
-    for place, part in enumerate(parts[:3]):
-        digits[:, place] = np.frombuffer(pa.decompress(part, len(digits), "zstd"), np.uint8)
-    values = digits.view("<u8").ravel()
-    long = np.flatnonzero(values == _LONG)
-    values[long] = np.frombuffer(pa.decompress(parts[3], 8 * len(long), "zstd"), np.uint64)
+    short = np.zeros(width * length, np.uint32)
+    for place in (2, 1, 0):
+        short <<= 8
+        short |= np.frombuffer(_CODECS[place].decompress(parts[place], len(short)), np.uint8)
+    values, long = short.astype(np.uint64), np.flatnonzero(short == _LONG)
+    values[long] = np.frombuffer(_CODECS[3].decompress(parts[3], 8 * len(long)), np.uint64)
     return values.reshape(width, length)

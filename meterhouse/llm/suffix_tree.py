@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.corpus import BLOCK_BYTES, Columns, id_and_text, map_blocks, one_row_per_id, unnest
-from meterhouse.llm.hashes import HashIndex, group, hash_words
-from meterhouse.llm.parcels import PARCELS, Tables, deal, joined, map_buckets
+from meterhouse.llm.hashes import HashIndex, group, hash_texts
+from meterhouse.llm.parcels import PARCELS, Tables, deal, deal_lazily, joined, map_buckets
 from meterhouse.llm.weighted_sums import Occurrences, weighted_sums, worth_broadcasting
-from meterhouse.llm.words import LOWER_CASE, combine, index_in, ranges, split_words
+from meterhouse.llm.words import LOWER_CASE, combine, index_in, offsets_of
 from meterhouse.operators.frames import union_all
 from meterhouse.operators.lineage import MAX_BROADCAST_BYTES, checkpoint_and_release, stash
 
@@ -41,10 +41,10 @@ _NO_TOKEN = np.uint64(0)
 _ROOT_KEY = 0
 
 # The kinds of tables in a bucket, in the order in which they arrive.
-_CONTEXTS, _GAINS, _ANCHORS, _INHERITED, _HISTORIES, _SUMS = range(6)
+_CONTEXTS, _GAINS, _ANCHORS, _INHERITED, _HISTORIES, _SUMS, _TALLIES = range(7)
 # All histories are shuffled, in so many parts one after another, so that only one part is on disk at a time.
 _PARTS = 2
-# Sums by document are far fewer than histories, so they go to fewer buckets, in fuller parcels.
+# Sums by document or by token are far fewer than histories, so they go to fewer buckets, in fuller parcels.
 _BUCKETS_PER_SUM = 4
 # Growing takes several times the memory of the histories, so a bucket's branches take turns.
 _BATCHES_PER_BUCKET = 8
@@ -66,7 +66,7 @@ class Nodes:
 class Branches:
     """The `size` retained contexts beyond the trunk, as `parcels` in `n_buckets`, and the `anchors` they hang from.
 
-    Common tokens are shuffled as their place in `codebook`, and the others as their hash.
+    Branches know common tokens by their place in `codebook`, and the others by their hash.
     """
 
     parcels: DataFrame
@@ -95,9 +95,10 @@ class SuffixTree:
 
 
 class _Tokens(NamedTuple):
+    """Texts of these `lengths` in a row. Taken as a ring, it has an end before the first word of each."""
+
     hashes: np.ndarray
-    rows: np.ndarray
-    positions: np.ndarray
+    lengths: np.ndarray
 
 
 class _Counts(NamedTuple):
@@ -117,8 +118,10 @@ class _Codebook:
         self._index = HashIndex(self._tokens)
 
     def encode(self, tokens: np.ndarray) -> np.ndarray:
-        codes = self._index.find(tokens)
-        return np.where(codes >= 0, codes.astype(np.uint64), tokens)
+        found = self._index.find(tokens)
+        codes, others = found.astype(np.uint64), np.flatnonzero(found < 0)
+        codes[others] = tokens[others]
+        return codes
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
         return np.where(codes < len(self._tokens), self._tokens.take(codes.view(np.int64), mode="clip"), codes)
@@ -173,7 +176,7 @@ def fit_suffix_tree(
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = text_bytes // bucket_bytes + 1
     nodes = _common_nodes(docs, max_depth, 2 / n_buckets)
-    successors = stash(_count_successors(docs, nodes))
+    successors = stash(_count_successors(docs, nodes, n_buckets // _BUCKETS_PER_SUM + 1))
 
     totals, kinds = _sum_by_node(successors, nodes, lambda found: found.counts, lambda found: found.counts > 0)
     nodes = replace(nodes, totals=totals, kinds=kinds)
@@ -220,26 +223,27 @@ def score_texts(docs: DataFrame, model: SuffixTree, max_broadcast_bytes: int = M
 
 
 def _tokens(block: pa.RecordBatch) -> _Tokens:
-    words = split_words(block["text"], LOWER_CASE)
-    lengths = words.counts + 1
-    rows = np.repeat(np.arange(len(block)), lengths)
-    hashes = np.insert(hash_words(words.values), words.bounds[1:], _END)
-    return _Tokens(hashes, rows, ranges(np.zeros_like(lengths), lengths))
+    return _Tokens(*hash_texts(block["text"], LOWER_CASE, _END))
+
+
+def _last_words(tokens: _Tokens) -> np.ndarray:
+    """The key of each token's context of depth 1."""
+    return combine(np.uint64(_ROOT_KEY), np.roll(tokens.hashes, 1))
 
 
 def _descend(
     tokens: _Tokens, max_depth: int, look_up: Callable[[np.ndarray], np.ndarray]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Depth by depth, the tokens whose context `look_up` gives a number for, and that number. -1 ends a path."""
-    places, keys = np.arange(len(tokens.hashes)), np.full(len(tokens.hashes), _ROOT_KEY, np.uint64)
+    places, keys = np.arange(len(tokens.hashes)), _last_words(tokens)
     for depth in range(1, max_depth + 1):
-        has_history = tokens.positions[places] >= depth - 1
-        places = places[has_history]
-        keys = combine(keys[has_history], tokens.hashes[places - depth])
         found = look_up(keys)
         known = np.flatnonzero(found >= 0)
         places, keys = places[known], keys[known]
         yield places, found[known]
+        has_history = tokens.hashes[places - depth] != _END
+        places = places[has_history]
+        keys = combine(keys[has_history], tokens.hashes[places - depth - 1])
 
 
 def _common_nodes(docs: DataFrame, max_depth: int, min_share: float) -> Nodes:
@@ -283,18 +287,37 @@ def _deepest(tokens: _Tokens, nodes: Nodes) -> np.ndarray:
     return deepest
 
 
-def _count_successors(docs: DataFrame, nodes: Nodes) -> DataFrame:
+def _count_successors(docs: DataFrame, nodes: Nodes, n_buckets: int) -> DataFrame:
     """A row per token. However common the token is, its list is no longer than there are nodes."""
 
     def tally(block: pa.RecordBatch) -> Columns:
         tokens = _tokens(block)
         deepest = _deepest(tokens, nodes)
-        coded = pa.array(tokens.hashes.view(np.int64)).dictionary_encode()
-        pairs, counts = np.unique(coded.indices.to_numpy().astype(np.int64) << 32 | deepest, return_counts=True)
-        return {"token": coded.dictionary.take(pairs >> 32), "node": pairs & 0xFFFFFFFF, "n": counts}
+        _, examples, counts = group(combine(nodes.keys[deepest], tokens.hashes))
+        table = _table(tokens.hashes[examples], deepest[examples], counts)
+        return deal(_TALLIES, table, _bucket_of(table[0], n_buckets))
+
+    def add_up(_: int, tables: Tables) -> Iterator[Columns]:
+        tallies = []
+        for _, table in tables:
+            tallies.append(table)
+            if sum(each.shape[1] for each in tallies) > 2 * tallies[0].shape[1]:
+                tallies = [_merge_tallies(tallies, nodes)]
+        merged = _merge_tallies(tallies, nodes).view(np.int64)
+        tokens, at, counts = merged.take(np.argsort(merged[0]), axis=1)
+        tokens, lengths = np.unique(tokens, return_counts=True)
+        follows = pa.StructArray.from_arrays([at.astype(np.int32), counts], ["node", "n"])
+        yield {"token": tokens, "follows": pa.ListArray.from_arrays(offsets_of(lengths), follows)}
 
-    counts = map_blocks(docs, tally, "token long, node int, n long").groupBy("token", "node").agg(F.sum("n").alias("n"))
-    return counts.repartition("token").groupBy("token").agg(F.collect_list(F.struct("node", "n")).alias("follows"))
+    schema = "token long, follows array<struct<node: int, n: long>>"
+    return map_buckets(map_blocks(docs, tally, PARCELS), add_up, schema)
+
+
+def _merge_tallies(tallies: list[np.ndarray], nodes: Nodes) -> np.ndarray:
+    """Tables of token, node and count as one, with a single entry for each token and node."""
+    tokens, at, counts = np.hstack(tallies)
+    numbers, examples, _ = group(combine(nodes.keys[at.view(np.int64)], tokens))
+    return _table(tokens[examples], at[examples], np.bincount(numbers, counts).astype(np.int64))
 
 
 def _roll_up(block: pa.RecordBatch, nodes: Nodes) -> _Counts:
@@ -376,15 +399,17 @@ def _gains(found: _Counts, nodes: Nodes) -> Columns:
 def _lookups(block: pa.RecordBatch, nodes: Nodes) -> Occurrences:
     """Each token paired with the retained nodes of the trunk on its way, and the cost of escaping them."""
     tokens, retained = _tokens(block), np.flatnonzero(nodes.retained)
-    path = [(np.arange(len(tokens.hashes)), np.zeros(len(tokens.hashes), np.int32))]
-    path += _descend(tokens, nodes.depths[retained].max(), HashIndex(nodes.keys[retained]).find)
-    places, at = map(np.concatenate, zip(*path))
-    rows, at = tokens.rows[places], retained[at]
-    keys = combine(nodes.keys[at], tokens.hashes[places])
+    escapes = np.log10(np.maximum(nodes.kinds, 1) / np.maximum(nodes.totals, 1))
+    measures = {"n_tokens": tokens.lengths, "escapes": np.zeros(len(block)), "depths": np.zeros(len(block))}
+    rows, keys = [np.repeat(np.arange(len(block)), tokens.lengths)], [combine(np.uint64(_ROOT_KEY), tokens.hashes)]
+    for places, found in _descend(tokens, nodes.depths[retained].max(), HashIndex(nodes.keys[retained]).find):
+        at = retained.take(found)
+        rows.append(rows[0][places])
+        keys.append(combine(nodes.keys[at], tokens.hashes[places]))
+        measures["escapes"] += np.bincount(rows[-1], escapes[at], len(block))
+        measures["depths"] += np.bincount(rows[-1], minlength=len(block))
+    rows, keys = np.concatenate(rows), np.concatenate(keys)
     codes, examples, _ = group(keys)
-    escapes = np.where(nodes.depths > 0, np.log10(np.maximum(nodes.kinds, 1) / np.maximum(nodes.totals, 1)), 0)
-    n_tokens = np.bincount(tokens.rows)
-    measures = {"n_tokens": n_tokens, "escapes": np.bincount(rows, escapes[at]), "depths": np.bincount(rows) - n_tokens}
     return Occurrences(pa.array(keys[examples].view(np.int64)), rows, codes, measures)
 
 
@@ -394,30 +419,33 @@ def _table(*fields: np.ndarray) -> np.ndarray:
 
 
 def _bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    return (keys % np.uint64(n_buckets)).view(np.int64)
+    """By the lower half of each key, since the upper one gives it its slot within the bucket."""
+    return (keys.view(np.int64) & 0xFFFFFFFF) * n_buckets >> 32
 
 
-def _route(tokens: _Tokens, nodes: Nodes, max_depth: int, n_buckets: int) -> np.ndarray:
+def _route(tokens: _Tokens, nodes: Nodes, max_depth: int, n_buckets: int) -> tuple[np.ndarray, ...]:
     """The places of the tokens whose history goes on beyond the trunk, their anchors, and their branches' buckets."""
-    anchors = _deepest(tokens, nodes)
-    depths = nodes.depths[anchors]
-    places = np.flatnonzero((depths < max_depth) & (depths <= tokens.positions))
-    anchors = anchors[places]
-    keys = combine(nodes.keys[anchors], tokens.hashes[places - depths[places] - 1])
-    return np.stack([places, anchors, _bucket_of(keys, n_buckets)])
+    anchors, keys = _deepest(tokens, nodes), _last_words(tokens)
+    goes_on, inner = np.full(len(keys), max_depth > 0), np.flatnonzero(anchors > 0)
+    at = anchors[inner]
+    depths = nodes.depths[at]
+    goes_on[inner] = (depths < max_depth) & (tokens.hashes[inner - depths] != _END)
+    keys[inner] = combine(nodes.keys[at], tokens.hashes.take(inner - depths - 1, mode="wrap"))
+    return np.flatnonzero(goes_on), anchors[goes_on], _bucket_of(keys[goes_on], n_buckets)
 
 
 def _histories(
-    tokens: _Tokens, places: np.ndarray, anchors: np.ndarray, nodes: Nodes, max_depth: int, codebook: _Codebook
+    codes: np.ndarray, places: np.ndarray, anchors: np.ndarray, nodes: Nodes, max_depth: int
 ) -> Iterator[np.ndarray]:
     """The fields that a branch needs of each place: its anchor, its token, and those before the anchor's context."""
-    codes = codebook.encode(tokens.hashes)
     yield anchors
-    yield codes[places]
-    depths = nodes.depths[anchors]
-    starts, steps_left = places - depths, np.minimum(tokens.positions[places] + 1, max_depth) - depths
+    yield codes.take(places)
+    depths = nodes.depths.take(anchors)
+    starts, goes_on = places - depths, np.ones(len(places), bool)
     for step in range(1, max_depth + 1):
-        yield np.where(step <= steps_left, codes.take(starts - step, mode="wrap"), _NO_TOKEN)
+        older = codes.take(starts - step, mode="wrap") * goes_on
+        yield older
+        goes_on &= (older != _END) & (depths < max_depth - step)
 
 
 def _inheritance(found: _Counts, nodes: Nodes) -> Columns:
@@ -458,8 +486,8 @@ def _fit_branches(
         tokens = _tokens(block)
         places, anchors, buckets = _route(tokens, nodes, max_depth, n_buckets)
         keys = combine(nodes.keys[anchors], tokens.hashes[places])
-        is_rare = common.value.index.find(keys) < 0
-        return {"key": keys[is_rare].view(np.int64), "bucket": buckets[is_rare]}
+        missing = np.flatnonzero(common.value.index.find(keys) < 0)
+        return {"key": keys[missing].view(np.int64), "bucket": buckets[missing]}
 
     def answer(block: pa.RecordBatch) -> Columns:
         return deal(_INHERITED, as_inherited(block), block["bucket"].to_numpy())
@@ -487,10 +515,14 @@ def _fit_branches(
     def grow_part(part: int) -> DataFrame:
         def send(block: pa.RecordBatch) -> Columns:
             tokens = _tokens(block)
-            routes = _route(tokens, nodes, max_depth, n_buckets)
-            places, anchors, buckets = routes.compress(routes[2] % _PARTS == part, axis=1)
-            fields = _histories(tokens, places, anchors, nodes, max_depth, codebook.value)
-            return deal(_HISTORIES, _table(*fields), buckets)
+            codes, routes = codebook.value.encode(tokens.hashes), _route(tokens, nodes, max_depth, n_buckets)
+            in_part = np.flatnonzero((np.arange(n_buckets) % _PARTS == part).take(routes[2]))
+            places, anchors, buckets = (field.take(in_part) for field in routes)
+
+            def entries_at(some: np.ndarray) -> np.ndarray:
+                return _table(*_histories(codes, places[some], anchors[some], nodes, max_depth))
+
+            return deal_lazily(_HISTORIES, entries_at, buckets)
 
         sent = map_blocks(docs, send, PARCELS).union(answers.where(F.col("bucket") % _PARTS == part))
         return checkpoint_and_release(map_buckets(sent, grow, PARCELS))
@@ -513,14 +545,14 @@ def _grow(
     min_divergence: float,
 ) -> Iterator[_Level]:
     """Count and test whole branches depth by depth. A context below `min_count` has no child that reaches it."""
-    anchors, tokens = histories[0].view(np.int64), codebook.decode(histories[1])
+    anchors, tokens = histories[0].view(np.int64), histories[1]
     places, keys, parents = np.arange(len(tokens)), nodes.keys[anchors], anchors
-    pair_keys = combine(keys, tokens)
-    above, examples, _ = group(pair_keys)
-    whole, left_out = sum(values.of(pair_keys[examples]) for values in inherited)
+    above, examples, _ = group(combine(keys, tokens))
+    pair_keys = combine(keys[examples], codebook.decode(tokens[examples]))
+    whole, left_out = sum(values.of(pair_keys) for values in inherited)
     for older in histories[2:]:
         older = older[places]
-        keys = combine(keys, codebook.decode(older))
+        keys = combine(keys, older)
         at, examples, totals = group(keys)
         is_tested = (totals >= min_count) & (older[examples] != _NO_TOKEN)
         examples, totals, going_on = examples[is_tested], totals[is_tested], np.flatnonzero(is_tested[at])
@@ -562,8 +594,13 @@ def _branch_sums(docs: DataFrame, nodes: Nodes, branches: Branches) -> DataFrame
     def send(block: pa.RecordBatch) -> Columns:
         tokens = _tokens(block)
         places, anchors, buckets = _route(tokens, nodes, max_depth, n_buckets)
-        fields = _histories(tokens, places, anchors, nodes, max_depth, codebook.value)
-        return deal(_HISTORIES, _table(block["doc_id"].to_numpy()[tokens.rows[places]], *fields), buckets)
+        codes, doc_ids = codebook.value.encode(tokens.hashes), np.repeat(block["doc_id"].to_numpy(), tokens.lengths)
+
+        def entries_at(some: np.ndarray) -> np.ndarray:
+            at = places[some]
+            return _table(doc_ids[at], *_histories(codes, at, anchors[some], nodes, max_depth))
+
+        return deal_lazily(_HISTORIES, entries_at, buckets)
 
     def look_up(tables: Tables) -> Iterator[np.ndarray]:
         model = dict.fromkeys((_CONTEXTS, _GAINS), _Values(np.empty((2, 0), np.uint64)))
@@ -572,7 +609,7 @@ def _branch_sums(docs: DataFrame, nodes: Nodes, branches: Branches) -> DataFrame
                 model[kind] = _Values(np.hstack([table for _, table in pieces]))
                 continue
             for _, table in pieces:
-                terms = _climb(table[1:], model[_CONTEXTS], model[_GAINS], nodes, codebook.value)
+                terms = _climb(table[1:], model[_CONTEXTS], model[_GAINS], nodes)
                 runs = np.flatnonzero(np.append(True, table[0, 1:] != table[0, :-1]))
                 sums = _table(table[0, runs], *[np.add.reduceat(term, runs) for term in terms])
                 yield sums.compress(sums[2] > 0, axis=1)
@@ -594,14 +631,12 @@ def _branch_sums(docs: DataFrame, nodes: Nodes, branches: Branches) -> DataFrame
     return union_all(map(score_part, range(_PARTS))).groupBy("doc_id").agg(*sums)
 
 
-def _climb(
-    histories: np.ndarray, contexts: _Values, gains: _Values, nodes: Nodes, codebook: _Codebook
-) -> tuple[np.ndarray, np.ndarray]:
+def _climb(histories: np.ndarray, contexts: _Values, gains: _Values, nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
     """For each history, the escapes and gains of the retained contexts beyond its anchor, and how many those are."""
-    keys, tokens = nodes.keys[histories[0].view(np.int64)], codebook.decode(histories[1])
+    keys, tokens = nodes.keys[histories[0].view(np.int64)], histories[1]
     places, scores, depths = np.arange(len(tokens)), np.zeros(len(tokens)), np.zeros(len(tokens), np.int64)
     for older in histories[2:]:
-        keys = combine(keys, codebook.decode(older[places]))
+        keys = combine(keys, older[places])
         at = contexts.index.find(keys)
         known = np.flatnonzero(at >= 0)
         places, keys = places[known], keys[known]

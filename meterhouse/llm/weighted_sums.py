@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.corpus import Columns, map_blocks
-from meterhouse.llm.words import index_in
+from meterhouse.llm.hashes import HashIndex
+from meterhouse.llm.words import combine, index_in
 from meterhouse.operators.lineage import MAX_BROADCAST_BYTES, size_in_bytes
 
 # A rarer key isn't worth a copy on every executor. As this is a share, about the same part of a corpus is shuffled
@@ -31,6 +32,24 @@ class Occurrences(NamedTuple):
     measures: Mapping[str, np.ndarray]
 
 
+class _Common:
+    """The `rows` that every task has. Keys that are numbers are indexed once, and not gone through for each block."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self._index = HashIndex(_as_hashes(rows["key"])) if rows["key"].type == pa.int64() else None
+        self.rows = rows.drop_columns("key") if self._index else rows
+
+    def match(self, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the common ones among distinct keys, and their rows."""
+        if self._index:
+            rows = self._index.find(_as_hashes(keys))
+            places = np.flatnonzero(rows >= 0)
+            return places, rows[places]
+        places = index_in(self.rows["key"].combine_chunks().cast(keys.type), keys)
+        rows = np.flatnonzero(places >= 0)
+        return places[rows], rows
+
+
 def weighted_sums(
     docs: DataFrame,
     find_keys: Callable[[pa.RecordBatch], Occurrences],
@@ -44,7 +63,8 @@ def weighted_sums(
     """
     weights = [name for name in table.columns if name not in ("key", "uses")]
     is_common = worth_broadcasting(table, max_broadcast_bytes)
-    common = docs.sparkSession.sparkContext.broadcast(table.where(is_common).drop("uses").toArrow().combine_chunks())
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    common = broadcast(_Common(table.where(is_common).drop("uses").toArrow().combine_chunks()))
 
     def join_common(block: pa.RecordBatch) -> Columns:
         return _join_common(block["doc_id"], find_keys(block), common.value, weights, measures)
@@ -65,28 +85,31 @@ def worth_broadcasting(table: DataFrame, max_bytes: int) -> Column:
     return (step > overflowing_level) & (F.col("uses") >= _MIN_COMMON_SHARE * int(uses.sum()))
 
 
+def _as_hashes(numbers: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Evenly spread, and different for different numbers."""
+    return combine(np.uint64(0), numbers.cast(pa.int64()).to_numpy().view(np.uint64))
+
+
 def _join_common(
-    doc_ids: pa.Array, found: Occurrences, common: pa.Table, weights: Sequence[str], measures: Sequence[str]
+    doc_ids: pa.Array, found: Occurrences, common: _Common, weights: Sequence[str], measures: Sequence[str]
 ) -> Columns:
     """A row per document with the sums that are `settled` here, then a row for each of its other keys."""
-    pairs, frequencies = np.unique(found.rows.astype(np.int64) << 32 | found.codes, return_counts=True)
-    rows, codes = pairs >> 32, pairs & 0xFFFFFFFF
-    code_of_common = index_in(common["key"].combine_chunks().cast(found.keys.type), found.keys)
-    present = np.flatnonzero(code_of_common >= 0)
-
-    def by_code(values: np.ndarray | float) -> np.ndarray:
-        spread = np.zeros(len(found.keys))
-        spread[code_of_common[present]] = values
-        return spread[codes]
-
-    products = (frequencies * by_code(common[name].to_numpy()[present]) for name in weights)
-    sums = [np.bincount(rows, product, len(doc_ids)) for product in products]
+    common_codes, common_rows = common.match(found.keys)
+
+    def by_code(values: np.ndarray) -> np.ndarray:
+        spread = np.zeros(len(found.keys), values.dtype)
+        spread[common_codes] = values
+        return spread.take(found.codes)
+
+    terms = (by_code(common.rows[name].to_numpy().take(common_rows)) for name in weights)
+    sums = [np.bincount(found.rows, term, len(doc_ids)) for term in terms]
     settled = pa.array(np.column_stack(sums + [found.measures[name] for name in measures]).astype(float).tolist())
-    is_open = by_code(1) == 0
+    others = np.flatnonzero(~by_code(np.ones(len(common_codes), bool)))
+    pairs, frequencies = np.unique(found.rows[others].astype(np.int64) << 32 | found.codes[others], return_counts=True)
     # A row of settled sums has frequency 0, so any key will do; its id spreads such rows evenly over the join.
     return {
-        "doc_id": pa.concat_arrays([doc_ids, doc_ids.take(rows[is_open])]),
-        "key": pa.concat_arrays([doc_ids.cast(found.keys.type), found.keys.take(codes[is_open])]),
-        "frequency": np.concatenate([np.zeros(len(doc_ids), np.int64), frequencies[is_open]]),
-        "settled": pa.concat_arrays([settled, pa.nulls(int(is_open.sum()), settled.type)]),
+        "doc_id": pa.concat_arrays([doc_ids, doc_ids.take(pairs >> 32)]),
+        "key": pa.concat_arrays([doc_ids.cast(found.keys.type), found.keys.take(pairs & 0xFFFFFFFF)]),
+        "frequency": np.concatenate([np.zeros(len(doc_ids), np.int64), frequencies]),
+        "settled": pa.concat_arrays([settled, pa.nulls(len(pairs), settled.type)]),
     }

@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meterhouse.llm.hashes import HashIndex, group, hash_words
+from meterhouse.llm.hashes import HashIndex, group, hash_texts, hash_words
+from meterhouse.llm.words import LOWER_CASE, UNPUNCTUATED, split_words
+from tests.llm.samples import ODD_TEXTS, prose
 
 
 def test_every_byte_of_a_word_counts_and_its_neighbours_do_not():
@@ -15,6 +17,15 @@ def test_every_byte_of_a_word_counts_and_its_neighbours_do_not():
     assert hash_words(pa.array(words[::-1])).tolist() == hashes[::-1]
 
 
+@pytest.mark.parametrize("spelling", [LOWER_CASE, UNPUNCTUATED], ids=["lower case", "unpunctuated"])
+def test_words_hash_alike_in_their_texts_and_split_out_of_them(spelling):
+    texts = pa.array(["left out", *ODD_TEXTS, prose(1, 120_000), *ODD_TEXTS, prose(2, 60_000), None]).slice(1)
+    words = split_words(texts, spelling)
+    hashes, lengths = hash_texts(texts, spelling, np.uint64(1))
+    assert lengths.tolist() == (words.counts + 1).tolist()
+    assert np.array_equal(hashes, np.insert(hash_words(words.values), words.bounds[1:], 1))
+
+
 @pytest.mark.parametrize("size", [0, 1, 20_000])
 def test_hashes_that_share_a_slot_are_told_apart(size):
     chance = np.random.default_rng(size)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from meterhouse.llm import jobs
+from meterhouse.llm import jobs, suffix_tree
 from meterhouse.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, by_id, frame, numbered, prose
@@ -112,6 +112,21 @@ def test_the_whole_tree_is_grown_wherever_the_trunk_ends(spark, many_tasks, trai
         assert scored[key].mean_depth == pytest.approx(plain.mean_depth(text))
 
 
+def test_successors_are_added_up_in_parcels_and_not_as_a_row_each(spark, monkeypatch, capsys, training, plain):
+    stash = suffix_tree.stash
+
+    def explain_and_stash(rows):
+        if "follows" in rows.columns:
+            rows.explain()
+        return stash(rows)
+
+    monkeypatch.setattr(suffix_tree, "stash", explain_and_stash)
+    successors = fit_suffix_tree(frame(spark, training), bucket_bytes=1000).successors.collect()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan
+    assert sorted(sum(each.n for each in row.follows) for row in successors) == sorted(plain.successors[()].values())
+
+
 def test_each_distribution_sums_to_one(plain):
     vocabulary = [*plain.successors[()], "never seen"]
     for context in plain.retained:
