@@ -28,7 +28,7 @@ from meterhouse.llm.corpus import (
 )
 from meterhouse.llm.shingles import SIGNATURE_SCHEMA, Banding, ParitySketch, are_similar, shingle_set, signatures
 from meterhouse.operators.frames import union_all
-from meterhouse.operators.lineage import as_lookup, checkpoint, checkpoint_and_measure, stash
+from meterhouse.operators.lineage import as_lookup, checkpoint, checkpoint_compactly, stash
 
 _EFFORT_GROWTH = 8
 _ROWS_PER_BATCH = 10_000
@@ -72,7 +72,7 @@ def near_duplicate_groups(
 
     firsts = first_of_repeated(signed.where("n_shingles > 0"), "digest")
     traced = signed.join(firsts, "digest", "left").withColumn("original", F.coalesce("first", "doc_id"))
-    members = stash(_bucket_members(traced.where("doc_id = original")))
+    members, _ = checkpoint_compactly(_bucket_members(traced.where("doc_id = original")))
 
     involved = as_lookup(members.select("doc_id").distinct())
     texts = stash(docs.join(involved, "doc_id", "left_semi").select("doc_id", F.col("text").cast("binary")))
@@ -105,17 +105,17 @@ def _link(
     members = members.withColumn("component_id", F.col("doc_id"))
     components, effort = members.drop("bucket").limit(0), 1
     while True:
-        members, most_outsiders = checkpoint_and_measure(_in_mixed_buckets(members), F.max("outsiders"))
+        members, (most_outsiders,) = checkpoint_compactly(_in_mixed_buckets(members), F.max("outsiders"))
         if not most_outsiders:
             return components
         members = _with_tiling(members, effort, tile_size)
         is_tried = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("partner")) <= effort
         proposals = _proposals(members.join(sketches, "doc_id"), effort + 1, min_percent)
-        tally = F.expr("array(count_if(is_tried), count_if(NOT is_tried))")
-        proposals, (n_tried, n_untried) = checkpoint_and_measure(proposals.withColumn("is_tried", is_tried), tally)
+        tally = F.count_if("is_tried"), F.count_if(~F.col("is_tried"))
+        proposals, (n_tried, n_untried) = checkpoint_compactly(proposals.withColumn("is_tried", is_tried), *tally)
         if n_tried:
             tried = proposals.where("is_tried").select("doc_id", "partner").distinct()
-            links, n_links = checkpoint_and_measure(_confirmed(tried, texts, min_percent, shingle_words), F.count("*"))
+            links, (n_links,) = checkpoint_compactly(_confirmed(tried, texts, min_percent, shingle_words), F.count("*"))
             components = connected_components(components.union(links)) if n_links else components
         if not n_untried and most_outsiders <= effort * tile_size:
             return components

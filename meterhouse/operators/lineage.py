@@ -13,6 +13,8 @@ from meterhouse.sources.folders import Folder, checkpoint_root
 from meterhouse.sources.table import store
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# Fewer bytes of values aren't worth a task of their own.
+_TASK_BYTES = 4 * 2**20
 
 _temporary_folder: ContextVar[Folder | None] = ContextVar("temporary_folder", default=None)
 
@@ -43,6 +45,16 @@ def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFram
     return kept, observation.get["value"]
 
 
+def checkpoint_compactly(rows: DataFrame, *counts: Column) -> tuple[DataFrame, list[int]]:
+    """Checkpoint rows and take any `counts` of them. They come back in no more partitions than their size calls for.
+
+    The driver keeps a record of every task. A loop that passes a few rows through all shuffle partitions at each
+    step fills its memory with those.
+    """
+    kept, (size, *values) = checkpoint_and_measure(rows, F.array(size_in_bytes(rows), *counts))
+    return _compacted(kept, size), values
+
+
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     """Checkpoint rows, and have Spark free the shuffles that made them now instead of at some garbage collection."""
     kept = checkpoint(rows)
@@ -72,7 +84,11 @@ def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFram
     Beyond `max_bytes` both sides get a plain shuffle, in which adaptive execution splits hot keys.
     """
     kept, size = checkpoint_and_measure(rows, size_in_bytes(rows))
-    return F.broadcast(kept) if size <= max_bytes else kept
+    return F.broadcast(_compacted(kept, size)) if size <= max_bytes else kept
+
+
+def _compacted(rows: DataFrame, size: int) -> DataFrame:
+    return rows.coalesce(size // _TASK_BYTES + 1)
 
 
 def _width(value: str, kind: DataType) -> str:

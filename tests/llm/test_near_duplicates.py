@@ -11,6 +11,7 @@ from meterhouse.llm import jobs, near_duplicates
 from meterhouse.llm.components import connected_components
 from meterhouse.llm.near_duplicates import near_duplicate_groups
 from meterhouse.llm.shingles import Banding, ParitySketch, are_similar, signatures
+from meterhouse.session import session_with
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, by_id, edited, frame, numbered, prose
 
@@ -88,6 +89,20 @@ def test_a_group_of_many_tiles_joins_up_with_a_few_comparisons_per_member(spark,
     assert len(compared) <= 2 and sum(compared) < 10 * len(texts)
 
 
+def test_few_links_are_not_dealt_over_all_shuffle_partitions_at_each_step(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    wide, context = session_with(spark, settings), spark.sparkContext
+    texts = numbered([" ".join(prose(30, 400).split()[start : start + 100]) for start in range(0, 300, 6)])
+    context.setLocalProperty("spark.jobGroup.id", "chain of texts")
+    try:
+        assert_as_brute_force(near_duplicate_groups(frame(wide, texts), 85), texts, 85)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {each for job in tracker.getJobIdsForGroup("chain of texts") for each in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage) < 20 * 40
+
+
 def test_the_job_keeps_the_first_of_each_group(spark, data_dir, corpus):
     found = assert_as_brute_force(jobs.near_dedup(spark, data_dir), corpus, 85)
     assert {key for key, row in found.items() if row.kept} == {row.component_id for row in found.values()}
