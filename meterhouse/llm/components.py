@@ -6,7 +6,7 @@ Each step is an aggregation and a join, the number of edges never grows, and no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.lineage import as_lookup, checkpoint_compactly
+from meterhouse.operators.lineage import as_lookup, stash_compactly
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,14 +15,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links have no direction, and may repeat or lead from an id to itself. Chains may be of any length.
     """
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    edges, _ = checkpoint_compactly(edges)
+    edges, _ = stash_compactly(edges)
     is_forest = False
     while True:
         # Once each node has a single edge, large stars keep it so, and small ones have nothing more to do.
         if not is_forest:
-            edges, (moved,) = checkpoint_compactly(_small_star(edges), F.count_if("moved"))
+            edges, (moved,) = stash_compactly(_small_star(edges), F.count_if("moved"))
             is_forest = moved == 0
-        edges, (moved,) = checkpoint_compactly(_large_star(edges), F.count_if("moved"))
+        edges, (moved,) = stash_compactly(_large_star(edges), F.count_if("moved"))
         if is_forest and moved == 0:
             return edges.selectExpr("node AS doc_id", "parent AS component_id")
 

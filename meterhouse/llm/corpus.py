@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterhouse.operators.lineage import as_lookup
+from meterhouse.operators.lineage import MAX_BROADCAST_BYTES, as_lookup
 from meterhouse.sources.folders import output_folder
 from meterhouse.sources.inputs import input_path
 
@@ -59,13 +59,13 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return rows.join(shared, "doc_id", "left_anti").union(chosen).select("row.*")
 
 
-def first_of_repeated(rows: DataFrame, key: str) -> DataFrame:
+def first_of_repeated(rows: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Each value of `key` that several rows have, with their smallest `doc_id` as `first`, ready to be joined back.
 
     Adaptive execution can't split a hot key in a join with an aggregate that is still part of the plan.
     """
     firsts = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-    return as_lookup(firsts.where("rows > 1").drop("rows"))
+    return as_lookup(firsts.where("rows > 1").drop("rows"), max_broadcast_bytes)
 
 
 def map_blocks(

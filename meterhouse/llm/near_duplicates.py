@@ -28,10 +28,12 @@ from meterhouse.llm.corpus import (
 )
 from meterhouse.llm.shingles import SIGNATURE_SCHEMA, Banding, ParitySketch, are_similar, shingle_set, signatures
 from meterhouse.operators.frames import union_all
-from meterhouse.operators.lineage import as_lookup, checkpoint, checkpoint_compactly, stash
+from meterhouse.operators.lineage import as_lookup, checkpoint, stash, stash_compactly
 
 _EFFORT_GROWTH = 8
 _ROWS_PER_BATCH = 10_000
+# The driver's hash table of bare keys takes several times their bytes, and the rows they join are cheap to shuffle.
+_MAX_BROADCAST_KEY_BYTES = 4 * 2**20
 
 _TABLE_KEYS = """flatten(transform(
     half_keys, (one, i) -> transform(slice(half_keys, i + 2, size(half_keys)), other -> xxhash64(one, other))
@@ -72,7 +74,7 @@ def near_duplicate_groups(
 
     firsts = first_of_repeated(signed.where("n_shingles > 0"), "digest")
     traced = signed.join(firsts, "digest", "left").withColumn("original", F.coalesce("first", "doc_id"))
-    members, _ = checkpoint_compactly(_bucket_members(traced.where("doc_id = original")))
+    members, _ = stash_compactly(_bucket_members(traced.where("doc_id = original")))
 
     involved = as_lookup(members.select("doc_id").distinct())
     texts = stash(docs.join(involved, "doc_id", "left_semi").select("doc_id", F.col("text").cast("binary")))
@@ -90,11 +92,11 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     member of a large group is then in a handful of buckets, and not in one per table.
     """
     halves = signed.select(F.explode("half_keys").alias("half_key"), "doc_id")
-    repeated = as_lookup(halves.groupBy("half_key").count().where("count > 1").drop("count"))
+    repeated = as_lookup(halves.groupBy("half_key").count().where("count > 1").drop("count"), _MAX_BROADCAST_KEY_BYTES)
     shared = halves.join(repeated, "half_key", "left_semi")
     by_document = checkpoint(shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("half_key")).alias("half_keys")))
     entries = by_document.selectExpr(f"explode({_TABLE_KEYS}) AS table_key", "doc_id")
-    buckets = first_of_repeated(entries, "table_key")
+    buckets = first_of_repeated(entries, "table_key", _MAX_BROADCAST_KEY_BYTES)
     return entries.join(buckets, "table_key").selectExpr("first AS bucket", "doc_id").distinct()
 
 
@@ -105,17 +107,17 @@ def _link(
     members = members.withColumn("component_id", F.col("doc_id"))
     components, effort = members.drop("bucket").limit(0), 1
     while True:
-        members, (most_outsiders,) = checkpoint_compactly(_in_mixed_buckets(members), F.max("outsiders"))
+        members, (most_outsiders,) = stash_compactly(_in_mixed_buckets(members), F.max("outsiders"))
         if not most_outsiders:
             return components
         members = _with_tiling(members, effort, tile_size)
         is_tried = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("partner")) <= effort
         proposals = _proposals(members.join(sketches, "doc_id"), effort + 1, min_percent)
         tally = F.count_if("is_tried"), F.count_if(~F.col("is_tried"))
-        proposals, (n_tried, n_untried) = checkpoint_compactly(proposals.withColumn("is_tried", is_tried), *tally)
+        proposals, (n_tried, n_untried) = stash_compactly(proposals.withColumn("is_tried", is_tried), *tally)
         if n_tried:
             tried = proposals.where("is_tried").select("doc_id", "partner").distinct()
-            links, (n_links,) = checkpoint_compactly(_confirmed(tried, texts, min_percent, shingle_words), F.count("*"))
+            links, (n_links,) = stash_compactly(_confirmed(tried, texts, min_percent, shingle_words), F.count("*"))
             components = connected_components(components.union(links)) if n_links else components
         if not n_untried and most_outsiders <= effort * tile_size:
             return components

@@ -45,16 +45,6 @@ def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFram
     return kept, observation.get["value"]
 
 
-def checkpoint_compactly(rows: DataFrame, *counts: Column) -> tuple[DataFrame, list[int]]:
-    """Checkpoint rows and take any `counts` of them. They come back in no more partitions than their size calls for.
-
-    The driver keeps a record of every task. A loop that passes a few rows through all shuffle partitions at each
-    step fills its memory with those.
-    """
-    kept, (size, *values) = checkpoint_and_measure(rows, F.array(size_in_bytes(rows), *counts))
-    return _compacted(kept, size), values
-
-
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     """Checkpoint rows, and have Spark free the shuffles that made them now instead of at some garbage collection."""
     kept = checkpoint(rows)
@@ -70,6 +60,19 @@ def stash(rows: DataFrame) -> DataFrame:
     return store(rows, scratch.unique_child("stash"))
 
 
+def stash_compactly(rows: DataFrame, *counts: Column) -> tuple[DataFrame, list[int]]:
+    """Stash a loop's rows and take any `counts` of them. They come back in no more partitions than their size needs.
+
+    Both spare the driver's memory. It keeps a record of every task. And a checkpoint would inherit Spark's estimate
+    of its size, which a join multiplies: where each step joins rows to a summary of themselves, that number doubles
+    its digits every time, and soon takes megabytes. A stash is estimated by the size of its files.
+    """
+    observation = Observation()
+    kept = stash(rows.observe(observation, F.array(size_in_bytes(rows), *counts).alias("values")))
+    size, *values = observation.get["values"]
+    return _compacted(kept, size), values
+
+
 def size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate for about how much memory rows of numbers, times, strings, bytes, arrays and structs take."""
     widths = [_width(field.name, field.dataType) for field in rows.schema]

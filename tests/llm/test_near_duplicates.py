@@ -1,6 +1,7 @@
 """Groups of near duplicates against a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -58,6 +59,22 @@ def test_components_of_a_long_shuffled_chain_with_loops_and_repeats(spark):
     assert found == {one: root for one, root in brute_force.smallest_reachable(ids, links).items() if one != root}
 
 
+def test_the_estimated_size_of_components_does_not_compound_from_step_to_step(spark, capsys):
+    components = connected_components(spark.range(40).selectExpr("id", "id + 1"))
+    components.explain("cost")
+    estimates = re.findall(r"sizeInBytes=([^,)]+)", capsys.readouterr().out)
+    assert estimates and all(re.fullmatch(r"[\d.]+ (B|KiB)", each) for each in estimates), estimates
+    assert dict(components.collect()) == dict.fromkeys(range(1, 41), 0)
+
+
+def test_the_many_table_keys_of_a_few_thousand_near_copies_stay_off_the_driver(spark, many_tasks, capsys):
+    half_keys = "transform(sequence(1, 20), half -> xxhash64(id DIV 2, half)) AS half_keys"
+    members = near_duplicates._bucket_members(spark.range(4000).selectExpr("id AS doc_id", half_keys))
+    members.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(members.collect()) == [(key - key % 2, key) for key in range(4000)]
+
+
 def test_the_limit_chains_copies_and_odd_texts(spark):
     at_limit = [prose(seed, length) for seed in range(10) for length in (104, 89)]
     below = [prose(seed, length) for seed in range(10, 20) for length in (104, 88)]
